@@ -1,0 +1,216 @@
+"""Nesting one page's tags the way a browser does, following the HTML standard's recovery rules.
+
+It covers what decides which element holds which text: raw-text and void elements, omitted end
+tags, implied table parts, nested forms, and links or emphasis left open. Scripts never run.
+"""
+
+import re
+from collections.abc import Collection, Iterator
+from html import unescape
+from html.entities import html5
+
+# Classes of tags, as the HTML standard defines them.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_RAW_TEXT = set("iframe noembed noframes script style textarea title xmp".split())
+_FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
+_BLOCKS = HEADINGS | set(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
+    "header hgroup hr li listing main menu nav ol p pre search section summary table ul".split()
+)
+_SECTIONS = {"tbody", "tfoot", "thead"}
+_TABLE_FRAME = _SECTIONS | {"table", "tr"}
+_TABLE_PARTS = _SECTIONS | {"caption", "colgroup", "tr", "td", "th"}
+_FRESH_FORMATTING = {"applet", "caption", "marquee", "object", "td", "template", "th"}
+_SCOPES = _FRESH_FORMATTING | {"table"}
+_SPECIAL = _BLOCKS | _SCOPES | _TABLE_PARTS | {"button", "noscript", "select"}
+
+_MARKUP = re.compile(
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+           | (/?)([a-zA-Z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+) (>?)
+           | [!?/][^>]*+>? )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.IGNORECASE) for tag in _RAW_TEXT}
+_ENTITY = re.compile(r"&(#\w+;?|[a-zA-Z0-9]++(?:;|(?!=)))")
+
+
+class Element:
+    def __init__(self, tag: str, attributes: dict[str, str]):
+        self.tag, self.attributes, self.children = tag, attributes, []
+
+    def descendants(self) -> Iterator["Element | str"]:
+        """Elements and pieces of text below this element, in document order."""
+        pending = self.children[::-1]
+        while pending:
+            node = pending.pop()
+            yield node
+            if not isinstance(node, str) and node.tag != "template":
+                pending += node.children[::-1]
+
+    def elements(self) -> Iterator["Element"]:
+        return (node for node in self.descendants() if not isinstance(node, str))
+
+    def text(self) -> str:
+        return "".join(node for node in self.descendants() if isinstance(node, str))
+
+    def has_class(self, *names: str) -> bool:
+        return any(name in names for name in self.attributes.get("class", "").split())
+
+
+def _attributes(source: str) -> dict[str, str]:
+    """The first value of each attribute. In a value, '&copy=1' is part of an address, not an entity."""
+    found = {}
+    for name, *spellings in _ATTRIBUTE.findall(source):
+        value = _ENTITY.sub(lambda m: unescape(m[0]) if m[1][0] == "#" or m[1] in html5 else m[0], "".join(spellings))
+        found.setdefault(name.lower(), value)
+    return found
+
+
+class _Nesting:
+    """The elements that are open at some point of the page."""
+
+    def __init__(self):
+        self.open = [Element("document", {})]
+        self.formatting: list[list[Element]] = [[]]
+        self.form: Element | None = None
+
+    def find(self, tags: Collection[str], bounds: Collection[str] = _SCOPES) -> int:
+        """The depth of the innermost open element of these tags that no bound hides; 0 if there is none."""
+        for depth in range(len(self.open) - 1, 0, -1):
+            tag = self.open[depth].tag
+            if tag in tags or tag in bounds:
+                return depth if tag in tags else 0
+        return 0
+
+    def close(self, depth: int) -> None:
+        while 0 < depth < len(self.open):
+            if self.open.pop().tag in _FRESH_FORMATTING:
+                self.formatting.pop()
+
+    def push(self, tag: str, attributes: dict[str, str]) -> Element:
+        element = Element(tag, attributes)
+        self.open[-1].children.append(element)
+        self.open.append(element)
+        return element
+
+    def reopen_formatting(self) -> None:
+        active = self.formatting[-1]
+        active[:] = [old if old in self.open else self.push(old.tag, old.attributes) for old in active]
+
+    def text(self, text: str) -> None:
+        if self.formatting[-1] and self.open[-1].tag not in _TABLE_FRAME:
+            self.reopen_formatting()
+        self.open[-1].children.append(text)
+
+    def start(self, tag: str, attributes: dict[str, str], self_closing: bool) -> None:
+        if tag in ("html", "head", "body") or (tag == "form" and self.form):
+            return
+        if tag in _TABLE_PARTS:
+            if not self.enter_table_part(tag):
+                return
+        elif tag in _BLOCKS:
+            self.close_before_block(tag)
+        elif tag not in _RAW_TEXT:
+            if tag in ("a", "button", "option"):
+                self.end(tag)
+            self.reopen_formatting()
+        stays_empty = tag in _VOID or (tag == "form" and self.open[-1].tag in _TABLE_FRAME)
+        element = self.push(tag, attributes)
+        if tag in _FRESH_FORMATTING:
+            self.formatting.append([])
+        elif tag in _FORMATTING:
+            alike = [old for old in self.formatting[-1] if (old.tag, old.attributes) == (tag, attributes)]
+            if len(alike) == 3:
+                self.formatting[-1].remove(alike[0])
+            self.formatting[-1].append(element)
+        elif tag == "form":
+            self.form = element
+        if stays_empty or (self_closing and self.find(("svg", "math"), _SPECIAL)):
+            self.close(len(self.open) - 1)
+
+    def close_before_block(self, tag: str) -> None:
+        if tag in ("li", "dd", "dt"):
+            self.close(self.find(("li",) if tag == "li" else ("dd", "dt"), _SPECIAL - {"address", "div", "p"}))
+        elif tag == "table":
+            self.close(self.find(("table",)))
+        self.end("p")
+        if tag in HEADINGS and self.open[-1].tag in HEADINGS:
+            self.open.pop()
+
+    def enter_table_part(self, tag: str) -> bool:
+        """Go to the parent that a table part needs, adding an omitted `tbody` or `tr`. False outside a table."""
+        depth = self.find(("table",), ("template",))
+        if not depth:
+            return False
+        levels = 2 if tag in ("td", "th") else 1 if tag == "tr" else 0
+        for fitting, implied in ((_SECTIONS, "tbody"), (("tr",), "tr"))[:levels]:
+            depth += 1
+            if depth == len(self.open) or self.open[depth].tag not in fitting:
+                self.close(depth)
+                self.push(implied, {})
+        self.close(depth + 1)
+        return True
+
+    def end(self, tag: str) -> None:
+        if tag in _FORMATTING:
+            self.end_formatting(tag)
+        elif tag == "form":
+            if self.form in self.open:
+                while self.open[-1].tag in ("dd", "dt", "li", "option", "p"):
+                    self.open.pop()
+                self.open.remove(self.form)
+            self.form = None
+        elif tag == self.open[-1].tag:
+            self.close(len(self.open) - 1)
+        elif tag in _TABLE_PARTS or tag == "table":
+            self.close(self.find((tag,), ("table", "template")))
+        elif tag in _SPECIAL:
+            bounds = _SCOPES.union({"p": ("button",), "li": ("ol", "ul")}.get(tag, ()))
+            self.close(self.find(HEADINGS if tag in HEADINGS else (tag,), bounds))
+        else:
+            self.close(self.find((tag,), _SPECIAL))
+
+    def end_formatting(self, tag: str) -> None:
+        """End a link or emphasis. A block still open inside it moves out and keeps a copy around its content."""
+        element = next((old for old in reversed(self.formatting[-1]) if old.tag == tag), None)
+        if element:
+            self.formatting[-1].remove(element)
+        while element in self.open and self.find((tag,)):
+            depth = self.open.index(element)
+            inner = next((at for at in range(depth, len(self.open)) if self.open[at].tag in _SPECIAL), 0)
+            if not inner or self.open[inner] not in self.open[inner - 1].children:
+                self.close(depth)
+                return
+            block, element = self.open[inner], Element(tag, element.attributes)
+            self.open[inner - 1].children.remove(block)
+            self.open[depth - 1].children.append(block)
+            element.children, block.children = block.children, [element]
+            self.open[depth : inner + 1] = [block, element]
+
+
+def parse_html(html: str | None) -> Element:
+    """The document of any text, however broken."""
+    html = (html or "").replace("\r\n", "\n").replace("\r", "\n")
+    nesting, at = _Nesting(), 0
+    while markup := _MARKUP.search(html, at):
+        if markup.start() > at:
+            nesting.text(unescape(html[at : markup.start()]))
+        at = markup.end()
+        slash, tag, rest, complete = markup.groups()
+        if not complete:
+            continue
+        tag = tag.lower()
+        if tag == "title" and nesting.find(("svg",), _SPECIAL):
+            tag = "svg:title"
+        if slash:
+            nesting.end(tag)
+            continue
+        nesting.start(tag, _attributes(rest), rest.endswith("/"))
+        if tag in _RAW_TEXT and nesting.open[-1].tag == tag:
+            raw = html[at : (at := _RAW_TEXT_END[tag].search(html, at).start())]
+            nesting.open[-1].children.append(unescape(raw) if tag in ("textarea", "title") else raw)
+    if at < len(html):
+        nesting.text(unescape(html[at:]))
+    return nesting.open[0]

@@ -1,0 +1,77 @@
+"""What a captured web page offers: its outline and its controls."""
+
+import re
+from collections.abc import Iterator
+
+from pyspark.sql import Column
+
+from fieldledger.functions.html_tree import HEADINGS, Element, parse_html
+from fieldledger.functions.per_text import per_text
+from fieldledger.functions.values import Value
+
+_WHITE_SPACE = " \t\n\f\r"
+_WHITE_SPACE_RUN = re.compile(f"[{_WHITE_SPACE}]+")
+
+
+def _one_line(element: Element) -> str:
+    return _WHITE_SPACE_RUN.sub(" ", element.text()).strip(" ")
+
+
+def _outline(html: str | None) -> tuple:
+    title, links, headings, in_navigation = None, [], [], set()
+    for element in parse_html(html).elements():
+        if element in in_navigation:
+            if element.tag == "a" and (text := _one_line(element)):
+                links.append((text, element.attributes.get("href")))
+        elif element.tag in ("nav", "header") or element.attributes.get("role") == "navigation":
+            in_navigation = set(element.elements())
+        if element.tag in HEADINGS:
+            headings.append((_one_line(element), int(element.tag[1])))
+        elif element.tag == "title" and title is None:
+            title = _one_line(element)
+    return title or "", links, headings
+
+
+def outline(html: Value) -> Column:
+    """A page's title, navigation links and headings, in document order."""
+    links, headings = "array<struct<text: string, href: string>>", "array<struct<text: string, level: int>>"
+    return per_text(_outline, html, f"struct<title: string, links: {links}, headings: {headings}>")
+
+
+def _submits(element: Element) -> bool:
+    return element.tag in ("button", "input") and element.attributes.get("type", "").lower() == "submit"
+
+
+def _as_controls(element: Element) -> Iterator[tuple[str, tuple]]:
+    """Each kind of control that the element is, with its (label, parts, row count)."""
+    tag, role = element.tag, element.attributes.get("role")
+    if tag == "form":
+        inputs = (part for part in element.elements() if part.tag in ("input", "select", "textarea") or _submits(part))
+        yield "form", (element.attributes.get("action"), [part.attributes.get("name", "") for part in inputs], None)
+    is_styled_button = element.has_class("button") or (tag == "a" and element.has_class("btn"))
+    if "button" in (tag, role) or _submits(element) or is_styled_button:
+        yield "button", (element.text().strip(_WHITE_SPACE), None, None)
+    if tag == "table":
+        headers = [cell.text().strip(_WHITE_SPACE) for cell in element.elements() if cell.tag == "th"]
+        rows = {row for body in element.elements() if body.tag == "tbody" for row in body.elements() if row.tag == "tr"}
+        yield "table", (None, headers, len(rows))
+    if tag == "section" or role == "region" or element.has_class("panel", "card", "box"):
+        titles = (
+            part.text().strip(_WHITE_SPACE)
+            for part in element.elements()
+            if part.tag in ("h1", "h2", "h3", "h4") or part.has_class("title", "header")
+        )
+        yield "panel", (next(titles, None), None, None)
+
+
+def _controls(html: str | None) -> list[tuple]:
+    by_kind = {}
+    for element in parse_html(html).elements():
+        for kind, control in _as_controls(element):
+            by_kind.setdefault(kind, []).append(control)
+    return list(by_kind.items())
+
+
+def controls(html: Value) -> Column:
+    """A map from 'form', 'button', 'table' and 'panel' to the page's controls of that kind, in document order."""
+    return per_text(_controls, html, "map<string, array<struct<label: string, parts: array<string>, row_count: int>>>")

@@ -1,0 +1,266 @@
+"""Keeping the invoices table in step with the source, which offers no single complete list of invoices.
+
+Each sync looks in another place. All of them write one record per invoice number, leave other rows
+and columns alone, and create nothing when they are run again on the same input.
+"""
+
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fieldledger.functions import invoice_fields as fields
+from fieldledger.functions.job_fields import customer_name
+from fieldledger.functions.job_numbers import job_number, without_prefix
+from fieldledger.functions.statuses import BILLING_TERMS, billing_signs, job_status
+from fieldledger.functions.values import Record, contains_any, holds, named
+from fieldledger.operators.dedupe import ARRIVAL, descending, first_per_key, latest
+from fieldledger.operators.lookup import lookup, lookup_usually_small, narrow_to_ids
+from fieldledger.operators.staging import counts_of, stage
+from fieldledger.plans.intake.board import save_waiting_lists
+from fieldledger.plans.invoices.records import job_columns, order_records
+from fieldledger.plans.jobs.selection import FALLBACK_JOBS, creation_order
+from fieldledger.plans.jobs.sync import quarantine_bad_responses
+from fieldledger.settings import DEFAULT_RUN_TIME
+from fieldledger.sinks.run import Run, Step
+from fieldledger.sinks.targets import INVOICES, upsert
+from fieldledger.sources.board import waiting_ids
+from fieldledger.sources.documents import JOB, current_documents, documents, documents_by_digits, successful
+from fieldledger.sources.feed import current_jobs
+from fieldledger.sources.invoice_lists import ENDPOINTS, listed_invoices
+from fieldledger.sources.schemas import INVOICE
+from fieldledger.sources.works_orders import embedded_invoices, uninvoiced_orders
+
+
+def last_in_documents(step: Step, invoices: DataFrame) -> DataFrame:
+    """Of invoices taken from job documents, one per number: the newest job's, and there the last listed."""
+    numbered = step.require(invoices, "invoice_number", "job_details")
+    return first_per_key(numbered, ["invoice_number"], descending("job_id", "position"))
+
+
+def sync_job_invoices(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Upsert the invoices of jobs whose status suggests billing, and a placeholder for such a job without any."""
+    with Run(spark, input_dir, output_dir, run_time).sync_step("invoices") as step:
+        return write_job_invoices(step)
+
+
+def write_job_invoices(step: Step) -> DataFrame:
+    responses = latest(successful(step.run.table("job_details")), "job_id").select(
+        "job_id", "payload.invoices", (F.col(f"{JOB}.brief_description") != "").alias("is_described")
+    )
+    jobs = _jobs_in_billing(step).where(F.col("job_number") != "").join(responses, "job_id")
+    listed = jobs.select("*", F.posexplode_outer("invoices").alias("position", "invoice"))
+
+    real = {"invoice_number": fields.step_number("invoice")} | fields.step_columns("invoice", step.run.date)
+    stand_in = fields.placeholder_columns("job_number", step.run.date)
+    either = {name: F.nvl2("position", real[name], stand_in[name]) for name in real}
+    invoices = listed.where(F.isnotnull("position") | F.col("is_described")).select(
+        "job_id", "position", "job_number", *named(either)
+    )
+    return upsert(step, INVOICES, last_in_documents(step, invoices), erasable=["due_date"]).changes.select(
+        "invoice_number", "job_number", "total", "amount_paid", "invoice_status", "due_date", "outcome"
+    )
+
+
+def _jobs_in_billing(step: Step) -> DataFrame:
+    """The jobs with a billing status or, if no status sounds like one, the newest jobs."""
+    summaries = current_jobs(step.run.table("job_feed")).select(
+        "job_id", job_number().alias("job_number"), job_status(default="Unknown").alias("status"), "created_at"
+    )
+    in_billing = contains_any("status", BILLING_TERMS)
+    jobs = stage(summaries, {"jobs_in_billing": F.count_if(in_billing)})
+    step.replace("job_status_counts", jobs.rows.groupBy("status").agg(F.count("*").alias("job_count")))
+    step.report(jobs=jobs.count, **jobs.figures)
+    if jobs.figures["jobs_in_billing"]:
+        return jobs.rows.where(in_billing)
+    return jobs.rows.orderBy(creation_order().desc(), "job_id").limit(FALLBACK_JOBS)
+
+
+def sync_invoice_lists(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Upsert the invoices on the paged lists. Each team is served by the first list that shows it any."""
+    with Run(spark, input_dir, output_dir, run_time).sync_step("invoice-lists") as step:
+        return write_invoice_lists(step)
+
+
+def write_invoice_lists(step: Step) -> DataFrame:
+    listed = step.screen(listed_invoices(step.run.table("api_responses")))
+    preference = F.array_position(F.lit(list(ENDPOINTS)), F.col("endpoint"))
+    teams = listed.groupBy("team_id").agg(F.min(preference).alias("first_answer"))
+    used = lookup_usually_small(listed, teams, "team_id", spread_by="row_id").where(preference == F.col("first_answer"))
+
+    number = fields.listed_number()
+    step.quarantine(used.where(number.isNull()), "api_responses", "no_invoice_number")
+    last = first_per_key(used.where(number.isNotNull()), [number], descending(*ARRIVAL, "position"))
+    records = last.select(
+        number.alias("invoice_number"), "endpoint", *named(fields.listed_columns() | fields.own_job_columns())
+    ).withColumns(fields.split_name("customer_name"))
+    return upsert(step, INVOICES, records, erasable=["invoice_date"]).changes.select(
+        *("invoice_number", "endpoint", "job_number", "amount_paid", "total", "invoice_status"),
+        *("customer_name", "first_name", "last_name", "invoice_date", "record_id", "outcome"),
+    )
+
+
+def _canonical(invoice: Record, run_date: date) -> dict[str, Column]:
+    """The canonical record of an invoice. Its note goes into the table's `credit_note`."""
+    return {
+        "invoice_number": fields.canonical_number(invoice),
+        **fields.canonical_columns(invoice, run_date),
+        "credit_note": fields.note_text(invoice),
+    }
+
+
+def _without_document(invoice: Record) -> dict[str, Column]:
+    own = fields.own_job_columns(invoice)
+    return own | {"payer_label": own["customer_name"]}
+
+
+def sync_board_invoices(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Upsert the invoices and works orders that the board lists as waiting to be invoiced, and return them.
+
+    If the board yields nothing, the result is empty and the discovery sync runs in its place.
+    """
+    run = Run(spark, input_dir, output_dir, run_time)
+    with run.sync_step("board-invoices") as step:
+        waiting = step.require(_waiting_records(step), "invoice_number", "status_board")
+        order = [F.col("source") == "invoice", *descending("source_id", "position")]
+        written = upsert(step, INVOICES, first_per_key(waiting, ["invoice_number"], order))
+    if not written.count:
+        with run.sync_step("discovered-invoices") as step:
+            write_discovered_invoices(step)
+    shown = ("invoice_number", "source", "source_id", "amount_paid", "total", "invoice_status", "outcome")
+    return written.changes.select(*shown)
+
+
+def _waiting_records(step: Step) -> DataFrame:
+    """A record for everything that the board's ids lead to. Ids that lead nowhere go to a table of their own."""
+    run = step.run
+    lists = save_waiting_lists(step, step.screen(waiting_ids(run.table("api_responses"))))
+    invoice_ids, order_ids = lists["customer_invoice"].result(), lists["works_order"].result()
+    feed = narrow_to_ids(run.table("invoice_feed"), invoice_ids.rows, "id", invoice_ids.count)
+    wanted_orders = order_ids.rows.toDF("works_order_id")
+    orders = narrow_to_ids(run.table("works_orders"), wanted_orders, "works_order_id", order_ids.count)
+
+    unknown_invoices = invoice_ids.rows.join(feed.select("id").distinct(), "id", "anti")
+    unknown_orders = wanted_orders.join(orders.select("works_order_id").distinct(), "works_order_id", "anti")
+    unknown = unknown_invoices.withColumn("kind", F.lit("customer_invoice")).union(
+        unknown_orders.withColumn("kind", F.lit("works_order"))
+    )
+    not_found = step.replace("board_ids_not_found", unknown, counts_of("kind", *lists))
+
+    fetched = latest(feed, "id").join(invoice_ids.rows, "id")
+    carried = embedded_invoices(orders).join(wanted_orders, "works_order_id")
+    invoices = (
+        fetched.select(F.lit("invoice"), "id", F.lit(0), F.struct(*INVOICE))
+        .union(carried.select(F.lit("embedded"), "works_order_id", "position", "invoice"))
+        .toDF("source", "source_id", "position", "invoice")
+    )
+    from_invoices = invoices.select(
+        "source", "source_id", "position", *named(_canonical("invoice", run.date) | _without_document("invoice"))
+    )
+
+    has_number = (F.col("order_number") != "") | (F.col("works_order_id") > 0)
+    bare = uninvoiced_orders(orders.where(has_number)).join(wanted_orders, "works_order_id")
+    from_orders = (
+        order_records(bare, run.table("job_details"), run.date)
+        .withColumnRenamed("works_order_id", "source_id")
+        .withColumn("source", F.lit("works_order"))
+    )
+    step.report(ids_not_found=not_found.result().figures)
+    return from_invoices.unionByName(from_orders, allowMissingColumns=True)
+
+
+def sync_discovered_invoices(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Upsert the invoices found in any list of a job document or in the invoice feed. The feed has the last word."""
+    with Run(spark, input_dir, output_dir, run_time).sync_step("discovered-invoices") as step:
+        return write_discovered_invoices(step)
+
+
+def write_discovered_invoices(step: Step) -> DataFrame:
+    details = step.run.table("job_details")
+    quarantine_bad_responses(step, details)
+
+    lists = ("job.invoices", "payload.invoices", "payload.job_card.invoices")
+    first_filled = F.coalesce(*(F.when(F.array_size(held) > 0, F.col(held)) for held in lists)).alias("invoices")
+    inherited = job_columns() | fields.payer_columns("job", customer_name("job"))
+    from_jobs = (
+        current_documents(details)
+        .select(F.lit("job").alias("source"), "job_id", first_filled, *named(inherited))
+        .select("*", F.posexplode("invoices").alias("position", "invoice"))
+        .drop("invoices")
+    )
+    from_feed = step.run.table("invoice_feed").select(
+        F.lit("feed").alias("source"), *ARRIVAL, F.struct(*INVOICE).alias("invoice"), *named(_without_document(None))
+    )
+    found = from_jobs.unionByName(from_feed, allowMissingColumns=True)
+    records = found.withColumns(_canonical("invoice", step.run.date)).drop("invoice")
+
+    # Only feed rows have an arrival here, and nulls sort last, so the feed wins.
+    numbered = step.require(records, "invoice_number", "job_details, invoice_feed")
+    winners = first_per_key(numbered, ["invoice_number"], descending(*ARRIVAL, "job_id", "position"))
+    return upsert(step, INVOICES, winners).changes.select(
+        *("invoice_number", "source", "job_number", "customer_name", "amount_paid", "total"),
+        *("invoice_status", "done", "record_id", "outcome"),
+    )
+
+
+def sync_candidate_invoices(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Upsert the invoices of every job that shows a sign of billing, finding its document by id or by number.
+
+    Two lists are written for follow-up: candidates without a document, and jobs on which money was
+    claimed or paid although their document has no invoices.
+    """
+    with Run(spark, input_dir, output_dir, run_time).sync_step("candidate-invoices") as step:
+        details = step.run.table("job_details")
+        lacks_document = F.isnull("row_id")
+        lacks_invoices = F.col("has_amounts") & ~F.col("has_invoices")
+        gaps = {"candidates_without_document": lacks_document, "billed_jobs_without_invoices": lacks_invoices}
+        candidates = stage(
+            _candidates(step.run.table("job_feed"), details), {name: F.count_if(gap) for name, gap in gaps.items()}
+        )
+        step.report(candidates=candidates.count, **candidates.figures)
+        for name, gap in gaps.items():
+            step.replace(name, candidates.rows.where(gap).select("job_id", "job_number", "tier"))
+
+        # Of the candidates that share a document only the newest can win, so it alone is joined to it.
+        readers = first_per_key(candidates.rows.where("has_invoices"), ["row_id"], descending("job_id"))
+        held = documents(details).select("row_id", "payload.invoices", *named(job_columns()))
+        invoices = (
+            readers.select("row_id", "job_id", "tier")
+            .join(held, "row_id")
+            .select("*", F.posexplode("invoices").alias("position", "invoice"))
+            .withColumns({"invoice_number": fields.listed_number("invoice"), **fields.listed_columns("invoice")})
+            .drop("invoices", "invoice")
+        )
+        return upsert(step, INVOICES, last_in_documents(step, invoices), erasable=["invoice_date"]).changes.select(
+            "invoice_number", "job_id", "tier", "amount_paid", "total", "invoice_status", "customer_name", "outcome"
+        )
+
+
+def _candidates(feed: DataFrame, details: DataFrame) -> DataFrame:
+    """Each job with a billing sign, with the `row_id` of its document and whether that holds invoices."""
+    tier = F.coalesce(*(F.when(sign, tier) for tier, sign in enumerate(billing_signs(), 1)))
+    jobs = current_jobs(feed).where(tier.isNotNull())
+    jobs = jobs.withColumns({"tier": tier, "job_number": job_number(), "digits": without_prefix(job_number())})
+
+    summary = F.struct(
+        "row_id",
+        holds(F.array_size("payload.invoices.id") > 0).alias("has_invoices"),
+        F.greatest("payload.total_claimed", "payload.total_paid").alias("amount"),
+    )
+    by_id = latest(documents(details), "job_id").select("job_id", summary.alias("by_id"))
+    by_number = documents_by_digits(details).select("digits", summary.alias("by_number"))
+    kept = jobs.select("job_id", "job_number", "digits", "tier", "total_claimed", "total_paid")
+    tried = stage(kept.join(by_id, "job_id", "left")).rows
+    found = lookup(tried, by_number, "digits", spread_by="job_id").withColumn("found", F.ifnull("by_id", "by_number"))
+    has_amounts = holds(F.greatest("total_claimed", "total_paid", "found.amount") > 0).alias("has_amounts")
+    return found.select("job_id", "job_number", "tier", "found.row_id", "found.has_invoices", has_amounts)

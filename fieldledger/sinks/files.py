@@ -1,0 +1,48 @@
+"""Small JSON documents on whichever Hadoop file system a path names."""
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, located = _locate(spark, path)
+    return files.exists(located)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).toString()
+
+
+def create_document(spark: SparkSession, path: str, document: dict) -> None:
+    """Make the document appear whole under a name that must still be free."""
+    files, final = _locate(spark, path)
+    draft = final.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = files.create(draft, False)
+    try:
+        stream.write(json.dumps(document, indent=1, default=str).encode())
+    finally:
+        stream.close()
+    if files.exists(final) or not files.rename(draft, final):
+        raise FileExistsError(path)
+
+
+def read_last_document(spark: SparkSession, pattern: str) -> dict | None:
+    """The document whose name sorts last among those matching a glob pattern."""
+    files, located = _locate(spark, pattern)
+    matches = files.globStatus(located)
+    if matches is None or len(matches) == 0:
+        return None
+    stream = files.open(matches[len(matches) - 1].getPath())
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()

@@ -1,0 +1,174 @@
+"""Turning overlapping polls into the changes they reveal, however late a row arrives.
+
+A batch is compared only with the part of the history that it can affect: the jobs it mentions,
+from its oldest change on. Both limits are applied while the history is scanned.
+"""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fieldledger.functions.statuses import job_status
+from fieldledger.functions.times import instant
+from fieldledger.operators.dedupe import ARRIVAL, descending, first_per_key
+from fieldledger.operators.lookup import lookup_usually_small, narrow_to_ids
+from fieldledger.operators.ordering import run_starts
+from fieldledger.operators.staging import Written, stage
+from fieldledger.settings import DEFAULT_RUN_TIME
+from fieldledger.sinks.run import Run, Step
+from fieldledger.sinks.store import REMOVED
+from fieldledger.sources.feed import EVENT_ORDER, event_time
+from fieldledger.streaming.batches import Pace, State, consume
+
+# A polling cycle starts this often and looks back this far.
+CYCLE = timedelta(minutes=15)
+LOOKBACK = timedelta(minutes=30)
+
+VERSIONS = "job_versions"
+SET_ASIDE = "job_rows_without_version"
+_VERSION = ("job_id", "modified_at")
+_SIGHTINGS = "status_sightings"
+_DELIVERIES = "version_deliveries"
+
+_STATUS_LOG = State(
+    "streamed_status_changes",
+    {"row_id": "bigint"},
+    {"job_id": "bigint", "previous_status": "string", "new_status": "string", "changed_at": "timestamp_ltz"},
+)
+_WINDOWS = State(
+    "lookback_windows",
+    {"window_start": "timestamp_ltz", "window_end": "timestamp_ltz"},
+    dict.fromkeys(("deliveries", "changes", "jobs"), "bigint"),
+)
+
+
+def _with_modified_at(feed: DataFrame) -> DataFrame:
+    return feed.withColumn("modified_at", instant("date_last_modified"))
+
+
+def _oldest() -> dict:
+    return {"oldest": F.min(F.unix_seconds("modified_at"))}
+
+
+def _within_reach(history: DataFrame, batch: Written, margin: timedelta = timedelta()) -> DataFrame:
+    """The stored versions of the batch's jobs, from a margin before the batch's oldest one."""
+    earliest = F.timestamp_seconds(F.lit((batch.figures["oldest"] or 0) - int(margin.total_seconds())))
+    recent = history.select(*_VERSION).where(F.col("modified_at") >= earliest)
+    return narrow_to_ids(recent, batch.rows, "job_id", batch.count)
+
+
+def stream_distinct_job_versions(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Append each version of a job, one per modification instant, once and whole to `job_versions`."""
+    run = Run(spark, input_dir, output_dir, run_time)
+    consume(run, "stream-versions", "job_feed", _with_modified_at, _pass_on_new_versions, pace)
+    versions = run.store.read_if_written(VERSIONS)
+    if versions is None:
+        versions = _with_modified_at(run.table("job_feed")).limit(0)
+    return versions.select(*_VERSION, "row_id")
+
+
+def _pass_on_new_versions(step: Step, batch: DataFrame) -> None:
+    is_version = F.isnotnull("job_id") & F.isnotnull("modified_at")
+    set_aside = step.append(SET_ASIDE, batch.where(~is_version))
+    versions = first_per_key(batch.where(is_version), _VERSION, ARRIVAL)
+    if (passed_on := step.store.read_if_written(VERSIONS)) is not None:
+        arrived = stage(versions, _oldest())
+        versions = arrived.rows.join(_within_reach(passed_on, arrived), list(_VERSION), "anti")
+    # Files sorted by time let later batches skip most of their pages.
+    step.count_written(created=step.append(VERSIONS, versions.sortWithinPartitions("modified_at")).result().count)
+    step.report(set_aside=set_aside.result().count)
+
+
+def stream_lookback_windows(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Keep exact counts of the deliveries, changes and jobs that each polling cycle's look-back covers."""
+
+    def versions(feed: DataFrame) -> DataFrame:
+        return _with_modified_at(feed).select(*_VERSION)
+
+    run = Run(spark, input_dir, output_dir, run_time)
+    consume(run, "stream-windows", "job_feed", versions, _count_windows, pace)
+    return _WINDOWS.read(run)
+
+
+def _count_windows(step: Step, batch: DataFrame) -> None:
+    """Add to each window the batch's deliveries, and those of its changes and jobs not counted there before."""
+    earlier = step.store.read_if_written(_DELIVERIES)
+    delivered = batch.dropna().groupBy(*_VERSION).agg(F.count("*").alias("deliveries"))
+    arrived = step.append(_DELIVERIES, delivered.sortWithinPartitions("modified_at"), _oldest()).result()
+
+    versions = arrived.rows.withColumn("is_new", F.lit(True))
+    if earlier is not None:
+        counted = _within_reach(earlier, arrived, LOOKBACK).select(*_VERSION, F.lit(0), F.lit(False))
+        versions = (
+            versions.union(counted)
+            .groupBy(*_VERSION)
+            .agg(F.sum("deliveries").alias("deliveries"), F.bool_and("is_new").alias("is_new"))
+        )
+    window = F.window("modified_at", f"{LOOKBACK.seconds} seconds", f"{CYCLE.seconds} seconds")
+    by_job = versions.groupBy(window, "job_id").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.count_if("is_new").alias("changes"),
+        F.bool_and("is_new").cast("int").alias("jobs"),
+    )
+    added = by_job.groupBy(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")).agg(
+        *(F.sum(count).alias(count) for count in _WINDOWS.values)
+    )
+    totals = {count: F.col(count) + F.zeroifnull(f"known.{count}") for count in _WINDOWS.values}
+    _WINDOWS.update(step, _WINDOWS.attach(step, added.where(F.col("deliveries") > 0)).withColumns(totals))
+
+
+def stream_status_changes(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    pace: Pace = Pace(),
+) -> DataFrame:
+    """Keep the log of feed rows that changed a job's status. A late row takes its place and corrects the log."""
+
+    def sightings(feed: DataFrame) -> DataFrame:
+        seen = feed.select("job_id", event_time().alias("event_time"), *ARRIVAL, job_status().alias("status"))
+        return seen.where(F.isnotnull("job_id") & (F.col("status") != ""))
+
+    run = Run(spark, input_dir, output_dir, run_time)
+    consume(run, "stream-status-changes", "job_feed", sightings, _log_status_changes, pace)
+    return _STATUS_LOG.read(run).select("job_id", "row_id", "previous_status", "new_status", "changed_at")
+
+
+def _log_status_changes(step: Step, batch: DataFrame) -> None:
+    earlier = step.store.read_if_written(_SIGHTINGS)
+    arrived = step.append(_SIGHTINGS, batch).result().rows
+    if earlier is None:
+        _STATUS_LOG.update(step, _status_changes(arrived))
+        return
+
+    # A job's log can only change from its oldest new row on. Of what came before, the last status is enough.
+    since = arrived.groupBy("job_id").agg(F.min("event_time").alias("since"))
+    touched = lookup_usually_small(earlier, since, "job_id", spread_by="row_id", how="inner")
+    is_overtaken = F.col("event_time") >= F.col("since")
+    context = stage(first_per_key(touched, ["job_id", F.when(is_overtaken, F.col("row_id"))], descending(*EVENT_ORDER)))
+
+    changes = _status_changes(arrived.unionByName(context.rows.drop("since")))
+    withdrawn = context.rows.where(is_overtaken).select("row_id", F.lit(True).alias(REMOVED))
+    # A row that is withdrawn and logged again in one patch stays in the log, with its new values.
+    step.patch(_STATUS_LOG.name, changes.unionByName(withdrawn, allowMissingColumns=True), list(_STATUS_LOG.keys))
+
+
+def _status_changes(sightings: DataFrame) -> DataFrame:
+    starts = run_starts(sightings, "job_id", EVENT_ORDER, "status").where(F.isnotnull("previous_value"))
+    return starts.selectExpr(
+        "row_id", "job_id", "previous_value AS previous_status", "status AS new_status", "event_time AS changed_at"
+    )
