@@ -27,7 +27,12 @@ from fieldledger.plans.intake.board import (
     export_board_job_ids,
 )
 from fieldledger.plans.intake.exploring import harvest_invoice_refs, isolated_row_transform, json_structure_profile
-from fieldledger.plans.intake.job_documents import detail_snapshot_fallback, export_job_snapshots, validate_job_details
+from fieldledger.plans.intake.job_documents import (
+    detail_snapshot_fallback,
+    export_job_snapshots,
+    restore_job_snapshots,
+    validate_job_details,
+)
 from fieldledger.plans.intake.paged_lists import invoice_paging_audit, scan_job_pages, union_invoice_envelopes
 from fieldledger.plans.intake.search_hits import typed_search_hits
 from fieldledger.plans.intake.web_pages import page_controls_inventory, page_outline
@@ -50,6 +55,7 @@ from fieldledger.plans.invoices.sync import (
     sync_board_invoices,
     sync_candidate_invoices,
     sync_discovered_invoices,
+    sync_harvested_invoices,
     sync_invoice_lists,
     sync_job_invoices,
 )
@@ -84,12 +90,14 @@ from fieldledger.plans.learning.priorities import learn_invoice_likelihood, lear
 from fieldledger.plans.quotes.billing import job_billing_reconciliation
 from fieldledger.plans.quotes.followups import export_quote_followups, quote_conversion_by_month
 from fieldledger.plans.runs.full import fast_full_sync, full_sync_run, weekly_full_sync
-from fieldledger.plans.runs.incremental import sync_incremental_invoices, sync_incremental_jobs
-from fieldledger.plans.runs.log_reports import run_log_rollup
+from fieldledger.plans.runs.incremental import change_detection_audit, sync_incremental_invoices, sync_incremental_jobs
+from fieldledger.plans.runs.inspection import select_records
+from fieldledger.plans.runs.log_reports import run_log_rollup, sync_time_estimate
 from fieldledger.session import build_session
 from fieldledger.sinks.store import Store
 from fieldledger.streaming.batches import Pace
 from fieldledger.streaming.changes import stream_distinct_job_versions, stream_lookback_windows, stream_status_changes
+from fieldledger.streaming.landing import land_responses
 from fieldledger.streaming.upserts import stream_contact_backfill, stream_invoice_upsert, stream_job_upsert
 
 __all__ = [
@@ -106,6 +114,7 @@ __all__ = [
     "board_section_counts",
     "board_vocabulary",
     "build_session",
+    "change_detection_audit",
     "contact_bundle",
     "contact_channels",
     "contact_overlap_flags",
@@ -133,6 +142,7 @@ __all__ = [
     "job_status_histogram",
     "job_status_history",
     "json_structure_profile",
+    "land_responses",
     "learn_invoice_likelihood",
     "learn_quote_acceptance",
     "likely_invoiced_sample",
@@ -151,11 +161,13 @@ __all__ = [
     "reconcile_jobs",
     "refresh_master_list",
     "resolve_job_numbers",
+    "restore_job_snapshots",
     "run_log_rollup",
     "scan_date_mentions",
     "scan_job_pages",
     "schema_tolerant_update",
     "search_jobs_by_terms",
+    "select_records",
     "site_address_text",
     "site_vs_billing_address",
     "split_free_text_addresses",
@@ -173,12 +185,14 @@ __all__ = [
     "sync_board_jobs",
     "sync_candidate_invoices",
     "sync_discovered_invoices",
+    "sync_harvested_invoices",
     "sync_incremental_invoices",
     "sync_incremental_jobs",
     "sync_invoice_lists",
     "sync_job_invoices",
     "sync_job_slice",
     "sync_non_active_jobs",
+    "sync_time_estimate",
     "tiered_invoice_candidates",
     "typed_search_hits",
     "union_invoice_envelopes",

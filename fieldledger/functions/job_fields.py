@@ -10,7 +10,7 @@ from fieldledger.functions.contacts import JOB_RULE, contact_columns, job_contac
 from fieldledger.functions.job_numbers import job_number
 from fieldledger.functions.statuses import job_status
 from fieldledger.functions.times import text_date_or
-from fieldledger.functions.values import Record, as_text, field, filled, first_text, or_empty
+from fieldledger.functions.values import Record, as_text, column, field, filled, first_text, or_empty
 
 # Fields that a summary and a document both have.
 SHARED_FIELDS = (
@@ -27,11 +27,16 @@ SHARED_FIELDS = (
 _DOCUMENT_FIELDS = ("long_description", "site_address", "main_contact", "billing_contact", "customer")
 
 
-def overlaid(job: str) -> Column:
-    """The document in column `job` with its gaps filled from the summary in the same row. Null never erases."""
-    shared = [F.ifnull(as_text(field(job, name)), name).alias(name) for name in SHARED_FIELDS]
-    site_text = F.ifnull(field(job, "site_address_text"), "site_address").alias("site_address_text")
-    return F.struct(*shared, site_text, *(field(job, name) for name in _DOCUMENT_FIELDS)).alias(job)
+def overlay(job: Record) -> dict[str, Column]:
+    """Columns that lay a document over the summary in the same row, which then reads like a document.
+
+    A null in the document never erases the summary's value.
+    """
+    return {
+        **{name: F.ifnull(as_text(field(job, name)), name) for name in SHARED_FIELDS},
+        **{name: column(field(job, name)) for name in _DOCUMENT_FIELDS},
+        "site_address_text": F.ifnull(field(job, "site_address_text"), "site_address"),
+    }
 
 
 def customer_name(job: Record = None) -> Column:

@@ -14,7 +14,11 @@ from fieldledger.sources.tables import read_table
 
 def harvest_invoice_refs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every object in the financial reports that names an invoice: the last resort for finding invoices."""
-    reports = from_endpoints(read_table(spark, input_dir, "api_responses"), "financial_data")
+    return mentioned_invoices(read_table(spark, input_dir, "api_responses"))
+
+
+def mentioned_invoices(responses: DataFrame) -> DataFrame:
+    reports = from_endpoints(responses, "financial_data")
     mentions = reports.select("row_id", invoice_mentions("body").alias("mentions"))
     return mentions.select("row_id", F.inline("mentions")).withColumn("amount", F.col("amount").try_cast(MONEY))
 

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldledger.functions.addresses import site_form, site_line, site_place
 from fieldledger.functions.job_numbers import job_number
 from fieldledger.functions.json_values import integer, is_object, is_string, value_at
 from fieldledger.functions.statuses import job_status
-from fieldledger.functions.values import as_text, first_text, or_empty, sum_of
+from fieldledger.functions.values import as_text, first_text, named, or_empty, sum_of
 from fieldledger.operators.dedupe import ARRIVAL, descending, first_per_key, latest
 from fieldledger.operators.staging import counts_of
 from fieldledger.sinks.run import Run
 from fieldledger.sources.documents import JOB, current_documents, documents, job_invoices, response_problem
-from fieldledger.sources.responses import parsed
+from fieldledger.sources.raw import typed_job
+from fieldledger.sources.responses import parsed, with_problem
 from fieldledger.sources.schemas import struct
 from fieldledger.sources.tables import check_schema, read_table
 
@@ -91,3 +93,27 @@ def detail_snapshot_fallback(spark: SparkSession, input_dir: str) -> DataFrame:
     ]
     either = fresh.select(*described).union(stored.select(*described))
     return first_per_key(either, ["job_id"], [F.col("source") != "fresh", *descending(*ARRIVAL)]).drop(*ARRIVAL)
+
+
+def restore_job_snapshots(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read the latest saved snapshot of each job back into a typed document, and return where each job's site is.
+
+    The documents go to `restored_jobs`. Snapshots that are unreadable or name no job go to quarantine.
+    """
+    with Run(spark, input_dir, output_dir).step("restore-snapshots") as step:
+        wrapped = value_at("document", "$.value.jobCard.job")
+        snapshots = (
+            parsed(step.run.table("api_responses"), "job_snapshot")
+            .withColumn("document", F.when(is_object(wrapped), wrapped).otherwise(F.col("document")))
+            .withColumns({"job_id": integer(value_at("document", "$.id")), "job": typed_job("$")})
+        )
+        problem = F.when(F.isnull("document"), "invalid_json").when(F.isnull("job_id"), "no_job_id")
+        newest = latest(step.screen(with_problem(snapshots, problem)), "job_id").select("job_id", *ARRIVAL, "job")
+        return step.replace("restored_jobs", newest).result().rows.select(
+            "job_id",
+            "row_id",
+            job_number("job").alias("job_number"),
+            site_form("job").alias("form"),
+            site_line("job").alias("site_address"),
+            *named(site_place("job")),
+        )

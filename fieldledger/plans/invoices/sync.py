@@ -13,11 +13,12 @@ from fieldledger.functions import invoice_fields as fields
 from fieldledger.functions.job_fields import customer_name
 from fieldledger.functions.job_numbers import job_number, without_prefix
 from fieldledger.functions.statuses import BILLING_TERMS, billing_signs, job_status
-from fieldledger.functions.values import Record, contains_any, holds, named
+from fieldledger.functions.values import Record, contains_any, first_nonzero, holds, named
 from fieldledger.operators.dedupe import ARRIVAL, descending, first_per_key, latest
 from fieldledger.operators.lookup import lookup, lookup_usually_small, narrow_to_ids
 from fieldledger.operators.staging import counts_of, stage
 from fieldledger.plans.intake.board import save_waiting_lists
+from fieldledger.plans.intake.exploring import mentioned_invoices
 from fieldledger.plans.invoices.records import job_columns, order_records
 from fieldledger.plans.jobs.selection import FALLBACK_JOBS, creation_order
 from fieldledger.plans.jobs.sync import quarantine_bad_responses
@@ -95,15 +96,17 @@ def write_invoice_lists(step: Step) -> DataFrame:
     number = fields.listed_number()
     step.quarantine(used.where(number.isNull()), "api_responses", "no_invoice_number")
     last = first_per_key(used.where(number.isNotNull()), [number], descending(*ARRIVAL, "position"))
-    records = last.select(
-        number.alias("invoice_number"), "endpoint", *named(fields.listed_columns() | fields.own_job_columns())
-    ).withColumns(fields.split_name("customer_name"))
-    return upsert(step, INVOICES, records, erasable=["invoice_date"]).changes.select(
+    return upsert(step, INVOICES, _listed_records(last, "endpoint"), erasable=["invoice_date"]).changes.select(
         *("invoice_number", "endpoint", "job_number", "amount_paid", "total", "invoice_status"),
         *("customer_name", "first_name", "last_name", "invoice_date", "record_id", "outcome"),
     )
 
 
+def _listed_records(invoices: DataFrame, *keep: str) -> DataFrame:
+    record = {"invoice_number": fields.listed_number()} | fields.listed_columns() | fields.own_job_columns()
+    return invoices.select(*keep, *named(record)).withColumns(fields.split_name("customer_name"))
+
+
 def _canonical(invoice: Record, run_date: date) -> dict[str, Column]:
     """The canonical record of an invoice. Its note goes into the table's `credit_note`."""
     return {
@@ -264,3 +267,23 @@ def _candidates(feed: DataFrame, details: DataFrame) -> DataFrame:
     found = lookup(tried, by_number, "digits", spread_by="job_id").withColumn("found", F.ifnull("by_id", "by_number"))
     has_amounts = holds(F.greatest("total_claimed", "total_paid", "found.amount") > 0).alias("has_amounts")
     return found.select("job_id", "job_number", "tier", "found.row_id", "found.has_invoices", has_amounts)
+
+
+def sync_harvested_invoices(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Upsert the invoices whose ids occur in the financial reports: the last resort when no list or job shows any.
+
+    Each id is looked up in the invoice feed, which has it under either of two names.
+    """
+    with Run(spark, input_dir, output_dir, run_time).sync_step("harvested-invoices") as step:
+        mentioned = mentioned_invoices(step.run.table("api_responses")).where(F.col("invoice_id") != 0)
+        ids = stage(mentioned.select(F.col("invoice_id").alias("source_id")).distinct())
+        feed = step.run.table("invoice_feed").withColumn("source_id", first_nonzero("id", "invoice_id"))
+        fetched = latest(narrow_to_ids(feed, ids.rows, "source_id", ids.count), "source_id").join(ids.rows, "source_id")
+        records = step.require(_listed_records(fetched, "source_id", *ARRIVAL), "invoice_number", "invoice_feed")
+        step.report(ids_harvested=ids.count)
+        return upsert(step, INVOICES, latest(records, "invoice_number"), erasable=["invoice_date"]).changes.select(
+            *("invoice_number", "source_id", "job_number", "amount_paid", "total"),
+            *("invoice_status", "invoice_date", "record_id", "outcome"),
+        )

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.functions.job_fields import core_columns, overlaid
+from fieldledger.functions.job_fields import core_columns, overlay
 from fieldledger.functions.job_numbers import job_number
 from fieldledger.functions.statuses import job_status
 from fieldledger.functions.values import digits_as_integer, first_text, holds, named, or_empty
@@ -23,10 +23,10 @@ def job_record(spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT
     """The flat record of every job in the feed: its document laid over its latest summary."""
     summaries = current_jobs(read_table(spark, input_dir, "job_feed"))
     both = summaries.join(current_documents(read_table(spark, input_dir, "job_details")), "job_id", "left")
-    jobs = both.select("job_id", holds("has_document").alias("has_detail"), overlaid("job"))
-    return jobs.withColumns(core_columns("job", run_time.astimezone(UTC).date())).select(
+    jobs = both.withColumns(overlay("job")).withColumns(core_columns(None, run_time.astimezone(UTC).date()))
+    return jobs.select(
         "job_id",
-        "has_detail",
+        holds("has_document").alias("has_detail"),
         "job_number",
         "customer_name",
         "description",

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.functions.job_fields import document_columns, overlaid, summary_columns
+from fieldledger.functions.job_fields import document_columns, overlay, summary_columns
 from fieldledger.functions.job_numbers import job_number
 from fieldledger.functions.statuses import NON_ACTIVE_SEARCHES, job_status, matching_searches
 from fieldledger.functions.values import first_text, named
@@ -177,9 +177,9 @@ def sync_non_active_jobs(
             found.join(current_documents(step.run.table("job_details")), "job_id", "full")
             .join(on_board.withColumn("on_board", F.lit(True)), "job_id", "left")
             .where(F.isnotnull("source") | F.col("on_board"))
-            .select("job_id", F.ifnull("source", F.lit("board")).alias("source"), "has_document", overlaid("job"))
+            .withColumns(overlay("job") | {"source": F.ifnull("source", F.lit("board"))})
         )
-        columns = document_columns("job", step.run.date, roles=("site",))
+        columns = document_columns(None, step.run.date, roles=("site",))
         for name in ("billing_address", "site_contact_name", "site_contact_email", "site_contact_phone"):
             columns[name] = F.when(F.col("has_document"), columns[name])
         synced = _upsert_by_id(step, jobs.select("job_id", "source", *named(columns)))

@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.functions.job_fields import document_columns, overlaid, summary_columns
+from fieldledger.functions.job_fields import document_columns, overlay, summary_columns
 from fieldledger.functions.values import named
 from fieldledger.operators.dedupe import first_per_key
 from fieldledger.operators.lookup import lookup
@@ -159,7 +159,7 @@ def _active_branch(step: Step) -> DataFrame:
     is_new = F.col("outcome") == "created"
     documents = current_documents(run.table("job_details")).select("job_id", "job")
     new = lookup(listed.where(is_new), documents, "job_id", spread_by="job_number")
-    record = document_columns("job", run.date) | {"job_number": "job_number"}
-    completed = new.select("job_number", overlaid("job")).select(*named(record))
+    record = document_columns(None, run.date) | {"job_number": "job_number"}
+    completed = new.withColumns(overlay("job")).select(*named(record))
     known = listed.where(~is_new).select(*named(summary_columns(run.date)))
     return completed.unionByName(known, allowMissingColumns=True)

@@ -15,18 +15,19 @@ from fieldledger.functions.addresses import long_line, site_form, site_line
 from fieldledger.functions.contacts import BUNDLE_RULE, contact_columns, job_contacts
 from fieldledger.functions.job_fields import customer_name, headline_columns
 from fieldledger.functions.job_numbers import job_number
-from fieldledger.functions.statuses import is_billable
+from fieldledger.functions.statuses import is_billable, job_status
 from fieldledger.functions.times import text_date_or
-from fieldledger.functions.values import filled, named, or_empty
+from fieldledger.functions.values import any_of, filled, holds, named, or_empty
 from fieldledger.operators.dedupe import latest
 from fieldledger.operators.lookup import lookup, narrow_to_ids
+from fieldledger.operators.merge import match
 from fieldledger.operators.staging import stage
 from fieldledger.plans.invoices.sync import last_in_documents
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import RUN_LOG, Run, Step
 from fieldledger.sinks.targets import INVOICES, JOBS, upsert
 from fieldledger.sources.documents import current_documents, successful
-from fieldledger.sources.feed import change_reason, current_jobs, current_jobs_by_number
+from fieldledger.sources.feed import change_reason, created_since, current_jobs, current_jobs_by_number, modified_since
 
 STEP_NAME = "incremental"
 FIRST_LOOKBACK = timedelta(days=1)
@@ -74,6 +75,30 @@ def sync_incremental_invoices(
     return incremental_sync(spark, input_dir, output_dir, run_time).invoices
 
 
+def change_detection_audit(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Set the ways of noticing a changed job side by side, for every job number that at least one of them notices.
+
+    A job is `missed` if its stored status is out of date although the incremental sync would pass
+    over it. Such jobs are why a full sync is still needed now and then. Nothing is written.
+    """
+    run = Run(spark, input_dir, output_dir, run_time)
+    since = saved_sync_time(run)
+    signs = {
+        "modified_since": holds(modified_since(since)),
+        "created_since": holds(created_since(since)),
+        "polled_since": F.col("fetched_at") >= F.lit(since),
+    }
+    summaries = current_jobs_by_number(run.table("job_feed"))
+    jobs = summaries.select("job_number", job_status().alias("status"), *named(signs))
+    matched = match(jobs, run.table(JOBS.name), JOBS.key, {"stored_status": "job_status"})
+    out_of_date = (F.col("outcome") == "created") | (or_empty("stored_status") != F.col("status"))
+    audit = matched.select("job_number", *signs, out_of_date.alias("out_of_date"))
+    noticed = audit.where(any_of(map(F.col, [*signs, "out_of_date"])))
+    return noticed.withColumn("missed", F.col("out_of_date") & ~F.col("modified_since") & ~F.col("created_since"))
+
+
 def _held_columns(run_date: date) -> dict[str, Column]:
     """What a document adds to a changed job. An address or contact that it does not hold is null, and stays."""
     columns = {

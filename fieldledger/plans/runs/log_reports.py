@@ -1,10 +1,17 @@
 """What the run log says about earlier runs."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.functions.values import holds
+from fieldledger.functions.invoice_fields import canonical_number
+from fieldledger.functions.job_numbers import job_number
+from fieldledger.functions.values import as_text, filled, holds
+from fieldledger.plans.contacts.master_list import lacks_essentials
 from fieldledger.sinks.run import RUN_LOG, Run
+from fieldledger.sinks.targets import MASTER_LIST
+from fieldledger.sources.board import staged_job_ids
 
 
 def run_log_rollup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -25,3 +32,22 @@ def run_log_rollup(spark: SparkSession, input_dir: str, output_dir: str | None =
         F.bool_and(holds("success")).alias("success"),
     )
     return runs.withColumn("seconds_per_record", F.try_divide("total_seconds", "records"))
+
+
+def sync_time_estimate(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How many records each step has before it, and how many minutes they would take at the step's logged speed."""
+    run = Run(spark, input_dir, output_dir)
+    work = {
+        "active-jobs": (run.table("job_feed"), filled(job_number())),
+        "board-jobs": (staged_job_ids(run.table("api_responses")), as_text("job_id")),
+        "invoices": (run.table("invoice_feed"), canonical_number()),
+        "contact-backfill": (run.table(MASTER_LIST.name).where(lacks_essentials()), filled("job_number")),
+    }
+    pending = [
+        rows.agg(F.lit(name).alias("step_name"), F.count_distinct(key).alias("pending_records"))
+        for name, (rows, key) in work.items()
+    ]
+    timed = run.table(RUN_LOG).where(F.col("success") & (F.col("total") > 0) & F.isnotnull("duration_seconds"))
+    speed = (F.sum("duration_seconds") / F.sum("total")).alias("seconds_per_record")
+    steps = reduce(DataFrame.union, pending).join(timed.distinct().groupBy("step_name").agg(speed), "step_name", "left")
+    return steps.withColumn("estimated_minutes", F.col("pending_records") * F.col("seconds_per_record") / 60)

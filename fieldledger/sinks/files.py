@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(located)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, located = _locate(spark, path)
+    return files.getFileStatus(located).isDirectory()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     files, located = _locate(spark, path)
     return files.makeQualified(located).toString()

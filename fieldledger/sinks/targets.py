@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.functions.values import or_empty
-from fieldledger.operators.merge import as_new_rows, match, merge, overwritten
+from fieldledger.operators.merge import as_new_rows, match, merge, overwritten, select_named
 from fieldledger.operators.staging import Written, counts_of
 from fieldledger.sinks.run import Step
 
@@ -90,9 +90,10 @@ def update_in_place(
 
     Reports how many rows had each of the `outcomes`, and returns the rows as written, with their outcome.
     """
+    schema = step.run.table(target.name).schema
     judged = rows.withColumn("outcome", outcome)
     judged = judged.withColumn("found", F.when(F.col("outcome") == "updated", F.col("found")))
-    fresh = judged.select(*overwritten(judged, "found", step.run.table(target.name).schema), "outcome")
+    fresh = select_named(judged, overwritten(judged, "found", schema) | {"outcome": "outcome"})
     written = _write_rows(step, target, fresh, few, counts_of("outcome", *outcomes)).result()
     step.count_written(updated=written.figures["updated"])
     step.report(records=written.count, outcomes=written.figures)

@@ -28,8 +28,15 @@ def event_time() -> Column:
     return F.ifnull(instant("date_last_modified"), "fetched_at")
 
 
+def modified_since(cutoff: datetime) -> Column:
+    return instant("date_last_modified") >= F.lit(cutoff)
+
+
+def created_since(cutoff: datetime) -> Column:
+    """Whether a job was created on the cut-off's UTC day or later."""
+    return text_date("created_at") >= F.lit(cutoff.astimezone(UTC).date())
+
+
 def change_reason(cutoff: datetime) -> Column:
     """Why a summary counts as changed since the cut-off: 'modified', 'new', or null if it does not."""
-    return F.when(instant("date_last_modified") >= F.lit(cutoff), "modified").when(
-        text_date("created_at") >= F.lit(cutoff.astimezone(UTC).date()), "new"
-    )
+    return F.when(modified_since(cutoff), "modified").when(created_since(cutoff), "new")

@@ -6,10 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldledger.sinks import files
 from fieldledger.sinks.run import Run, Step
 from fieldledger.sources.schemas import TABLES, ddl
 from fieldledger.sources.tables import literal_table, table_path
 
+# By default Spark passes over files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -61,10 +65,11 @@ def consume(
                 step.report(batch_id=batch_id)
                 apply(step, batch)
 
-    # Without a long file age, Spark passes over files that are a week older than the newest one.
-    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
-    # As a glob, the path may name a folder of files or a single file.
-    source = table_path(run.input_dir, "{" + table + "}")
+    source = table_path(run.input_dir, table)
+    if not files.is_folder(run.spark, source):
+        # A stream accepts a single file only if a glob pattern names it.
+        source = table_path(run.input_dir, "{" + table + "}")
+    options = ANY_FILE_AGE | {"maxFilesPerTrigger": pace.files_per_batch}
     rows = prepare(run.spark.readStream.schema(ddl(TABLES[table])).options(**options).parquet(source))
 
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
