@@ -93,7 +93,7 @@ from fieldledger.plans.runs.full import fast_full_sync, full_sync_run, weekly_fu
 from fieldledger.plans.runs.incremental import change_detection_audit, sync_incremental_invoices, sync_incremental_jobs
 from fieldledger.plans.runs.inspection import select_records
 from fieldledger.plans.runs.log_reports import run_log_rollup, sync_time_estimate
-from fieldledger.session import build_session
+from fieldledger.session import build_session, disposable_scratch
 from fieldledger.sinks.store import Store
 from fieldledger.streaming.batches import Pace
 from fieldledger.streaming.changes import stream_distinct_job_versions, stream_lookback_windows, stream_status_changes
@@ -120,6 +120,7 @@ __all__ = [
     "contact_overlap_flags",
     "create_placeholder_invoices",
     "detail_snapshot_fallback",
+    "disposable_scratch",
     "enrich_job_invoices",
     "export_board_job_ids",
     "export_customer_directory",

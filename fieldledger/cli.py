@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 import fieldledger
 from fieldledger.operators.isolation import RowFunction
-from fieldledger.session import build_session
+from fieldledger.session import build_session, disposable_scratch
 from fieldledger.sinks.run import log
 from fieldledger.streaming.batches import Pace
 
@@ -81,9 +81,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
 
-    result = jobs()[name](spark or build_session(), **options)
-    if save_to:
-        result.write.parquet(save_to)
-    elif shown:
-        result.show(shown, truncate=40)
-    return int(name == "full_sync_run" and not result.where("NOT success").isEmpty())
+    spark = spark or build_session()
+    with disposable_scratch(spark):
+        result = jobs()[name](spark, **options)
+        if save_to:
+            result.write.parquet(save_to)
+        elif shown:
+            result.show(shown, truncate=40)
+        return int(name == "full_sync_run" and not result.where("NOT success").isEmpty())

@@ -10,7 +10,7 @@ from fieldledger.functions.contacts import JOB_RULE, contact_columns, job_contac
 from fieldledger.functions.job_numbers import job_number
 from fieldledger.functions.statuses import job_status
 from fieldledger.functions.times import text_date_or
-from fieldledger.functions.values import Record, as_text, column, field, filled, first_text, or_empty
+from fieldledger.functions.values import Record, as_text, field, filled, first_text, or_empty
 
 # Fields that a summary and a document both have.
 SHARED_FIELDS = (
@@ -27,14 +27,11 @@ SHARED_FIELDS = (
 _DOCUMENT_FIELDS = ("long_description", "site_address", "main_contact", "billing_contact", "customer")
 
 
-def overlay(job: Record) -> dict[str, Column]:
-    """Columns that lay a document over the summary in the same row, which then reads like a document.
-
-    A null in the document never erases the summary's value.
-    """
+def overlay(job: Record) -> Record:
+    """A document with its gaps filled from the summary in the same row. A null never erases a value."""
     return {
         **{name: F.ifnull(as_text(field(job, name)), name) for name in SHARED_FIELDS},
-        **{name: column(field(job, name)) for name in _DOCUMENT_FIELDS},
+        **{name: field(job, name) for name in _DOCUMENT_FIELDS},
         "site_address_text": F.ifnull(field(job, "site_address_text"), "site_address"),
     }
 
@@ -67,7 +64,7 @@ def core_columns(job: Record, run_date: date) -> dict[str, Column]:
     """What a job document says, addresses and contacts aside."""
     nested_name = field(field(job, "customer"), "customer_full_name")
     return headline_columns(job) | {
-        "customer_name": first_text(customer_name(job), nested_name),
+        "customer_name": first_text(field(job, "customer_full_name"), field(job, "customer_name"), nested_name),
         "created_date": text_date_or(field(job, "created_at"), run_date),
         "detailed_description": filled(field(job, "long_description")),
     }

@@ -81,8 +81,8 @@ def billing_signs() -> list[Column]:
     return [contains_any(status, BILLED_TERMS), has_financial_activity(), contains_any(status, ["won"])]
 
 
-def matching_searches(searches: Sequence[str], status: Value, *texts: Value) -> Column:
-    """The searches that find a job: 'status:x' asks for that status, any other for a substring."""
+def search_tests(searches: Sequence[str], status: Value, *texts: Value) -> dict[str, Column]:
+    """Whether each search finds a job: 'status:x' asks for that status, any other for a substring."""
     lowered = [F.lower(text) for text in (status, *texts)]
 
     def finds(search: str) -> Column:
@@ -90,8 +90,7 @@ def matching_searches(searches: Sequence[str], status: Value, *texts: Value) ->
             return lowered[0] == search.removeprefix("status:")
         return any_of(text.contains(search) for text in lowered)
 
-    hits = [F.when(finds(search.lower()), search) for search in dict.fromkeys(searches)]
-    return F.array_compact(F.array(*hits).cast("array<string>"))
+    return {search: finds(search.lower()) for search in searches}
 
 
 def is_likely_invoiced(job: Record) -> Column:

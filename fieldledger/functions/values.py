@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 # A column, or its name.
 Value = Column | str
-# A struct column, its name, or None for the top-level columns of the row.
-Record = Column | str | None
+# Where named fields are found: a struct column or its name, values by name, or None for the row itself.
+Record = Value | Mapping[str, Value] | None
 
 MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"
@@ -46,7 +46,8 @@ def money(amount: Decimal | int) -> Column:
 
 def filled(text: Value) -> Column:
     """The text, or null if it is ''."""
-    return F.nullif(text, F.lit(""))
+    # Spark gives the computed input of a nullif a projection of its own, which stops nested-field pruning.
+    return F.nullif(text, F.lit("")) if isinstance(text, str) else F.when(text != "", text)
 
 
 def or_empty(text: Value) -> Column:
@@ -65,7 +66,8 @@ def is_blank(text: Value) -> Column:
 
 def first_text(*texts: Value, default: str | None = "") -> Column:
     """The first text that is neither null nor ''. Nothing is trimmed."""
-    return F.coalesce(*map(filled, texts), F.lit(default))
+    *earlier, last = texts
+    return F.coalesce(*map(filled, earlier), last if default == "" else filled(last), F.lit(default))
 
 
 def first_nonzero(*numbers: Value) -> Column:

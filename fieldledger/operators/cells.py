@@ -1,11 +1,12 @@
 """Searching and profiling a table cell by cell, whatever its columns are."""
 
 from collections.abc import Callable, Sequence
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.functions.values import as_text, filled, quoted
+from fieldledger.functions.values import any_of, as_text, filled, quoted
 
 
 def text_columns(rows: DataFrame) -> list[str]:
@@ -19,9 +20,15 @@ def _cells(values: dict[str, Column]) -> Column:
 
 def matching_cells(rows: DataFrame, keep: Sequence[str], test: Callable[[Column], Column]) -> DataFrame:
     """One row with `column_name` and `cell` for each text cell that passes the test, beside the `keep` columns."""
-    passing = {name: F.when(test(F.col(quoted(name))), F.col(quoted(name))) for name in text_columns(rows)}
-    any_passes = F.coalesce(*passing.values()).isNotNull()
-    return rows.where(any_passes).select(*keep, F.inline(_cells(passing))).where(F.isnotnull("cell"))
+    cells = _cells({name: F.col(quoted(name)) for name in text_columns(rows)})
+    return rows.select(*keep, F.inline(cells)).where(test(F.col("cell")))
+
+
+def cells_containing(rows: DataFrame, keep: Sequence[str], texts: Sequence[str]) -> DataFrame:
+    """The `matching_cells` that hold one of the texts. One search through the whole row rules most rows out."""
+    whole_row = F.concat_ws("", *map(quoted, text_columns(rows)))
+    possible = rows.where(whole_row.contains(commonprefix(list(texts))))
+    return matching_cells(possible, keep, lambda cell: any_of(map(cell.contains, texts)))
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

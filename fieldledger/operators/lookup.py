@@ -29,8 +29,12 @@ def per_key(
     return salted.join(answer(asked), [key, "_salt"], how).drop("_salt")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
-    """Join rows to a table of any size that has one row per key."""
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left", small: bool = False
+) -> DataFrame:
+    """Join rows to a table of any size that has one row per key. `small` is the verdict of `stage_and_weigh`."""
+    if small:
+        return rows.join(F.broadcast(table), key, how)
     return per_key(rows, key, spread_by, lambda asked: asked.join(table, key), how)
 
 
@@ -44,14 +48,16 @@ def stage_and_weigh(table: DataFrame) -> tuple[DataFrame, bool]:
 def lookup_usually_small(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
     """Like `lookup`, but measures the table first and spares the rows their shuffle if it is small."""
     table, small = stage_and_weigh(table)
-    return rows.join(F.broadcast(table), key, how) if small else lookup(rows, table, key, spread_by, how)
+    return lookup(rows, table, key, spread_by, how, small)
 
 
 def narrow_to_ids(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> DataFrame:
     """Drop rows whose integer key is not wanted, if so few are wanted that it needs no shuffle.
 
-    This only saves work. The caller still joins on the key, so the result is the same either way.
+    `wanted` holds each key once, and at most `wanted_count` of them. This only saves work: the caller
+    still joins on the key, so the result is the same either way.
     """
     if wanted_count * _HASH_ENTRY_BYTES > BROADCAST_BYTES:
         return rows
-    return rows.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    # Under a semi join the scan would read nested columns whole.
+    return rows.join(F.broadcast(wanted.select(key)), key)

@@ -23,7 +23,7 @@ def longest_names(texts: DataFrame, key: str, text: str, names: DataFrame) -> Da
     )
 
     def joined(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
-        return rows.join(F.broadcast(table), on) if small else lookup(rows, table, on, spread_by=key, how="inner")
+        return lookup(rows, table, on, spread_by=key, how="inner", small=small)
 
     # One regular expression yields the characters at every position in a single sweep of the text.
     ahead = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{_OPENING}}}))."), 1)

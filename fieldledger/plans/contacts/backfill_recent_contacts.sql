@@ -1,17 +1,2 @@
-WITH judged AS (
-    SELECT m.*, job, coalesce(job.site_address, payload.site_contact) AS site, CASE
-        WHEN trim(site_address, ' ') <> '' AND trim(site_contact_name, ' ') <> '' AND trim(customer_name, ' ') <> ''
-            THEN 'skipped'
-        WHEN job IS NULL THEN 'failed'
-        ELSE 'updated'
-    END AS outcome
-    FROM master_list m LEFT JOIN @latest_documents_by_digits ON digits = regexp_replace(job_number, '^NW-', '')
-    WHERE job_number IN (SELECT job_number FROM @poll_candidates WHERE chosen)
-)
-SELECT record_id, job_number, customer_name, site_address, site_contact_name, site_contact_email, site_contact_phone,
-    outcome
-FROM judged WHERE outcome <> 'updated'
-UNION ALL
-SELECT record_id, job_number, coalesce(job.customer.customer_full_name, ''), @backfill_line(site),
-    @contact_name(site), coalesce(@emails(site)[1], ''), coalesce(array_to_string(@phones(site), ', '), ''), outcome
-FROM judged WHERE outcome = 'updated'
+WITH offers AS MATERIALIZED @poll_candidates
+SELECT * FROM @backfilled WHERE job_number IN (SELECT job_number FROM offers WHERE chosen)

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.functions.addresses import short_billing_address, short_line
-from fieldledger.functions.contacts import BACKFILL_RULE, JOB_RULE, MASTER_RULE, contact_columns
+from fieldledger.functions.contacts import BACKFILL_RULE, JOB_RULE, MASTER_RULE, contact_columns, job_contacts
 from fieldledger.functions.job_numbers import PREFIX, without_prefix
-from fieldledger.functions.values import any_of, as_text, filled, is_blank, named, or_empty, quoted
-from fieldledger.operators.dedupe import latest
+from fieldledger.functions.values import Value, any_of, as_text, filled, is_blank, named, or_empty, quoted
+from fieldledger.operators.dedupe import ARRIVAL, latest
 from fieldledger.operators.lookup import lookup, narrow_to_ids
 from fieldledger.operators.merge import maintained_records, match, missing_columns, overwritten, shared_columns
 from fieldledger.operators.ordering import number_rows
@@ -18,16 +18,19 @@ from fieldledger.plans.jobs.polling import EDIT_MINUTES, LOOKBACK_MINUTES, chose
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run
 from fieldledger.sinks.targets import INVOICES, JOBS, MASTER_LIST, update_in_place, write_matched
-from fieldledger.sources.documents import JOB, documents, documents_by_digits, look_up_documents
+from fieldledger.sources.documents import JOB, documents, documents_by_digits, look_up_documents, site_contact
 
 # A master-list row is of use once these hold something.
 ESSENTIAL_COLUMNS = ("site_address", "site_contact_name", "customer_name")
 
-_CONTACTS = {"site": "site_contact", "main": "job.main_contact", "billing": "job.billing_contact"}
 _OUTCOMES = ("updated", "skipped", "failed")
 _ALLOWED_OUTCOMES = {"upsert": ("created", "updated"), "create-only": ("created",), "update-only": ("updated",)}
 
 
+def _contacts() -> dict[str, Value]:
+    return job_contacts("job") | {"site": site_contact()}
+
+
 def lacks_essentials() -> Column:
     return any_of(map(is_blank, ESSENTIAL_COLUMNS))
 
@@ -36,10 +39,10 @@ def backfill_values() -> Column:
     """What a back-fill takes from a document. Every field is written, even when it is ''."""
     values = {
         "customer_name": or_empty("job.customer.customer_full_name"),
-        "site_address": short_line("site_contact", drop_blank_second_line=True),
+        "site_address": short_line(site_contact(), drop_blank_second_line=True),
         "billing_address": short_line("job.customer.postal_address", drop_blank_second_line=True),
     }
-    contacts = {role: _CONTACTS[role] for role in ("site", "main")}
+    contacts = {role: contact for role, contact in _contacts().items() if role != "billing"}
     return F.struct(*named(values | contact_columns(contacts, BACKFILL_RULE)))
 
 
@@ -51,7 +54,7 @@ def _refresh_values() -> list[Column]:
         "site_address": short_line("job.site_contact.address"),
         "billing_address": short_billing_address("job.customer"),
         "invoice_number": F.get(numbers, 0),
-        **contact_columns(_CONTACTS, MASTER_RULE),
+        **contact_columns(_contacts(), MASTER_RULE),
     }
     return [filled(value).alias(name) for name, value in values.items()]
 
@@ -79,7 +82,7 @@ def backfill_recent_contacts(
         jobs = chosen.rows.withColumn("digits", without_prefix("job_number"))
         details = narrow_to_ids(
             step.run.table("job_details").withColumn("number", F.col(f"{JOB}.internal_job_id")),
-            jobs.select(F.col("digits").try_cast("bigint").alias("number")),
+            jobs.select(F.col("digits").try_cast("bigint").alias("number")).distinct(),
             "number",
             chosen.count,
         )
@@ -144,7 +147,8 @@ def upsert_master_rows(
     with Run(spark, input_dir, output_dir, run_time).sync_step("master-upsert") as step:
         number = F.ifnull(filled("job.internal_id"), F.concat(F.lit(PREFIX), as_text("job.internal_job_id")))
         jobs = documents(step.run.table("job_details")).withColumn("job_number", number)
-        step.quarantine(jobs.where(F.isnull("job_number")).drop("job", "site_contact"), "job_details", "no_job_number")
+        unnumbered = jobs.where(F.isnull("job_number")).select(*ARRIVAL, "job_id", "job.brief_description")
+        step.quarantine(unnumbered, "job_details", "no_job_number")
 
         is_wanted = F.col("job_number").isin(*job_numbers) if job_numbers else F.isnotnull("job_number")
         records = latest(jobs.where(is_wanted), "job_number").select("job_number", *_refresh_values())
@@ -171,7 +175,7 @@ def fan_out_job_contacts(
         stored = step.run.table(INVOICES.name)
         if job_numbers:
             stored = stored.where(F.col("job_number").isin(*job_numbers))
-        contacts = contact_columns(_CONTACTS, JOB_RULE)
+        contacts = contact_columns(_contacts(), JOB_RULE)
         rows = look_up_documents(stored, "job_number", step.run.table("job_details"), F.struct(*named(contacts)))
         written = update_in_place(step, INVOICES, rows, _lookup_outcome(), _OUTCOMES, few=bool(job_numbers))
         step.report(jobs=_jobs_by_outcome(written))

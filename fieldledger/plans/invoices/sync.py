@@ -13,7 +13,16 @@ from fieldledger.functions import invoice_fields as fields
 from fieldledger.functions.job_fields import customer_name
 from fieldledger.functions.job_numbers import job_number, without_prefix
 from fieldledger.functions.statuses import BILLING_TERMS, billing_signs, job_status
-from fieldledger.functions.values import Record, contains_any, first_nonzero, holds, named
+from fieldledger.functions.values import (
+    Record,
+    as_text,
+    contains_any,
+    first_nonzero,
+    first_positive,
+    first_text,
+    holds,
+    named,
+)
 from fieldledger.operators.dedupe import ARRIVAL, descending, first_per_key, latest
 from fieldledger.operators.lookup import lookup, lookup_usually_small, narrow_to_ids
 from fieldledger.operators.staging import counts_of, stage
@@ -21,12 +30,18 @@ from fieldledger.plans.intake.board import save_waiting_lists
 from fieldledger.plans.intake.exploring import mentioned_invoices
 from fieldledger.plans.invoices.records import job_columns, order_records
 from fieldledger.plans.jobs.selection import FALLBACK_JOBS, creation_order
-from fieldledger.plans.jobs.sync import quarantine_bad_responses
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run, Step
 from fieldledger.sinks.targets import INVOICES, upsert
 from fieldledger.sources.board import waiting_ids
-from fieldledger.sources.documents import JOB, current_documents, documents, documents_by_digits, successful
+from fieldledger.sources.documents import (
+    JOB,
+    bad_responses,
+    current_documents,
+    documents,
+    documents_by_digits,
+    successful,
+)
 from fieldledger.sources.feed import current_jobs
 from fieldledger.sources.invoice_lists import ENDPOINTS, listed_invoices
 from fieldledger.sources.schemas import INVOICE
@@ -188,11 +203,12 @@ def sync_discovered_invoices(
 
 def write_discovered_invoices(step: Step) -> DataFrame:
     details = step.run.table("job_details")
-    quarantine_bad_responses(step, details)
+    step.quarantine(bad_responses(details), "job_details", F.col("problem"))
 
     lists = ("job.invoices", "payload.invoices", "payload.job_card.invoices")
     first_filled = F.coalesce(*(F.when(F.array_size(held) > 0, F.col(held)) for held in lists)).alias("invoices")
     inherited = job_columns() | fields.payer_columns("job", customer_name("job"))
+    inherited["job_number"] = first_text("job.internal_id", as_text(first_positive("job.internal_job_id")))
     from_jobs = (
         current_documents(details)
         .select(F.lit("job").alias("source"), "job_id", first_filled, *named(inherited))
@@ -257,6 +273,8 @@ def _candidates(feed: DataFrame, details: DataFrame) -> DataFrame:
 
     summary = F.struct(
         "row_id",
+        # Without one field of the job, Spark would read all of them to tell whether there is a job.
+        "job.internal_job_id",
         holds(F.array_size("payload.invoices.id") > 0).alias("has_invoices"),
         F.greatest("payload.total_claimed", "payload.total_paid").alias("amount"),
     )

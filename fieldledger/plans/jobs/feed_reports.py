@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.statuses import job_status
 from fieldledger.functions.times import instant, micros_between, utc_date
-from fieldledger.functions.values import any_of, filled
-from fieldledger.operators.cells import matching_cells
+from fieldledger.functions.values import filled
+from fieldledger.operators.cells import cells_containing
 from fieldledger.operators.ordering import number_rows
 from fieldledger.plans.jobs.polling import LEAST_DATED_PERCENT
 from fieldledger.sinks.run import Run
@@ -53,9 +53,7 @@ def scan_date_mentions(
 ) -> DataFrame:
     """Every text cell of the feed that mentions one of some dates, to learn which fields reveal a change."""
     with Run(spark, input_dir, output_dir).step("date-mentions") as step:
-        cells = matching_cells(
-            step.run.table("job_feed"), ["row_id", "internal_id"], lambda cell: any_of(map(cell.contains, texts))
-        )
+        cells = cells_containing(step.run.table("job_feed"), ["row_id", "internal_id"], texts)
         mentions = cells.select("row_id", "column_name", "internal_id", "cell").distinct()
         columns = {"columns": F.concat_ws(",", F.sort_array(F.collect_set("column_name")))}
         written = step.replace("date_mentions", mentions, columns, "json").result()

@@ -23,7 +23,7 @@ def job_record(spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT
     """The flat record of every job in the feed: its document laid over its latest summary."""
     summaries = current_jobs(read_table(spark, input_dir, "job_feed"))
     both = summaries.join(current_documents(read_table(spark, input_dir, "job_details")), "job_id", "left")
-    jobs = both.withColumns(overlay("job")).withColumns(core_columns(None, run_time.astimezone(UTC).date()))
+    jobs = both.withColumns(core_columns(overlay("job"), run_time.astimezone(UTC).date()))
     return jobs.select(
         "job_id",
         holds("has_document").alias("has_detail"),

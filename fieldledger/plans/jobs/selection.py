@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fieldledger.functions import statuses
 from fieldledger.functions.job_numbers import job_number, number_value
 from fieldledger.functions.times import instant
-from fieldledger.functions.values import contains_any
+from fieldledger.functions.values import any_of, contains_any
 from fieldledger.operators.dedupe import ARRIVAL, first_per_key, top_per_key
 from fieldledger.operators.ordering import number_rows
 from fieldledger.settings import DEFAULT_RUN_TIME
@@ -56,11 +56,12 @@ def search_jobs_by_terms(
     """
     with Run(spark, input_dir, output_dir).step("search-jobs") as step:
         status = statuses.job_status()
-        matched = statuses.matching_searches(terms, status, "brief_description", "description")
+        tests = statuses.search_tests(terms, status, "brief_description", "description")
+        matched = F.array_compact(F.array(*(F.when(test, term) for term, test in tests.items())).cast("array<string>"))
         found = (
             current_jobs(step.run.table("job_feed"))
+            .where(any_of(tests.values()))
             .select("job_id", status.alias("status"), matched.alias("matched_terms"))
-            .where(F.size("matched_terms") > 0)
             .withColumn("last_term", F.element_at("matched_terms", -1))
         )
         hits = {term: F.count_if(F.array_contains("matched_terms", term)) for term in terms}

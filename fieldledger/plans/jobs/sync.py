@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.job_fields import document_columns, overlay, summary_columns
 from fieldledger.functions.job_numbers import job_number
-from fieldledger.functions.statuses import NON_ACTIVE_SEARCHES, job_status, matching_searches
-from fieldledger.functions.values import first_text, named
+from fieldledger.functions.statuses import NON_ACTIVE_SEARCHES, job_status, search_tests
+from fieldledger.functions.values import any_of, first_text, named
 from fieldledger.operators.dedupe import ARRIVAL, descending, first_per_key
 from fieldledger.operators.lookup import lookup, lookup_usually_small, narrow_to_ids
 from fieldledger.operators.ordering import number_rows
@@ -22,7 +22,7 @@ from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run, Step
 from fieldledger.sinks.targets import JOBS, append_records, upsert
 from fieldledger.sources.board import mentioned_job_ids, staged_job_ids
-from fieldledger.sources.documents import current_documents, response_problem
+from fieldledger.sources.documents import bad_responses, current_documents
 from fieldledger.sources.feed import current_jobs
 from fieldledger.sources.job_lists import listed_jobs
 from fieldledger.sources.responses import from_endpoints
@@ -91,18 +91,13 @@ def write_board_jobs(step: Step) -> DataFrame:
 def board_records(step: Step) -> DataFrame:
     """Each job id in a stage of the board, where it was last seen, and its record if it has a document."""
     details = step.run.table("job_details")
-    quarantine_bad_responses(step, details)
+    step.quarantine(bad_responses(details), "job_details", F.col("problem"))
     listings = step.screen(staged_job_ids(step.run.table("api_responses")))
     places = first_per_key(listings, ["job_id"], [*descending(*ARRIVAL), "stage", "section"])
     saved = step.replace("board_job_places", places.select("job_id", "stage", "section")).result()
     return _with_records(step, saved.rows, narrow_to_ids(details, saved.rows, "job_id", saved.count))
 
 
-def quarantine_bad_responses(step: Step, details: DataFrame) -> None:
-    problem = response_problem()
-    step.quarantine(details.where(problem.isNotNull()), "job_details", problem)
-
-
 def sync_all_board_ids(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -168,7 +163,7 @@ def sync_non_active_jobs(
     """
     with Run(spark, input_dir, output_dir, run_time).sync_step("non-active-jobs") as step:
         feed = step.run.table("job_feed")
-        is_found = F.size(matching_searches(NON_ACTIVE_SEARCHES, job_status(), "brief_description")) > 0
+        is_found = any_of(search_tests(NON_ACTIVE_SEARCHES, job_status(), "brief_description").values())
         step.quarantine(feed.where(F.isnull("job_id") & is_found), "job_feed", "no_job_id")
 
         found = current_jobs(feed).where(is_found).withColumn("source", F.lit("search"))
@@ -177,9 +172,9 @@ def sync_non_active_jobs(
             found.join(current_documents(step.run.table("job_details")), "job_id", "full")
             .join(on_board.withColumn("on_board", F.lit(True)), "job_id", "left")
             .where(F.isnotnull("source") | F.col("on_board"))
-            .withColumns(overlay("job") | {"source": F.ifnull("source", F.lit("board"))})
+            .fillna({"source": "board"})
         )
-        columns = document_columns(None, step.run.date, roles=("site",))
+        columns = document_columns(overlay("job"), step.run.date, roles=("site",))
         for name in ("billing_address", "site_contact_name", "site_contact_email", "site_contact_phone"):
             columns[name] = F.when(F.col("has_document"), columns[name])
         synced = _upsert_by_id(step, jobs.select("job_id", "source", *named(columns)))

@@ -54,7 +54,7 @@ def _train(examples: DataFrame, count: int) -> LogisticRegressionModel:
     neutral = examples.sparkSession.range(2, numPartitions=1).select(F.array(), F.col("id") == 1, F.lit(1))
     weighted = merged.sortWithinPartitions("tokens", "label").union(neutral)
     learner = LogisticRegression(
-        weightCol="weight", regParam=PRIOR_STRENGTH / (count + 2), standardization=False, maxIter=60, tol=1e-4
+        weightCol="weight", regParam=PRIOR_STRENGTH / (count + 2), standardization=False, maxIter=20, tol=1e-4
     )
     return learner.fit(_hashed(weighted.withColumn("label", F.col("label").cast("double"))))
 

@@ -159,7 +159,7 @@ def _active_branch(step: Step) -> DataFrame:
     is_new = F.col("outcome") == "created"
     documents = current_documents(run.table("job_details")).select("job_id", "job")
     new = lookup(listed.where(is_new), documents, "job_id", spread_by="job_number")
-    record = document_columns(None, run.date) | {"job_number": "job_number"}
-    completed = new.withColumns(overlay("job")).select(*named(record))
+    record = document_columns(overlay("job"), run.date) | {"job_number": "job_number"}
+    completed = new.select(*named(record))
     known = listed.where(~is_new).select(*named(summary_columns(run.date)))
     return completed.unionByName(known, allowMissingColumns=True)

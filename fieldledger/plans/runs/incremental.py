@@ -27,7 +27,14 @@ from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import RUN_LOG, Run, Step
 from fieldledger.sinks.targets import INVOICES, JOBS, upsert
 from fieldledger.sources.documents import current_documents, successful
-from fieldledger.sources.feed import change_reason, created_since, current_jobs, current_jobs_by_number, modified_since
+from fieldledger.sources.feed import (
+    change_reason,
+    created_since,
+    current_jobs,
+    current_jobs_by_number,
+    from_first_change,
+    modified_since,
+)
 
 STEP_NAME = "incremental"
 FIRST_LOOKBACK = timedelta(days=1)
@@ -57,8 +64,9 @@ def incremental_sync(
     with run.sync_step(STEP_NAME, start=run.time) as step:
         since = saved_sync_time(run)
         step.report(since=since.isoformat())
-        invoices = step.in_background(_write_invoices, step, since)
-        return Increment(_write_jobs(step, since), invoices.result())
+        feed = from_first_change(run.table("job_feed"), since)
+        invoices = step.in_background(_write_invoices, step, feed, since)
+        return Increment(_write_jobs(step, feed, since), invoices.result())
 
 
 def sync_incremental_jobs(
@@ -115,14 +123,13 @@ def _held_columns(run_date: date) -> dict[str, Column]:
     return columns
 
 
-def _write_jobs(step: Step, since: datetime) -> DataFrame:
+def _write_jobs(step: Step, feed: DataFrame, since: datetime) -> DataFrame:
     run, reason = step.run, change_reason(since)
-    feed = run.table("job_feed")
     step.quarantine(feed.where((job_number() == "") & reason.isNotNull()), "job_feed", "no_job_number")
 
     jobs = current_jobs_by_number(feed).select("job_id", reason.alias("reason"), *named(headline_columns()))
     changed = stage(jobs.where(F.isnotnull("reason")))
-    details = narrow_to_ids(run.table("job_details"), changed.rows, "job_id", changed.count)
+    details = narrow_to_ids(run.table("job_details"), changed.rows.select("job_id").distinct(), "job_id", changed.count)
     held = current_documents(details).select("job_id", *named(_held_columns(run.date)))
     written = upsert(step, JOBS, lookup(changed.rows, held, "job_id", spread_by="job_number"), few=True)
 
@@ -132,9 +139,9 @@ def _write_jobs(step: Step, since: datetime) -> DataFrame:
     )
 
 
-def _write_invoices(step: Step, since: datetime) -> DataFrame:
+def _write_invoices(step: Step, feed: DataFrame, since: datetime) -> DataFrame:
     run = step.run
-    billable = current_jobs(run.table("job_feed")).where(is_billable() & change_reason(since).isNotNull())
+    billable = current_jobs(feed).where(is_billable() & change_reason(since).isNotNull())
     inherited = {"job_number": job_number(), "site_address": or_empty("site_address"), "customer_name": customer_name()}
     jobs = stage(billable.select("job_id", *named(inherited)))
 

@@ -2,15 +2,21 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from fieldledger.sinks import files
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column triples the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Spark hands local properties on to the threads in which a step writes.
+_SCRATCH_PROPERTY = "fieldledger.scratch"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -22,6 +28,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def scratch_folder(spark: SparkSession) -> str:
     """Name a new folder under `spark.checkpoint.dir`, which outlives the loss of any executor."""
     context = spark.sparkContext
+    if enclosing := context.getLocalProperty(_SCRATCH_PROPERTY):
+        return f"{enclosing}/{uuid.uuid4().hex}"
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if context.master.split("[")[0] != "local":
@@ -29,3 +37,21 @@ def scratch_folder(spark: SparkSession) -> str:
         context.setCheckpointDir(tempfile.mkdtemp(prefix="fieldledger-"))
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/fieldledger-{context.applicationId}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def disposable_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's scratch files in one new folder, and remove that folder when the block ends.
+
+    A job's result may read staged rows, so it must be used up inside the block.
+    """
+    context = spark.sparkContext
+    enclosing, own_folder = context.getLocalProperty(_SCRATCH_PROPERTY), scratch_folder(spark)
+    file_system, located = files.locate(spark, own_folder)
+    file_system.mkdirs(located)
+    context.setLocalProperty(_SCRATCH_PROPERTY, own_folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, enclosing)
+        file_system.delete(located, True)

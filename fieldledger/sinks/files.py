@@ -7,29 +7,35 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop `FileSystem` and `Path` of a path."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    files, located = _locate(spark, path)
+    files, located = locate(spark, path)
     return files.exists(located)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    files, located = _locate(spark, path)
+    files, located = locate(spark, path)
     return files.getFileStatus(located).isDirectory()
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    files, located = locate(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(located) or []]
+
+
 def absolute(spark: SparkSession, path: str) -> str:
-    files, located = _locate(spark, path)
+    files, located = locate(spark, path)
     return files.makeQualified(located).toString()
 
 
 def create_document(spark: SparkSession, path: str, document: dict) -> None:
     """Make the document appear whole under a name that must still be free."""
-    files, final = _locate(spark, path)
+    files, final = locate(spark, path)
     draft = final.suffix(f".{uuid.uuid4().hex}.draft")
     stream = files.create(draft, False)
     try:
@@ -42,7 +48,7 @@ def create_document(spark: SparkSession, path: str, document: dict) -> None:
 
 def read_last_document(spark: SparkSession, pattern: str) -> dict | None:
     """The document whose name sorts last among those matching a glob pattern."""
-    files, located = _locate(spark, pattern)
+    files, located = locate(spark, pattern)
     matches = files.globStatus(located)
     if matches is None or len(matches) == 0:
         return None

@@ -57,6 +57,11 @@ class Store:
     def folders(self, name: str) -> list[str]:
         return [path for layer in self._state["tables"][name]["layers"] for path in layer["paths"]]
 
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced versions and failed steps, which an operator may delete while no job runs."""
+        written = {path for name in self.tables() for path in files.matching(self.spark, f"{self.root}/{name}/*")}
+        return sorted(written.difference(*map(self.folders, self.tables())))
+
     def read(self, name: str) -> DataFrame:
         table = self._state["tables"].get(name)
         if table is None:

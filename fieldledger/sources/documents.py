@@ -25,13 +25,17 @@ def successful(details: DataFrame) -> DataFrame:
 
 
 def with_job(details: DataFrame) -> DataFrame:
-    """Add the `job` and its `site_contact`, which the source puts beside a job that has no site address."""
-    site_contact = F.ifnull(f"{JOB}.site_address", "payload.site_contact")
-    return details.withColumns({"job": F.col(JOB), "site_contact": site_contact})
+    return details.withColumn("job", F.col(JOB))
+
+
+def bad_responses(details: DataFrame) -> DataFrame:
+    """What identifies each response without a usable job, and its `problem`. The rest of it is not read."""
+    problem = response_problem().alias("problem")
+    return details.select(*ARRIVAL, "job_id", "api_result", f"{JOB}.internal_id", problem).where(F.isnotnull("problem"))
 
 
 def documents(details: DataFrame) -> DataFrame:
-    """The successful responses that hold a job, with the columns of `with_job`."""
+    """The successful responses that hold a job, with that job as the column `job`."""
     return with_job(successful(details).where(F.isnotnull(JOB)))
 
 
@@ -43,6 +47,11 @@ def current_documents(details: DataFrame) -> DataFrame:
     return latest(documents(details), "job_id").select("job_id", "job", "payload", F.lit(True).alias("has_document"))
 
 
+def site_contact() -> Column:
+    """A document's site contact, which the source puts beside the job when the job has no site address."""
+    return F.ifnull("job.site_address", "payload.site_contact")
+
+
 def job_invoices() -> Column:
     """A document's invoices, which the source puts beside the job when the job has no list."""
     return F.ifnull("job.invoices", "payload.invoices")
@@ -82,7 +91,7 @@ def look_up_documents(rows: DataFrame, spelling: Value, details: DataFrame, foun
     """
 
     def answer(asked: DataFrame) -> DataFrame:
-        values = documents(details).select("row_id", found.alias("found"))
+        values = with_job(details).select("row_id", found.alias("found"))
         return asked.join(_spellings(details), "_spelling").join(values, "row_id").drop("row_id")
 
     return per_key(rows.withColumn("_spelling", column(spelling)), "_spelling", "record_id", answer).drop("_spelling")

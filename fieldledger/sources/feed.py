@@ -1,6 +1,6 @@
 """The job feed: job summaries as the polls saw them, with repeats and late arrivals."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,3 +40,17 @@ def created_since(cutoff: datetime) -> Column:
 def change_reason(cutoff: datetime) -> Column:
     """Why a summary counts as changed since the cut-off: 'modified', 'new', or null if it does not."""
     return F.when(modified_since(cutoff), "modified").when(created_since(cutoff), "new")
+
+
+def from_first_change(feed: DataFrame, cutoff: datetime) -> DataFrame:
+    """The feed from the first poll that shows a change since the cut-off.
+
+    Any row that outdates a changed one came later still, so the older part of the feed cannot
+    affect which jobs count as changed. Both filters here are simple enough for the scan to apply.
+    """
+    # A time text starts with its date, and no offset puts that more than a day before the UTC date.
+    day_before = (cutoff.astimezone(UTC) - timedelta(days=1)).date().isoformat()
+    dated_lately = [F.col(text).between(day_before, "9999-99") for text in ("date_last_modified", "created_at")]
+    changes = feed.where(dated_lately[0] | dated_lately[1]).where(change_reason(cutoff).isNotNull())
+    first_poll = changes.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
+    return feed.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(first_poll).cast("bigint")))

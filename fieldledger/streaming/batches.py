@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldledger.session import disposable_scratch
 from fieldledger.sinks import files
 from fieldledger.sinks.run import Run, Step
 from fieldledger.sources.schemas import TABLES, ddl
@@ -61,7 +62,7 @@ def consume(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id > (run.store.progress(name) or {}).get("batch_id", -1):
-            with run.next().sync_step(name) as step:
+            with disposable_scratch(run.spark), run.next().sync_step(name) as step:
                 step.report(batch_id=batch_id)
                 apply(step, batch)
 

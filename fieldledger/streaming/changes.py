@@ -55,7 +55,7 @@ def _within_reach(history: DataFrame, batch: Written, margin: timedelta = timede
     """The stored versions of the batch's jobs, from a margin before the batch's oldest one."""
     earliest = F.timestamp_seconds(F.lit((batch.figures["oldest"] or 0) - int(margin.total_seconds())))
     recent = history.select(*_VERSION).where(F.col("modified_at") >= earliest)
-    return narrow_to_ids(recent, batch.rows, "job_id", batch.count)
+    return narrow_to_ids(recent, batch.rows.select("job_id").distinct(), "job_id", batch.count)
 
 
 def stream_distinct_job_versions(

@@ -1,15 +1,3 @@
-WITH judged AS (
-    SELECT m.*, job, coalesce(job.site_address, payload.site_contact) AS site, CASE
-        WHEN trim(site_address, ' ') <> '' AND trim(site_contact_name, ' ') <> '' AND trim(customer_name, ' ') <> ''
-            THEN 'skipped'
-        WHEN job IS NULL THEN 'waiting'
-        ELSE 'updated'
-    END AS outcome
-    FROM master_list m LEFT JOIN @latest_documents_by_digits ON digits = regexp_replace(job_number, '^NW-', '')
-)
-SELECT record_id, job_number, customer_name, site_contact_name, site_address, outcome
-FROM judged WHERE outcome <> 'updated'
-UNION ALL
-SELECT record_id, job_number, coalesce(job.customer.customer_full_name, ''), @contact_name(site),
-    @backfill_line(site), outcome
-FROM judged WHERE outcome = 'updated'
+SELECT record_id, job_number, customer_name, site_contact_name, site_address,
+    if(outcome = 'failed', 'waiting', outcome) AS outcome
+FROM @backfilled

@@ -15,7 +15,7 @@ from fieldledger.functions.job_numbers import without_prefix
 from fieldledger.functions.times import text_date
 from fieldledger.functions.values import MONEY, as_text, named
 from fieldledger.operators.dedupe import ARRIVAL, descending, first_per_key, latest
-from fieldledger.operators.lookup import lookup_usually_small
+from fieldledger.operators.lookup import lookup, stage_and_weigh
 from fieldledger.operators.merge import attach_changes
 from fieldledger.operators.staging import stage
 from fieldledger.plans.contacts.master_list import backfill_values, lacks_essentials
@@ -52,6 +52,11 @@ def _is_newer() -> Column:
     return F.isnull("known") | (F.col("version") > F.col("known.version"))
 
 
+def _each_alone(is_bad: Column) -> Column:
+    """A further key that lets bad rows through a de-duplication, so that a batch is read only once."""
+    return F.when(is_bad, F.col("row_id"))
+
+
 def stream_job_upsert(
     spark: SparkSession,
     input_dir: str,
@@ -75,9 +80,8 @@ def stream_job_upsert(
 
 
 def _upsert_jobs(step: Step, batch: DataFrame) -> None:
-    numbered = F.col("job_number") != ""
-    step.quarantine(batch.where(~numbered), "job_feed", "no_job_number")
-    newest = first_per_key(batch.where(numbered), ["job_number"], descending(*EVENT_ORDER))
+    reduced = first_per_key(batch, ["job_number", _each_alone(F.col("job_number") == "")], descending(*EVENT_ORDER))
+    newest = step.require(reduced, "job_number", "job_feed")
     newer = _JOB_STATE.attach(step, newest.withColumn("version", F.struct(*EVENT_ORDER))).where(_is_newer())
     changes = upsert(step, JOBS, newer, few=True).changes
     _JOB_STATE.update(step, changes.withColumn("outcome", F.ifnull("known.outcome", "outcome")))
@@ -156,12 +160,14 @@ def stream_contact_backfill(
 
 
 def _backfill_contacts(step: Step, batch: DataFrame) -> None:
-    step.quarantine(batch.where(F.isnotnull("problem")).drop("digits", "found"), "job_details", F.col("problem"))
-    newest = latest(batch.where(F.isnull("problem") & F.isnotnull("digits")), "digits")
-    arrived = newest.select("digits", F.struct(*ARRIVAL).alias("version"), "found")
+    is_bad = F.isnotnull("problem")
+    reduced, small = stage_and_weigh(latest(batch, "digits", _each_alone(is_bad)))
+    step.quarantine(reduced.where(is_bad).drop("digits", "found"), "job_details", F.col("problem"))
+    arrived = reduced.where(~is_bad).select("digits", F.struct(*ARRIVAL).alias("version"), "found")
 
     stored = step.run.table(MASTER_LIST.name).withColumn("digits", without_prefix("job_number"))
-    rows = _CONTACT_STATE.attach(step, lookup_usually_small(stored, arrived, "digits", "record_id", how="inner"))
+    answered = lookup(stored, arrived, "digits", spread_by="record_id", how="inner", small=small)
+    rows = _CONTACT_STATE.attach(step, answered)
     due = stage(rows.where((lacks_essentials() | F.isnotnull("known")) & _is_newer())).rows
     _CONTACT_STATE.update(step, due)
     update_in_place(step, MASTER_LIST, due, F.lit("updated"), ["updated"], few=True)

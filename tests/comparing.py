@@ -13,7 +13,7 @@ from fieldledger.expected import expected_sql
 
 def query(folder: Path | str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of an input folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         for path in Path(folder).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 
 import fieldledger
 from fieldledger.operators import lookup
+from fieldledger.sources.feed import from_first_change
+from fieldledger.sources.schemas import TABLES, ddl
+from fieldledger.sources.tables import read_table
+from tests.building import at, rows_of
 from tests.comparing import assert_matches_sql
 
 
@@ -33,6 +37,28 @@ def test_job_record_shuffles_each_table_once_and_reads_no_contacts_or_invoices(s
     assert not re.search(r"ReadSchema: .*(contact|invoices)", plan)
 
 
+@pytest.mark.parametrize(
+    "name", ["sync_board_jobs", "sync_candidate_invoices", "sync_incremental_jobs", "upsert_master_rows"]
+)
+def test_no_write_of_a_sync_reads_whole_documents_or_joins_every_pair(spark, awkward_input, monkeypatch, plan_of, name):
+    written, observe = [], type(spark.range(0)).observe
+    monkeypatch.setattr(type(spark.range(0)), "observe", lambda rows, *how: written.append(rows) or observe(rows, *how))
+    written.append(getattr(fieldledger, name)(spark, awkward_input))
+
+    plans = "".join(map(plan_of, written))
+    fields_read = [schema.count(":") for schema in re.findall(r"ReadSchema: (.*payload.*)", plans)]
+    assert fields_read and max(fields_read) < ddl(TABLES["job_details"]).count("` ") / 3
+    assert not re.search("Cartesian|NestedLoop", plans)
+
+
+def test_an_increment_scans_only_the_polls_since_its_first_change(spark, make_input, plan_of):
+    modified = ["2025-06-01", "2025-06-29T13:00:00-11:00", "2025-06-02"]
+    polls = [{"fetched_at": at(minute), "date_last_modified": text} for minute, text in enumerate(modified)]
+    recent = from_first_change(read_table(spark, make_input(job_feed=polls), "job_feed"), at(-24 * 60))
+    assert rows_of(recent, "row_id") == [2, 3]
+    assert "GreaterThanOrEqual(fetched_at," in plan_of(recent)
+
+
 def test_a_body_is_parsed_once(spark, awkward_input, plan_of):
     assert plan_of(fieldledger.board_section_counts(spark, awkward_input)).count("parseJson") == 1
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan_of(fieldledger.board_vocabulary(spark, awkward_input)))) == 1

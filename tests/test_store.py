@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldledger import Store
-from fieldledger.session import scratch_folder
+from fieldledger.operators.staging import stage
+from fieldledger.session import disposable_scratch, scratch_folder
+from fieldledger.sinks import files
 from fieldledger.sinks import store as store_module
 from fieldledger.sinks.run import Run
 from fieldledger.sinks.store import REMOVED, Commit
@@ -25,11 +27,12 @@ def test_a_failed_write_publishes_nothing(store, pairs):
     with Commit(store()) as commit:
         commit.replace("table", pairs(a=1))
     with pytest.raises(Exception, match="made to fail"), Commit(store()) as commit:
-        commit.replace("table", pairs(a=2)).result()
+        abandoned = commit.replace("table", pairs(a=2)).result()
         commit.remember("progress", 2)
         commit.append("log", pairs(a=2).where(F.isnull(F.assert_true(F.col("value") < 0, "made to fail"))))
     assert rows_of(store().read("table"), "value") == [1]
     assert (store().tables(), store().progress()) == (["table"], {})
+    assert store().unused_folders() == [abandoned.path]
 
 
 def test_a_second_writer_cannot_undo_the_first(store, pairs):
@@ -75,6 +78,16 @@ def test_a_failed_step_leaves_only_its_line_in_the_run_log(spark, make_input, ou
     assert rows_of(store().read("run_log"), "step_name", "success", "total") == [("invoices", False, None)]
 
 
+def test_disposable_scratch_removes_only_what_its_block_staged(spark, store, pairs):
+    before = stage(pairs(a=1))
+    with disposable_scratch(spark), Commit(store()) as commit:
+        inside = commit.in_background(stage, pairs(a=2)).result()
+        commit.replace("table", inside.rows)
+    after = stage(pairs(a=3))
+    assert [files.exists(spark, staged.path) for staged in (before, inside, after)] == [True, False, True]
+    assert rows_of(store().read("table"), "value") == [2]
+
+
 def test_scratch_space_is_the_shared_folder_and_never_a_local_one_on_a_cluster():
     def session(settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
