@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldledger.functions.values import named, quoted
-from fieldledger.operators.dedupe import first_per_key
+from fieldledger.functions.values import filled, named, quoted
+from fieldledger.operators.dedupe import descending, first_per_key
 
 
 def shared_columns(offered: Sequence[str], stored: Sequence[str]) -> dict[str, str]:
@@ -31,6 +31,20 @@ def maintained_records(target: DataFrame, key: str) -> DataFrame:
     return first_per_key(target.where(F.col(key) != ""), [key], [F.asc_nulls_last("record_id")])
 
 
+def last_per_key(records: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The last record of each key, by columns that tell all records apart.
+
+    A record without a key gets a `problem`, unless it has one, and a stand-in key that matches nothing.
+    It travels with the others, evenly spread, and can be set aside without reading the input twice.
+    """
+    keyless = F.when(F.isnull(filled(key)), f"no_{key}")
+    marks = {
+        "problem": F.ifnull("problem", keyless) if "problem" in records.columns else keyless,
+        key: F.ifnull(filled(key), F.concat_ws("\0", F.lit(""), *order)),
+    }
+    return first_per_key(records.withColumns(marks), [key], descending(*order))
+
+
 def match(records: DataFrame, target: DataFrame, key: str, stored: Mapping[str, str] | None = None) -> DataFrame:
     """Give records, one per key, the `record_id` they overwrite and the `outcome` 'updated' or 'created'.
 

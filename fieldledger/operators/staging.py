@@ -1,6 +1,8 @@
 """Writing a DataFrame once, so that several readers, and tasks that are retried, see the same rows."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -29,12 +31,16 @@ FORMAT_OPTIONS = {
 
 @dataclass(frozen=True)
 class Written:
-    """Rows read back from a folder, with the figures gathered while they were written."""
+    """A folder of rows, with the figures gathered while they were written."""
 
-    rows: DataFrame
     path: str
     count: int
     figures: dict[str, Any]
+    read: Callable[[], DataFrame]
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.read()
 
 
 def read_folders(spark: SparkSession, paths: list[str], schema: StructType, file_format: str = "parquet") -> DataFrame:
@@ -50,8 +56,8 @@ def write_folder(
     measures = [measure.alias(f"_{place}") for place, measure in enumerate([F.count("*"), *figures.values()])]
     rows.observe(observation, *measures).write.options(**FORMAT_OPTIONS[file_format]).save(path, file_format)
     count, *values = observation.get.values()
-    read_back = read_folders(rows.sparkSession, [path], rows.schema, file_format)
-    return Written(read_back, path, count, dict(zip(figures, values, strict=True)))
+    read = partial(read_folders, rows.sparkSession, [path], rows.schema, file_format)
+    return Written(path, count, dict(zip(figures, values, strict=True)), read)
 
 
 def stage(rows: DataFrame, figures: dict[str, Column] | None = None) -> Written:

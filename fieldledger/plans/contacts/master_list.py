@@ -12,12 +12,12 @@ from fieldledger.functions.job_numbers import PREFIX, without_prefix
 from fieldledger.functions.values import Value, any_of, as_text, filled, is_blank, named, or_empty, quoted
 from fieldledger.operators.dedupe import ARRIVAL, latest
 from fieldledger.operators.lookup import lookup, narrow_to_ids
-from fieldledger.operators.merge import maintained_records, match, missing_columns, overwritten, shared_columns
+from fieldledger.operators.merge import maintained_records, missing_columns, overwritten, shared_columns
 from fieldledger.operators.ordering import number_rows
 from fieldledger.plans.jobs.polling import EDIT_MINUTES, LOOKBACK_MINUTES, chosen_numbers
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run
-from fieldledger.sinks.targets import INVOICES, JOBS, MASTER_LIST, update_in_place, write_matched
+from fieldledger.sinks.targets import INVOICES, JOBS, MASTER_LIST, update_in_place, upsert
 from fieldledger.sources.documents import JOB, documents, documents_by_digits, look_up_documents, site_contact
 
 # A master-list row is of use once these hold something.
@@ -152,9 +152,7 @@ def upsert_master_rows(
 
         is_wanted = F.col("job_number").isin(*job_numbers) if job_numbers else F.isnotnull("job_number")
         records = latest(jobs.where(is_wanted), "job_number").select("job_number", *_refresh_values())
-        matched = match(records, step.run.table(MASTER_LIST.name), MASTER_LIST.key)
-        allowed = matched.where(F.col("outcome").isin(*_ALLOWED_OUTCOMES[mode]))
-        return write_matched(step, MASTER_LIST, allowed).table.result().rows.select(
+        return upsert(step, MASTER_LIST, records, only=_ALLOWED_OUTCOMES[mode]).table.result().rows.select(
             *("record_id", "job_number", "customer_name"),
             *("billing_contact_name", "billing_contact_email", "billing_contact_phone", "outcome"),
         )

@@ -4,6 +4,7 @@ Each sync looks in another place. All of them write one record per invoice numbe
 and columns alone, and create nothing when they are run again on the same input.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,7 @@ from fieldledger.functions.values import (
 )
 from fieldledger.operators.dedupe import ARRIVAL, descending, first_per_key, latest
 from fieldledger.operators.lookup import lookup, lookup_usually_small, narrow_to_ids
+from fieldledger.operators.merge import last_per_key
 from fieldledger.operators.staging import counts_of, stage
 from fieldledger.plans.intake.board import save_waiting_lists
 from fieldledger.plans.intake.exploring import mentioned_invoices
@@ -44,14 +46,15 @@ from fieldledger.sources.documents import (
 )
 from fieldledger.sources.feed import current_jobs
 from fieldledger.sources.invoice_lists import ENDPOINTS, listed_invoices
+from fieldledger.sources.responses import LISTING_ORDER
 from fieldledger.sources.schemas import INVOICE
 from fieldledger.sources.works_orders import embedded_invoices, uninvoiced_orders
 
 
-def last_in_documents(step: Step, invoices: DataFrame) -> DataFrame:
-    """Of invoices taken from job documents, one per number: the newest job's, and there the last listed."""
-    numbered = step.require(invoices, "invoice_number", "job_details")
-    return first_per_key(numbered, ["invoice_number"], descending("job_id", "position"))
+def upsert_from_documents(step: Step, invoices: DataFrame, erasable: Sequence[str], few: bool = False) -> DataFrame:
+    """Upsert invoices taken from job documents. Of several with one number, the newest job's last one wins."""
+    records = last_per_key(invoices, INVOICES.key, ["job_id", "position"])
+    return upsert(step, INVOICES, records, "job_details", erasable, few).changes
 
 
 def sync_job_invoices(
@@ -75,7 +78,7 @@ def write_job_invoices(step: Step) -> DataFrame:
     invoices = listed.where(F.isnotnull("position") | F.col("is_described")).select(
         "job_id", "position", "job_number", *named(either)
     )
-    return upsert(step, INVOICES, last_in_documents(step, invoices), erasable=["due_date"]).changes.select(
+    return upsert_from_documents(step, invoices, erasable=["due_date"]).select(
         "invoice_number", "job_number", "total", "amount_paid", "invoice_status", "due_date", "outcome"
     )
 
@@ -108,10 +111,8 @@ def write_invoice_lists(step: Step) -> DataFrame:
     teams = listed.groupBy("team_id").agg(F.min(preference).alias("first_answer"))
     used = lookup_usually_small(listed, teams, "team_id", spread_by="row_id").where(preference == F.col("first_answer"))
 
-    number = fields.listed_number()
-    step.quarantine(used.where(number.isNull()), "api_responses", "no_invoice_number")
-    last = first_per_key(used.where(number.isNotNull()), [number], descending(*ARRIVAL, "position"))
-    return upsert(step, INVOICES, _listed_records(last, "endpoint"), erasable=["invoice_date"]).changes.select(
+    records = last_per_key(_listed_records(used, "endpoint", *LISTING_ORDER), INVOICES.key, LISTING_ORDER)
+    return upsert(step, INVOICES, records, "api_responses", erasable=["invoice_date"]).changes.select(
         *("invoice_number", "endpoint", "job_number", "amount_paid", "total", "invoice_status"),
         *("customer_name", "first_name", "last_name", "invoice_date", "record_id", "outcome"),
     )
@@ -145,9 +146,9 @@ def sync_board_invoices(
     """
     run = Run(spark, input_dir, output_dir, run_time)
     with run.sync_step("board-invoices") as step:
-        waiting = step.require(_waiting_records(step), "invoice_number", "status_board")
-        order = [F.col("source") == "invoice", *descending("source_id", "position")]
-        written = upsert(step, INVOICES, first_per_key(waiting, ["invoice_number"], order))
+        waiting = _waiting_records(step).withColumn("from_order", F.col("source") != "invoice")
+        records = last_per_key(waiting, INVOICES.key, ["from_order", "source_id", "position"])
+        written = upsert(step, INVOICES, records, "invoice_feed, works_orders")
     if not written.count:
         with run.sync_step("discovered-invoices") as step:
             write_discovered_invoices(step)
@@ -222,9 +223,8 @@ def write_discovered_invoices(step: Step) -> DataFrame:
     records = found.withColumns(_canonical("invoice", step.run.date)).drop("invoice")
 
     # Only feed rows have an arrival here, and nulls sort last, so the feed wins.
-    numbered = step.require(records, "invoice_number", "job_details, invoice_feed")
-    winners = first_per_key(numbered, ["invoice_number"], descending(*ARRIVAL, "job_id", "position"))
-    return upsert(step, INVOICES, winners).changes.select(
+    winners = last_per_key(records, INVOICES.key, [*ARRIVAL, "job_id", "position"])
+    return upsert(step, INVOICES, winners, "job_details, invoice_feed").changes.select(
         *("invoice_number", "source", "job_number", "customer_name", "amount_paid", "total"),
         *("invoice_status", "done", "record_id", "outcome"),
     )
@@ -260,7 +260,7 @@ def sync_candidate_invoices(
             .withColumns({"invoice_number": fields.listed_number("invoice"), **fields.listed_columns("invoice")})
             .drop("invoices", "invoice")
         )
-        return upsert(step, INVOICES, last_in_documents(step, invoices), erasable=["invoice_date"]).changes.select(
+        return upsert_from_documents(step, invoices, erasable=["invoice_date"]).select(
             "invoice_number", "job_id", "tier", "amount_paid", "total", "invoice_status", "customer_name", "outcome"
         )
 
@@ -299,9 +299,9 @@ def sync_harvested_invoices(
         ids = stage(mentioned.select(F.col("invoice_id").alias("source_id")).distinct())
         feed = step.run.table("invoice_feed").withColumn("source_id", first_nonzero("id", "invoice_id"))
         fetched = latest(narrow_to_ids(feed, ids.rows, "source_id", ids.count), "source_id").join(ids.rows, "source_id")
-        records = step.require(_listed_records(fetched, "source_id", *ARRIVAL), "invoice_number", "invoice_feed")
+        records = last_per_key(_listed_records(fetched, "source_id", *ARRIVAL), INVOICES.key, ARRIVAL)
         step.report(ids_harvested=ids.count)
-        return upsert(step, INVOICES, latest(records, "invoice_number"), erasable=["invoice_date"]).changes.select(
+        return upsert(step, INVOICES, records, "invoice_feed", erasable=["invoice_date"]).changes.select(
             *("invoice_number", "source_id", "job_number", "amount_paid", "total"),
             *("invoice_status", "invoice_date", "record_id", "outcome"),
         )

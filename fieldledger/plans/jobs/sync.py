@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.functions.job_fields import document_columns, overlay, summary_columns
-from fieldledger.functions.job_numbers import job_number
 from fieldledger.functions.statuses import NON_ACTIVE_SEARCHES, job_status, search_tests
 from fieldledger.functions.values import any_of, first_text, named
 from fieldledger.operators.dedupe import ARRIVAL, descending, first_per_key
 from fieldledger.operators.lookup import lookup, lookup_usually_small, narrow_to_ids
+from fieldledger.operators.merge import last_per_key
 from fieldledger.operators.ordering import number_rows
 from fieldledger.operators.staging import counts_of, stage
 from fieldledger.settings import DEFAULT_RUN_TIME
@@ -25,7 +25,7 @@ from fieldledger.sources.board import mentioned_job_ids, staged_job_ids
 from fieldledger.sources.documents import bad_responses, current_documents
 from fieldledger.sources.feed import current_jobs
 from fieldledger.sources.job_lists import listed_jobs
-from fieldledger.sources.responses import from_endpoints
+from fieldledger.sources.responses import LISTING_ORDER, from_endpoints
 
 _LISTED_COLUMNS = ("customer_name", "description", "job_type", "job_status", "site_address", "created_date")
 
@@ -39,19 +39,13 @@ def sync_active_jobs(
 
 
 def write_active_jobs(step: Step) -> DataFrame:
-    records = last_listings(step).select(*named(summary_columns(step.run.date)))
-    table = upsert(step, JOBS, records, erasable=["created_date"]).table.result().rows
+    listed = listed_jobs(step.run.table("api_responses"))
+    offered = listed.select(*LISTING_ORDER, "job_id", "problem", "bad_body", *named(summary_columns(step.run.date)))
+    records = last_per_key(offered, JOBS.key, LISTING_ORDER)
+    table = upsert(step, JOBS, records, "api_responses", erasable=["created_date"]).table.result().rows
     return table.select("record_id", "job_number", *_LISTED_COLUMNS, "detailed_description", "outcome")
 
 
-def last_listings(step: Step) -> DataFrame:
-    """The last listing of each `job_number` on the active pages. Jobs without a number are quarantined."""
-    listed = step.screen(listed_jobs(step.run.table("api_responses"))).withColumn("job_number", job_number())
-    numbered = F.col("job_number") != ""
-    step.quarantine(listed.where(~numbered), "api_responses", "no_job_number")
-    return first_per_key(listed.where(numbered), ["job_number"], descending(*ARRIVAL, "position"))
-
-
 def append_active_jobs(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -117,7 +111,7 @@ def write_all_board_ids(step: Step) -> DataFrame:
     teams = mentions.select("team_id", F.lit(True).alias("has_board")).distinct()
     pages = lookup_usually_small(from_endpoints(responses, "active_jobs"), teams, "team_id", spread_by="row_id")
     listings = step.screen(listed_jobs(pages.where(F.isnull("has_board")))).where(F.isnotnull("job_id"))
-    only_listed = first_per_key(listings, ["job_id"], descending(*ARRIVAL, "position")).join(on_board, "job_id", "anti")
+    only_listed = first_per_key(listings, ["job_id"], descending(*LISTING_ORDER)).join(on_board, "job_id", "anti")
 
     from_board = _with_records(step, on_board.withColumn("source", F.lit("board")), step.run.table("job_details"))
     from_list = only_listed.select("job_id", F.lit("list").alias("source"), *named(summary_columns(step.run.date)))
@@ -199,7 +193,8 @@ def _upsert_by_id(step: Step, jobs: DataFrame, few: bool = False) -> DataFrame:
     if staged.figures["no_number"]:
         step.quarantine(staged.rows.where(F.col("obstacle") == "no_number"), "job_details", "no_job_number")
 
-    written = upsert(step, JOBS, newest_of_each_number(staged.rows.drop("obstacle")), ["created_date"], few)
+    winners = newest_of_each_number(staged.rows.drop("obstacle"))
+    written = upsert(step, JOBS, winners, erasable=["created_date"], few=few)
     step.report(**staged.figures, superseded=staged.count - sum(staged.figures.values()) - written.count)
 
     by_number = written.changes.selectExpr("job_number", "job_id AS winner", "record_id", "previous_status", "outcome")

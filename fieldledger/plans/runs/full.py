@@ -14,17 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.functions.job_fields import document_columns, overlay, summary_columns
+from fieldledger.functions.job_numbers import job_number
 from fieldledger.functions.values import named
 from fieldledger.operators.dedupe import first_per_key
 from fieldledger.operators.lookup import lookup
-from fieldledger.operators.merge import match
-from fieldledger.operators.staging import stage
+from fieldledger.operators.merge import last_per_key, match
 from fieldledger.plans.invoices.sync import write_invoice_lists, write_job_invoices
 from fieldledger.plans.jobs import sync as job_sync
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run, Step, log
-from fieldledger.sinks.targets import INVOICES, JOBS, Target, upsert
+from fieldledger.sinks.targets import INVOICES, JOBS, Target, last_changes, upsert
 from fieldledger.sources.documents import current_documents
+from fieldledger.sources.job_lists import listed_jobs
+from fieldledger.sources.responses import LISTING_ORDER
 from fieldledger.sources.tables import literal_table
 
 FULL_STEPS = {
@@ -99,7 +101,7 @@ def weekly_full_sync(
 
 def _final_keys(run: Run, target: Target) -> DataFrame:
     steps = [name for name, (written_to, _) in WEEKLY_STEPS.items() if written_to == target]
-    changes = [run.table(target.changes_table(name)).select(target.key, "outcome") for name in steps]
+    changes = [last_changes(run, target, name).select(target.key, "outcome") for name in steps]
     # A key that one step created and the next updated was not stored before the run: 'created' sorts first.
     written = reduce(DataFrame.union, changes).groupBy(target.key).agg(F.min("outcome").alias("outcome"))
     keys = (
@@ -144,8 +146,8 @@ def fast_full_sync(
         reports = {"jobs": _once(run, "fast-jobs", write_jobs), "invoices": invoices.result()}
     run.save_document("fast_sync_results", {"start_time": run.time, "end_time": run.now()} | reports)
 
-    jobs = run.table(JOBS.changes_table("fast-jobs"))
-    invoices = run.table(INVOICES.changes_table("fast-invoice-lists")).withColumn("branch", F.lit("invoices"))
+    jobs = last_changes(run, JOBS, "fast-jobs")
+    invoices = last_changes(run, INVOICES, "fast-invoice-lists").withColumn("branch", F.lit("invoices"))
     written = [
         changes.select(F.lit(_TABLE_NAMES[target]), target.key, "branch", target.status, "outcome")
         for target, changes in ((JOBS, jobs), (INVOICES, invoices))
@@ -155,7 +157,8 @@ def fast_full_sync(
 
 def _active_branch(step: Step) -> DataFrame:
     run = step.run
-    listed = stage(match(job_sync.last_listings(step), run.table(JOBS.name), JOBS.key)).rows
+    numbered = listed_jobs(run.table("api_responses")).withColumn("job_number", job_number())
+    listed = step.screen(match(last_per_key(numbered, JOBS.key, LISTING_ORDER), run.table(JOBS.name), JOBS.key))
     is_new = F.col("outcome") == "created"
     documents = current_documents(run.table("job_details")).select("job_id", "job")
     new = lookup(listed.where(is_new), documents, "job_id", spread_by="job_number")

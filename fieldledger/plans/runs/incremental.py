@@ -22,10 +22,10 @@ from fieldledger.operators.dedupe import latest
 from fieldledger.operators.lookup import lookup, narrow_to_ids
 from fieldledger.operators.merge import match
 from fieldledger.operators.staging import stage
-from fieldledger.plans.invoices.sync import last_in_documents
+from fieldledger.plans.invoices.sync import upsert_from_documents
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import RUN_LOG, Run, Step
-from fieldledger.sinks.targets import INVOICES, JOBS, upsert
+from fieldledger.sinks.targets import JOBS, upsert
 from fieldledger.sources.documents import current_documents, successful
 from fieldledger.sources.feed import (
     change_reason,
@@ -152,7 +152,6 @@ def _write_invoices(step: Step, feed: DataFrame, since: datetime) -> DataFrame:
         .select("*", F.posexplode("invoices").alias("position", "invoice"))
         .select("job_id", "position", *inherited, *named(own))
     )
-    written = upsert(step, INVOICES, last_in_documents(step, invoices), ["invoice_date", "due_date"], few=True)
-    return written.changes.select(
+    return upsert_from_documents(step, invoices, erasable=["invoice_date", "due_date"], few=True).select(
         "invoice_number", "job_id", "amount_paid", "total", "invoice_status", "invoice_date", "due_date", "outcome"
     )

@@ -1,4 +1,4 @@
-"""Small JSON documents on whichever Hadoop file system a path names."""
+"""Small files on whichever Hadoop file system a path names."""
 
 import json
 import uuid
@@ -34,12 +34,16 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 
 def create_document(spark: SparkSession, path: str, document: dict) -> None:
-    """Make the document appear whole under a name that must still be free."""
+    create(spark, path, json.dumps(document, indent=1, default=str).encode())
+
+
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a file appear whole under a name that must still be free."""
     files, final = locate(spark, path)
     draft = final.suffix(f".{uuid.uuid4().hex}.draft")
     stream = files.create(draft, False)
     try:
-        stream.write(json.dumps(document, indent=1, default=str).encode())
+        stream.write(content)
     finally:
         stream.close()
     if files.exists(final) or not files.rename(draft, final):

@@ -11,16 +11,15 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from fieldledger.functions.values import or_empty
 from fieldledger.operators.staging import Written, stage
 from fieldledger.session import scratch_folder
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks import files
 from fieldledger.sinks.store import Commit, Store
 from fieldledger.sources.responses import good_rows
-from fieldledger.sources.schemas import TABLES
-from fieldledger.sources.tables import literal_table
+from fieldledger.sources.schemas import TABLES, ddl
 
 log = logging.getLogger("fieldledger")
 
@@ -83,20 +82,20 @@ class Run:
                 records = step.summary().get("records", counts["total"])
                 step.report(**counts, run_time=self.time.isoformat(), duration_seconds=seconds)
                 step.report(seconds_per_record=seconds / records if records else None)
-                step.append(RUN_LOG, self._log_line(name, start, end, success=True, **counts))
+                self._log(step, name, start, end, success=True, **counts)
         except Exception:
             with Commit(self.store) as commit:
-                commit.append(RUN_LOG, self._log_line(name, start, self.now(), success=False))
+                self._log(commit, name, start, self.now(), success=False)
             raise
 
     def save_document(self, kind: str, document: dict) -> None:
         """Write a record of the whole run to `<kind>/<run id>.json`."""
         files.create_document(self.spark, f"{self.store.root}/{kind}/{self.id}.json", {"run_id": self.id} | document)
 
-    def _log_line(self, name: str, start: datetime, end: datetime, **results: Any) -> DataFrame:
+    def _log(self, commit: Commit, name: str, start: datetime, end: datetime, **results: Any) -> None:
         line = {"run_id": self.id, "step_name": name, "start_time": start, "end_time": end}
         line["duration_seconds"] = (end - start).total_seconds()
-        return literal_table(self.spark, TABLES[RUN_LOG], [line | results])
+        commit.append_line(RUN_LOG, line | results, DataType.fromDDL(ddl(TABLES[RUN_LOG])))
 
 
 class Step(Commit):
@@ -138,19 +137,11 @@ class Step(Commit):
         )
         self._rejected.append(self.append(QUARANTINE, rejected))
 
-    def require(self, rows: DataFrame, key: str, source: str) -> DataFrame:
-        """Stage rows, quarantine those in which the key is empty, and return the others."""
-        keyless = or_empty(key) == ""
-        staged = stage(rows, {"keyless": F.count_if(keyless)})
-        if staged.figures["keyless"]:
-            self.quarantine(staged.rows.where(keyless), source, f"no_{key}")
-        return staged.rows.where(~keyless)
-
     def screen(self, parsed: DataFrame) -> DataFrame:
         """Stage parsed responses, so that no body is parsed twice; quarantine the bad and return the good."""
         staged = stage(parsed, {"bad": F.count("problem")})
         if staged.figures["bad"]:
             origin = [name for name in ("row_id", "fetched_at", "position") if name in parsed.columns]
-            bad = staged.rows.where(F.isnotnull("problem")).select(*origin, "problem", F.col("bad_body").alias("body"))
+            bad = staged.rows.where(F.isnotnull("problem")).select(*origin, "problem", "bad_body")
             self.quarantine(bad, "api_responses", F.col("problem"))
         return good_rows(staged.rows)

@@ -7,6 +7,7 @@ nothing, and nothing is ever overwritten or deleted.
 A table that was never written starts out as the table of that name in the input folder.
 """
 
+import io
 import threading
 import uuid
 from collections.abc import Callable, Sequence
@@ -14,9 +15,12 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from functools import reduce
 from typing import Any, Self
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldledger.functions.values import holds
@@ -170,10 +174,10 @@ class Commit:
         audit: Sequence[str] = (),
     ) -> Future[Written]:
         """Make the rows the whole table. `audit` columns are written but are not part of the table."""
-        path, written = self._write(name, rows, figures, file_format)
+        path = self._new_folder(name)
         table = _table(_without(rows.schema, audit), file_format, path)
         self._changes.append((name, lambda _: table))
-        return written
+        return self.in_background(write_folder, rows, path, figures, file_format)
 
     def append(self, name: str, rows: DataFrame, figures: Figures = None) -> Future[Written]:
         """Add rows without touching the stored ones."""
@@ -183,18 +187,27 @@ class Commit:
         self, name: str, rows: DataFrame, keys: Sequence[str], figures: Figures = None, audit: Sequence[str] = ()
     ) -> Future[Written]:
         """Let the rows take the place of stored rows with equal keys. Only these rows are written."""
-        start = self.store.describe(name) or _table(_without(rows.schema, [*audit, REMOVED]), "parquet")
+        path = self._add_folder(name, _without(rows.schema, [*audit, REMOVED]), keys)
+        return self.in_background(write_folder, rows, path, figures)
+
+    def append_line(self, name: str, line: dict, schema: StructType) -> None:
+        """Add one row without a Spark job, so that it can be written even when jobs fail."""
+        content = io.BytesIO()
+        pq.write_table(pa.Table.from_pylist([line], to_arrow_schema(schema)), content)
+        files.create(self.store.spark, f"{self._add_folder(name, schema, [])}/line.parquet", content.getvalue())
+
+    def _add_folder(self, name: str, schema: StructType, keys: Sequence[str]) -> str:
+        start = self.store.describe(name) or _table(schema, "parquet")
         if keys and any(layer["keys"] not in ([], list(keys)) for layer in start["layers"]):
             raise ValueError(f"{name} is already patched by other keys than {keys}")
         if _is_fragmented(start) and name not in dict(self._changes):
             self.replace(name, self.store.read(name))
-        path, written = self._write(name, rows, figures, "parquet")
+        path = self._new_folder(name)
         self._changes.append((name, lambda table: _with_folder(table or start, path, list(keys))))
-        return written
+        return path
 
-    def _write(self, name: str, rows: DataFrame, figures: Figures, file_format: str) -> tuple[str, Future[Written]]:
-        path = f"{self.store.root}/{name}/{uuid.uuid4().hex}"
-        return path, self.in_background(write_folder, rows, path, figures, file_format)
+    def _new_folder(self, name: str) -> str:
+        return f"{self.store.root}/{name}/{uuid.uuid4().hex}"
 
 
 def _without(schema: StructType, names: Sequence[str]) -> StructType:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldledger.functions.values import or_empty
 from fieldledger.operators.merge import as_new_rows, match, merge, overwritten, select_named
 from fieldledger.operators.staging import Written, counts_of
-from fieldledger.sinks.run import Step
+from fieldledger.sinks.run import Run, Step
 
 
 @dataclass(frozen=True)
@@ -26,7 +26,7 @@ class Target:
         return ["record_id", self.key]
 
     def changes_table(self, step_name: str) -> str:
-        """The table that holds the records last written by a step."""
+        """The table that holds the records last offered by a step, each with its outcome."""
         return f"changes/{step_name}/{self.name}"
 
 
@@ -45,30 +45,46 @@ class Upserted:
 
 
 def upsert(
-    step: Step, target: Target, records: DataFrame, erasable: Collection[str] = (), few: bool = False
+    step: Step,
+    target: Target,
+    records: DataFrame,
+    source: str | None = None,
+    erasable: Collection[str] = (),
+    few: bool = False,
+    only: Sequence[str] = ("created", "updated"),
 ) -> Upserted:
     """Write records, one per key, over their stored rows or as new rows, and log changes of status.
 
-    A null value keeps the stored one unless its column is `erasable`. The whole table is rewritten,
-    unless the records are expected to be `few`: then only their rows are.
+    Records from `last_per_key` name their `source`, and those with a problem go to quarantine. A null
+    value keeps the stored one unless its column is `erasable`. The whole table is rewritten, unless
+    the records are expected to be `few`: then only their rows are. `only` limits the outcomes allowed.
     """
     stored = step.run.table(target.name)
     matched = match(records, stored, target.key, {"previous_status": target.status} if target.status else None)
-    return write_matched(step, target, matched, erasable, few)
-
-
-def write_matched(
-    step: Step, target: Target, matched: DataFrame, erasable: Collection[str] = (), few: bool = False
-) -> Upserted:
-    """The second half of `upsert`, for callers who look at the match before they write."""
-    outcomes = counts_of("outcome", "created", "updated")
-    changes = step.replace(target.changes_table(step.name), matched, outcomes).result()
-    step.count_written(**changes.figures)
-    rows = merge(step.run.table(target.name), changes.rows, target.key, erasable, untouched=not few)
-    table = _write_rows(step, target, rows, few)
-    if target.status_log and changes.figures["updated"]:
-        step.append(target.status_log, _status_changes(step, target, changes.rows))
-    return Upserted(changes.rows, changes.count, table)
+    if source:
+        matched = matched.withColumn("outcome", F.nvl2("problem", F.lit("rejected"), "outcome"))
+    allowed = matched.where(F.col("outcome").isin(*only, "rejected"))
+    outcomes = counts_of("outcome", "created", "updated", "rejected")
+    saved = step.replace(target.changes_table(step.name), allowed, outcomes).result()
+    created, updated, rejected = saved.figures.values()
+    step.count_written(created, updated)
+
+    changes = _accepted(saved.rows)
+    table = _write_rows(step, target, merge(stored, changes, target.key, erasable, untouched=not few), few)
+    if updated and target.status_log:
+        step.append(target.status_log, _status_changes(step, target, changes))
+    if rejected:
+        step.quarantine(saved.rows.where(F.isnotnull("problem")).drop(target.key), source, F.col("problem"))
+    return Upserted(changes, created + updated, table)
+
+
+def last_changes(run: Run, target: Target, step_name: str) -> DataFrame:
+    """The records that a finished step wrote."""
+    return _accepted(run.table(target.changes_table(step_name)))
+
+
+def _accepted(changes: DataFrame) -> DataFrame:
+    return changes.where("outcome <> 'rejected'")
 
 
 def _status_changes(step: Step, target: Target, changes: DataFrame) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.functions.json_values import strict_json
+from fieldledger.operators.dedupe import ARRIVAL
+
+# The order in which the items of lists were received.
+LISTING_ORDER = (*ARRIVAL, "position")
 
 
 def from_endpoints(responses: DataFrame, *endpoints: str) -> DataFrame:

@@ -14,9 +14,9 @@ from fieldledger.functions.job_fields import customer_name, headline_columns
 from fieldledger.functions.job_numbers import without_prefix
 from fieldledger.functions.times import text_date
 from fieldledger.functions.values import MONEY, as_text, named
-from fieldledger.operators.dedupe import ARRIVAL, descending, first_per_key, latest
+from fieldledger.operators.dedupe import ARRIVAL, latest
 from fieldledger.operators.lookup import lookup, stage_and_weigh
-from fieldledger.operators.merge import attach_changes
+from fieldledger.operators.merge import attach_changes, last_per_key
 from fieldledger.operators.staging import stage
 from fieldledger.plans.contacts.master_list import backfill_values, lacks_essentials
 from fieldledger.settings import DEFAULT_RUN_TIME
@@ -52,11 +52,6 @@ def _is_newer() -> Column:
     return F.isnull("known") | (F.col("version") > F.col("known.version"))
 
 
-def _each_alone(is_bad: Column) -> Column:
-    """A further key that lets bad rows through a de-duplication, so that a batch is read only once."""
-    return F.when(is_bad, F.col("row_id"))
-
-
 def stream_job_upsert(
     spark: SparkSession,
     input_dir: str,
@@ -80,10 +75,8 @@ def stream_job_upsert(
 
 
 def _upsert_jobs(step: Step, batch: DataFrame) -> None:
-    reduced = first_per_key(batch, ["job_number", _each_alone(F.col("job_number") == "")], descending(*EVENT_ORDER))
-    newest = step.require(reduced, "job_number", "job_feed")
-    newer = _JOB_STATE.attach(step, newest.withColumn("version", F.struct(*EVENT_ORDER))).where(_is_newer())
-    changes = upsert(step, JOBS, newer, few=True).changes
+    newest = last_per_key(batch, JOBS.key, EVENT_ORDER).withColumn("version", F.struct(*EVENT_ORDER))
+    changes = upsert(step, JOBS, _JOB_STATE.attach(step, newest).where(_is_newer()), "job_feed", few=True).changes
     _JOB_STATE.update(step, changes.withColumn("outcome", F.ifnull("known.outcome", "outcome")))
 
 
@@ -161,7 +154,8 @@ def stream_contact_backfill(
 
 def _backfill_contacts(step: Step, batch: DataFrame) -> None:
     is_bad = F.isnotnull("problem")
-    reduced, small = stage_and_weigh(latest(batch, "digits", _each_alone(is_bad)))
+    # Each bad response is a group of its own, so the batch is read only once.
+    reduced, small = stage_and_weigh(latest(batch, "digits", F.when(is_bad, F.col("row_id"))))
     step.quarantine(reduced.where(is_bad).drop("digits", "found"), "job_details", F.col("problem"))
     arrived = reduced.where(~is_bad).select("digits", F.struct(*ARRIVAL).alias("version"), "found")
 

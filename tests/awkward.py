@@ -178,8 +178,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         line | {"run_id": place // len(steps), "step_name": steps[place % len(steps)]}
         for place, line in enumerate(maker.table("run_log", 23, "start_time"))
     ]
+    # Chance alone seldom leaves a job freshly billable, or with a quote that is due for a call.
+    last_poll = [
+        row | {"row_id": 1000 + job, "fetched_at": at(0), "job_id": job, "job_status": ("Paid", "Quote Sent")[job % 2]}
+        for job, row in enumerate(maker.table("job_feed", 20), 1)
+    ]
+    cards = maker.table("job_cards", 40, copies=True)
+    due_for_call = {job: {"quote_published_at": "2025-06-23T12:00:00Z"} for job in range(1, 12)}
     return {
-        "job_feed": maker.table("job_feed", 260, "fetched_at", copies=True),
+        "job_feed": maker.table("job_feed", 260, "fetched_at", copies=True) + last_poll,
         "job_details": maker.table("job_details", 70, "fetched_at", "job_id"),
         "api_responses": maker.responses(),
         "invoice_feed": maker.table("invoice_feed", 60, "fetched_at", copies=True),
@@ -188,7 +195,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for order in maker.table("works_orders", 35)
         ]
         * 2,
-        "job_cards": maker.table("job_cards", 40, copies=True),
+        "job_cards": [card | due_for_call.get(card["job_id"], {}) for card in cards],
         "quote_totals": maker.table("quote_totals", 35, copies=True),
         "job_search_hits": maker.table("job_search_hits", 50, "fetched_at", "search_term"),
         "target_jobs": maker.table("target_jobs", 50),

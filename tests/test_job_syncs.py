@@ -43,7 +43,7 @@ def test_active_sync_logs_quarantines_and_can_be_repeated(spark, make_input, out
         (None, "", "", "", date(2025, 7, 1), None),
     ]
     quarantined = dict(rows_of(store().read("quarantine"), "reason", "record"))
-    assert json.loads(quarantined["invalid_json"])["body"] == '{"value":['
+    assert json.loads(quarantined["invalid_json"])["bad_body"] == '{"value":['
     assert json.loads(quarantined["no_job_number"])["job_id"] == 3
 
     fieldledger.sync_active_jobs(spark, folder, output)

@@ -90,7 +90,8 @@ def test_disposable_scratch_removes_only_what_its_block_staged(spark, store, pai
 
 def test_scratch_space_is_the_shared_folder_and_never_a_local_one_on_a_cluster():
     def session(settings: dict) -> SimpleNamespace:
-        context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+        unset = dict.fromkeys(("getCheckpointDir", "getLocalProperty"), lambda *_: None)
+        context = SimpleNamespace(master="yarn", applicationId="app", **unset)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch_folder(session({"spark.checkpoint.dir": "hdfs://name/shared"})).startswith("hdfs://name/shared/")
