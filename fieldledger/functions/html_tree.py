@@ -25,6 +25,11 @@ _FRESH_FORMATTING = {"applet", "caption", "marquee", "object", "td", "template",
 _SCOPES = _FRESH_FORMATTING | {"table"}
 _SPECIAL = _BLOCKS | _SCOPES | _TABLE_PARTS | {"button", "noscript", "select"}
 
+# As in browsers, an element that would lie deeper than this becomes a sibling instead.
+MAX_DEPTH = 512
+# How many links and emphases that were left open carry on into the next block.
+MAX_REOPENED = 16
+
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
            | (/?)([a-zA-Z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+) (>?)
@@ -90,6 +95,7 @@ class _Nesting:
                 self.formatting.pop()
 
     def push(self, tag: str, attributes: dict[str, str]) -> Element:
+        self.close(MAX_DEPTH)
         element = Element(tag, attributes)
         self.open[-1].children.append(element)
         self.open.append(element)
@@ -121,10 +127,7 @@ class _Nesting:
         if tag in _FRESH_FORMATTING:
             self.formatting.append([])
         elif tag in _FORMATTING:
-            alike = [old for old in self.formatting[-1] if (old.tag, old.attributes) == (tag, attributes)]
-            if len(alike) == 3:
-                self.formatting[-1].remove(alike[0])
-            self.formatting[-1].append(element)
+            self.formatting[-1] = [*self.formatting[-1], element][-MAX_REOPENED:]
         elif tag == "form":
             self.form = element
         if stays_empty or (self_closing and self.find(("svg", "math"), _SPECIAL)):
@@ -147,15 +150,15 @@ class _Nesting:
         levels = 2 if tag in ("td", "th") else 1 if tag == "tr" else 0
         for fitting, implied in ((_SECTIONS, "tbody"), (("tr",), "tr"))[:levels]:
             depth += 1
-            if depth == len(self.open) or self.open[depth].tag not in fitting:
+            if depth >= len(self.open) or self.open[depth].tag not in fitting:
                 self.close(depth)
                 self.push(implied, {})
         self.close(depth + 1)
         return True
 
     def end(self, tag: str) -> None:
-        if tag in _FORMATTING:
-            self.end_formatting(tag)
+        if tag in _FORMATTING and (active := [old for old in self.formatting[-1] if old.tag == tag]):
+            self.end_formatting(active[-1])
         elif tag == "form":
             if self.form in self.open:
                 while self.open[-1].tag in ("dd", "dt", "li", "option", "p"):
@@ -172,18 +175,16 @@ class _Nesting:
         else:
             self.close(self.find((tag,), _SPECIAL))
 
-    def end_formatting(self, tag: str) -> None:
+    def end_formatting(self, element: Element) -> None:
         """End a link or emphasis. A block still open inside it moves out and keeps a copy around its content."""
-        element = next((old for old in reversed(self.formatting[-1]) if old.tag == tag), None)
-        if element:
-            self.formatting[-1].remove(element)
-        while element in self.open and self.find((tag,)):
+        self.formatting[-1].remove(element)
+        while element in self.open and self.find((element.tag,)):
             depth = self.open.index(element)
             inner = next((at for at in range(depth, len(self.open)) if self.open[at].tag in _SPECIAL), 0)
             if not inner or self.open[inner] not in self.open[inner - 1].children:
                 self.close(depth)
                 return
-            block, element = self.open[inner], Element(tag, element.attributes)
+            block, element = self.open[inner], Element(element.tag, element.attributes)
             self.open[inner - 1].children.remove(block)
             self.open[depth - 1].children.append(block)
             element.children, block.children = block.children, [element]

@@ -58,7 +58,9 @@ def _roots_by_node(edges: DataFrame, seed: int, partitions: int | None) -> DataF
     """Each node with its sorted roots, of which there is at most one per merged batch of edges."""
     hashes = [F.xxhash64(F.lit(seed), end) for end in edges.columns]
     node_type = edges.dtypes[0][1]
-    shared = edges.repartitionByRange(*([partitions] if partitions else []), F.least(*hashes), F.greatest(*hashes))
+    order = [F.least(*hashes), F.greatest(*hashes), *edges.columns]
+    # Sorting keeps a node's edges in one batch, and makes a retried task build the same trees.
+    shared = edges.repartitionByRange(*([partitions] if partitions else []), *order).sortWithinPartitions(*order)
     trees = shared.mapInArrow(_merge_locally, f"node {node_type}, root {node_type}")
     return trees.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
 

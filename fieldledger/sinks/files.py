@@ -47,7 +47,7 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
     finally:
         stream.close()
     if files.exists(final) or not files.rename(draft, final):
-        raise FileExistsError(path)
+        raise (FileExistsError if files.exists(final) else OSError)(f"Cannot create {path}")
 
 
 def read_last_document(spark: SparkSession, pattern: str) -> dict | None:

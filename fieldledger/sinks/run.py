@@ -95,7 +95,7 @@ class Run:
     def _log(self, commit: Commit, name: str, start: datetime, end: datetime, **results: Any) -> None:
         line = {"run_id": self.id, "step_name": name, "start_time": start, "end_time": end}
         line["duration_seconds"] = (end - start).total_seconds()
-        commit.append_line(RUN_LOG, line | results, DataType.fromDDL(ddl(TABLES[RUN_LOG])))
+        commit.log_line(RUN_LOG, line | results, DataType.fromDDL(ddl(TABLES[RUN_LOG])))
 
 
 class Step(Commit):
@@ -135,7 +135,7 @@ class Step(Commit):
             F.lit(reason).alias("reason"),
             F.to_json(F.struct("*"), {"timeZone": "UTC"}).alias("record"),
         )
-        self._rejected.append(self.append(QUARANTINE, rejected))
+        self._rejected.append(self.log_rows(QUARANTINE, rejected))
 
     def screen(self, parsed: DataFrame) -> DataFrame:
         """Stage parsed responses, so that no body is parsed twice; quarantine the bad and return the good."""

@@ -2,7 +2,8 @@
 
 Every write goes to a new folder. A step then adds one numbered file under `commits/` that lists the
 folders making up each table, and readers follow the newest such file. A step that fails has changed
-nothing, and nothing is ever overwritten or deleted.
+nothing, and nothing is ever overwritten or deleted. This is the little of a transactional table format
+that the jobs need, for clusters that have only plain Parquet.
 
 A table that was never written starts out as the table of that name in the input folder.
 """
@@ -12,6 +13,7 @@ import threading
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 from functools import reduce
 from typing import Any, Self
 
@@ -38,17 +40,27 @@ REMOVED = "_removed"
 Figures = dict[str, Column] | None
 
 
+class ConflictError(RuntimeError):
+    """Another job changed a table while this one was working on it."""
+
+
 class Store:
-    """The tables of one output folder. One process writes to it at a time; a second one fails to commit."""
+    """The tables of one output folder, as of the last commit seen."""
 
     def __init__(self, spark: SparkSession, output_dir: str, input_dir: str | None = None):
         self.spark = spark
         self.root = files.absolute(spark, str(output_dir))
         self._input_dir = input_dir
         self._inputs: dict[str, DataFrame] = {}
-        self._lock = threading.Lock()
-        newest = files.read_last_document(spark, f"{self.root}/commits/*.json")
-        self._state = newest or {"version": 0, "progress": {}, "tables": {}}
+        self._lock = threading.RLock()
+        self.refresh()
+
+    def refresh(self) -> dict:
+        """Move on to the newest commit, and return it."""
+        with self._lock:
+            newest = files.read_last_document(self.spark, f"{self.root}/commits/*.json")
+            self._state = newest or {"version": 0, "progress": {}, "tables": {}}
+            return self._state
 
     def tables(self) -> list[str]:
         """The names of the tables written so far."""
@@ -104,16 +116,17 @@ class Store:
             return None
         return _table(self.read(name).schema, "parquet", files.absolute(self.spark, path))
 
-    def publish(self, changes: list[tuple[str, Callable[[dict | None], dict]]], progress: dict) -> None:
-        """Apply changes to the tables' descriptions and make them visible in one step."""
+    def publish(self, change_tables: Callable[[dict], dict], progress: dict) -> None:
+        """Add the next commit file. If another job takes that number first, build on its commit instead."""
         with self._lock:
-            tables = dict(self._state["tables"])
-            for name, change in changes:
-                tables[name] = change(tables.get(name))
-            version = self._state["version"] + 1
-            state = {"version": version, "progress": self._state["progress"] | progress, "tables": tables}
-            files.create_document(self.spark, f"{self.root}/commits/{version:010d}.json", state)
-            self._state = state
+            while True:
+                last = self.refresh()
+                state = {"version": last["version"] + 1, "progress": last["progress"] | progress}
+                state["tables"] = change_tables(last["tables"])
+                with suppress(FileExistsError):
+                    files.create_document(self.spark, f"{self.root}/commits/{state['version']:010d}.json", state)
+                    self._state = state
+                    return
 
 
 def _table(schema: StructType, file_format: str, path: str | None = None) -> dict:
@@ -130,10 +143,15 @@ def _with_folder(table: dict, path: str, keys: list[str]) -> dict:
 
 
 class Commit:
-    """Writes that run side by side and are published together when the `with` block ends without error."""
+    """Writes that run side by side and are published together when the `with` block ends without error.
+
+    Jobs may share an output folder and its logs. Of two that write the same table at once, the later fails.
+    """
 
     def __init__(self, store: Store):
         self.store = store
+        self._tables_at_start = store.refresh()["tables"]
+        self._rewritten: set[str] = set()
         self._threads = ThreadPoolExecutor(max_workers=8)
         self._work: list[Future] = []
         self._changes: list[tuple[str, Callable]] = []
@@ -146,10 +164,18 @@ class Commit:
         try:
             if error_type is None:
                 self.wait()
-                self.store.publish(self._changes, self._progress)
+                self.store.publish(self._changed, self._progress)
         finally:
             self._threads.shutdown(cancel_futures=True)
 
+    def _changed(self, tables: dict) -> dict:
+        if contested := [name for name in self._rewritten if tables.get(name) != self._tables_at_start.get(name)]:
+            raise ConflictError(", ".join(sorted(contested)))
+        changed = dict(tables)
+        for name, change in self._changes:
+            changed[name] = change(changed.get(name))
+        return changed
+
     def wait(self) -> None:
         """Block until the writes started so far are done, and raise if one failed."""
         for started in self._work:
@@ -177,6 +203,7 @@ class Commit:
         path = self._new_folder(name)
         table = _table(_without(rows.schema, audit), file_format, path)
         self._changes.append((name, lambda _: table))
+        self._rewritten.add(name)
         return self.in_background(write_folder, rows, path, figures, file_format)
 
     def append(self, name: str, rows: DataFrame, figures: Figures = None) -> Future[Written]:
@@ -188,10 +215,15 @@ class Commit:
     ) -> Future[Written]:
         """Let the rows take the place of stored rows with equal keys. Only these rows are written."""
         path = self._add_folder(name, _without(rows.schema, [*audit, REMOVED]), keys)
+        self._rewritten.add(name)
         return self.in_background(write_folder, rows, path, figures)
 
-    def append_line(self, name: str, line: dict, schema: StructType) -> None:
-        """Add one row without a Spark job, so that it can be written even when jobs fail."""
+    def log_rows(self, name: str, rows: DataFrame) -> Future[Written]:
+        """Add rows to a log that other jobs may be adding to as well."""
+        return self.in_background(write_folder, rows, self._add_folder(name, rows.schema, []))
+
+    def log_line(self, name: str, line: dict, schema: StructType) -> None:
+        """Log one row without a Spark job, so that it can be written even when jobs fail."""
         content = io.BytesIO()
         pq.write_table(pa.Table.from_pylist([line], to_arrow_schema(schema)), content)
         files.create(self.store.spark, f"{self._add_folder(name, schema, [])}/line.parquet", content.getvalue())

@@ -1,7 +1,7 @@
 """Turning overlapping polls into the changes they reveal, however late a row arrives.
 
 A batch is compared only with the part of the history that it can affect: the jobs it mentions,
-from its oldest change on. Both limits are applied while the history is scanned.
+from its oldest change on. The rest of the history is at most scanned, and never rewritten.
 """
 
 from datetime import datetime, timedelta

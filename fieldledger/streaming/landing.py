@@ -16,7 +16,8 @@ def land_responses(spark: SparkSession, input_dir: str, raw_dir: str) -> DataFra
     """Append the JSON-lines files that are new in `raw_dir` to the tables of `input_dir`, each line once.
 
     Every response goes to `api_responses` as it is, so one that cannot be read is still there to
-    inspect. The typed tables are filled from there. Returns the number of responses per endpoint.
+    inspect. The typed tables are filled from there. A line that is not an envelope stops the job
+    rather than get lost. Returns the number of responses per endpoint.
     """
 
     def append(table: str, rows: DataFrame) -> StreamingQuery:

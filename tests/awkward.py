@@ -18,6 +18,7 @@ JOB_NUMBERS = [f"NW-{n}" for n in IDS] + ["7", "12", "nw-3", " NW-4 ", "NW-005",
 INVOICE_NUMBERS = [f"INV-{n}" for n in range(60)] + ["WO-NW-1", "WO-2", "WO-", "wo-3", " INV-1", "inv-2", "7", "É-1"]
 TIMES = [
     *("2025-06-30T23:50:00Z", "2025-07-01T11:50:00.000+12:00", "2025-07-01 11:50:00", "2025-06-30T23:45:00Z"),
+    *("2025-07-01", "2025-07-01 12:00:00", "2025-06-30T13:00:00-11:00", "2025-07-02T00:00:00Z"),
     *("2025-06-30", "2025-06-01T00:00:00Z", "2025-05-02T10:00:00.25Z", "1969-12-31T23:59:59Z"),
     *("2025-06-23T12:00:00Z", "2025-06-24T11:59:59Z", "2025-06-24T12:00:00Z", "2025-06-24", "2025-06-24 00:00:00"),
     *("2025-04-06 02:30:00", "2024-09-29 02:30:00", "2025-05-31T12:00:00Z"),

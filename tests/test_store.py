@@ -11,7 +11,7 @@ from fieldledger.session import disposable_scratch, scratch_folder
 from fieldledger.sinks import files
 from fieldledger.sinks import store as store_module
 from fieldledger.sinks.run import Run
-from fieldledger.sinks.store import REMOVED, Commit
+from fieldledger.sinks.store import REMOVED, Commit, ConflictError
 from fieldledger.sources.tables import literal_table
 from tests.building import rows_of
 
@@ -36,14 +36,22 @@ def test_a_failed_write_publishes_nothing(store, pairs):
 
 
 def test_a_second_writer_cannot_undo_the_first(store, pairs):
-    first, second = store(), store()
-    with Commit(first) as commit:
-        commit.replace("table", pairs(a=1))
-    with pytest.raises(FileExistsError), Commit(second) as commit:
-        commit.replace("table", pairs(a=2))
+    with pytest.raises(ConflictError), Commit(store()) as slower:
+        slower.replace("table", pairs(a=2))
+        with Commit(store()) as faster:
+            faster.replace("table", pairs(a=1))
     assert rows_of(store().read("table"), "value") == [1]
 
 
+def test_writers_of_different_tables_share_the_folder_and_its_logs(store, pairs):
+    with Commit(store()) as one, Commit(store()) as other:
+        for name, commit in {"one": one, "other": other}.items():
+            commit.replace(name, pairs(a=1))
+            commit.log_rows("log", pairs(**{name: 1}))
+    assert store().tables() == ["log", "one", "other"]
+    assert rows_of(store().read("log"), "key") == ["one", "other"]
+
+
 @pytest.mark.parametrize("max_patches", [2, 100])
 def test_patches_replace_and_remove_only_earlier_rows(store, pairs, monkeypatch, max_patches):
     monkeypatch.setattr(store_module, "MAX_PATCHES", max_patches)

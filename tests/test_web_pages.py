@@ -59,6 +59,10 @@ def test_no_tag_soup_loses_text(pieces):
     assert text.count("Z") == pieces.count("Z")
 
 
+def test_a_page_that_never_closes_a_tag_is_read_whole():
+    assert parse_html("<div><span><table><td>Z" * 5000).text() == "Z" * 5000
+
+
 def test_outline(spark, make_input):
     page = """<svg><title>icon</title></svg><TITLE> Open\n jobs&nbsp;</TITLE><title>second</title>
         <header><a href="/"><img></a><nav><a href="?a=1&copy=2&amp;b"> Start <b>here</b></a><a>Bare</a></nav></header>
