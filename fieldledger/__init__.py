@@ -36,6 +36,12 @@ from fieldledger.plans.intake.job_documents import (
 from fieldledger.plans.intake.paged_lists import invoice_paging_audit, scan_job_pages, union_invoice_envelopes
 from fieldledger.plans.intake.search_hits import typed_search_hits
 from fieldledger.plans.intake.web_pages import page_controls_inventory, page_outline
+from fieldledger.plans.invoices.document_sync import (
+    sync_candidate_invoices,
+    sync_discovered_invoices,
+    sync_job_invoices,
+)
+from fieldledger.plans.invoices.list_sync import sync_board_invoices, sync_harvested_invoices, sync_invoice_lists
 from fieldledger.plans.invoices.placeholders import create_placeholder_invoices, superseded_placeholders
 from fieldledger.plans.invoices.records import (
     enrich_job_invoices,
@@ -51,14 +57,6 @@ from fieldledger.plans.invoices.stored import (
     lookup_invoices_by_job,
     multi_invoice_jobs,
 )
-from fieldledger.plans.invoices.sync import (
-    sync_board_invoices,
-    sync_candidate_invoices,
-    sync_discovered_invoices,
-    sync_harvested_invoices,
-    sync_invoice_lists,
-    sync_job_invoices,
-)
 from fieldledger.plans.jobs.feed_reports import (
     approx_daily_feed_reach,
     approx_sync_lag_quantiles,

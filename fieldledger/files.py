@@ -23,6 +23,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(located).isDirectory()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    files, located = locate(spark, path)
+    return files.getContentSummary(located).getLength()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     files, located = locate(spark, pattern)
     return [status.getPath().toString() for status in files.globStatus(located) or []]

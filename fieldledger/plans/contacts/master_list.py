@@ -11,7 +11,7 @@ from fieldledger.functions.contacts import BACKFILL_RULE, JOB_RULE, MASTER_RULE,
 from fieldledger.functions.job_numbers import PREFIX, without_prefix
 from fieldledger.functions.values import Value, any_of, as_text, filled, is_blank, named, or_empty, quoted
 from fieldledger.operators.dedupe import ARRIVAL, latest
-from fieldledger.operators.lookup import lookup, narrow_to_ids
+from fieldledger.operators.lookup import lookup, lookup_usually_small, narrow_to_ids
 from fieldledger.operators.merge import maintained_records, missing_columns, overwritten, shared_columns
 from fieldledger.operators.ordering import number_rows
 from fieldledger.plans.jobs.polling import EDIT_MINUTES, LOOKBACK_MINUTES, chosen_numbers
@@ -88,16 +88,14 @@ def backfill_recent_contacts(
         )
         values = documents_by_digits(details).select("digits", backfill_values().alias("found"))
         found = jobs.join(values, "digits", "left").drop("digits")
-        rows = lookup(step.run.table(MASTER_LIST.name), found, "job_number", spread_by="record_id", how="inner")
+        rows = lookup_usually_small(step.run.table(MASTER_LIST.name), found, "job_number", "record_id", how="inner")
 
         outcome = F.when(~lacks_essentials(), "skipped").when(F.isnull("found"), "failed").otherwise("updated")
         written = update_in_place(step, MASTER_LIST, rows, outcome, _OUTCOMES, few=True)
         counts = _jobs_by_outcome(written)
         step.report(jobs=counts | {"not_found": chosen.count - sum(counts.values())})
-        return written.select(
-            *("record_id", "job_number", "customer_name", "site_address"),
-            *("site_contact_name", "site_contact_email", "site_contact_phone", "outcome"),
-        )
+        shown = ["customer_name", "site_address", "site_contact_name", "site_contact_email", "site_contact_phone"]
+        return written.select("record_id", "job_number", *shared_columns(written.columns, shown), "outcome")
 
 
 def _jobs_by_outcome(rows: DataFrame) -> dict[str, int]:

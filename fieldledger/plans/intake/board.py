@@ -52,7 +52,7 @@ def board_invoice_ids(spark: SparkSession, input_dir: str, output_dir: str | Non
     """Save the works-order and invoice ids that the board lists as waiting, and tell since and until when."""
     with Run(spark, input_dir, output_dir).step("board-invoice-ids") as step:
         listings = step.screen(waiting_ids(step.run.table("api_responses")))
-        step.report(**{kind: saved.result().count for kind, saved in save_waiting_lists(step, listings).items()})
+        step.report(**save_waiting_lists(step, listings))
     seen = [F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")]
     return listings.groupBy("kind", "id").agg(*seen)
 

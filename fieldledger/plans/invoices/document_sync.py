@@ -1,41 +1,29 @@
-"""Keeping the invoices table in step with the source, which offers no single complete list of invoices.
+"""Syncing the invoices that job documents hold.
 
-Each sync looks in another place. All of them write one record per invoice number, leave other rows
-and columns alone, and create nothing when they are run again on the same input.
+Every sync here writes one record per invoice number, leaves other rows and columns alone, and
+creates nothing when it is run again on the same input.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.functions import invoice_fields as fields
 from fieldledger.functions.job_fields import customer_name
 from fieldledger.functions.job_numbers import job_number, without_prefix
 from fieldledger.functions.statuses import BILLING_TERMS, billing_signs, job_status
-from fieldledger.functions.values import (
-    Record,
-    as_text,
-    contains_any,
-    first_nonzero,
-    first_positive,
-    first_text,
-    holds,
-    named,
-)
+from fieldledger.functions.values import as_text, contains_any, first_positive, first_text, holds, named
 from fieldledger.operators.dedupe import ARRIVAL, descending, first_per_key, latest
-from fieldledger.operators.lookup import lookup, lookup_usually_small, narrow_to_ids
+from fieldledger.operators.lookup import lookup
 from fieldledger.operators.merge import last_per_key
-from fieldledger.operators.staging import counts_of, stage
-from fieldledger.plans.intake.board import save_waiting_lists
-from fieldledger.plans.intake.exploring import mentioned_invoices
-from fieldledger.plans.invoices.records import job_columns, order_records
+from fieldledger.operators.staging import stage
+from fieldledger.plans.invoices.records import canonical_record, columns_without_document, job_columns
 from fieldledger.plans.jobs.selection import FALLBACK_JOBS, creation_order
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run, Step
 from fieldledger.sinks.targets import INVOICES, upsert
-from fieldledger.sources.board import waiting_ids
 from fieldledger.sources.documents import (
     JOB,
     bad_responses,
@@ -45,10 +33,7 @@ from fieldledger.sources.documents import (
     successful,
 )
 from fieldledger.sources.feed import current_jobs
-from fieldledger.sources.invoice_lists import ENDPOINTS, listed_invoices
-from fieldledger.sources.responses import LISTING_ORDER
 from fieldledger.sources.schemas import INVOICE
-from fieldledger.sources.works_orders import embedded_invoices, uninvoiced_orders
 
 
 def upsert_from_documents(step: Step, invoices: DataFrame, erasable: Sequence[str], few: bool = False) -> DataFrame:
@@ -97,103 +82,6 @@ def _jobs_in_billing(step: Step) -> DataFrame:
     return jobs.rows.orderBy(creation_order().desc(), "job_id").limit(FALLBACK_JOBS)
 
 
-def sync_invoice_lists(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
-    """Upsert the invoices on the paged lists. Each team is served by the first list that shows it any."""
-    with Run(spark, input_dir, output_dir, run_time).sync_step("invoice-lists") as step:
-        return write_invoice_lists(step)
-
-
-def write_invoice_lists(step: Step) -> DataFrame:
-    listed = step.screen(listed_invoices(step.run.table("api_responses")))
-    preference = F.array_position(F.lit(list(ENDPOINTS)), F.col("endpoint"))
-    teams = listed.groupBy("team_id").agg(F.min(preference).alias("first_answer"))
-    used = lookup_usually_small(listed, teams, "team_id", spread_by="row_id").where(preference == F.col("first_answer"))
-
-    records = last_per_key(_listed_records(used, "endpoint", *LISTING_ORDER), INVOICES.key, LISTING_ORDER)
-    return upsert(step, INVOICES, records, "api_responses", erasable=["invoice_date"]).changes.select(
-        *("invoice_number", "endpoint", "job_number", "amount_paid", "total", "invoice_status"),
-        *("customer_name", "first_name", "last_name", "invoice_date", "record_id", "outcome"),
-    )
-
-
-def _listed_records(invoices: DataFrame, *keep: str) -> DataFrame:
-    record = {"invoice_number": fields.listed_number()} | fields.listed_columns() | fields.own_job_columns()
-    return invoices.select(*keep, *named(record)).withColumns(fields.split_name("customer_name"))
-
-
-def _canonical(invoice: Record, run_date: date) -> dict[str, Column]:
-    """The canonical record of an invoice. Its note goes into the table's `credit_note`."""
-    return {
-        "invoice_number": fields.canonical_number(invoice),
-        **fields.canonical_columns(invoice, run_date),
-        "credit_note": fields.note_text(invoice),
-    }
-
-
-def _without_document(invoice: Record) -> dict[str, Column]:
-    own = fields.own_job_columns(invoice)
-    return own | {"payer_label": own["customer_name"]}
-
-
-def sync_board_invoices(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
-    """Upsert the invoices and works orders that the board lists as waiting to be invoiced, and return them.
-
-    If the board yields nothing, the result is empty and the discovery sync runs in its place.
-    """
-    run = Run(spark, input_dir, output_dir, run_time)
-    with run.sync_step("board-invoices") as step:
-        waiting = _waiting_records(step).withColumn("from_order", F.col("source") != "invoice")
-        records = last_per_key(waiting, INVOICES.key, ["from_order", "source_id", "position"])
-        written = upsert(step, INVOICES, records, "invoice_feed, works_orders")
-    if not written.count:
-        with run.sync_step("discovered-invoices") as step:
-            write_discovered_invoices(step)
-    shown = ("invoice_number", "source", "source_id", "amount_paid", "total", "invoice_status", "outcome")
-    return written.changes.select(*shown)
-
-
-def _waiting_records(step: Step) -> DataFrame:
-    """A record for everything that the board's ids lead to. Ids that lead nowhere go to a table of their own."""
-    run = step.run
-    lists = save_waiting_lists(step, step.screen(waiting_ids(run.table("api_responses"))))
-    invoice_ids, order_ids = lists["customer_invoice"].result(), lists["works_order"].result()
-    feed = narrow_to_ids(run.table("invoice_feed"), invoice_ids.rows, "id", invoice_ids.count)
-    wanted_orders = order_ids.rows.toDF("works_order_id")
-    orders = narrow_to_ids(run.table("works_orders"), wanted_orders, "works_order_id", order_ids.count)
-
-    unknown_invoices = invoice_ids.rows.join(feed.select("id").distinct(), "id", "anti")
-    unknown_orders = wanted_orders.join(orders.select("works_order_id").distinct(), "works_order_id", "anti")
-    unknown = unknown_invoices.withColumn("kind", F.lit("customer_invoice")).union(
-        unknown_orders.withColumn("kind", F.lit("works_order"))
-    )
-    not_found = step.replace("board_ids_not_found", unknown, counts_of("kind", *lists))
-
-    fetched = latest(feed, "id").join(invoice_ids.rows, "id")
-    carried = embedded_invoices(orders).join(wanted_orders, "works_order_id")
-    invoices = (
-        fetched.select(F.lit("invoice"), "id", F.lit(0), F.struct(*INVOICE))
-        .union(carried.select(F.lit("embedded"), "works_order_id", "position", "invoice"))
-        .toDF("source", "source_id", "position", "invoice")
-    )
-    from_invoices = invoices.select(
-        "source", "source_id", "position", *named(_canonical("invoice", run.date) | _without_document("invoice"))
-    )
-
-    has_number = (F.col("order_number") != "") | (F.col("works_order_id") > 0)
-    bare = uninvoiced_orders(orders.where(has_number)).join(wanted_orders, "works_order_id")
-    from_orders = (
-        order_records(bare, run.table("job_details"), run.date)
-        .withColumnRenamed("works_order_id", "source_id")
-        .withColumn("source", F.lit("works_order"))
-    )
-    step.report(ids_not_found=not_found.result().figures)
-    return from_invoices.unionByName(from_orders, allowMissingColumns=True)
-
-
 def sync_discovered_invoices(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -216,11 +104,10 @@ def write_discovered_invoices(step: Step) -> DataFrame:
         .select("*", F.posexplode("invoices").alias("position", "invoice"))
         .drop("invoices")
     )
-    from_feed = step.run.table("invoice_feed").select(
-        F.lit("feed").alias("source"), *ARRIVAL, F.struct(*INVOICE).alias("invoice"), *named(_without_document(None))
-    )
+    own = {"source": F.lit("feed"), "invoice": F.struct(*INVOICE)} | columns_without_document(None)
+    from_feed = step.run.table("invoice_feed").select(*ARRIVAL, *named(own))
     found = from_jobs.unionByName(from_feed, allowMissingColumns=True)
-    records = found.withColumns(_canonical("invoice", step.run.date)).drop("invoice")
+    records = found.withColumns(canonical_record("invoice", step.run.date)).drop("invoice")
 
     # Only feed rows have an arrival here, and nulls sort last, so the feed wins.
     winners = last_per_key(records, INVOICES.key, [*ARRIVAL, "job_id", "position"])
@@ -285,23 +172,3 @@ def _candidates(feed: DataFrame, details: DataFrame) -> DataFrame:
     found = lookup(tried, by_number, "digits", spread_by="job_id").withColumn("found", F.ifnull("by_id", "by_number"))
     has_amounts = holds(F.greatest("total_claimed", "total_paid", "found.amount") > 0).alias("has_amounts")
     return found.select("job_id", "job_number", "tier", "found.row_id", "found.has_invoices", has_amounts)
-
-
-def sync_harvested_invoices(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
-) -> DataFrame:
-    """Upsert the invoices whose ids occur in the financial reports: the last resort when no list or job shows any.
-
-    Each id is looked up in the invoice feed, which has it under either of two names.
-    """
-    with Run(spark, input_dir, output_dir, run_time).sync_step("harvested-invoices") as step:
-        mentioned = mentioned_invoices(step.run.table("api_responses")).where(F.col("invoice_id") != 0)
-        ids = stage(mentioned.select(F.col("invoice_id").alias("source_id")).distinct())
-        feed = step.run.table("invoice_feed").withColumn("source_id", first_nonzero("id", "invoice_id"))
-        fetched = latest(narrow_to_ids(feed, ids.rows, "source_id", ids.count), "source_id").join(ids.rows, "source_id")
-        records = last_per_key(_listed_records(fetched, "source_id", *ARRIVAL), INVOICES.key, ARRIVAL)
-        step.report(ids_harvested=ids.count)
-        return upsert(step, INVOICES, records, "invoice_feed", erasable=["invoice_date"]).changes.select(
-            *("invoice_number", "source_id", "job_number", "amount_paid", "total"),
-            *("invoice_status", "invoice_date", "record_id", "outcome"),
-        )

@@ -12,6 +12,7 @@ from fieldledger.functions.job_numbers import job_number
 from fieldledger.functions.times import text_date
 from fieldledger.functions.values import (
     MONEY_SUM,
+    Record,
     as_text,
     filled,
     first_nonzero,
@@ -33,6 +34,21 @@ def job_columns() -> dict[str, Column]:
     return {"job_number": job_number("job"), "site_address": site_line("job"), "customer_name": customer_name("job")}
 
 
+def canonical_record(invoice: Record, run_date: date) -> dict[str, Column]:
+    """The canonical record of an invoice. Its note goes into the table's `credit_note`."""
+    return {
+        "invoice_number": fields.canonical_number(invoice),
+        **fields.canonical_columns(invoice, run_date),
+        "credit_note": fields.note_text(invoice),
+    }
+
+
+def columns_without_document(invoice: Record) -> dict[str, Column]:
+    """What an invoice says about its job and payer when no job document is at hand."""
+    own = fields.own_job_columns(invoice)
+    return own | {"payer_label": own["customer_name"]}
+
+
 def normalise_invoices(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:

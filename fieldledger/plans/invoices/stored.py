@@ -38,7 +38,7 @@ def backfill_invoice_job_fields(
         outcome = F.when(F.isnull("search_term"), "skipped").when(F.isnull("found"), "not_found").otherwise("updated")
         written = update_in_place(step, INVOICES, rows, outcome, ["updated", "skipped", "not_found"])
         not_found = written.where(F.col("outcome") == "not_found").select("job_number").distinct()
-        step.replace("job_numbers_not_found", not_found)
+        step.report(job_numbers_not_found=step.replace("job_numbers_not_found", not_found))
         return written.select(
             "record_id", "job_number", "customer_name", "description", "site_address", "job_status", "outcome"
         )

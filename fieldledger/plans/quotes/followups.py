@@ -37,7 +37,7 @@ def export_quote_followups(
 
         quoted = drop_copies(cards.where(F.isnotnull("quote_id")), "job_id")
         unquoted = jobs.rows.join(quoted, "job_id", "anti").select("job_id", "internal_id")
-        without_quote = step.replace("jobs_without_quote", unquoted)
+        step.report(jobs_without_quote=step.replace("jobs_without_quote", unquoted))
 
         sent = cards.select("job_id", "quote_id", "customer", instant("quote_published_at").alias("quote_sent_at"))
         if days_ago:
@@ -59,7 +59,7 @@ def export_quote_followups(
             F.ifnull("services", F.array()).alias("services"),
         )
         export = step.replace(f"quote_followups/{run.time:%Y-%m-%dT%H-%M-%SZ}", calls, file_format="json").result()
-        step.report(follow_ups=export.count, jobs_without_quote=without_quote.result().count, folder=export.path)
+        step.report(follow_ups=export.count, folder=export.path)
         return export.rows
 
 

@@ -19,7 +19,8 @@ from fieldledger.functions.values import named
 from fieldledger.operators.dedupe import first_per_key
 from fieldledger.operators.lookup import lookup
 from fieldledger.operators.merge import last_per_key, match
-from fieldledger.plans.invoices.sync import write_invoice_lists, write_job_invoices
+from fieldledger.plans.invoices.document_sync import write_job_invoices
+from fieldledger.plans.invoices.list_sync import write_invoice_lists
 from fieldledger.plans.jobs import sync as job_sync
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run, Step, log

@@ -22,7 +22,7 @@ from fieldledger.operators.dedupe import latest
 from fieldledger.operators.lookup import lookup, narrow_to_ids
 from fieldledger.operators.merge import match
 from fieldledger.operators.staging import stage
-from fieldledger.plans.invoices.sync import upsert_from_documents
+from fieldledger.plans.invoices.document_sync import upsert_from_documents
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import RUN_LOG, Run, Step
 from fieldledger.sinks.targets import JOBS, upsert

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from fieldledger.sinks import files
+from fieldledger import files
 
 _SETTINGS = {
     "spark.ui.enabled": "false",

@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from fieldledger import files
 from fieldledger.operators.staging import Written, stage
 from fieldledger.session import scratch_folder
 from fieldledger.settings import DEFAULT_RUN_TIME
-from fieldledger.sinks import files
 from fieldledger.sinks.store import Commit, Store
 from fieldledger.sources.responses import good_rows
 from fieldledger.sources.schemas import TABLES, ddl
@@ -110,7 +110,7 @@ class Step(Commit):
         self._rejected: list[Future[Written]] = []
 
     def report(self, **figures: Any) -> None:
-        """Add figures to the report, which is logged and kept with the commit under the step's name."""
+        """Add figures to the report, which is logged and kept with the commit. A write stands for its row count."""
         self._report |= figures
 
     def count_written(self, created: int = 0, updated: int = 0) -> None:
@@ -124,7 +124,8 @@ class Step(Commit):
         return {"total": created + updated, "created": created, "updated": updated, "errors": errors}
 
     def summary(self) -> dict[str, Any]:
-        return self._report | {"errors": self.counts()["errors"]}
+        written = {name: write.result().count for name, write in self._report.items() if isinstance(write, Future)}
+        return self._report | written | {"errors": self.counts()["errors"]}
 
     def quarantine(self, rows: DataFrame, source: str, reason: Column | str) -> None:
         """Set rows aside whole, as JSON, with the table they came from and the reason."""

@@ -25,15 +25,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fieldledger import files
 from fieldledger.functions.values import holds
 from fieldledger.operators.staging import Written, read_folders, write_folder
-from fieldledger.sinks import files
 from fieldledger.sources.tables import read_table, table_path
 
 # A table is rewritten as one folder once it has this many patches, or this many folders of any kind.
 MAX_PATCHES = 8
 MAX_FOLDERS = 512
 
+# From this size on disk, sparing a table a shuffle is worth an extra step.
+LARGE_BYTES = 128 * 1024 * 1024
+
 # In a patch, a row with this column set takes away the rows of its key.
 REMOVED = "_removed"
 
@@ -71,7 +74,11 @@ class Store:
         return self._state["progress"].get(name) if name else self._state["progress"]
 
     def folders(self, name: str) -> list[str]:
-        return [path for layer in self._state["tables"][name]["layers"] for path in layer["paths"]]
+        table = self.describe(name)
+        return [path for layer in table["layers"] for path in layer["paths"]] if table else []
+
+    def is_large(self, name: str) -> bool:
+        return sum(files.size(self.spark, folder) for folder in self.folders(name)) >= LARGE_BYTES
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and failed steps, which an operator may delete while no job runs."""

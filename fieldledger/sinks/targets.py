@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.functions.values import or_empty
+from fieldledger.operators.lookup import prefilter
 from fieldledger.operators.merge import as_new_rows, match, merge, overwritten, select_named
 from fieldledger.operators.staging import Written, counts_of
 from fieldledger.sinks.run import Run, Step
@@ -60,6 +61,8 @@ def upsert(
     the records are expected to be `few`: then only their rows are. `only` limits the outcomes allowed.
     """
     stored = step.run.table(target.name)
+    if few and step.store.is_large(target.name):
+        stored, records = prefilter(stored, records, target.key)
     matched = match(records, stored, target.key, {"previous_status": target.status} if target.status else None)
     if source:
         matched = matched.withColumn("outcome", F.nvl2("problem", F.lit("rejected"), "outcome"))
@@ -71,8 +74,9 @@ def upsert(
 
     changes = _accepted(saved.rows)
     table = _write_rows(step, target, merge(stored, changes, target.key, erasable, untouched=not few), few)
-    if updated and target.status_log:
-        step.append(target.status_log, _status_changes(step, target, changes))
+    if target.status_log:
+        logged = step.append(target.status_log, _status_changes(step, target, changes)) if updated else 0
+        step.report(**{target.status_log: logged})
     if rejected:
         step.quarantine(saved.rows.where(F.isnotnull("problem")).drop(target.key), source, F.col("problem"))
     return Upserted(changes, created + updated, table)

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldledger import files
+from fieldledger.operators.lookup import prefilter
 from fieldledger.session import disposable_scratch
-from fieldledger.sinks import files
 from fieldledger.sinks.run import Run, Step
 from fieldledger.sources.schemas import TABLES, ddl
 from fieldledger.sources.tables import literal_table, table_path
@@ -38,7 +39,10 @@ class State:
 
     def attach(self, step: Step, rows: DataFrame) -> DataFrame:
         """Add what is remembered for each row's key as the struct `known`, null for a new key."""
-        known = self.read(step.run).select(F.struct("*").alias("known"))
+        remembered = self.read(step.run)
+        if step.store.is_large(self.name):
+            remembered, rows = prefilter(remembered, rows, next(iter(self.keys)))
+        known = remembered.select(F.struct("*").alias("known"))
         return rows.join(known, [F.equal_null(key, f"known.{key}") for key in self.keys], "left")
 
     def update(self, step: Step, rows: DataFrame) -> None:

@@ -76,14 +76,13 @@ def stream_distinct_job_versions(
 
 def _pass_on_new_versions(step: Step, batch: DataFrame) -> None:
     is_version = F.isnotnull("job_id") & F.isnotnull("modified_at")
-    set_aside = step.append(SET_ASIDE, batch.where(~is_version))
+    step.report(set_aside=step.append(SET_ASIDE, batch.where(~is_version)))
     versions = first_per_key(batch.where(is_version), _VERSION, ARRIVAL)
     if (passed_on := step.store.read_if_written(VERSIONS)) is not None:
         arrived = stage(versions, _oldest())
         versions = arrived.rows.join(_within_reach(passed_on, arrived), list(_VERSION), "anti")
     # Files sorted by time let later batches skip most of their pages.
     step.count_written(created=step.append(VERSIONS, versions.sortWithinPartitions("modified_at")).result().count)
-    step.report(set_aside=set_aside.result().count)
 
 
 def stream_lookback_windows(

@@ -25,8 +25,7 @@ def test_backfill_writes_only_existing_columns_and_overlapping_cycles_change_not
     blank = pa.array([" "] * 3)
     columns = {"record_id": [1, 2, 3], "job_number": ["NW-1", "NW-2", "NW-3"]}
     columns["last_modified"] = [at(-1), at(-1), at(-30)]
-    columns |= dict.fromkeys(("customer_name", "site_address", "Billing_Address"), blank)
-    columns |= {f"site_contact_{part}": blank for part in ("name", "email", "phone")}
+    columns |= dict.fromkeys(("customer_name", "site_address", "Billing_Address", "site_contact_name"), blank)
     pq.write_table(pa.table(columns), folder / "master_list.parquet")
 
     fieldledger.backfill_recent_contacts(spark, str(folder), output)

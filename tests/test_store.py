@@ -5,10 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from fieldledger import Store
+from fieldledger import Store, files
 from fieldledger.operators.staging import stage
 from fieldledger.session import disposable_scratch, scratch_folder
-from fieldledger.sinks import files
 from fieldledger.sinks import store as store_module
 from fieldledger.sinks.run import Run
 from fieldledger.sinks.store import REMOVED, Commit, ConflictError

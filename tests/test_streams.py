@@ -46,7 +46,9 @@ def run_roughly(spark, make_input, output, monkeypatch):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_stream_ends_like_a_batch_over_all_rows(run_roughly, store, name):
+def test_stream_ends_like_a_batch_over_all_rows(run_roughly, store, monkeypatch, name):
+    # The last batch is matched the way it would be against large tables.
+    monkeypatch.setattr(Store, "is_large", lambda self, _: any(done["batch_id"] for done in self.progress().values()))
     folder, result = run_roughly(name, STREAMS[name])
     assert assert_matches_sql(result, name, folder) > 0
     assert store().read("run_log").where("success AND step_name LIKE 'stream%'").count() == 3
