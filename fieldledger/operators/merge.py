@@ -15,17 +15,22 @@ from fieldledger.functions.values import filled, named, quoted
 from fieldledger.operators.dedupe import descending, first_per_key
 
 
-def shared_columns(offered: Sequence[str], stored: Sequence[str]) -> dict[str, str]:
+def shared_columns(offered: Collection[str], stored: Collection[str]) -> dict[str, str]:
     """Map each stored column name to the offered name that equals it, ignoring case."""
     by_lower_case = {name.lower(): name for name in offered}
     return {name: by_lower_case[name.lower()] for name in stored if name.lower() in by_lower_case}
 
 
-def missing_columns(wanted: Sequence[str], present: Sequence[str]) -> list[str]:
+def missing_columns(wanted: Collection[str], present: Collection[str]) -> list[str]:
     found = shared_columns(present, wanted)
     return [name for name in wanted if name not in found]
 
 
+def select_present(rows: DataFrame, *names: str) -> DataFrame:
+    """Those of the named columns that a hand-edited table still has."""
+    return rows.select(*shared_columns(rows.columns, names))
+
+
 def maintained_records(target: DataFrame, key: str) -> DataFrame:
     """The record with the lowest id for each non-empty key."""
     return first_per_key(target.where(F.col(key) != ""), [key], [F.asc_nulls_last("record_id")])

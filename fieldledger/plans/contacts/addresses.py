@@ -7,7 +7,7 @@ from fieldledger.functions import addresses
 from fieldledger.functions.values import named, or_empty
 from fieldledger.operators.place_names import longest_names
 from fieldledger.operators.staging import stage
-from fieldledger.sources.documents import current_documents
+from fieldledger.sources.documents import current_documents, per_job
 from fieldledger.sources.feed import current_jobs
 from fieldledger.sources.tables import read_table
 
@@ -16,8 +16,8 @@ _PLACES = ("suburb", "city")
 
 def site_address_text(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each job's site address as a long and a short line with suburb and city, whichever form it came in."""
-    return current_documents(read_table(spark, input_dir, "job_details")).select(
-        "job_id",
+    return per_job(
+        read_table(spark, input_dir, "job_details"),
         addresses.site_form("job").alias("form"),
         addresses.site_line("job").alias("full_address"),
         addresses.site_line("job", short=True).alias("short_address"),
@@ -73,5 +73,5 @@ def site_vs_billing_address(spark: SparkSession, input_dir: str) -> DataFrame:
         for contact in ("job.customer.postal_address", "job.customer.billing_contact"):
             first_present = F.nvl2(contact, f"{contact}.{part}", first_present)
         billing[f"billing_{place}"] = or_empty(first_present)
-    places = current_documents(read_table(spark, input_dir, "job_details")).select("job_id", *named(site | billing))
+    places = per_job(read_table(spark, input_dir, "job_details"), *named(site | billing))
     return places.withColumn("differs", F.array(*site) != F.array(*billing))

@@ -12,7 +12,7 @@ from fieldledger.functions.job_numbers import PREFIX, without_prefix
 from fieldledger.functions.values import Value, any_of, as_text, filled, is_blank, named, or_empty, quoted
 from fieldledger.operators.dedupe import ARRIVAL, latest
 from fieldledger.operators.lookup import lookup, lookup_usually_small, narrow_to_ids
-from fieldledger.operators.merge import maintained_records, missing_columns, overwritten, shared_columns
+from fieldledger.operators.merge import maintained_records, missing_columns, overwritten, select_present, shared_columns
 from fieldledger.operators.ordering import number_rows
 from fieldledger.plans.jobs.polling import EDIT_MINUTES, LOOKBACK_MINUTES, chosen_numbers
 from fieldledger.settings import DEFAULT_RUN_TIME
@@ -88,14 +88,14 @@ def backfill_recent_contacts(
         )
         values = documents_by_digits(details).select("digits", backfill_values().alias("found"))
         found = jobs.join(values, "digits", "left").drop("digits")
-        rows = lookup_usually_small(step.run.table(MASTER_LIST.name), found, "job_number", "record_id", how="inner")
+        rows = lookup_usually_small(MASTER_LIST.read(step.run), found, "job_number", "record_id", how="inner")
 
         outcome = F.when(~lacks_essentials(), "skipped").when(F.isnull("found"), "failed").otherwise("updated")
         written = update_in_place(step, MASTER_LIST, rows, outcome, _OUTCOMES, few=True)
         counts = _jobs_by_outcome(written)
         step.report(jobs=counts | {"not_found": chosen.count - sum(counts.values())})
         shown = ["customer_name", "site_address", "site_contact_name", "site_contact_email", "site_contact_phone"]
-        return written.select("record_id", "job_number", *shared_columns(written.columns, shown), "outcome")
+        return select_present(written, "record_id", "job_number", *shown, "outcome")
 
 
 def _jobs_by_outcome(rows: DataFrame) -> dict[str, int]:
@@ -117,15 +117,14 @@ def refresh_master_list(
     With a `limit`, only that many rows are refreshed and returned, the first in job-number order.
     """
     with Run(spark, input_dir, output_dir, run_time).sync_step("master-refresh") as step:
-        stored = step.run.table(MASTER_LIST.name)
+        stored = MASTER_LIST.read(step.run)
         if limit is not None:
             numbered, _ = number_rows(stored, [F.asc_nulls_last(filled("job_number")), "record_id"], "_seq")
             stored = numbered.where(F.col("_seq") <= limit).drop("_seq")
         rows = look_up_documents(stored, "job_number", step.run.table("job_details"), F.struct(*_refresh_values()))
-        return update_in_place(step, MASTER_LIST, rows, _lookup_outcome(), _OUTCOMES, few=limit is not None).select(
-            *("record_id", "job_number", "customer_name", "site_address", "billing_address"),
-            *("site_contact_phone", "main_contact_email", "invoice_number", "outcome"),
-        )
+        written = update_in_place(step, MASTER_LIST, rows, _lookup_outcome(), _OUTCOMES, few=limit is not None)
+        shown = ["customer_name", "site_address", "billing_address", "site_contact_phone", "main_contact_email"]
+        return select_present(written, "record_id", "job_number", *shown, "invoice_number", "outcome")
 
 
 def upsert_master_rows(
@@ -150,10 +149,9 @@ def upsert_master_rows(
 
         is_wanted = F.col("job_number").isin(*job_numbers) if job_numbers else F.isnotnull("job_number")
         records = latest(jobs.where(is_wanted), "job_number").select("job_number", *_refresh_values())
-        return upsert(step, MASTER_LIST, records, only=_ALLOWED_OUTCOMES[mode]).table.result().rows.select(
-            *("record_id", "job_number", "customer_name"),
-            *("billing_contact_name", "billing_contact_email", "billing_contact_phone", "outcome"),
-        )
+        table = upsert(step, MASTER_LIST, records, only=_ALLOWED_OUTCOMES[mode]).table.result().rows
+        shown = ["customer_name", "billing_contact_name", "billing_contact_email", "billing_contact_phone"]
+        return select_present(table, "record_id", "job_number", *shown, "outcome")
 
 
 def fan_out_job_contacts(
@@ -168,14 +166,14 @@ def fan_out_job_contacts(
     With `job_numbers`, only the invoices of those jobs are written and returned.
     """
     with Run(spark, input_dir, output_dir, run_time).sync_step("contact-fan-out") as step:
-        stored = step.run.table(INVOICES.name)
+        stored = INVOICES.read(step.run)
         if job_numbers:
             stored = stored.where(F.col("job_number").isin(*job_numbers))
         contacts = contact_columns(_contacts(), JOB_RULE)
         rows = look_up_documents(stored, "job_number", step.run.table("job_details"), F.struct(*named(contacts)))
         written = update_in_place(step, INVOICES, rows, _lookup_outcome(), _OUTCOMES, few=bool(job_numbers))
         step.report(jobs=_jobs_by_outcome(written))
-        return written.select("record_id", "job_number", *contacts, "outcome")
+        return select_present(written, "record_id", "job_number", *contacts, "outcome")
 
 
 def schema_tolerant_update(
@@ -190,9 +188,9 @@ def schema_tolerant_update(
     names those of the `expected_columns` that someone still has to add to the master list.
     """
     with Run(spark, input_dir, output_dir).step("master-from-jobs") as step:
-        source, target = step.run.table(JOBS.name), step.run.table(MASTER_LIST.name)
+        source, target = step.run.table(JOBS.name), MASTER_LIST.read(step.run)
         keys = shared_columns(MASTER_LIST.identity, target.columns)
-        written = missing_columns(list(shared_columns(source.columns, target.columns)), list(keys))
+        written = missing_columns(shared_columns(source.columns, target.columns), keys)
         table = step.replace(MASTER_LIST.name, _copied(source, target, written), audit=["changed"]).result().rows
         step.report(missing_columns=missing_columns(expected_columns, target.columns))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions import contacts
 from fieldledger.functions.values import Value, holds
-from fieldledger.sources.documents import current_documents
+from fieldledger.sources.documents import current_documents, per_job
 from fieldledger.sources.tables import read_table
 
 
@@ -52,8 +52,8 @@ def contact_bundle(spark: SparkSession, input_dir: str) -> DataFrame:
 def contact_overlap_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether a job's contacts are one person: main and billing by id, the site contact by name."""
     site, main, billing = contacts.job_contacts("job").values()
-    return current_documents(read_table(spark, input_dir, "job_details")).select(
-        "job_id",
+    return per_job(
+        read_table(spark, input_dir, "job_details"),
         contacts.same_contact(main, billing).alias("main_is_billing"),
         contacts.same_name(site, main).alias("site_is_main"),
         contacts.same_name(site, billing).alias("site_is_billing"),

@@ -36,8 +36,9 @@ def validate_job_details(spark: SparkSession, input_dir: str, output_dir: str |
         step.quarantine(details.where(problem.isNotNull()), "job_details", problem)
         valid = step.replace("valid_job_details", latest(details.where(problem.isNull()), "job_id")).result().rows
 
-        judged = details.join(valid.select("row_id", F.lit("valid").alias("verdict")), "row_id", "left")
-        verdict = F.coalesce(problem, "verdict", F.lit("superseded")).alias("verdict")
+        checked = details.select("row_id", "job_id", problem.alias("problem"))
+        judged = checked.join(valid.select("row_id", F.lit("valid").alias("verdict")), "row_id", "left")
+        verdict = F.coalesce("problem", "verdict", F.lit("superseded")).alias("verdict")
         verdicts = judged.select("row_id", "job_id", verdict)
         written = step.replace("job_detail_verdicts", verdicts, counts_of("verdict", *_VERDICTS)).result()
         step.report(**written.figures)

@@ -24,7 +24,7 @@ from fieldledger.functions.values import (
 from fieldledger.operators.lookup import lookup
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run
-from fieldledger.sources.documents import current_documents
+from fieldledger.sources.documents import current_documents, per_job
 from fieldledger.sources.tables import read_table
 from fieldledger.sources.works_orders import uninvoiced_orders
 
@@ -114,7 +114,7 @@ def invoice_line_item_text(spark: SparkSession, input_dir: str) -> DataFrame:
 def order_records(orders: DataFrame, details: DataFrame, run_date: date) -> DataFrame:
     """A ready-to-invoice record for each works order, completed from its job's document if there is one."""
     from_job = job_columns() | fields.payer_columns("job", F.lit("")) | {"creation_date": text_date("job.created_at")}
-    jobs = current_documents(details).select("job_id", F.struct(*named(from_job)).alias("found"))
+    jobs = per_job(details, F.struct(*named(from_job)).alias("found"))
     customer = first_text("found.customer_name", "customer.name", "customer_name")
     return lookup(orders, jobs, "job_id", spread_by="works_order_id").select(
         "works_order_id",

@@ -12,7 +12,7 @@ from fieldledger.operators.cells import profile_columns
 from fieldledger.operators.components import connected_components
 from fieldledger.operators.dedupe import first_per_key
 from fieldledger.operators.lookup import lookup
-from fieldledger.operators.merge import missing_columns
+from fieldledger.operators.merge import missing_columns, select_present
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run
 from fieldledger.sinks.targets import INVOICES, MASTER_LIST, update_in_place
@@ -32,16 +32,15 @@ def backfill_invoice_job_fields(
         )
         lacks_details = any_of(or_empty(name) == "" for name in ("description", "customer_name", "site_address"))
         term = F.when(lacks_details, search_term(filled("job_number")))
-        invoices = step.run.table(INVOICES.name).withColumn("search_term", term)
+        invoices = INVOICES.read(step.run).withColumn("search_term", term)
         rows = lookup(invoices, best_hits.select("search_term", found.alias("found")), "search_term", "record_id")
 
         outcome = F.when(F.isnull("search_term"), "skipped").when(F.isnull("found"), "not_found").otherwise("updated")
         written = update_in_place(step, INVOICES, rows, outcome, ["updated", "skipped", "not_found"])
         not_found = written.where(F.col("outcome") == "not_found").select("job_number").distinct()
         step.report(job_numbers_not_found=step.replace("job_numbers_not_found", not_found))
-        return written.select(
-            "record_id", "job_number", "customer_name", "description", "site_address", "job_status", "outcome"
-        )
+        shown = ["customer_name", "description", "site_address", "job_status"]
+        return select_present(written, "record_id", "job_number", *shown, "outcome")
 
 
 def invoice_quality_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from fieldledger.operators.dedupe import ARRIVAL, first_per_key, top_per_key
 from fieldledger.operators.ordering import number_rows
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run
-from fieldledger.sources.documents import current_documents
+from fieldledger.sources.documents import per_job
 from fieldledger.sources.feed import current_jobs
 from fieldledger.sources.tables import read_table
 
@@ -77,8 +77,7 @@ def likely_invoiced_sample(spark: SparkSession, input_dir: str, control_share: f
     """
     draw = F.xxhash64("job_id") / 2.0**64 + 0.5
     reason = F.when(statuses.is_likely_invoiced("job"), "likely").when(draw < control_share, "sampled")
-    jobs = current_documents(read_table(spark, input_dir, "job_details"))
-    return jobs.select("job_id", reason.alias("reason")).where(F.isnotnull("reason"))
+    return per_job(read_table(spark, input_dir, "job_details"), reason.alias("reason")).where(F.isnotnull("reason"))
 
 
 def invoice_likelihood_top50(

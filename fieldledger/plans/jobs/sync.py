@@ -15,14 +15,14 @@ from fieldledger.functions.statuses import NON_ACTIVE_SEARCHES, job_status, sear
 from fieldledger.functions.values import any_of, first_text, named
 from fieldledger.operators.dedupe import ARRIVAL, descending, first_per_key
 from fieldledger.operators.lookup import lookup, lookup_usually_small, narrow_to_ids
-from fieldledger.operators.merge import last_per_key
+from fieldledger.operators.merge import last_per_key, select_present
 from fieldledger.operators.ordering import number_rows
 from fieldledger.operators.staging import counts_of, stage
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run, Step
 from fieldledger.sinks.targets import JOBS, append_records, upsert
 from fieldledger.sources.board import mentioned_job_ids, staged_job_ids
-from fieldledger.sources.documents import bad_responses, current_documents
+from fieldledger.sources.documents import bad_responses, current_documents, per_job
 from fieldledger.sources.feed import current_jobs
 from fieldledger.sources.job_lists import listed_jobs
 from fieldledger.sources.responses import LISTING_ORDER, from_endpoints
@@ -43,7 +43,7 @@ def write_active_jobs(step: Step) -> DataFrame:
     offered = listed.select(*LISTING_ORDER, "job_id", "problem", "bad_body", *named(summary_columns(step.run.date)))
     records = last_per_key(offered, JOBS.key, LISTING_ORDER)
     table = upsert(step, JOBS, records, "api_responses", erasable=["created_date"]).table.result().rows
-    return table.select("record_id", "job_number", *_LISTED_COLUMNS, "detailed_description", "outcome")
+    return select_present(table, *JOBS.identity, *_LISTED_COLUMNS, "detailed_description", "outcome")
 
 
 def append_active_jobs(
@@ -66,7 +66,7 @@ def append_active_jobs(
             F.lit(False).alias("has_active_works_order"),
         )
         append_records(step, JOBS, records)
-    return run.table(JOBS.name).select("record_id", "job_number", *_LISTED_COLUMNS, "has_active_works_order")
+    return select_present(run.table(JOBS.name), *JOBS.identity, *_LISTED_COLUMNS, "has_active_works_order")
 
 
 def sync_board_jobs(
@@ -177,8 +177,7 @@ def sync_non_active_jobs(
 
 def _with_records(step: Step, ids: DataFrame, details: DataFrame) -> DataFrame:
     """Rows with distinct job ids, plus the record from each job's document; all null without one."""
-    records = current_documents(details).select("job_id", *named(document_columns("job", step.run.date)))
-    return ids.join(records, "job_id", "left")
+    return ids.join(per_job(details, *named(document_columns("job", step.run.date))), "job_id", "left")
 
 
 def newest_of_each_number(jobs: DataFrame) -> DataFrame:

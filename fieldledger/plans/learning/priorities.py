@@ -13,7 +13,7 @@ from fieldledger.plans.learning import model
 from fieldledger.plans.quotes.followups import quote_decisions
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run
-from fieldledger.sources.documents import current_documents
+from fieldledger.sources.documents import per_job
 from fieldledger.sources.feed import current_jobs
 from fieldledger.sources.quotes import cards_with_quotes
 
@@ -33,7 +33,7 @@ def learn_invoice_likelihood(
         run = step.run
         lists = ("payload.invoices", "payload.job_card.invoices", "job.invoices")
         has_invoices = any_of(F.array_size(f"{held}.id") > 0 for held in lists)
-        labels = current_documents(run.table("job_details")).select("job_id", has_invoices.alias("label"))
+        labels = per_job(run.table("job_details"), has_invoices.alias("label"))
         tokens = model.tokens(
             model.category("status", job_status()),
             model.words("status", job_status()),

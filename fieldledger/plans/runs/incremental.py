@@ -26,7 +26,7 @@ from fieldledger.plans.invoices.document_sync import upsert_from_documents
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import RUN_LOG, Run, Step
 from fieldledger.sinks.targets import JOBS, upsert
-from fieldledger.sources.documents import current_documents, successful
+from fieldledger.sources.documents import per_job, successful
 from fieldledger.sources.feed import (
     change_reason,
     created_since,
@@ -130,7 +130,7 @@ def _write_jobs(step: Step, feed: DataFrame, since: datetime) -> DataFrame:
     jobs = current_jobs_by_number(feed).select("job_id", reason.alias("reason"), *named(headline_columns()))
     changed = stage(jobs.where(F.isnotnull("reason")))
     details = narrow_to_ids(run.table("job_details"), changed.rows.select("job_id").distinct(), "job_id", changed.count)
-    held = current_documents(details).select("job_id", *named(_held_columns(run.date)))
+    held = per_job(details, *named(_held_columns(run.date)))
     written = upsert(step, JOBS, lookup(changed.rows, held, "job_id", spread_by="job_number"), few=True)
 
     rows = written.table.result().rows.join(written.changes.select("job_number", "reason"), "job_number")

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.values import or_empty
 from fieldledger.operators.lookup import prefilter
-from fieldledger.operators.merge import as_new_rows, match, merge, overwritten, select_named
+from fieldledger.operators.merge import as_new_rows, match, merge, overwritten, select_named, shared_columns
 from fieldledger.operators.staging import Written, counts_of
 from fieldledger.sinks.run import Run, Step
+from fieldledger.sources.schemas import TARGETS
+
+# Working columns that jobs put beside a target's own.
+RESERVED_COLUMNS = ("outcome", "change", "changed", "found", "known", "version", "digits", "matched_by", "search_term")
 
 
 @dataclass(frozen=True)
@@ -26,6 +30,13 @@ class Target:
         """What tells rows apart, given that added rows have no record id yet."""
         return ["record_id", self.key]
 
+    def read(self, run: Run) -> DataFrame:
+        """The table, for a job that is going to write to it."""
+        stored = run.table(self.name)
+        if clashing := shared_columns(RESERVED_COLUMNS, stored.columns):
+            raise ValueError(f"Rename these columns of {self.name}: {', '.join(clashing)}")
+        return stored
+
     def changes_table(self, step_name: str) -> str:
         """The table that holds the records last offered by a step, each with its outcome."""
         return f"changes/{step_name}/{self.name}"
@@ -60,7 +71,7 @@ def upsert(
     value keeps the stored one unless its column is `erasable`. The whole table is rewritten, unless
     the records are expected to be `few`: then only their rows are. `only` limits the outcomes allowed.
     """
-    stored = step.run.table(target.name)
+    stored = target.read(step.run)
     if few and step.store.is_large(target.name):
         stored, records = prefilter(stored, records, target.key)
     matched = match(records, stored, target.key, {"previous_status": target.status} if target.status else None)
@@ -73,7 +84,9 @@ def upsert(
     step.count_written(created, updated)
 
     changes = _accepted(saved.rows)
-    table = _write_rows(step, target, merge(stored, changes, target.key, erasable, untouched=not few), few)
+    # A working column such as `source` must not reach a column of that name that someone added by hand.
+    values = changes.select("outcome", *shared_columns(changes.columns, TARGETS[target.name]))
+    table = _write_rows(step, target, merge(stored, values, target.key, erasable, untouched=not few), few)
     if target.status_log:
         logged = step.append(target.status_log, _status_changes(step, target, changes)) if updated else 0
         step.report(**{target.status_log: logged})

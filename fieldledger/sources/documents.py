@@ -47,6 +47,11 @@ def current_documents(details: DataFrame) -> DataFrame:
     return latest(documents(details), "job_id").select("job_id", "job", "payload", F.lit(True).alias("has_document"))
 
 
+def per_job(details: DataFrame, *columns: Value) -> DataFrame:
+    """Each `job_id` with values from its latest document. They are worked out first, so only they are shuffled."""
+    return latest(documents(details).select("job_id", *columns, *ARRIVAL), "job_id").drop(*ARRIVAL)
+
+
 def site_contact() -> Column:
     """A document's site contact, which the source puts beside the job when the job has no site address."""
     return F.ifnull("job.site_address", "payload.site_contact")

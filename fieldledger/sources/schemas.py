@@ -1,4 +1,4 @@
-"""Declared schemas of the landed tables and of the JSON objects inside responses."""
+"""Declared schemas of the landed tables, of the JSON objects inside responses, and of the targets."""
 
 from fieldledger.functions.values import MONEY
 
@@ -96,7 +96,6 @@ SEARCH_HIT = _all(
     *("last_modified", *ADDRESS, "longitude", "latitude", "weight"),
 )
 
-# The target tables are edited by hand and may gain or lose columns, so they declare no schema.
 TABLES = {
     "job_feed": {**LANDING, "job_id": "bigint", **JOB_SUMMARY},
     "job_details": {**LANDING, "job_id": "bigint", "api_result": "string", "payload": struct(DETAIL_PAYLOAD)},
@@ -144,3 +143,40 @@ TABLES = {
     },
     "pages": {"page_id": "bigint", **_all("string", "url", "html")},
 }
+
+_CONTACT_COLUMNS = {
+    f"{role}_contact_{part}": "string" for role in ("site", "main", "billing") for part in ("name", "email", "phone")
+}
+
+# The columns that jobs write. A target is edited by hand and may have more or fewer, so it is read as it is.
+TARGETS = {
+    "target_jobs": {
+        "record_id": "bigint",
+        **_all("string", "job_number", "customer_name", "description", "job_type", "job_status", "site_address"),
+        "created_date": "date",
+        **_all("string", "suburb", "city", "billing_address"),
+        **_CONTACT_COLUMNS,
+        "detailed_description": "string",
+        "customer_id": "bigint",
+        "has_active_works_order": "boolean",
+    },
+    "target_invoices": {
+        "record_id": "bigint",
+        **_all("string", "invoice_number", "invoice_reference", "job_number", "job_status"),
+        **_all("string", "site_address", "customer_name"),
+        **_all(MONEY, "amount_paid", "total"),
+        "invoice_status": "string",
+        **_all("date", "invoice_date", "due_date", "creation_date"),
+        **_all("string", "first_name", "last_name", "customer_email", "payer_label"),
+        "done": "boolean",
+        **_all("string", "credit_note", "description"),
+        **_CONTACT_COLUMNS,
+    },
+    "master_list": {
+        "record_id": "bigint",
+        **_all("string", "job_number", "customer_name", "site_address", "billing_address"),
+        **_CONTACT_COLUMNS,
+        "invoice_number": "string",
+        "last_modified": "timestamp_ltz",
+    },
+}

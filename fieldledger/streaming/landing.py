@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldledger.sources.raw import ROWS_BY_TABLE
-from fieldledger.sources.schemas import TABLES, ddl
-from fieldledger.sources.tables import table_path
+from fieldledger.sources.schemas import TABLES, TARGETS, ddl
+from fieldledger.sources.tables import literal_table, table_path
 from fieldledger.streaming.batches import ANY_FILE_AGE
 
 # One line of a dropped file. `request` is the job id or search term asked for, and `body` the answer as text.
@@ -17,7 +17,8 @@ def land_responses(spark: SparkSession, input_dir: str, raw_dir: str) -> DataFra
 
     Every response goes to `api_responses` as it is, so one that cannot be read is still there to
     inspect. The typed tables are filled from there. A line that is not an envelope stops the job
-    rather than get lost. Returns the number of responses per endpoint.
+    rather than get lost. A target that `input_dir` lacks is created empty. Returns the number of
+    responses per endpoint.
     """
 
     def append(table: str, rows: DataFrame) -> StreamingQuery:
@@ -30,6 +31,8 @@ def land_responses(spark: SparkSession, input_dir: str, raw_dir: str) -> DataFra
     append("api_responses", follow(raw_dir, "json")).awaitTermination()
     landed = table_path(input_dir, "api_responses")
     queries = [append(table, rows_of(follow(landed, "parquet"))) for table, rows_of in ROWS_BY_TABLE.items()]
+    for target, columns in TARGETS.items():
+        literal_table(spark, columns, []).write.mode("ignore").parquet(table_path(input_dir, target))
     for query in queries:
         query.awaitTermination()
     return spark.read.schema(ddl(ENVELOPE)).parquet(landed).groupBy("endpoint").count()

@@ -159,7 +159,7 @@ def _backfill_contacts(step: Step, batch: DataFrame) -> None:
     step.quarantine(reduced.where(is_bad).drop("digits", "found"), "job_details", F.col("problem"))
     arrived = reduced.where(~is_bad).select("digits", F.struct(*ARRIVAL).alias("version"), "found")
 
-    stored = step.run.table(MASTER_LIST.name).withColumn("digits", without_prefix("job_number"))
+    stored = MASTER_LIST.read(step.run).withColumn("digits", without_prefix("job_number"))
     answered = lookup(stored, arrived, "digits", spread_by="record_id", how="inner", small=small)
     rows = _CONTACT_STATE.attach(step, answered)
     due = stage(rows.where((lacks_essentials() | F.isnotnull("known")) & _is_newer())).rows

@@ -12,47 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-from fieldledger.functions.values import MONEY
-from fieldledger.sources.schemas import TABLES, ddl
-
-
-def _texts(names: str) -> dict[str, str]:
-    return dict.fromkeys(names.split(), "string")
-
-
-_CONTACTS = {
-    f"{role}_contact_{part}": "string" for role in ("site", "main", "billing") for part in ("name", "email", "phone")
-}
-ALL_TABLES = TABLES | {
-    "target_jobs": {
-        "record_id": "bigint",
-        **_texts("job_number customer_name description job_type job_status site_address"),
-        "created_date": "date",
-        **_texts("suburb city billing_address"),
-        **_CONTACTS,
-        "detailed_description": "string",
-        "customer_id": "bigint",
-        "has_active_works_order": "boolean",
-    },
-    "target_invoices": {
-        "record_id": "bigint",
-        **_texts("invoice_number invoice_reference job_number job_status site_address customer_name"),
-        **dict.fromkeys(("amount_paid", "total"), MONEY),
-        "invoice_status": "string",
-        **dict.fromkeys(("invoice_date", "due_date", "creation_date"), "date"),
-        **_texts("first_name last_name customer_email payer_label"),
-        "done": "boolean",
-        **_texts("credit_note description"),
-        **_CONTACTS,
-    },
-    "master_list": {
-        "record_id": "bigint",
-        **_texts("job_number customer_name site_address billing_address"),
-        **_CONTACTS,
-        "invoice_number": "string",
-        "last_modified": "timestamp_ltz",
-    },
-}
+from fieldledger.sources.schemas import TABLES, TARGETS, ddl
+
+ALL_TABLES = TABLES | TARGETS
 
 _file_numbers = itertools.count()
 

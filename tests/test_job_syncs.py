@@ -3,10 +3,12 @@
 import json
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import fieldledger
-from tests.building import at, board, contact, document, job_page, response, rows_of
+from tests.building import add_file, at, board, contact, document, job_page, response, rows_of
 from tests.comparing import assert_same_rows
 
 SITE = contact(
@@ -93,6 +95,19 @@ def test_non_active_sync_keeps_what_it_cannot_know(spark, make_input, output, st
     assert rows_of(store().read("quarantine"), "reason") == ["no_job_id"]
 
 
+def test_columns_added_by_hand_are_kept_or_refused_but_never_overwritten(spark, tmp_path, output, store):
+    def folder_with(column: str) -> str:
+        add_file(tmp_path / column, "api_responses", [job_page({"internal_id": "NW-1", "job_status": "Won"})])
+        stored = pa.table({"record_id": [1], "job_number": ["NW-1"], "job_status": ["Active"], column: ["by hand"]})
+        pq.write_table(stored, tmp_path / column / "target_jobs.parquet")
+        return str(tmp_path / column)
+
+    fieldledger.sync_active_jobs(spark, folder_with("Position"), output)
+    assert rows_of(store().read("target_jobs"), "job_status", "Position") == [("Won", "by hand")]
+    with pytest.raises(ValueError, match="Rename these columns of target_jobs: Outcome"):
+        fieldledger.sync_active_jobs(spark, folder_with("Outcome"))
+
+
 def test_slices_follow_each_other_and_cover_all_ids(spark, make_input, output, store):
     details = [document(job, internal_id=f"NW-{job}") for job in range(1, 6)]
     folder = make_input(api_responses=[board(job_ids=[5, 3, 1, 2, 4, 3])], job_details=details)

@@ -8,7 +8,7 @@ from fieldledger.sources.schemas import INVOICE_JSON_NAMES
 from fieldledger.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.building import at, rows_of
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 def with_json_names(value: object) -> object:
@@ -75,3 +75,4 @@ def test_round_trip_and_each_file_lands_once(spark, make_input, tmp_path):
         if name in ("job_feed", "job_search_hits"):
             expected = expected.withColumn("row_id", expected.row_id * ITEMS_PER_RESPONSE)
         assert_same_rows(read_table(spark, landed, name), expected)
+    assert assert_matches_sql(fieldledger.stream_job_upsert(spark, landed), "stream_job_upsert", landed) > 0
