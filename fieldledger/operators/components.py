@@ -6,6 +6,7 @@ travels to one of its two ends, picked by a hash, so a chain of any length shrin
 factor per pass, and a hub's edges are shared between tasks that each pass on one edge for it.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -20,6 +21,8 @@ from fieldledger.operators.staging import stage
 
 # How many edges a task holds in memory before it merges them and starts afresh.
 EDGES_IN_MEMORY = 2_000_000
+# How many edges a task is given once their number is known. Fuller tasks merge more in a pass.
+EDGES_PER_TASK = 250_000
 
 
 def _smallest_reachable(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
@@ -71,12 +74,13 @@ def connected_components(edges: DataFrame, partitions: int | None = None) -> Dat
     `edges` has two columns of one type and no nulls. An edge from a node to itself makes sure that
     an unlinked node is in the result. Each pass is staged, so a lost executor repeats one pass at most.
     """
-    edges, passes = edges.distinct(), []
+    edges, tasks, passes = edges.distinct(), partitions, []
     for seed in count():
-        merged = stage(_roots_by_node(edges, seed, partitions), {"split": F.count_if(F.size("roots") > 1)})
+        merged = stage(_roots_by_node(edges, seed, tasks), {"edges_left": F.sum(F.size("roots") - 1)})
         passes.append(merged.rows.select("node", F.get("roots", 0).alias("component")))
-        if not merged.figures["split"]:
+        if not (edges_left := merged.figures["edges_left"]):
             break
+        tasks = partitions or math.ceil(edges_left / EDGES_PER_TASK)
         other_roots = F.slice("roots", 2, F.size("roots"))
         edges = merged.rows.select(F.get("roots", 0).alias("one"), F.explode(other_roots).alias("other")).distinct()
 

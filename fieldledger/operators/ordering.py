@@ -1,5 +1,6 @@
 """Numbering and scanning rows in order without gathering a table, or one key, in a single task."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -32,13 +33,15 @@ def number_rows(rows: DataFrame, order: Sequence[Value], name: str, chunks: int
     in_order = _in_chunks(rows, order, chunks).sortWithinPartitions(*order)
     placed = stage(in_order.withColumn("_place", F.monotonically_increasing_id()))
 
-    # One row per chunk, so this window and the broadcast are bounded by the number of partitions.
-    sizes = placed.rows.groupBy("_chunk").agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))
-    rows_before = F.zeroifnull(F.sum("size").over(_earlier(Window.orderBy("_chunk"))))
-    shifts = sizes.select("_chunk", (rows_before - F.col("first_place") + 1).alias("_shift"))
+    # One row per chunk, so what is collected is bounded by the number of partitions.
+    sizes = sorted(placed.rows.groupBy("_chunk").agg(F.count("*"), F.min("_place")).collect())
+    shifts, rows_before = [0] * (sizes[-1][0] + 1 if sizes else 0), 0
+    for chunk, size, first_place in sizes:
+        shifts[chunk] = rows_before - first_place + 1
+        rows_before += size
 
-    numbered = placed.rows.join(F.broadcast(shifts), "_chunk").withColumn(name, F.col("_place") + F.col("_shift"))
-    return numbered.drop("_chunk", "_place", "_shift"), placed.count
+    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_chunk")
+    return placed.rows.withColumn(name, F.col("_place") + shift).drop("_chunk", "_place"), placed.count
 
 
 def totals_before(

@@ -32,11 +32,12 @@ def follow_pages(pages: DataFrame, crawl: Sequence[str]) -> DataFrame:
 
 
 def crawl_ends(followed: DataFrame, crawl: Sequence[str]) -> DataFrame:
-    """For each crawl of `follow_pages`, how far it could be read and why reading stopped."""
+    """For each crawl of `follow_pages`, how far it could be read, why reading stopped, and if at the stated end."""
     reached, size = F.col("reached"), F.col("size")
+    reached_end = holds(F.bool_or(reached & F.col("is_final")))
     stop_reason = (
         F.when(F.bool_or(reached & (size == 0)), "empty_page")
-        .when(F.bool_or(reached & F.col("is_final")), "last_page")
+        .when(reached_end, "last_page")
         .otherwise("missing_page")
     )
     return followed.groupBy(*crawl).agg(
@@ -44,4 +45,5 @@ def crawl_ends(followed: DataFrame, crawl: Sequence[str]) -> DataFrame:
         F.zeroifnull(F.sum(F.when(reached, size))).alias("items_read"),
         F.zeroifnull(F.sum(F.when(~reached, size))).alias("items_unread"),
         stop_reason.alias("stop_reason"),
+        reached_end.alias("reached_end"),
     )

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from fieldledger.functions.page_parts import controls, outline
 from fieldledger.sinks.run import Run
 from fieldledger.sources.responses import from_endpoints
-from fieldledger.sources.tables import read_table
+from fieldledger.sources.tables import read_for_all_cores
 
 
 def page_outline(spark: SparkSession, input_dir: str) -> DataFrame:
     """The title, navigation links and headings of every page."""
-    pages = read_table(spark, input_dir, "pages").select("page_id", outline("html").alias("outline"))
+    pages = read_for_all_cores(spark, input_dir, "pages").select("page_id", outline("html").alias("outline"))
     return pages.selectExpr(
         "page_id",
         "outline.title",

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.functions import statuses
@@ -86,12 +86,15 @@ def invoice_likelihood_top50(
     """The jobs with the highest hand-set score for having invoices. A list of 20 or fewer keeps its order."""
     jobs = current_jobs(read_table(spark, input_dir, "job_feed"))
     scored = jobs.select("job_id", *ARRIVAL, statuses.invoice_score(run_time).alias("score"))
-    # The windows below see only these few rows, and one row more than a short list has tells it apart.
+    # Only these few rows are gathered. One more than a short list has is enough to tell it from a long one.
     best = scored.orderBy(F.desc("score"), *ARRIVAL).limit(max(count, UNRANKED_JOBS + 1))
-    weight = F.when(F.count("*").over(Window.partitionBy()) > UNRANKED_JOBS, F.col("score"))
-    rank = F.row_number().over(Window.orderBy(F.desc("weight"), *ARRIVAL))
-    ranked = best.withColumn("weight", weight).select("job_id", rank.alias("rank"), "score")
-    return ranked.where(F.col("rank") <= count)
+
+    def sorted_by(weight: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct(weight.alias("weight"), *ARRIVAL, "job_id", "score")))
+
+    ranking = F.when(F.count("*") > UNRANKED_JOBS, sorted_by(-F.col("score"))).otherwise(sorted_by(F.lit(0)))
+    ranked = best.agg(F.slice(ranking, 1, count).alias("jobs")).select(F.posexplode("jobs").alias("place", "job"))
+    return ranked.select("job.job_id", (F.col("place") + 1).alias("rank"), "job.score")
 
 
 def tiered_invoice_candidates(spark: SparkSession, input_dir: str) -> DataFrame:

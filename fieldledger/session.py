@@ -20,7 +20,7 @@ _SCRATCH_PROPERTY = "fieldledger.scratch"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session suited to the jobs. Any other session works too, in any time zone."""
+    """Start a session suited to the jobs. Any other classic session works too, in any time zone."""
     builder = SparkSession.builder.appName("fieldledger").config(map=_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from fieldledger import files
 from fieldledger.sources.schemas import TABLES, array_of, ddl
 
+_MEGABYTES_PER_TASK = 4
+_MOST_MEGABYTES_SHUFFLED = 512
+
 
 class SchemaMismatchError(ValueError):
     """A table lacks a declared field or has it with another type."""
@@ -25,6 +29,17 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(input_dir, name))
 
 
+def read_for_all_cores(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows are costly to process.
+
+    A table of some megabytes is often one Parquet row group, which is a single task. Shuffling that
+    little is cheap. A larger table has enough splits of its own.
+    """
+    rows, megabytes = read_table(spark, input_dir, name), files.size(spark, table_path(input_dir, name)) >> 20
+    tasks = min(megabytes // _MEGABYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and megabytes <= _MOST_MEGABYTES_SHUFFLED else rows
+
+
 def literal_table(spark: SparkSession, columns: dict[str, str], rows: Sequence[dict]) -> DataFrame:
     """A few rows given as dicts, such as log lines. Unlike `createDataFrame`, this needs no Python worker."""
     parsed = F.from_json(F.lit(json.dumps(list(rows), default=datetime.isoformat)), array_of(columns))

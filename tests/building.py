@@ -35,7 +35,9 @@ def add_file(folder: Path | str, table: str, rows: list[dict]) -> None:
     numbered = [defaults | {"row_id": place, "record_id": place} | row for place, row in enumerate(rows, 1)]
     parts = Path(folder) / f"{table}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(numbered, arrow_schema(table)), parts / f"{next(_file_numbers):06d}.parquet")
+    # A running stream must never see half a file.
+    pq.write_table(pa.Table.from_pylist(numbered, arrow_schema(table)), parts / "_arriving")
+    (parts / "_arriving").rename(parts / f"{next(_file_numbers):06d}.parquet")
 
 
 def write_input(folder: Path, **tables: list[dict]) -> str:

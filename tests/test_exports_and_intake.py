@@ -63,6 +63,7 @@ def test_followup_exports_are_kept_per_run_time(spark, make_input, output, store
 def test_crawls_that_break_off_are_reported(spark, make_input, output, store):
     pages = [job_page({"id": page}, page_no=page, total_pages=4, crawl_id=1) for page in (1, 2, 4)]
     pages += [job_page({"id": 9}, crawl_id=2), response("active_jobs", None, crawl_id=3, page_no=1)]
+    pages += [job_page(total_pages=0, crawl_id=4)]
     folder = make_input(api_responses=pages)
     assert rows_of(fieldledger.scan_job_pages(spark, folder, output), "job_id") == [1, 2, 9]
     assert rows_of(store().read("broken_crawls"), "crawl_id", "pages_read", "items_unread") == [(1, 2, 1), (3, 0, 0)]

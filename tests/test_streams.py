@@ -1,6 +1,8 @@
 """Neither arrival order, nor batching, nor restarts and replays change what a stream ends with."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -66,6 +68,26 @@ def test_each_version_is_passed_on_once_and_whole(run_roughly, store):
     assert_same_rows(store().read("job_rows_without_version"), query(folder, f"FROM {feed} WHERE NOT ({is_version})"))
 
 
+def test_a_continuous_stream_takes_files_as_they_land(spark, make_input, output, store):
+    def wait_for_batch(batch_id: int) -> None:
+        deadline = time.monotonic() + 300
+        while (store().progress("stream-versions") or {}).get("batch_id") != batch_id:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    folder = make_input(job_feed=[{"job_id": 1, "date_last_modified": "2025-06-02"}])
+    with ThreadPoolExecutor() as thread:
+        running = thread.submit(fieldledger.stream_distinct_job_versions, spark, folder, output, pace=Pace(10, 1))
+        try:
+            wait_for_batch(0)
+            add_file(folder, "job_feed", [{"job_id": 1, "date_last_modified": f"2025-06-0{day}"} for day in (1, 2)])
+            wait_for_batch(1)
+        finally:
+            for active in spark.streams.active:
+                active.stop()
+    assert running.result().count() == 2
+
+
 def test_a_late_row_withdraws_a_logged_change(spark, make_input, output):
     def sighting(day: int, status: str) -> dict:
         return {"row_id": day, "job_id": 1, "job_status": status, "date_last_modified": f"2025-06-0{day}"}
