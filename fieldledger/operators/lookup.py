@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fieldledger.operators.staging import stage
 
-# Into how many parts the rows of one key are split at most.
-SALTS = 1024
+# Into how many parts the rows of one key are split at most: about the number of cores of a large cluster.
+SALTS = 8192
 
 # The largest table that is sent to every executor, counted in uncompressed bytes.
 BROADCAST_BYTES = 64 * 1024 * 1024

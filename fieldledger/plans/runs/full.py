@@ -31,9 +31,9 @@ from fieldledger.sources.responses import LISTING_ORDER
 from fieldledger.sources.tables import literal_table
 
 FULL_STEPS = {
-    "active-jobs": job_sync.write_active_jobs,
-    "board-jobs": job_sync.write_board_jobs,
-    "invoices": write_job_invoices,
+    "active-jobs": (JOBS, job_sync.write_active_jobs),
+    "board-jobs": (JOBS, job_sync.write_board_jobs),
+    "invoices": (INVOICES, write_job_invoices),
 }
 WEEKLY_STEPS = {
     "weekly-all-board-jobs": (JOBS, job_sync.write_all_board_ids),
@@ -43,12 +43,22 @@ WEEKLY_STEPS = {
 _TABLE_NAMES = {JOBS: "jobs", INVOICES: "invoices"}
 
 
-def _once(run: Run, name: str, write: Callable[[Step], object]) -> dict:
-    """Do a step unless it was already done for this run time, and return its report."""
-    if (run.store.progress(name) or {}).get("run_time") != run.time.isoformat():
-        with run.sync_step(name) as step:
-            write(step)
-    return run.store.progress(name)
+class _Resumable(Run):
+    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None, run_time: datetime):
+        super().__init__(spark, input_dir, output_dir, run_time)
+        self._written: set[Target] = set()
+
+    def once(self, name: str, target: Target, write: Callable[[Step], object]) -> dict:
+        """Do a step unless it was already done for this run time, and return its report.
+
+        It is done again if an earlier step on its table has only now succeeded, so that it keeps the last word.
+        """
+        is_done = (self.store.progress(name) or {}).get("run_time") == self.time.isoformat()
+        if not is_done or target in self._written:
+            with self.sync_step(name) as step:
+                write(step)
+            self._written.add(target)
+        return self.store.progress(name)
 
 
 def full_sync_run(
@@ -64,13 +74,13 @@ def full_sync_run(
     """
     if only is not None and only not in FULL_STEPS:
         raise ValueError(f"only must be one of {', '.join(FULL_STEPS)}, not {only!r}")
-    run = Run(spark, input_dir, output_dir, run_time)
+    run = _Resumable(spark, input_dir, output_dir, run_time)
     counts = ("total", "created", "updated")
     lines = []
     for name in [only] if only else FULL_STEPS:
         start = run.now()
         try:
-            report = _once(run, name, FULL_STEPS[name]) | {"success": True}
+            report = run.once(name, *FULL_STEPS[name]) | {"success": True}
         except Exception as error:
             log.exception("Step %s failed", name)
             report = dict.fromkeys(counts, 0) | {"success": False, "error": str(error)}
@@ -92,8 +102,8 @@ def weekly_full_sync(
 
     The run stops at the first step that fails. Its times are only recorded once all steps are done.
     """
-    run = Run(spark, input_dir, output_dir, run_time)
-    reports = {name: _once(run, name, write) for name, (_, write) in WEEKLY_STEPS.items()}
+    run = _Resumable(spark, input_dir, output_dir, run_time)
+    reports = {name: run.once(name, target, write) for name, (target, write) in WEEKLY_STEPS.items()}
     seconds = sum(report["duration_seconds"] for report in reports.values())
     times = {"start_time": run.time, "end_time": run.now(), "duration_seconds": seconds}
     run.save_document("weekly_sync_results", times | {"steps": reports})
@@ -131,20 +141,11 @@ def fast_full_sync(
     Each table is written once. A listed job is completed from its document only if it is new, and
     where both job branches have a number, the board's record wins.
     """
-    run = Run(spark, input_dir, output_dir, run_time)
-    in_thread = inheritable_thread_target(spark)
-
-    def write_jobs(step: Step) -> None:
-        active = branches.submit(in_thread(_active_branch), step)
-        board = job_sync.newest_of_each_number(job_sync.board_records(step)).withColumn("branch", F.lit("board"))
-        both = board.unionByName(active.result().withColumn("branch", F.lit("active")), allowMissingColumns=True)
-        winners = first_per_key(both, ["job_number"], [F.col("branch") != "board"])
-        changes = upsert(step, JOBS, winners, erasable=["created_date"]).changes
-        step.report(branches=[row.asDict() for row in changes.groupBy("branch", "outcome").count().collect()])
-
-    with ThreadPoolExecutor() as branches:
-        invoices = branches.submit(in_thread(_once), run, "fast-invoice-lists", write_invoice_lists)
-        reports = {"jobs": _once(run, "fast-jobs", write_jobs), "invoices": invoices.result()}
+    run = _Resumable(spark, input_dir, output_dir, run_time)
+    with ThreadPoolExecutor(max_workers=1) as beside:
+        once_beside = inheritable_thread_target(spark)(run.once)
+        invoice_step = beside.submit(once_beside, "fast-invoice-lists", INVOICES, write_invoice_lists)
+        reports = {"jobs": run.once("fast-jobs", JOBS, _write_job_branches), "invoices": invoice_step.result()}
     run.save_document("fast_sync_results", {"start_time": run.time, "end_time": run.now()} | reports)
 
     jobs = last_changes(run, JOBS, "fast-jobs")
@@ -156,6 +157,15 @@ def fast_full_sync(
     return reduce(DataFrame.union, written).toDF("table_name", "business_key", "branch", "status", "outcome")
 
 
+def _write_job_branches(step: Step) -> None:
+    active = step.in_background(_active_branch, step)
+    board = job_sync.newest_of_each_number(job_sync.board_records(step)).withColumn("branch", F.lit("board"))
+    both = board.unionByName(active.result().withColumn("branch", F.lit("active")), allowMissingColumns=True)
+    winners = first_per_key(both, ["job_number"], [F.col("branch") != "board"])
+    changes = upsert(step, JOBS, winners, erasable=["created_date"]).changes
+    step.report(branches=[row.asDict() for row in changes.groupBy("branch", "outcome").count().collect()])
+
+
 def _active_branch(step: Step) -> DataFrame:
     run = step.run
     numbered = listed_jobs(run.table("api_responses")).withColumn("job_number", job_number())

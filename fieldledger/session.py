@@ -12,7 +12,7 @@ from fieldledger import files
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column triples the time it takes to build a wide plan.
+    # Recording the Python call site of every column slows down building a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 # Spark hands local properties on to the threads in which a step writes.

@@ -54,7 +54,7 @@ def test_full_sync_counts_follow_from_its_steps(spark, awkward_input, output, st
 
 def test_full_sync_goes_on_after_a_failure_and_resumes_there(spark, small_business, output, store, monkeypatch):
     with monkeypatch.context() as patch:
-        patch.setitem(full.FULL_STEPS, "board-jobs", failing)
+        patch.setitem(full.FULL_STEPS, "board-jobs", (full.JOBS, failing))
         broken = fieldledger.full_sync_run(spark, small_business, output)
     assert rows_of(broken.where("NOT success"), "step_name") == ["all", "board-jobs"]
     assert documents_in(output, "full_sync_results")[0]["steps"][1]["error"] == "made to fail"
@@ -71,6 +71,13 @@ def test_full_sync_goes_on_after_a_failure_and_resumes_there(spark, small_busine
     assert rows_of(runs, "step_count", "success") == [(1, True), (3, False)]
 
 
+def test_a_step_that_succeeds_late_does_not_get_the_last_word(spark, small_business, output, store, monkeypatch):
+    monkeypatch.delitem(full.FULL_STEPS, "invoices")
+    fieldledger.full_sync_run(spark, small_business, output, only="board-jobs")
+    fieldledger.full_sync_run(spark, small_business, output)
+    assert rows_of(store().read("target_jobs"), "job_status") == ["Paid"]
+
+
 def test_weekly_sync_records_its_times_only_when_complete(spark, small_business, output, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setitem(full.WEEKLY_STEPS, "weekly-board-jobs", (full.JOBS, failing))
