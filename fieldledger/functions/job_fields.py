@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldledger.functions.addresses import full_billing_address, site_line, site_place, stated_place
+from fieldledger.functions.addresses import full_billing_address, site_line, site_place
 from fieldledger.functions.contacts import JOB_RULE, contact_columns, job_contacts
 from fieldledger.functions.job_numbers import job_number
 from fieldledger.functions.statuses import job_status
@@ -51,12 +51,12 @@ def headline_columns(job: Record = None) -> dict[str, Column]:
 
 
 def summary_columns(run_date: date) -> dict[str, Column]:
-    """Everything that a job summary says about its job."""
+    """Everything that an entry of the active list says about its job."""
     return headline_columns() | {
         "customer_name": customer_name(),
         "created_date": text_date_or("created_at", run_date),
         "site_address": or_empty("site_address"),
-        **stated_place("site_address"),
+        **site_place({"site_address": "site", "site_address_text": "site_address"}),
     }
 
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.functions.json_values import integer, value_at
+from fieldledger.functions.addresses import long_line
+from fieldledger.functions.json_values import integer, text_at, value_at
 from fieldledger.sources.responses import list_problem, one_row_per_object, parsed, with_problem
-from fieldledger.sources.schemas import JOB_SUMMARY, array_of
+from fieldledger.sources.schemas import ADDRESS, JOB_SUMMARY, array_of, struct
 
 
-def job_pages(responses: DataFrame, fields: dict[str, str] = JOB_SUMMARY) -> DataFrame:
+def job_pages(responses: DataFrame, fields: dict[str, str]) -> DataFrame:
     """One row per page, with its jobs as `items` (their `id` and the given fields) and its paging."""
     pages = parsed(responses, "active_jobs").withColumns(
         {
@@ -20,13 +21,18 @@ def job_pages(responses: DataFrame, fields: dict[str, str] = JOB_SUMMARY) -> Dat
 
 
 def listed_jobs(responses: DataFrame) -> DataFrame:
-    """One row per job on any page, laid out like the job feed, with its `position` on the page."""
-    return one_row_per_object(job_pages(responses)).select(
+    """One row per job on any page, laid out like the job feed, with its `position` on the page.
+
+    A site address is always text here. One that came as an object is also kept whole, as `site`.
+    """
+    jobs = one_row_per_object(job_pages(responses, JOB_SUMMARY | {"site_address": "variant"})).select(
         "row_id",
         "fetched_at",
         "position",
         integer("item.id").alias("job_id"),
         *(f"item.{name}" for name in JOB_SUMMARY),
+        value_at("item.site_address", "$", struct(ADDRESS)).alias("site"),
         "problem",
         "bad_body",
     )
+    return jobs.withColumn("site_address", F.nvl2("site", long_line("site"), text_at("site_address", "$")))

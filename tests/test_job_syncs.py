@@ -56,6 +56,13 @@ def test_active_sync_logs_quarantines_and_can_be_repeated(spark, make_input, out
     assert logged == [(0, 2, 2, True), (1, 1, 2, True)]
 
 
+def test_a_listed_address_may_be_an_object(spark, make_input, output, store):
+    listed = {"internal_id": "NW-1", "site_address": SITE | {"address_2": "Unit 2"}}
+    fieldledger.sync_active_jobs(spark, make_input(api_responses=[job_page(listed)]), output)
+    written = rows_of(store().read("target_jobs"), "site_address", "suburb", "city")
+    assert written == [("1 A St, Unit 2, Hill, Port", "Hill", "Port")]
+
+
 def test_board_sync_fills_addresses_and_contacts(spark, make_input, output, store):
     folder = make_input(
         api_responses=[board(job_ids=[1, 2]), response("status_board", {"result": "error"})],
