@@ -112,8 +112,8 @@ def write_discovered_invoices(step: Step) -> DataFrame:
     # Only feed rows have an arrival here, and nulls sort last, so the feed wins.
     winners = last_per_key(records, INVOICES.key, [*ARRIVAL, "job_id", "position"])
     return upsert(step, INVOICES, winners, "job_details, invoice_feed").changes.select(
-        *("invoice_number", "source", "job_number", "customer_name", "amount_paid", "total"),
-        *("invoice_status", "done", "record_id", "outcome"),
+        "invoice_number", "source", "job_number", "customer_name", "amount_paid", "total",
+        "invoice_status", "done", "record_id", "outcome",
     )
 
 

@@ -138,6 +138,6 @@ def works_orders_to_invoices(spark: SparkSession, input_dir: str, run_time: date
     orders = uninvoiced_orders(read_table(spark, input_dir, "works_orders"))
     records = order_records(orders, read_table(spark, input_dir, "job_details"), run_time.astimezone(UTC).date())
     return records.select(
-        *("works_order_id", "invoice_number", "total", "amount_paid", "invoice_status", "done"),
-        *("invoice_date", "due_date", "job_number", "customer_name", "payer_label"),
+        "works_order_id", "invoice_number", "total", "amount_paid", "invoice_status", "done",
+        "invoice_date", "due_date", "job_number", "customer_name", "payer_label",
     )

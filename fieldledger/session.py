@@ -12,6 +12,8 @@ from fieldledger import files
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The default, INT96, has no statistics, so filters on time could not skip anything in written tables.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column slows down building a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -50,12 +50,14 @@ class ConflictError(RuntimeError):
 class Store:
     """The tables of one output folder, as of the last commit seen."""
 
+    # Jobs in one process take turns to publish, whatever the file system promises about renames.
+    _lock = threading.RLock()
+
     def __init__(self, spark: SparkSession, output_dir: str, input_dir: str | None = None):
         self.spark = spark
         self.root = files.absolute(spark, str(output_dir))
         self._input_dir = input_dir
         self._inputs: dict[str, DataFrame] = {}
-        self._lock = threading.RLock()
         self.refresh()
 
     def refresh(self) -> dict:

@@ -23,8 +23,8 @@ LANDING = {"row_id": "bigint", "fetched_at": "timestamp_ltz"}
 
 ADDRESS = _all(
     "string",
-    *("address_1", "address_2", "address_suburb", "address_city"),
-    *("address_region", "address_country", "address_postcode"),
+    "address_1", "address_2", "address_suburb", "address_city",
+    "address_region", "address_country", "address_postcode",
 )
 
 CONTACT = {
@@ -89,11 +89,11 @@ DETAIL_PAYLOAD = {
 
 SEARCH_HIT = _all(
     "string",
-    *("job_id", "internal_job_id", "public_internal_job_id", "works_order_id", "suffix"),
-    *("site_visit_title", "site_visit_status", "job_status", "job_status_name", "job_type", "job_type_name"),
-    *("brief_description", "long_description", "customer_id", "customer_full_name", "customer_budget"),
-    *("on_hold", "archived", "deleted", "created_at", "default_invoice_due_days", "recur_instance_date"),
-    *("last_modified", *ADDRESS, "longitude", "latitude", "weight"),
+    "job_id", "internal_job_id", "public_internal_job_id", "works_order_id", "suffix",
+    "site_visit_title", "site_visit_status", "job_status", "job_status_name", "job_type", "job_type_name",
+    "brief_description", "long_description", "customer_id", "customer_full_name", "customer_budget",
+    "on_hold", "archived", "deleted", "created_at", "default_invoice_due_days", "recur_instance_date",
+    "last_modified", *ADDRESS, "longitude", "latitude", "weight",
 )
 
 TABLES = {

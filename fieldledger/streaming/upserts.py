@@ -68,7 +68,7 @@ def stream_job_upsert(
     run = Run(spark, input_dir, output_dir, run_time)
     consume(run, "stream-jobs", "job_feed", summaries, _upsert_jobs, pace)
     return attach_changes(run.table(JOBS.name), _JOB_STATE.read(run), JOBS.key, "left").select(
-        *("record_id", "job_number", "job_status", "customer_name", "description", "job_type"),
+        "record_id", "job_number", "job_status", "customer_name", "description", "job_type",
         F.col("change.version.event_time").alias("as_of"),
         F.ifnull("change.outcome", F.lit("untouched")).alias("outcome"),
     )
@@ -102,9 +102,9 @@ def stream_invoice_upsert(
     consume(run, "stream-invoices", "invoice_feed", invoices, _upsert_invoices, pace)
     previous = F.ifnull("change.previous_status", F.lit(""))
     return attach_changes(run.table(INVOICES.name), _INVOICE_STATE.read(run), INVOICES.key, "inner").select(
-        *("invoice_number", "record_id", "invoice_status", "change.previous_status"),
+        "invoice_number", "record_id", "invoice_status", "change.previous_status",
         ((previous != "") & (previous != F.col("invoice_status"))).alias("status_changed"),
-        *("amount_paid", "total", "due_date"),
+        "amount_paid", "total", "due_date",
     )
 
 

@@ -17,21 +17,21 @@ IDS = list(range(1, 41))
 JOB_NUMBERS = [f"NW-{n}" for n in IDS] + ["7", "12", "nw-3", " NW-4 ", "NW-005", "NW-", "NW-NW-2", "NW-" + "9" * 19]
 INVOICE_NUMBERS = [f"INV-{n}" for n in range(60)] + ["WO-NW-1", "WO-2", "WO-", "wo-3", " INV-1", "inv-2", "7", "É-1"]
 TIMES = [
-    *("2025-06-30T23:50:00Z", "2025-07-01T11:50:00.000+12:00", "2025-07-01 11:50:00", "2025-06-30T23:45:00Z"),
-    *("2025-07-01", "2025-07-01 12:00:00", "2025-06-30T13:00:00-11:00", "2025-07-02T00:00:00Z"),
-    *("2025-06-30", "2025-06-01T00:00:00Z", "2025-05-02T10:00:00.25Z", "1969-12-31T23:59:59Z"),
-    *("2025-06-23T12:00:00Z", "2025-06-24T11:59:59Z", "2025-06-24T12:00:00Z", "2025-06-24", "2025-06-24 00:00:00"),
-    *("2025-04-06 02:30:00", "2024-09-29 02:30:00", "2025-05-31T12:00:00Z"),
-    *("2025-02-30", "2025-06-30T23:50:00", " 2025-06-30", "2025-06-30\n", "30/06/2025", "TBC"),
+    "2025-06-30T23:50:00Z", "2025-07-01T11:50:00.000+12:00", "2025-07-01 11:50:00", "2025-06-30T23:45:00Z",
+    "2025-07-01", "2025-07-01 12:00:00", "2025-06-30T13:00:00-11:00", "2025-07-02T00:00:00Z",
+    "2025-06-30", "2025-06-01T00:00:00Z", "2025-05-02T10:00:00.25Z", "1969-12-31T23:59:59Z",
+    "2025-06-23T12:00:00Z", "2025-06-24T11:59:59Z", "2025-06-24T12:00:00Z", "2025-06-24", "2025-06-24 00:00:00",
+    "2025-04-06 02:30:00", "2024-09-29 02:30:00", "2025-05-31T12:00:00Z",
+    "2025-02-30", "2025-06-30T23:50:00", " 2025-06-30", "2025-06-30\n", "30/06/2025", "TBC",
 ]
 STATUSES = [
-    *("Quote Sent", "quote sent", " Quote Sent", "Quote Rejected", "To Price", "Active", "Inactive", "Won"),
-    *("Completed", "completed", "Incomplete", "Invoiced", "Paid", "PAID", "Paid ", "Ready to invoice", "Archived"),
+    "Quote Sent", "quote sent", " Quote Sent", "Quote Rejected", "To Price", "Active", "Inactive", "Won",
+    "Completed", "completed", "Incomplete", "Invoiced", "Paid", "PAID", "Paid ", "Ready to invoice", "Archived",
 ]
 NAMES = ["Ana", "ANA", "Ána", "Ana Example", " Ana  B ", 'Say "hi", Ltd', "line\nbreak", "a\r\nb", "#1 \\ 🐕", "NW-3"]
 ADDRESSES = [
-    *("1 A St, Hill, Port 0001", "1 A St ,  Hill Bay , Port Town, NZ", "1 A St, Hill", ",,", "1 A St,"),
-    *("1 A St Hill Bay Port", "Dale Hill", "Hill Dale Hill 🐕", "🐕 Ō Port", " nowhere ", "hill", "by Hil"),
+    "1 A St, Hill, Port 0001", "1 A St ,  Hill Bay , Port Town, NZ", "1 A St, Hill", ",,", "1 A St,",
+    "1 A St Hill Bay Port", "Dale Hill", "Hill Dale Hill 🐕", "🐕 Ō Port", " nowhere ", "hill", "by Hil",
 ]
 PLACES = ["Hill", " Hill Bay", "Dale", "Port", "Port Town ", "Ō", "Bay"]
 CHANNELS = [f"{n}@example.org" for n in range(150)] + [f"021 555 0{n:03d}" for n in range(150)]
