@@ -17,7 +17,7 @@ from fieldledger.operators.dedupe import ARRIVAL, descending, first_per_key
 from fieldledger.operators.lookup import lookup, lookup_usually_small, narrow_to_ids
 from fieldledger.operators.merge import last_per_key, select_present
 from fieldledger.operators.ordering import number_rows
-from fieldledger.operators.staging import counts_of, stage
+from fieldledger.operators.staging import Written, counts_of, stage
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run, Step
 from fieldledger.sinks.targets import JOBS, append_records, upsert
@@ -84,12 +84,19 @@ def write_board_jobs(step: Step) -> DataFrame:
 
 def board_records(step: Step) -> DataFrame:
     """Each job id in a stage of the board, where it was last seen, and its record if it has a document."""
+    saving = step.in_background(_save_places, step)
     details = step.run.table("job_details")
     step.quarantine(bad_responses(details), "job_details", F.col("problem"))
+    record = named(document_columns("job", step.run.date))
+    places = saving.result()
+    records = per_job(narrow_to_ids(details, places.rows, "job_id", places.count), *record)
+    return places.rows.join(records, "job_id", "left")
+
+
+def _save_places(step: Step) -> Written:
     listings = step.screen(staged_job_ids(step.run.table("api_responses")))
     places = first_per_key(listings, ["job_id"], [*descending(*ARRIVAL), "stage", "section"])
-    saved = step.replace("board_job_places", places.select("job_id", "stage", "section")).result()
-    return _with_records(step, saved.rows, narrow_to_ids(details, saved.rows, "job_id", saved.count))
+    return step.replace("board_job_places", places.select("job_id", "stage", "section")).result()
 
 
 def sync_all_board_ids(
