@@ -169,7 +169,7 @@ WITH pages AS (
     FROM documents LEFT JOIN (SELECT site, list(line) AS common FROM boilerplate GROUP BY site)
         ON site = coalesce(source, '')
 ), cleaned AS (
-    SELECT *, list_filter(lines, line -> NOT list_contains(common, trim(line, ' ' || chr(9) || chr(13)))) AS kept
+    SELECT *, list_filter(lines, lambda line: NOT list_contains(common, trim(line, ' ' || chr(9) || chr(13)))) AS kept
     FROM judged
 )
 SELECT doc_id, source,
