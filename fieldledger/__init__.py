@@ -89,7 +89,7 @@ from fieldledger.plans.quotes.billing import job_billing_reconciliation
 from fieldledger.plans.quotes.followups import export_quote_followups, quote_conversion_by_month
 from fieldledger.plans.runs.full import fast_full_sync, full_sync_run, weekly_full_sync
 from fieldledger.plans.runs.incremental import change_detection_audit, sync_incremental_invoices, sync_incremental_jobs
-from fieldledger.plans.runs.inspection import select_records
+from fieldledger.plans.runs.inspection import compact_log, select_records
 from fieldledger.plans.runs.log_reports import run_log_rollup, sync_time_estimate
 from fieldledger.session import build_session, disposable_scratch
 from fieldledger.sinks.store import Store
@@ -113,6 +113,7 @@ __all__ = [
     "board_vocabulary",
     "build_session",
     "change_detection_audit",
+    "compact_log",
     "contact_bundle",
     "contact_channels",
     "contact_overlap_flags",

@@ -51,19 +51,6 @@ def lookup_usually_small(rows: DataFrame, table: DataFrame, key: str, spread_by:
     return lookup(rows, table, key, spread_by, how, small)
 
 
-def _few(id_count: int) -> bool:
-    return id_count * _HASH_ENTRY_BYTES <= BROADCAST_BYTES
-
-
-def prefilter(table: DataFrame, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Stage rows and, if they are few, drop what they cannot match from a large table before it is shuffled."""
-    staged = stage(rows)
-    if _few(staged.count):
-        hashes = staged.rows.select(F.xxhash64(key).alias("_wanted"))
-        table = table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
-    return table, staged.rows
-
-
 def narrow_to_ids(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> DataFrame:
     """Drop rows whose integer key is not wanted, if so few are wanted that it needs no shuffle.
 
@@ -71,4 +58,5 @@ def narrow_to_ids(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: in
     still joins on the key, so the result is the same either way.
     """
     # Under a semi join the scan would read nested columns whole.
-    return rows.join(F.broadcast(wanted.select(key)), key) if _few(wanted_count) else rows
+    few = wanted_count * _HASH_ENTRY_BYTES <= BROADCAST_BYTES
+    return rows.join(F.broadcast(wanted.select(key)), key) if few else rows

@@ -7,10 +7,25 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fieldledger.functions.values import Value, holds
+from fieldledger.operators.lookup import lookup_usually_small
 from fieldledger.operators.staging import stage
 
 # How many consecutive positions `totals_before` adds up in one group.
 BLOCK_SIZE = 4096
+# A key with more rows than this is shared between tasks by `run_starts`.
+HOT_KEY_ROWS = 1_000_000
+
+
+def bounds_at_most(key: Column, bounds: Sequence[int] | Sequence[str]) -> Column:
+    """How many of the sorted bounds do not exceed the key, by binary search; 0 for a null key."""
+    element = "string" if bounds and isinstance(bounds[0], str) else "bigint"
+    table = F.from_json(F.lit(json.dumps(bounds)), f"array<{element}>")
+    steps = [1 << power for power in range(len(bounds).bit_length(), -1, -1)]
+    return F.aggregate(
+        F.lit(steps),
+        F.lit(0),
+        lambda found, step: F.when(F.get(table, found + step - 1) <= key, found + step).otherwise(found),
+    )
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -64,26 +79,33 @@ def totals_before(
     return blocked.join(carried, [*keys, "_block"]).withColumns(totals).drop("_block", "_carried")
 
 
-def run_starts(rows: DataFrame, key: str, order: Sequence[str], value: str, chunks: int | None = None) -> DataFrame:
+def run_starts(rows: DataFrame, key: str, order: Sequence[str], value: str, period: Column) -> DataFrame:
     """Keep the first row of every run of equal values in each key's ordered rows.
 
     Adds `seq` (the run's number within its key, from 1), `previous_value`, and `next_start` (the
     first order column of the following run). Key, order and value must not be null.
 
-    Runs are found chunk by chunk, so a key with very many rows is shared between tasks, and the
-    seams between chunks are mended afterwards.
+    The rows are shuffled once. A key with very many of them is cut into chunks by `period`, an integer
+    that never falls along the order, and the seams between its chunks are mended afterwards.
     """
     start = order[0]
+    hot_keys = stage(rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > HOT_KEY_ROWS))
+    chunked = rows.withColumn("_chunk", F.lit(None).cast("long"))
+    if hot_keys.count:
+        marked = lookup_usually_small(rows, hot_keys.rows, key, spread_by=start)
+        chunked = marked.withColumn("_chunk", F.when(F.isnotnull("_rows"), period)).drop("_rows")
+
     in_chunk = Window.partitionBy("_chunk", key).orderBy(*order)
-    local = stage(
-        _in_chunks(rows, [key, *order], chunks)
-        .withColumn("previous_value", F.lag(value).over(in_chunk))
+    local = (
+        chunked.withColumn("previous_value", F.lag(value).over(in_chunk))
         .where(~F.equal_null("previous_value", value))
         .withColumns({"seq": F.row_number().over(in_chunk), "next_start": F.lead(start).over(in_chunk)})
-    ).rows
+    )
+    if not hot_keys.count:
+        return local.select(*rows.columns, F.col("seq").cast("long"), "previous_value", "next_start")
 
-    # At most two rows per chunk, so the broadcast is bounded by the number of partitions.
-    mended = local.join(F.broadcast(_seams(local, key, start, value)), ["_chunk", key], "left")
+    local = stage(local).rows
+    mended = local.join(stage(_seams(local, key, start, value)).rows, ["_chunk", key], "left")
     return mended.where((F.col("seq") > 1) | ~holds("_continues")).select(
         *rows.columns,
         (F.col("seq") + F.zeroifnull("_shift")).alias("seq"),
@@ -93,11 +115,9 @@ def run_starts(rows: DataFrame, key: str, order: Sequence[str], value: str, chun
 
 
 def _seams(local: DataFrame, key: str, start: str, value: str) -> DataFrame:
-    """What the first and last key of each chunk need to know about their runs in the other chunks."""
-    ends = local.groupBy("_chunk").agg(F.min(key).alias("_lowest"), F.max(key).alias("_highest"))
+    """What each chunk of a key that was cut needs to know about its runs in the other chunks."""
     pieces = (
-        local.join(F.broadcast(ends), "_chunk")
-        .where(F.col(key).isin(F.col("_lowest"), F.col("_highest")))
+        local.where(F.isnotnull("_chunk"))
         .groupBy("_chunk", key)
         .agg(
             F.count("*").alias("runs"),

@@ -88,7 +88,8 @@ def backfill_recent_contacts(
         )
         values = documents_by_digits(details).select("digits", backfill_values().alias("found"))
         found = jobs.join(values, "digits", "left").drop("digits")
-        rows = lookup_usually_small(MASTER_LIST.read(step.run), found, "job_number", "record_id", how="inner")
+        stored, found = MASTER_LIST.read_near(step.run, found)
+        rows = lookup_usually_small(stored, found, "job_number", "record_id", how="inner")
 
         outcome = F.when(~lacks_essentials(), "skipped").when(F.isnull("found"), "failed").otherwise("updated")
         written = update_in_place(step, MASTER_LIST, rows, outcome, _OUTCOMES, few=True)

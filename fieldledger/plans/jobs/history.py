@@ -8,21 +8,21 @@ from fieldledger.functions.times import SECONDS_PER_DAY, micros_between
 from fieldledger.operators.dedupe import ARRIVAL
 from fieldledger.operators.ordering import run_starts
 from fieldledger.sinks.run import Run
-from fieldledger.sources.feed import EVENT_ORDER, event_time
+from fieldledger.sources.feed import EVENT_ORDER, event_hour, event_time
 from fieldledger.sources.tables import read_table
 
 
 def status_spells(feed: DataFrame) -> DataFrame:
     """The periods that each job spent in one status. Late and repeated polls take their place in time."""
     seen = feed.select("job_id", event_time().alias("event_time"), *ARRIVAL, tidy_status().alias("status"))
-    starts = run_starts(seen.where(F.isnotnull("job_id") & (F.col("status") != "")), "job_id", EVENT_ORDER, "status")
-    return starts.selectExpr(
+    usable = seen.where(F.isnotnull("job_id") & (F.col("status") != ""))
+    return run_starts(usable, "job_id", EVENT_ORDER, "status", event_hour()).select(
         "job_id",
         "seq",
         "status",
-        "previous_value AS previous_status",
-        "event_time AS valid_from",
-        "next_start AS valid_to",
+        F.col("previous_value").alias("previous_status"),
+        F.col("event_time").alias("valid_from"),
+        F.col("next_start").alias("valid_to"),
     )
 
 

@@ -4,7 +4,7 @@ A run is named by its run time. Starting it again with the same run time and out
 the steps that were already published, so a stopped run ends as if it had never stopped.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
@@ -24,6 +24,7 @@ from fieldledger.plans.invoices.list_sync import write_invoice_lists
 from fieldledger.plans.jobs import sync as job_sync
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run, Step, log
+from fieldledger.sinks.store import Commit
 from fieldledger.sinks.targets import INVOICES, JOBS, Target, last_changes, upsert
 from fieldledger.sources.documents import current_documents
 from fieldledger.sources.job_lists import listed_jobs
@@ -44,22 +45,54 @@ _TABLE_NAMES = {JOBS: "jobs", INVOICES: "invoices"}
 
 
 class _Resumable(Run):
-    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None, run_time: datetime):
-        super().__init__(spark, input_dir, output_dir, run_time)
-        self._written: set[Target] = set()
-
-    def once(self, name: str, target: Target, write: Callable[[Step], object]) -> dict:
+    def once(self, name: str, target: Target, write: Callable[[Step], object], later: Sequence[str] = ()) -> dict:
         """Do a step unless it was already done for this run time, and return its report.
 
-        It is done again if an earlier step on its table has only now succeeded, so that it keeps the last word.
+        `later` names the steps that follow it on the same table. Any that finished while this one was
+        failing are taken back first, and their saved records are laid over its result.
         """
-        is_done = (self.store.progress(name) or {}).get("run_time") == self.time.isoformat()
-        if not is_done or target in self._written:
-            with self.sync_step(name) as step:
-                write(step)
-            self._written.add(target)
+        if not self._is_done(name):
+            overtaking = [other for other in later if self._is_done(other)]
+            for other in reversed(overtaking):
+                self._take_back(other)
+            try:
+                self._do(name, target, write)
+            finally:
+                for other in overtaking:
+                    self._put_back(other, target)
+        elif self.store.progress(f"{name}/undo")["taken_back"]:
+            self._put_back(name, target)
         return self.store.progress(name)
 
+    def _is_done(self, name: str) -> bool:
+        return (self.store.progress(f"{name}/undo") or {}).get("run_time") == self.time.isoformat()
+
+    def _do(self, name: str, target: Target, write: Callable[[Step], object]) -> None:
+        with self.sync_step(name) as step:
+            before = {table: self.store.describe(table) for table in (target.name, target.status_log)}
+            undo = {"run_time": self.time.isoformat(), "commit": step.id, "before": before, "taken_back": False}
+            step.remember(f"{name}/undo", undo)
+            write(step)
+
+    def _take_back(self, name: str) -> None:
+        """Return to the tables as a step found them, unless another job has written to them since."""
+        with Commit(self.store) as commit:
+            undo = self.store.progress(f"{name}/undo")
+            now = {table: self.store.describe(table) for table in undo["before"]}
+            written = [table for table, version in now.items() if version != undo["before"][table]]
+            if all(now[table] and now[table].get("commit") == undo["commit"] for table in written):
+                for table in written:
+                    commit.point(table, undo["before"][table])
+            commit.remember(f"{name}/undo", undo | {"taken_back": True})
+
+    def _put_back(self, name: str, target: Target) -> None:
+        def write_saved_records(step: Step) -> None:
+            step.report(**self.store.progress(name))
+            records = last_changes(self, target, name).drop("record_id", "previous_status", "outcome")
+            upsert(step, target, records, erasable=["created_date"])
+
+        self._do(name, target, write_saved_records)
+
 
 def full_sync_run(
     spark: SparkSession,
@@ -78,9 +111,10 @@ def full_sync_run(
     counts = ("total", "created", "updated")
     lines = []
     for name in [only] if only else FULL_STEPS:
-        start = run.now()
+        start, (target, write) = run.now(), FULL_STEPS[name]
+        same_table = [other for other, (written_to, _) in FULL_STEPS.items() if written_to == target]
         try:
-            report = run.once(name, *FULL_STEPS[name]) | {"success": True}
+            report = run.once(name, target, write, later=same_table[same_table.index(name) + 1 :]) | {"success": True}
         except Exception as error:
             log.exception("Step %s failed", name)
             report = dict.fromkeys(counts, 0) | {"success": False, "error": str(error)}

@@ -1,9 +1,12 @@
-"""Looking at what the runs have left in an output folder."""
+"""Looking at, and tidying up, what the runs have left in an output folder."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldledger import files
+from fieldledger.functions.times import SECONDS_PER_DAY
 from fieldledger.sinks.run import Run
 
 
@@ -22,3 +25,24 @@ def select_records(
     if order_by:
         rows = rows.orderBy(*order_by)
     return (rows if limit is None else rows.limit(limit)).select(*columns)
+
+
+def compact_log(
+    spark: SparkSession, input_dir: str, table: str, output_dir: str, small_megabytes: int = 64
+) -> DataFrame:
+    """Merge the small folders that appends have left in a log, and return the log.
+
+    A dated history gets one folder per day, so that streams still read only its recent part. Jobs may go
+    on appending while this runs.
+    """
+    run = Run(spark, input_dir, output_dir)
+    with run.step(f"compact-{table}") as step:
+        by_day = defaultdict(list)
+        for part in run.store.describe(table)["folders"]:
+            is_own = part["path"].startswith(f"{run.store.root}/")
+            if is_own and files.size(spark, part["path"]) < small_megabytes * 2**20:
+                by_day[part["newest"] and part["newest"] // SECONDS_PER_DAY].append(part)
+        for parts in by_day.values():
+            if len(parts) > 1:
+                step.merge_folders(table, parts)
+    return run.table(table)

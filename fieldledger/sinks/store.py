@@ -1,20 +1,20 @@
 """The output folder, in which a step's tables, logs and progress appear together or not at all.
 
-Every write goes to a new folder. A step then adds one numbered file under `commits/` that lists the
-folders making up each table, and readers follow the newest such file. A step that fails has changed
-nothing, and nothing is ever overwritten or deleted. This is the little of a transactional table format
-that the jobs need, for clusters that have only plain Parquet.
+Every write goes to a new folder of plain files. A step then adds one numbered file under `commits/` that
+lists the folders making up each table, and readers follow the newest such file. A step that fails has
+changed nothing, and nothing is ever overwritten or deleted.
 
-A table that was never written starts out as the table of that name in the input folder.
+A table that gets small changes is partitioned into ranges of its key, and a change replaces only the
+ranges that it touches. A table that was never written starts out as the one of that name in the input folder.
 """
 
 import io
 import threading
 import uuid
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import suppress
-from functools import reduce
 from typing import Any, Self
 
 import pyarrow as pa
@@ -26,19 +26,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldledger import files
-from fieldledger.functions.values import holds
-from fieldledger.operators.staging import Written, read_folders, write_folder
+from fieldledger.operators.ordering import bounds_at_most
+from fieldledger.operators.staging import Written, read_folders, stage, write_folder
 from fieldledger.sources.tables import read_table, table_path
 
-# A table is rewritten as one folder once it has this many patches, or this many folders of any kind.
-MAX_PATCHES = 8
-MAX_FOLDERS = 512
-
-# From this size on disk, sparing a table a shuffle is worth an extra step.
-LARGE_BYTES = 128 * 1024 * 1024
-
-# In a patch, a row with this column set takes away the rows of its key.
-REMOVED = "_removed"
+# One key in this many, picked by its hash, starts a range. Ranges thus split by themselves as a table grows.
+KEYS_PER_RANGE = 1_000_000
 
 Figures = dict[str, Column] | None
 
@@ -77,48 +70,49 @@ class Store:
 
     def folders(self, name: str) -> list[str]:
         table = self.describe(name)
-        return [path for layer in table["layers"] for path in layer["paths"]] if table else []
-
-    def is_large(self, name: str) -> bool:
-        return sum(files.size(self.spark, folder) for folder in self.folders(name)) >= LARGE_BYTES
+        return _paths(table) if table else []
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and failed steps, which an operator may delete while no job runs."""
-        written = {path for name in self.tables() for path in files.matching(self.spark, f"{self.root}/{name}/*")}
-        return sorted(written.difference(*map(self.folders, self.tables())))
+        used = {path for name in self.tables() for path in self.folders(name)}
+        written = [
+            part
+            for name in self.tables()
+            for path in files.matching(self.spark, f"{self.root}/{name}/*")
+            for part in files.matching(self.spark, f"{path}/_range=*") or [path]
+        ]
+        return sorted(set(written) - used)
 
     def read(self, name: str) -> DataFrame:
-        table = self._state["tables"].get(name)
-        if table is None:
-            if name not in self._inputs:
-                self._inputs[name] = read_table(self.spark, self._input_dir, name)
-            return self._inputs[name]
-        schema = StructType.fromJson(table["schema"])
-        if len(table["layers"]) == 1 and not table["layers"][0]["keys"]:
-            return read_folders(self.spark, table["layers"][0]["paths"], schema, table["format"])
-        return self._read_patched(table["layers"], schema)
+        if table := self._state["tables"].get(name):
+            return self.scan(table, _paths(table))
+        if name not in self._inputs:
+            self._inputs[name] = read_table(self.spark, self._input_dir, name)
+        return self._inputs[name]
 
     def read_if_written(self, name: str) -> DataFrame | None:
         return self.read(name) if name in self._state["tables"] else None
 
-    def _read_patched(self, layers: list[dict], schema: StructType) -> DataFrame:
-        """Every row that no later patch replaces. Only the patches' keys are joined to the table."""
-        marked = StructType([*schema]).add(REMOVED, "boolean")
-        parts = [
-            read_folders(self.spark, layer["paths"], marked).withColumn("_layer", F.lit(place))
-            for place, layer in enumerate(layers)
-        ]
-        rows = reduce(DataFrame.union, parts)
-        if patches := [part for part, layer in zip(parts[1:], layers[1:], strict=True) if layer["keys"]]:
-            keys = next(layer["keys"] for layer in layers if layer["keys"])
-            patched = reduce(DataFrame.union, patches).groupBy(*keys).agg(F.max("_layer").alias("layer"))
-            same_key = [F.equal_null(key, f"_patch.{key}") for key in keys]
-            rows = rows.join(patched.select(F.struct("*").alias("_patch")), same_key, "left")
-            rows = rows.where(F.col("_layer") >= F.zeroifnull("_patch.layer"))
-        return rows.where(~holds(REMOVED)).drop(REMOVED, "_layer", "_patch")
+    def read_since(self, name: str, unix_seconds: int) -> DataFrame:
+        """The folders of a dated history that hold a row from that time on. They may hold older rows too."""
+        table = self._state["tables"][name]
+        recent = [part for part in table["folders"] if part["newest"] is not None and part["newest"] >= unix_seconds]
+        return self.scan(table, [part["path"] for part in recent])
+
+    def read_near(self, name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ranges of a table that can hold the keys of some rows, and those rows, staged if they had to be read."""
+        table = self._state["tables"].get(name)
+        if not table or not table["bounds"]:
+            return self.read(name), rows
+        rows = stage(rows).rows
+        touched = rows.agg(F.collect_set(_range_of(rows, table["key"], table["bounds"]))).first()[0]
+        return self.scan(table, _paths(table, touched)), rows
+
+    def scan(self, table: dict, paths: list[str]) -> DataFrame:
+        return read_folders(self.spark, paths, StructType.fromJson(table["schema"]), table["format"])
 
     def describe(self, name: str) -> dict | None:
-        """A table's schema and layers; for one never written, those of the input table if there is one."""
+        """A table's schema and folders; for one never written, those of the input table if there is one."""
         if table := self._state["tables"].get(name):
             return table
         if self._input_dir is None or not files.exists(self.spark, path := table_path(self._input_dir, name)):
@@ -138,27 +132,36 @@ class Store:
                     return
 
 
-def _table(schema: StructType, file_format: str, path: str | None = None) -> dict:
-    layers = [{"paths": [path], "keys": []}] if path else []
-    return {"layers": layers, "format": file_format, "schema": schema.jsonValue()}
+def _table(schema: StructType, file_format: str = "parquet", *paths: str) -> dict:
+    """A table is its `folders`, in no order, and its `ranges`: one folder or None between each two `bounds` of `key`."""
+    folders = [{"path": path, "newest": None} for path in paths]
+    layout = {"folders": folders, "key": None, "bounds": [], "ranges": [None]}
+    return layout | {"format": file_format, "schema": schema.jsonValue()}
+
+
+def _paths(table: dict, places: Sequence[int] | None = None) -> list[str]:
+    ranges = table["ranges"] if places is None else [table["ranges"][place] for place in places]
+    return [part["path"] for part in table["folders"]] + [path for path in ranges if path]
 
 
-def _with_folder(table: dict, path: str, keys: list[str]) -> dict:
-    """The table with one more folder. Appended folders share a layer, so they are read in one scan."""
-    *layers, last = table["layers"] or [{"paths": [], "keys": keys}]
-    if last["paths"] and (keys or last["keys"]):
-        return table | {"layers": [*layers, last, {"paths": [path], "keys": keys}]}
-    return table | {"layers": [*layers, last | {"paths": [*last["paths"], path]}]}
+def _sortable(rows: DataFrame, key: str) -> Column:
+    """A key as text or an integer, which a commit file can hold."""
+    return F.unix_micros(key) if dict(rows.dtypes).get(key) == "timestamp" else F.col(key)
+
+
+def _range_of(rows: DataFrame, key: str, bounds: list) -> Column:
+    return bounds_at_most(_sortable(rows, key), bounds) if bounds else F.lit(0)
 
 
 class Commit:
     """Writes that run side by side and are published together when the `with` block ends without error.
 
-    Jobs may share an output folder and its logs. Of two that write the same table at once, the later fails.
+    Jobs may share an output folder and append to its tables. One that rewrites a table fails if another
+    has changed that table meanwhile.
     """
 
     def __init__(self, store: Store):
-        self.store = store
+        self.store, self.id = store, uuid.uuid4().hex
         self._tables_at_start = store.refresh()["tables"]
         self._rewritten: set[str] = set()
         self._threads = ThreadPoolExecutor(max_workers=8)
@@ -182,8 +185,9 @@ class Commit:
             raise ConflictError(", ".join(sorted(contested)))
         changed = dict(tables)
         for name, change in self._changes:
-            changed[name] = change(changed.get(name))
-        return changed
+            table = change(changed.get(name))
+            changed[name] = table and table | {"commit": self.id}
+        return {name: table for name, table in changed.items() if table}
 
     def wait(self) -> None:
         """Block until the writes started so far are done, and raise if one failed."""
@@ -200,6 +204,11 @@ class Commit:
         """Keep a small JSON value with this commit."""
         self._progress[name] = value
 
+    def point(self, name: str, table: dict | None) -> None:
+        """Let a name stand for a table as `Store.describe` gives it, such as an earlier version, or for none."""
+        self._changes.append((name, lambda _: table))
+        self._rewritten.add(name)
+
     def replace(
         self,
         name: str,
@@ -210,42 +219,95 @@ class Commit:
     ) -> Future[Written]:
         """Make the rows the whole table. `audit` columns are written but are not part of the table."""
         path = self._new_folder(name)
-        table = _table(_without(rows.schema, audit), file_format, path)
-        self._changes.append((name, lambda _: table))
-        self._rewritten.add(name)
+        self.point(name, _table(_without(rows.schema, audit), file_format, path))
         return self.in_background(write_folder, rows, path, figures, file_format)
 
-    def append(self, name: str, rows: DataFrame, figures: Figures = None) -> Future[Written]:
-        """Add rows without touching the stored ones."""
-        return self.patch(name, rows, [], figures)
+    def append(self, name: str, rows: DataFrame, figures: Figures = None, date: str | None = None) -> Future[Written]:
+        """Add rows, never touching the stored ones. A timestamp column `date` lets `read_since` pass over them."""
+        part = self._add_folder(name, rows.schema)
+        newest = {"newest": F.max(F.unix_seconds(date))} if date else {}
 
-    def patch(
-        self, name: str, rows: DataFrame, keys: Sequence[str], figures: Figures = None, audit: Sequence[str] = ()
-    ) -> Future[Written]:
-        """Let the rows take the place of stored rows with equal keys. Only these rows are written."""
-        path = self._add_folder(name, _without(rows.schema, [*audit, REMOVED]), keys)
-        self._rewritten.add(name)
-        return self.in_background(write_folder, rows, path, figures)
+        def write() -> Written:
+            written = write_folder(rows, part["path"], (figures or {}) | newest)
+            part["newest"] = written.figures.get("newest")
+            return written
 
-    def log_rows(self, name: str, rows: DataFrame) -> Future[Written]:
-        """Add rows to a log that other jobs may be adding to as well."""
-        return self.in_background(write_folder, rows, self._add_folder(name, rows.schema, []))
+        return self.in_background(write)
 
     def log_line(self, name: str, line: dict, schema: StructType) -> None:
-        """Log one row without a Spark job, so that it can be written even when jobs fail."""
+        """Append one row without a Spark job, so that it can be written even when jobs fail."""
         content = io.BytesIO()
         pq.write_table(pa.Table.from_pylist([line], to_arrow_schema(schema)), content)
-        files.create(self.store.spark, f"{self._add_folder(name, schema, [])}/line.parquet", content.getvalue())
-
-    def _add_folder(self, name: str, schema: StructType, keys: Sequence[str]) -> str:
-        start = self.store.describe(name) or _table(schema, "parquet")
-        if keys and any(layer["keys"] not in ([], list(keys)) for layer in start["layers"]):
-            raise ValueError(f"{name} is already patched by other keys than {keys}")
-        if _is_fragmented(start) and name not in dict(self._changes):
-            self.replace(name, self.store.read(name))
-        path = self._new_folder(name)
-        self._changes.append((name, lambda table: _with_folder(table or start, path, list(keys))))
-        return path
+        files.create(self.store.spark, f"{self._add_folder(name, schema)['path']}/line.parquet", content.getvalue())
+
+    def update(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        figures: Figures = None,
+        audit: Sequence[str] = (),
+        removed: DataFrame | None = None,
+    ) -> Future[Written]:
+        """Let the rows take the place of stored rows with equal keys, and drop those with `removed` keys.
+
+        Only the ranges of the first key that hold a change are read and written again. Rows that are in
+        no range yet, after `replace` or `append`, are sorted into theirs on the way.
+        """
+        table = self.store.describe(name) or _table(_without(rows.schema, audit))
+        if table["key"] not in (None, keys[0]):
+            raise ValueError(f"{name} is partitioned by {table['key']}, not {keys[0]}")
+
+        def write() -> Written:
+            changed = stage(rows, figures)
+            if changed.count or removed is not None:
+                outdated = changed.rows.select(*keys)
+                outdated = outdated if removed is None else outdated.union(removed.select(*keys))
+                self.point(name, self._rewrite_ranges(name, table, changed.rows.drop(*audit), outdated))
+            return changed
+
+        return self.in_background(write)
+
+    def _rewrite_ranges(self, name: str, table: dict, fresh: DataFrame, outdated: DataFrame) -> dict:
+        key, path = outdated.columns[0], self._new_folder(name)
+        arriving = outdated.select(key).union(self.store.scan(table, _paths(table, [])).select(key))
+        starts_range = F.pmod(F.xxhash64(key), F.lit(KEYS_PER_RANGE)) == 0
+        touched, new_bounds = arriving.agg(
+            F.collect_set(_range_of(arriving, key, table["bounds"])),
+            F.collect_set(F.when(starts_range, _sortable(arriving, key))),
+        ).first()
+        bounds = sorted({*table["bounds"], *new_bounds})
+
+        same_key = [F.equal_null(column, f"_outdated.{column}") for column in outdated.columns]
+        stored = self.store.scan(table, _paths(table, touched))
+        rows = stored.join(outdated.select(F.struct("*").alias("_outdated")), same_key, "anti").unionByName(fresh)
+        ranged = rows.withColumn("_range", _range_of(rows, key, bounds)).hint("rebalance", "_range")
+        ranged.write.partitionBy("_range").parquet(path)
+
+        written = {int(part.rpartition("=")[2]): part for part in files.matching(self.store.spark, f"{path}/_range=*")}
+        former, touched = [0] + [bisect_right(table["bounds"], bound) for bound in bounds], set(touched)
+        ranges = [written.get(place) if old in touched else table["ranges"][old] for place, old in enumerate(former)]
+        return table | {"folders": [], "key": key, "bounds": bounds, "ranges": ranges}
+
+    def merge_folders(self, name: str, parts: list[dict]) -> Future[Written]:
+        """Put one folder in the place of several of a table's. Other jobs may go on appending meanwhile."""
+        dates = [part["newest"] for part in parts if part["newest"] is not None]
+        merged = {"path": self._new_folder(name), "newest": max(dates, default=None)}
+
+        def swap(table: dict) -> dict:
+            others = [part for part in table["folders"] if part not in parts]
+            if len(others) + len(parts) != len(table["folders"]):
+                raise ConflictError(name)
+            return table | {"folders": [*others, merged]}
+
+        self._changes.append((name, swap))
+        rows = self.store.scan(self.store.describe(name), [part["path"] for part in parts])
+        return self.in_background(write_folder, rows.hint("rebalance"), merged["path"])
+
+    def _add_folder(self, name: str, schema: StructType) -> dict:
+        start, part = self.store.describe(name) or _table(schema), {"path": self._new_folder(name), "newest": None}
+        self._changes.append((name, lambda table: (table or start) | {"folders": [*(table or start)["folders"], part]}))
+        return part
 
     def _new_folder(self, name: str) -> str:
         return f"{self.store.root}/{name}/{uuid.uuid4().hex}"
@@ -253,8 +315,3 @@ class Commit:
 
 def _without(schema: StructType, names: Sequence[str]) -> StructType:
     return StructType([field for field in schema if field.name not in names])
-
-
-def _is_fragmented(table: dict) -> bool:
-    patches = sum(bool(layer["keys"]) for layer in table["layers"])
-    return patches >= MAX_PATCHES or sum(len(layer["paths"]) for layer in table["layers"]) >= MAX_FOLDERS

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.functions.values import or_empty
-from fieldledger.operators.lookup import prefilter
 from fieldledger.operators.merge import as_new_rows, match, merge, overwritten, select_named, shared_columns
 from fieldledger.operators.staging import Written, counts_of
 from fieldledger.sinks.run import Run, Step
@@ -37,6 +36,11 @@ class Target:
             raise ValueError(f"Rename these columns of {self.name}: {', '.join(clashing)}")
         return stored
 
+    def read_near(self, run: Run, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Like `read`, but only the key ranges that can hold the keys of some rows. Returns those rows too."""
+        self.read(run)
+        return run.store.read_near(self.name, rows)
+
     def changes_table(self, step_name: str) -> str:
         """The table that holds the records last offered by a step, each with its outcome."""
         return f"changes/{step_name}/{self.name}"
@@ -69,11 +73,9 @@ def upsert(
 
     Records from `last_per_key` name their `source`, and those with a problem go to quarantine. A null
     value keeps the stored one unless its column is `erasable`. The whole table is rewritten, unless
-    the records are expected to be `few`: then only their rows are. `only` limits the outcomes allowed.
+    the records are expected to be `few`: then only their key ranges are. `only` limits the outcomes.
     """
-    stored = target.read(step.run)
-    if few and step.store.is_large(target.name):
-        stored, records = prefilter(stored, records, target.key)
+    stored, records = target.read_near(step.run, records) if few else (target.read(step.run), records)
     matched = match(records, stored, target.key, {"previous_status": target.status} if target.status else None)
     if source:
         matched = matched.withColumn("outcome", F.nvl2("problem", F.lit("rejected"), "outcome"))
@@ -101,7 +103,7 @@ def last_changes(run: Run, target: Target, step_name: str) -> DataFrame:
 
 
 def _accepted(changes: DataFrame) -> DataFrame:
-    return changes.where("outcome <> 'rejected'")
+    return changes.where(F.col("outcome") != "rejected")
 
 
 def _status_changes(step: Step, target: Target, changes: DataFrame) -> DataFrame:
@@ -144,5 +146,5 @@ def _write_rows(
     step: Step, target: Target, rows: DataFrame, few: bool, figures: dict[str, Column] | None = None
 ) -> Future[Written]:
     if few:
-        return step.patch(target.name, rows, target.identity, figures, audit=["outcome"])
+        return step.update(target.name, rows, [target.key, "record_id"], figures, audit=["outcome"])
     return step.replace(target.name, rows, figures, audit=["outcome"])

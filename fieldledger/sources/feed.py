@@ -28,6 +28,10 @@ def event_time() -> Column:
     return F.ifnull(instant("date_last_modified"), "fetched_at")
 
 
+def event_hour() -> Column:
+    return F.floor(F.unix_seconds("event_time") / 3600)
+
+
 def modified_since(cutoff: datetime) -> Column:
     return instant("date_last_modified") >= F.lit(cutoff)
 

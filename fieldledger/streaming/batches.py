@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger import files
-from fieldledger.operators.lookup import prefilter
 from fieldledger.session import disposable_scratch
 from fieldledger.sinks.run import Run, Step
 from fieldledger.sources.schemas import TABLES, ddl
@@ -27,7 +26,10 @@ class Pace:
 
 @dataclass(frozen=True)
 class State:
-    """A table with one row per key that a stream keeps between batches. Keys and values map names to types."""
+    """A table with one row per key that a stream keeps between batches, partitioned by its first key.
+
+    Keys and values map names to types.
+    """
 
     name: str
     keys: dict[str, str]
@@ -37,16 +39,19 @@ class State:
         stored = run.store.read_if_written(self.name)
         return literal_table(run.spark, self.keys | self.values, []) if stored is None else stored
 
+    def near(self, step: Step, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The part of the table that can hold the keys of some rows, and those rows."""
+        is_written = self.name in step.store.tables()
+        return step.store.read_near(self.name, rows) if is_written else (self.read(step.run), rows)
+
     def attach(self, step: Step, rows: DataFrame) -> DataFrame:
         """Add what is remembered for each row's key as the struct `known`, null for a new key."""
-        remembered = self.read(step.run)
-        if step.store.is_large(self.name):
-            remembered, rows = prefilter(remembered, rows, next(iter(self.keys)))
+        remembered, rows = self.near(step, rows)
         known = remembered.select(F.struct("*").alias("known"))
         return rows.join(known, [F.equal_null(key, f"known.{key}") for key in self.keys], "left")
 
-    def update(self, step: Step, rows: DataFrame) -> None:
-        step.patch(self.name, rows.select(*self.keys, *self.values), list(self.keys))
+    def update(self, step: Step, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        step.update(self.name, rows.select(*self.keys, *self.values), list(self.keys), removed=removed)
 
 
 def consume(

@@ -1,7 +1,7 @@
 """Turning overlapping polls into the changes they reveal, however late a row arrives.
 
 A batch is compared only with the part of the history that it can affect: the jobs it mentions,
-from its oldest change on. The rest of the history is at most scanned, and never rewritten.
+from its oldest change on. Older folders of the history are not read, and none is ever rewritten.
 """
 
 from datetime import datetime, timedelta
@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.statuses import job_status
 from fieldledger.functions.times import instant
-from fieldledger.operators.dedupe import ARRIVAL, descending, first_per_key
+from fieldledger.operators.dedupe import ARRIVAL, first_per_key
 from fieldledger.operators.lookup import lookup_usually_small, narrow_to_ids
 from fieldledger.operators.ordering import run_starts
 from fieldledger.operators.staging import Written, stage
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run, Step
-from fieldledger.sinks.store import REMOVED
-from fieldledger.sources.feed import EVENT_ORDER, event_time
+from fieldledger.sources.feed import EVENT_ORDER, event_hour, event_time
+from fieldledger.sources.schemas import struct
 from fieldledger.streaming.batches import Pace, State, consume
 
 # A polling cycle starts this often and looks back this far.
@@ -33,8 +33,18 @@ _DELIVERIES = "version_deliveries"
 
 _STATUS_LOG = State(
     "streamed_status_changes",
-    {"row_id": "bigint"},
-    {"job_id": "bigint", "previous_status": "string", "new_status": "string", "changed_at": "timestamp_ltz"},
+    {"job_id": "bigint", "row_id": "bigint"},
+    {"previous_status": "string", "new_status": "string", "changed_at": "timestamp_ltz", "fetched_at": "timestamp_ltz"},
+)
+_LAST_SIGHTING = State(
+    "last_status_sightings",
+    {"job_id": "bigint"},
+    {
+        "first_seen": "timestamp_ltz",
+        "last": struct(
+            {"event_time": "timestamp_ltz", "fetched_at": "timestamp_ltz", "row_id": "bigint", "status": "string"}
+        ),
+    },
 )
 _WINDOWS = State(
     "lookback_windows",
@@ -51,10 +61,11 @@ def _oldest() -> dict:
     return {"oldest": F.min(F.unix_seconds("modified_at"))}
 
 
-def _within_reach(history: DataFrame, batch: Written, margin: timedelta = timedelta()) -> DataFrame:
+def _within_reach(step: Step, history: str, batch: Written, margin: timedelta = timedelta()) -> DataFrame:
     """The stored versions of the batch's jobs, from a margin before the batch's oldest one."""
-    earliest = F.timestamp_seconds(F.lit((batch.figures["oldest"] or 0) - int(margin.total_seconds())))
-    recent = history.select(*_VERSION).where(F.col("modified_at") >= earliest)
+    earliest = (batch.figures["oldest"] or 0) - int(margin.total_seconds())
+    recent = step.store.read_since(history, earliest).select(*_VERSION)
+    recent = recent.where(F.col("modified_at") >= F.timestamp_seconds(F.lit(earliest)))
     return narrow_to_ids(recent, batch.rows.select("job_id").distinct(), "job_id", batch.count)
 
 
@@ -78,11 +89,12 @@ def _pass_on_new_versions(step: Step, batch: DataFrame) -> None:
     is_version = F.isnotnull("job_id") & F.isnotnull("modified_at")
     step.report(set_aside=step.append(SET_ASIDE, batch.where(~is_version)))
     versions = first_per_key(batch.where(is_version), _VERSION, ARRIVAL)
-    if (passed_on := step.store.read_if_written(VERSIONS)) is not None:
+    if VERSIONS in step.store.tables():
         arrived = stage(versions, _oldest())
-        versions = arrived.rows.join(_within_reach(passed_on, arrived), list(_VERSION), "anti")
+        versions = arrived.rows.join(_within_reach(step, VERSIONS, arrived), list(_VERSION), "anti")
     # Files sorted by time let later batches skip most of their pages.
-    step.count_written(created=step.append(VERSIONS, versions.sortWithinPartitions("modified_at")).result().count)
+    appended = step.append(VERSIONS, versions.sortWithinPartitions("modified_at"), date="modified_at")
+    step.count_written(created=appended.result().count)
 
 
 def stream_lookback_windows(
@@ -104,13 +116,12 @@ def stream_lookback_windows(
 
 def _count_windows(step: Step, batch: DataFrame) -> None:
     """Add to each window the batch's deliveries, and those of its changes and jobs not counted there before."""
-    earlier = step.store.read_if_written(_DELIVERIES)
     delivered = batch.dropna().groupBy(*_VERSION).agg(F.count("*").alias("deliveries"))
-    arrived = step.append(_DELIVERIES, delivered.sortWithinPartitions("modified_at"), _oldest()).result()
+    arrived = step.append(_DELIVERIES, delivered.sortWithinPartitions("modified_at"), _oldest(), "modified_at").result()
 
     versions = arrived.rows.withColumn("is_new", F.lit(True))
-    if earlier is not None:
-        counted = _within_reach(earlier, arrived, LOOKBACK).select(*_VERSION, F.lit(0), F.lit(False))
+    if _DELIVERIES in step.store.tables():
+        counted = _within_reach(step, _DELIVERIES, arrived, LOOKBACK).select(*_VERSION, F.lit(0), F.lit(False))
         versions = (
             versions.union(counted)
             .groupBy(*_VERSION)
@@ -148,26 +159,47 @@ def stream_status_changes(
 
 
 def _log_status_changes(step: Step, batch: DataFrame) -> None:
-    earlier = step.store.read_if_written(_SIGHTINGS)
-    arrived = step.append(_SIGHTINGS, batch).result().rows
-    if earlier is None:
-        _STATUS_LOG.update(step, _status_changes(arrived))
-        return
-
-    # A job's log can only change from its oldest new row on. Of what came before, the last status is enough.
-    since = arrived.groupBy("job_id").agg(F.min("event_time").alias("since"))
-    touched = lookup_usually_small(earlier, since, "job_id", spread_by="row_id", how="inner")
-    is_overtaken = F.col("event_time") >= F.col("since")
-    context = stage(first_per_key(touched, ["job_id", F.when(is_overtaken, F.col("row_id"))], descending(*EVENT_ORDER)))
-
-    changes = _status_changes(arrived.unionByName(context.rows.drop("since")))
-    withdrawn = context.rows.where(is_overtaken).select("row_id", F.lit(True).alias(REMOVED))
-    # A row that is withdrawn and logged again in one patch stays in the log, with its new values.
-    step.patch(_STATUS_LOG.name, changes.unionByName(withdrawn, allowMissingColumns=True), list(_STATUS_LOG.keys))
-
-
-def _status_changes(sightings: DataFrame) -> DataFrame:
-    starts = run_starts(sightings, "job_id", EVENT_ORDER, "status").where(F.isnotnull("previous_value"))
-    return starts.selectExpr(
-        "row_id", "job_id", "previous_value AS previous_status", "status AS new_status", "event_time AS changed_at"
+    """Compare a batch with each job's last sighting. Only for jobs with a late row is any history read."""
+    arrived = step.append(_SIGHTINGS, batch, date="event_time").result().rows
+    per_job = arrived.groupBy("job_id").agg(
+        F.min("event_time").alias("since"), F.max(F.struct(*EVENT_ORDER, "status")).alias("last")
+    )
+    is_late = F.col("known.last.event_time") >= F.col("since")
+    jobs = stage(_LAST_SIGHTING.attach(step, per_job), {"late_since": F.min(F.when(is_late, F.unix_seconds("since")))})
+    seen = {"first_seen": F.least("since", "known.first_seen"), "last": F.greatest("last", "known.last")}
+    _LAST_SIGHTING.update(step, jobs.rows.withColumns(seen))
+
+    sightings, withdrawn = arrived.unionByName(jobs.rows.where(~is_late).select("job_id", "known.last.*")), None
+    if jobs.figures["late_since"] is not None:
+        context, withdrawn = _overtaken(step, jobs.rows.where(is_late), jobs.figures["late_since"])
+        sightings = sightings.unionByName(context)
+
+    starts = run_starts(sightings, "job_id", EVENT_ORDER, "status", event_hour()).where(F.isnotnull("previous_value"))
+    names = {"previous_value": "previous_status", "status": "new_status", "event_time": "changed_at"}
+    _STATUS_LOG.update(step, starts.withColumnsRenamed(names), removed=withdrawn)
+
+
+def _overtaken(step: Step, late: DataFrame, oldest: int) -> tuple[DataFrame, DataFrame]:
+    """For jobs with a late row: the sightings to go through again from `since` on, and the logged changes they undo.
+
+    The status before `since` is what the first undone change started from, or else the job's last one.
+    """
+    since = late.select("job_id", "since")
+    history = lookup_usually_small(step.store.read_since(_SIGHTINGS, oldest), since, "job_id", "row_id", how="inner")
+    again = history.where(F.col("event_time") >= F.col("since")).drop("since")
+
+    logged = lookup_usually_small(_STATUS_LOG.near(step, since)[0], since, "job_id", "row_id", how="inner")
+    undone = stage(logged.where(F.col("changed_at") >= F.col("since"))).rows
+    first_undone = first_per_key(undone, ["job_id"], ["changed_at", *ARRIVAL]).select("job_id", "previous_status")
+    before = (
+        late.where(F.col("known.first_seen") < F.col("since"))
+        .join(first_undone, "job_id", "left")
+        .select(
+            "job_id",
+            F.col("known.first_seen").alias("event_time"),
+            "known.last.fetched_at",
+            "known.last.row_id",
+            F.ifnull("previous_status", "known.last.status").alias("status"),
+        )
     )
+    return again.unionByName(before), undone

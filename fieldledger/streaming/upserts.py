@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions import invoice_fields
 from fieldledger.functions.job_fields import customer_name, headline_columns
-from fieldledger.functions.job_numbers import without_prefix
+from fieldledger.functions.job_numbers import with_prefix, without_prefix
 from fieldledger.functions.times import text_date
 from fieldledger.functions.values import MONEY, as_text, named
 from fieldledger.operators.dedupe import ARRIVAL, latest
@@ -159,7 +159,9 @@ def _backfill_contacts(step: Step, batch: DataFrame) -> None:
     step.quarantine(reduced.where(is_bad).drop("digits", "found"), "job_details", F.col("problem"))
     arrived = reduced.where(~is_bad).select("digits", F.struct(*ARRIVAL).alias("version"), "found")
 
-    stored = MASTER_LIST.read(step.run).withColumn("digits", without_prefix("job_number"))
+    spellings = arrived.select(F.explode(F.array("digits", with_prefix("digits"))).alias("job_number"))
+    stored, _ = MASTER_LIST.read_near(step.run, spellings)
+    stored = stored.withColumn("digits", without_prefix("job_number"))
     answered = lookup(stored, arrived, "digits", spread_by="record_id", how="inner", small=small)
     rows = _CONTACT_STATE.attach(step, answered)
     due = stage(rows.where((lacks_essentials() | F.isnotnull("known")) & _is_newer())).rows

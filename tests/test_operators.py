@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fieldledger.operators import components, lookup
+from fieldledger.operators import components, lookup, ordering
 from fieldledger.operators.isolation import map_isolated
 from fieldledger.operators.merge import match, merge
 from fieldledger.operators.ordering import number_rows, run_starts, totals_before
@@ -39,7 +39,8 @@ def test_components_of_texts_are_named_by_code_point(spark):
 
 
 @pytest.mark.parametrize("chunks", [3, 40])
-def test_runs_are_mended_across_chunks(spark, chunks):
+def test_runs_are_mended_across_chunks(spark, monkeypatch, chunks):
+    monkeypatch.setattr(ordering, "HOT_KEY_ROWS", 5)
     draw = random.Random(chunks)
     rows = [(1, time, "a" if time < 150 else draw.choice("aaaab")) for time in range(300)]
     rows += [(key, time, draw.choice("ab")) for key in range(2, 30) for time in range(draw.randrange(1, 8))]
@@ -52,7 +53,7 @@ def test_runs_are_mended_across_chunks(spark, chunks):
         expected += [(key, place + 1, row[1], before[place], after[place]) for place, row in enumerate(starts)]
 
     table = spark.createDataFrame(draw.sample(rows, len(rows)), "key int, time int, value string")
-    found = run_starts(table, "key", ["time"], "value", chunks)
+    found = run_starts(table, "key", ["time"], "value", F.floor(F.col("time") * chunks / 300))
     assert rows_of(found, "key", "seq", "time", "previous_value", "next_start") == expected
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 import fieldledger
 from fieldledger.operators import lookup
+from fieldledger.plans.jobs.history import status_spells
 from fieldledger.sources.feed import from_first_change
 from fieldledger.sources.schemas import TABLES, ddl
 from fieldledger.sources.tables import read_table
@@ -51,6 +52,11 @@ def test_no_write_of_a_sync_reads_whole_documents_or_joins_every_pair(spark, awk
     assert not re.search("Cartesian|NestedLoop", plans)
 
 
+def test_the_status_history_shuffles_the_feed_once(spark, awkward_input, plan_of):
+    plan = plan_of(status_spells(read_table(spark, awkward_input, "job_feed")))
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+
+
 def test_an_increment_scans_only_the_polls_since_its_first_change(spark, make_input, plan_of):
     modified = ["2025-06-01", "2025-06-29T13:00:00-11:00", "2025-06-02"]
     polls = [{"fetched_at": at(minute), "date_last_modified": text} for minute, text in enumerate(modified)]

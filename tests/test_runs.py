@@ -9,7 +9,7 @@ import fieldledger
 from fieldledger.expected import expected_sql
 from fieldledger.plans.runs import full, incremental
 from tests.building import add_file, at, board, document, job_page, rows_of
-from tests.comparing import assert_matches_sql, assert_same_rows, query
+from tests.comparing import assert_matches_sql, assert_same_rows, bag, query
 
 
 def failing(*_: object) -> None:
@@ -71,6 +71,24 @@ def test_full_sync_goes_on_after_a_failure_and_resumes_there(spark, small_busine
     assert rows_of(runs, "step_count", "success") == [(1, True), (3, False)]
 
 
+def test_a_run_resumed_after_any_failed_step_ends_like_an_unbroken_one(spark, awkward_input, tmp_path, monkeypatch):
+    def outcome(folder: Path) -> list:
+        counts = fieldledger.full_sync_run(spark, awkward_input, str(folder)).drop("duration_seconds")
+        store = fieldledger.Store(spark, str(folder))
+        names = ["target_jobs", "target_invoices", "job_status_changes", "invoice_status_changes", "quarantine"]
+        return [bag(counts), *(bag(store.read(name).drop("run_id")) for name in names)]
+
+    unbroken = outcome(tmp_path / "unbroken")
+    for name, (target, _) in full.FULL_STEPS.items():
+        with monkeypatch.context() as patch:
+            patch.setitem(full.FULL_STEPS, name, (target, failing))
+            fieldledger.full_sync_run(spark, awkward_input, str(tmp_path / name))
+        with monkeypatch.context() as patch:
+            for finished in full.FULL_STEPS.keys() - {name}:
+                patch.setitem(full.FULL_STEPS, finished, (full.FULL_STEPS[finished][0], failing))
+            assert outcome(tmp_path / name) == unbroken
+
+
 def test_a_step_that_succeeds_late_does_not_get_the_last_word(spark, small_business, output, store, monkeypatch):
     monkeypatch.delitem(full.FULL_STEPS, "invoices")
     fieldledger.full_sync_run(spark, small_business, output, only="board-jobs")

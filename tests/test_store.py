@@ -1,18 +1,19 @@
-"""Publishing is all or nothing, and patched tables read like rewritten ones."""
+"""Publishing is all or nothing, appends never rewrite, and small changes replace only their key ranges."""
 
+import random
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from fieldledger import Store, files
+from fieldledger import Store, compact_log, files
 from fieldledger.operators.staging import stage
 from fieldledger.session import disposable_scratch, scratch_folder
 from fieldledger.sinks import store as store_module
 from fieldledger.sinks.run import Run
-from fieldledger.sinks.store import REMOVED, Commit, ConflictError
+from fieldledger.sinks.store import Commit, ConflictError
 from fieldledger.sources.tables import literal_table
-from tests.building import rows_of
+from tests.building import at, rows_of
 
 
 @pytest.fixture
@@ -46,26 +47,69 @@ def test_writers_of_different_tables_share_the_folder_and_its_logs(store, pairs)
     with Commit(store()) as one, Commit(store()) as other:
         for name, commit in {"one": one, "other": other}.items():
             commit.replace(name, pairs(a=1))
-            commit.log_rows("log", pairs(**{name: 1}))
+            commit.append("log", pairs(**{name: 1}))
     assert store().tables() == ["log", "one", "other"]
     assert rows_of(store().read("log"), "key") == ["one", "other"]
 
 
-@pytest.mark.parametrize("max_patches", [2, 100])
-def test_patches_replace_and_remove_only_earlier_rows(store, pairs, monkeypatch, max_patches):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", max_patches)
+def test_updates_replace_and_remove_only_rows_of_their_keys(store, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "KEYS_PER_RANGE", 2)
     writes = [
-        (pairs(a=1, b=1, c=1), []),
-        (pairs(a=2, d=2), ["key"]),
-        (pairs(a=3), []),
-        (pairs(b=None).withColumn(REMOVED, F.lit(True)), ["key"]),
-        (pairs(d=5), ["key"]),
+        lambda commit: commit.append("table", pairs(a=1, b=1, c=1)),
+        lambda commit: commit.update("table", pairs(a=2, d=2), ["key"]),
+        lambda commit: commit.append("table", pairs(a=3)),
+        lambda commit: commit.update("table", pairs(), ["key"], removed=pairs(b=None)),
+        lambda commit: commit.update("table", pairs(d=5), ["key"]),
     ]
-    for rows, keys in writes:
+    for write in writes:
         with Commit(store()) as commit:
-            commit.patch("table", rows, keys)
+            write(commit)
     assert rows_of(store().read("table"), "key", "value") == [("a", 2), ("a", 3), ("c", 1), ("d", 5)]
-    assert len(store().folders("table")) == (2 if max_patches == 2 else 5)
+
+
+def test_small_batches_neither_read_nor_rewrite_other_ranges(spark, store, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "KEYS_PER_RANGE", 20)
+    expected, draw = {f"k{number:03d}": 0 for number in range(0, 600, 2)}, random.Random(1)
+    with Commit(store()) as commit:
+        commit.update("table", pairs(**expected), ["key"])
+    scanned, scan = [], Store.scan
+    monkeypatch.setattr(Store, "scan", lambda self, table, paths: scanned.extend(paths) or scan(self, table, paths))
+
+    for batch in range(1, 21):
+        before, change = set(store().folders("table")), {f"k{draw.randrange(700):03d}": batch}
+        scanned.clear()
+        with Commit(store()) as commit:
+            commit.store.read_near("table", pairs(**change))
+            commit.update("table", pairs(**change), ["key"])
+        assert len(before) > 8 and len(set(scanned)) == 1 and before - set(store().folders("table")) == set(scanned)
+        expected |= change
+    assert set(store().unused_folders()) >= set(scanned)
+    assert dict(rows_of(store().read("table"), "key", "value")) == expected
+
+
+def test_a_long_log_is_never_rewritten_and_takes_lines_while_it_is_compacted(spark, make_input, output, store, pairs):
+    schema = pairs().schema
+    with Commit(store()) as commit:
+        for line in range(600):
+            commit.log_line("log", {"key": "old", "value": line}, schema)
+    before = store().folders("log")
+    with Commit(store()) as one, Commit(store()) as other:
+        one.log_line("log", {"key": "one"}, schema)
+        other.append("log", pairs(other=1))
+    assert store().folders("log")[:600] == before
+
+    with Commit(store()) as slow:
+        slow.append("log", pairs(slow=1))
+        assert compact_log(spark, make_input(), "log", output).count() == 602
+    assert len(store().folders("log")) == 2 and store().read("log").count() == 603
+
+
+def test_a_dated_history_is_read_from_a_time_on(spark, store):
+    for minutes in ([0, 5], [], [3, 20], [30]):
+        with Commit(store()) as commit:
+            rows = literal_table(spark, {"time": "timestamp_ltz"}, [{"time": at(minute)} for minute in minutes])
+            commit.append("history", rows, date="time")
+    assert rows_of(store().read_since("history", int(at(20).timestamp())), "time") == [at(3), at(20), at(30)]
 
 
 def test_a_table_starts_as_the_input_table_which_is_not_copied(spark, make_input, output):

@@ -10,6 +10,8 @@ from pyspark.errors import StreamingQueryException
 import fieldledger
 from fieldledger import Pace, Store
 from fieldledger.expected import expected_sql
+from fieldledger.operators import ordering
+from fieldledger.sinks import store as store_module
 from tests.awkward import awkward_tables
 from tests.building import add_file, rows_of
 from tests.comparing import assert_matches_sql, assert_same_rows, bag, query
@@ -49,8 +51,9 @@ def run_roughly(spark, make_input, output, monkeypatch):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_ends_like_a_batch_over_all_rows(run_roughly, store, monkeypatch, name):
-    # The last batch is matched the way it would be against large tables.
-    monkeypatch.setattr(Store, "is_large", lambda self, _: any(done["batch_id"] for done in self.progress().values()))
+    # Tables fall into many ranges, and busy jobs into chunks, as large ones do.
+    monkeypatch.setattr(store_module, "KEYS_PER_RANGE", 8)
+    monkeypatch.setattr(ordering, "HOT_KEY_ROWS", 4)
     folder, result = run_roughly(name, STREAMS[name])
     assert assert_matches_sql(result, name, folder) > 0
     assert store().read("run_log").where("success AND step_name LIKE 'stream%'").count() == 3
@@ -88,11 +91,18 @@ def test_a_continuous_stream_takes_files_as_they_land(spark, make_input, output,
     assert running.result().count() == 2
 
 
-def test_a_late_row_withdraws_a_logged_change(spark, make_input, output):
+def test_only_a_late_row_reads_history_and_it_withdraws_a_logged_change(spark, make_input, output, monkeypatch):
     def sighting(day: int, status: str) -> dict:
         return {"row_id": day, "job_id": 1, "job_status": status, "date_last_modified": f"2025-06-0{day}"}
 
-    folder = make_input(job_feed=[sighting(1, "Won"), sighting(5, "Paid")])
-    assert rows_of(fieldledger.stream_status_changes(spark, folder, output), "row_id") == [5]
-    add_file(folder, "job_feed", [sighting(3, "Paid")])
-    assert rows_of(fieldledger.stream_status_changes(spark, folder, output), "row_id") == [3]
+    def log_after(*sightings: dict) -> list:
+        add_file(folder, "job_feed", list(sightings))
+        return rows_of(fieldledger.stream_status_changes(spark, folder, output), "row_id", "previous_status")
+
+    folder, read, scan = make_input(), [], Store.scan
+    monkeypatch.setattr(Store, "scan", lambda self, table, paths: read.extend(paths) or scan(self, table, paths))
+    assert log_after(sighting(1, "Won")) == []
+    assert log_after(sighting(5, "Paid")) == [(5, "Won")]
+    assert not [path for path in read if "/status_sightings/" in path]
+    assert log_after(sighting(3, "Paid")) == [(3, "Won")]
+    assert len([path for path in read if "/status_sightings/" in path]) == 1
