@@ -95,7 +95,7 @@ from fieldledger.session import build_session, disposable_scratch
 from fieldledger.sinks.store import Store
 from fieldledger.streaming.batches import Pace
 from fieldledger.streaming.changes import stream_distinct_job_versions, stream_lookback_windows, stream_status_changes
-from fieldledger.streaming.landing import land_responses
+from fieldledger.streaming.landing import collect_responses, land_responses
 from fieldledger.streaming.upserts import stream_contact_backfill, stream_invoice_upsert, stream_job_upsert
 
 __all__ = [
@@ -113,6 +113,7 @@ __all__ = [
     "board_vocabulary",
     "build_session",
     "change_detection_audit",
+    "collect_responses",
     "compact_log",
     "contact_bundle",
     "contact_channels",

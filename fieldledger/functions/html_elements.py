@@ -1,0 +1,194 @@
+"""Listing a page's elements in document order, each with the range of elements and of text that it holds.
+
+The standard library's parser supplies the tags. This adds those of the HTML standard's recovery rules that decide
+which element holds what: omitted end tags, implied table parts, stray content in tables, and links left open.
+"""
+
+import re
+from collections import defaultdict
+from html import unescape
+from html.parser import HTMLParser
+
+from pyspark.sql import Column
+
+from fieldledger.functions.per_text import per_text
+from fieldledger.functions.values import Value
+
+ATTRIBUTES = ("href", "role", "class", "type", "name", "action")
+
+# Classes of tags, as the HTML standard defines them.
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_BLOCKS = HEADINGS | set(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
+    "header hgroup hr li listing main menu nav ol p pre search section summary table ul".split()
+)
+_SECTIONS = {"tbody", "tfoot", "thead"}
+_TABLE_PARTS = _SECTIONS | {"caption", "colgroup", "tr", "td", "th"}
+_TABLE_FRAME = _SECTIONS | {"table", "tr"}
+_CELLS = {"applet", "caption", "marquee", "object", "td", "template", "th"}
+_SPECIAL = _BLOCKS | _CELLS | _TABLE_PARTS | {"button", "noscript", "select"}
+_GROUPS = {
+    "#heading": HEADINGS,
+    "#cell": _CELLS,
+    "#scope": _CELLS | {"table"},
+    "#special": _SPECIAL,
+    "#list_bound": _SPECIAL - {"address", "div", "p"},
+}
+_GROUPS_OF = {tag: [group for group, tags in _GROUPS.items() if tag in tags] for tag in _SPECIAL}
+
+
+class _Element:
+    def __init__(self, tag: str, attributes: dict[str, str], children: list | None = None):
+        self.tag, self.attributes, self.children = tag, attributes, children or []
+        self.siblings: list = []
+        self.open_link: dict[str, str] | None = None
+        self.has_ended = False
+
+
+class _Page(HTMLParser):
+    CDATA_CONTENT_ELEMENTS = ("iframe", "noembed", "noframes", "script", "style", "textarea", "title", "xmp")
+    RCDATA_CONTENT_ELEMENTS = ()
+
+    def __init__(self):
+        super().__init__()
+        self.open, self.form = [_Element("body", {})], None
+        self.depths: dict[str, list[int]] = defaultdict(lambda: [0])
+
+    def depth(self, *names: str, within: tuple[str, ...] = ()) -> int:
+        """The depth of the innermost open element of some tags or groups; 0 if there is none, or a bound hides it."""
+        found = max(self.depths[name][-1] for name in names)
+        return found if all(found >= self.depths[bound][-1] for bound in within) else 0
+
+    def close_from(self, depth: int) -> None:
+        while 0 < depth < len(self.open) or self.open[-1].has_ended:
+            tag = self.open.pop().tag
+            for name in (tag, *_GROUPS_OF.get(tag, ())):
+                self.depths[name].pop()
+
+    def place(self, node: _Element | str, belongs_in_table: bool = False) -> list:
+        """Add a node where the page stands, or before the table if it strays between rows. Returns its siblings."""
+        if belongs_in_table or self.open[-1].tag not in _TABLE_FRAME:
+            self.open[-1].children.append(node)
+            return self.open[-1].children
+        siblings = self.open[self.depth("table")].siblings
+        siblings.insert(-1, node)
+        return siblings
+
+    def push(self, element: _Element) -> None:
+        belongs_in_table = element.tag in _TABLE_PARTS or element.tag in ("script", "style", "form")
+        element.siblings = self.place(element, belongs_in_table)
+        for name in (element.tag, *_GROUPS_OF.get(element.tag, ())):
+            self.depths[name].append(len(self.open))
+        self.open.append(element)
+
+    def reopen_link(self) -> None:
+        link = self.open[self.depth("#cell")].open_link
+        if link is not None and not self.depth("a", within=("#cell",)) and self.open[-1].tag not in _TABLE_FRAME:
+            self.push(_Element("a", link))
+
+    def handle_data(self, data: str) -> None:
+        if not self.cdata_elem:
+            self.reopen_link()
+        self.place(unescape(data) if self.cdata_elem in ("textarea", "title") else data, data.isspace())
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        attributes = {name: value or "" for name, value in reversed(attrs)}
+        if tag == "body":
+            self.open[0].attributes = attributes | self.open[0].attributes
+        if tag in ("html", "head", "body") or (tag == "form" and self.form):
+            return
+        if tag in _TABLE_PARTS:
+            if not (depth := self.depth("table", within=("template",))):
+                return
+            for fitting, implied in [(_SECTIONS, "tbody"), ({"tr"}, "tr")][: {"tr": 1, "td": 2, "th": 2}.get(tag, 0)]:
+                depth += 1
+                if depth >= len(self.open) or self.open[depth].tag not in fitting:
+                    self.close_from(depth)
+                    self.push(_Element(implied, {}))
+            self.close_from(depth + 1)
+        elif tag in _BLOCKS:
+            same = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "table": ("table",)}.get(tag)
+            self.close_from(self.depth(*same, within=("#scope" if tag == "table" else "#list_bound",)) if same else 0)
+            self.handle_endtag("p")
+            self.close_from(len(self.open) - 1 if tag in HEADINGS and self.open[-1].tag in HEADINGS else 0)
+        elif tag not in self.CDATA_CONTENT_ELEMENTS:
+            if tag in ("a", "button", "option"):
+                self.handle_endtag(tag)
+            self.reopen_link()
+
+        stays_empty = tag in _VOID or (tag == "form" and self.open[-1].tag in _TABLE_FRAME)
+        self.push(_Element("svg:title" if tag == "title" and self.depth("svg") else tag, attributes))
+        if tag == "a":
+            self.open[self.depth("#cell")].open_link = attributes
+        elif tag == "form":
+            self.form = self.open[-1]
+        self.close_from(len(self.open) - 1 if stays_empty else 0)
+
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if self.depth("svg", "math", within=("#special",)):
+            self.handle_endtag(tag)
+
+    def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            # A block that is still open in the link moves out of it, and keeps a copy of the link around its content.
+            self.open[self.depth("#cell")].open_link = None
+            if depth := self.depth("a", within=("#scope",)):
+                link, *inner = self.open[depth:]
+                self.close_from(depth)
+                for block in (element for element in inner if element.tag in _SPECIAL):
+                    block.siblings.remove(block)
+                    block.children = [_Element("a", link.attributes, block.children)]
+                    self.push(block)
+        elif tag == "form":
+            if self.form:
+                while self.depth("form") and self.open[-1].tag in ("dd", "dt", "li", "option", "p"):
+                    self.close_from(len(self.open) - 1)
+                self.form.has_ended, self.form = True, None
+                self.close_from(0)
+        elif tag in _TABLE_PARTS or tag == "table":
+            self.close_from(self.depth(tag, within=("table", "template")))
+        elif tag in _SPECIAL:
+            bounds = ("#scope", *{"p": ("button",), "li": ("ol", "ul")}.get(tag, ()))
+            self.close_from(self.depth("#heading" if tag in HEADINGS else tag, within=bounds))
+        else:
+            self.close_from(self.depth("svg:title" if tag == "title" else tag, tag, within=("#special",)))
+
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(start, report)
+
+
+def list_elements(html: str | None) -> tuple[bytes, list[tuple]]:
+    """The text of any page, however broken, and a row for each of its elements."""
+    html = re.sub("<!---?>", "<!---->", re.sub("\r\n?", "\n", html or ""))
+    # In a tag, '&copy=1' is part of an address and no entity.
+    html = re.sub(r"<[a-zA-Z][^<>&]*+&[^<>]*+", lambda tag: re.sub(r"&(?=\w+=)", "&amp;", tag[0]), html)
+    page = _Page()
+    page.feed(html)
+    # What the parser still holds is text, unless it is a tag or comment that was cut off.
+    if page.cdata_elem or not re.match("<[a-zA-Z/!?]", page.rawdata):
+        page.handle_data(page.rawdata if page.cdata_elem else unescape(page.rawdata))
+
+    text, rows, pending = bytearray(), [], [page.open[0]]
+    while pending:
+        node = pending.pop()
+        if isinstance(node, str):
+            text += node.encode()
+        elif isinstance(node, _Element):
+            rows.append([len(rows), None, len(text), None, node.tag, *map(node.attributes.get, ATTRIBUTES)])
+            pending += [rows[-1], *([] if node.tag == "template" else reversed(node.children))]
+        else:
+            node[1], node[3] = len(rows), len(text)
+    return bytes(text), list(map(tuple, rows))
+
+
+def page_elements(html: Value) -> Column:
+    """A page's `text` as UTF-8, and its `elements`.
+
+    An element's descendants lie after its `position` and before its `end`, and its text between the byte offsets
+    `text_start` and `text_end`.
+    """
+    strings = ", ".join(f"{name}: string" for name in ("tag", *ATTRIBUTES))
+    element = f"struct<position: int, end: int, text_start: int, text_end: int, {strings}>"
+    return per_text(list_elements, html, f"struct<text: binary, elements: array<{element}>>")

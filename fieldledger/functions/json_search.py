@@ -5,6 +5,7 @@ function gives an array of findings per document, or null if the text is not val
 """
 
 import json
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from decimal import Decimal
 from typing import Any
@@ -26,16 +27,100 @@ _JSON_TYPES = {
     bool: "boolean",
     type(None): "null",
 }
-_UNREADABLE = (TypeError, ValueError, ArithmeticError, RecursionError)
+_UNREADABLE = (TypeError, ValueError, ArithmeticError)
+_BLANKS = re.compile(r"[ \t\n\r]*")
+# No declared path into a document is anywhere near this deep.
+_KNOWN_PATH_DEPTH = 64
 
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def load_strictly(text: str, visit: Callable[[dict], dict] | None = None) -> Any:
-    """Parse standard JSON with exact fractions, passing every object through `visit`."""
-    return json.loads(text, parse_float=Decimal, parse_constant=_refuse, object_hook=visit)
+def load_strictly(text: str, visit: Callable[[dict], None] | None = None) -> Any:
+    """Parse standard JSON of any depth with exact fractions, and show every object in it to `visit`."""
+    objects = []
+
+    def note(node: dict) -> dict:
+        objects.append(node)
+        return node
+
+    decoder = json.JSONDecoder(parse_float=Decimal, parse_constant=_refuse, object_hook=note)
+    try:
+        document = decoder.decode(text)
+    except RecursionError:
+        objects.clear()
+        document = _load_with_stack(text, decoder)
+    for node in objects if visit else ():
+        visit(node)
+    return document
+
+
+def _load_with_stack(text: str, decoder: json.JSONDecoder) -> Any:
+    """Follow the brackets with a stack instead of by recursion, and leave only plain values to the decoder."""
+    at = 0
+
+    def take(mark: str) -> bool:
+        nonlocal at
+        at = _BLANKS.match(text, at).end()
+        is_next = text.startswith(mark, at)
+        at += len(mark) * is_next
+        return is_next
+
+    def expect(is_there: bool) -> None:
+        if not is_there:
+            raise ValueError(f"Unexpected text at character {at}")
+
+    whole = []
+    enclosing: list[list | dict] = [whole]
+    while True:
+        key = None
+        if type(enclosing[-1]) is dict:
+            expect(take('"'))
+            key, at = decoder.raw_decode(text, at - 1)
+            expect(take(":"))
+        value = {} if take("{") else [] if take("[") else None
+        if is_plain := value is None:
+            value, at = decoder.raw_decode(text, at)
+        if key is None:
+            enclosing[-1].append(value)
+        else:
+            enclosing[-1][key] = value
+        if not is_plain:
+            enclosing.append(value)
+
+        while len(enclosing) > 1 and take("}" if type(enclosing[-1]) is dict else "]"):
+            if type(closed := enclosing.pop()) is dict:
+                decoder.object_hook(closed)
+        if len(enclosing) == 1:
+            expect(take("") and at == len(text))
+            return whole[0]
+        if enclosing[-1] is not value:
+            expect(take(","))
+
+
+def _respelled(value: Any, depth_left: int) -> str:
+    if type(value) is dict:
+        fields = value.items() if depth_left else ()
+        return "{" + ",".join(f"{json.dumps(key)}:{_respelled(part, depth_left - 1)}" for key, part in fields) + "}"
+    if type(value) is list:
+        return "[" + ",".join(_respelled(part, depth_left - 1) for part in (value if depth_left else ())) + "]"
+    return str(value) if type(value) is Decimal else json.dumps(value)
+
+
+def for_known_paths(body: Value) -> Column:
+    """Valid JSON in a form that Spark's parser accepts, with the same values at every declared path; else null.
+
+    That parser refuses an object that repeats a key, of which the last value counts, and very deep branches.
+    """
+
+    def respell(text: str | None) -> str | None:
+        try:
+            return text and _respelled(load_strictly(text), _KNOWN_PATH_DEPTH)
+        except _UNREADABLE:
+            return None
+
+    return per_text(respell, body, "string")
 
 
 def _is_integer(value: Any) -> bool:
@@ -56,13 +141,8 @@ def _search(body: Value, look: Callable[[dict], Iterable], finding_type: str) ->
 
     def findings(text: str | None) -> list | None:
         found = []
-
-        def visit(node: dict) -> dict:
-            found.extend(look(node))
-            return node
-
         try:
-            load_strictly(text, visit)
+            load_strictly(text, lambda node: found.extend(look(node)))
         except _UNREADABLE:
             return None
         return found

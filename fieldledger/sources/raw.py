@@ -1,127 +1,158 @@
-"""Typed rows from the raw JSON that the service answers with.
+"""Typed rows from the raw JSON with which the service answers requests for one record or one search.
 
-Each function takes responses that also say what was asked for, in the column `request`, and
-returns rows with the declared schema of one landed table.
+The service is loose with types. Numeric text counts as a number and an integer as text. Any other value that
+does not fit its declared type becomes null, and the rest of the record is kept.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from fieldledger.functions.json_values import is_string, text_at, value_at
-from fieldledger.functions.values import named
-from fieldledger.sources.job_lists import listed_jobs
-from fieldledger.sources.responses import good_rows, parsed
-from fieldledger.sources.schemas import (
-    DETAIL_PAYLOAD,
-    INVOICE,
-    INVOICE_JSON_NAMES,
-    JOB,
-    SEARCH_HIT,
-    TABLES,
-    array_of,
-    struct,
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DecimalType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
 )
 
-# The items of one response are numbered within a range of this many row ids.
-ITEMS_PER_RESPONSE = 100_000
+from fieldledger.functions.json_values import is_object, is_string, text_at, value_at
+from fieldledger.functions.values import holds, named
+from fieldledger.sources.responses import parsed
+from fieldledger.sources.schemas import DETAIL_PAYLOAD, INVOICE, INVOICE_JSON_NAMES, JOB, SEARCH_HIT, TABLES, struct
+
+TABLE_OF_ENDPOINT = {
+    "job_document": "job_details",
+    "job_card": "job_cards",
+    "quote_totals": "quote_totals",
+    "works_order": "works_orders",
+    "invoice": "invoice_feed",
+    "job_search": "job_search_hits",
+}
+# The fields that are sent under another name, by a field that only their kind of object has.
+_JSON_NAMES = {
+    "doc_number": INVOICE_JSON_NAMES,
+    "job_card": {"job_card": "jobCard", "site_contact": "siteContact"},
+    "job_contact_id": {"job_contact_id": "jobContactId"},
+}
+_CARD = {
+    "job": struct({"internal_id": "string", "description": "string"}),
+    "customer": TABLES["job_cards"]["customer"],
+    "site": TABLES["job_cards"]["site"],
+    "quote": struct({"id": "bigint", "published_at": "string"}),
+}
 
 
-def _typed(path: str, data_type: str) -> Column:
-    """The value at a path as a declared type in which invoices have their table names, not their JSON names."""
-    as_sent = data_type
-    for name, json_name in INVOICE_JSON_NAMES.items():
-        as_sent = as_sent.replace(f"`{name}`", f"`{json_name}`")
-    return value_at("document", path, as_sent).cast(data_type)
+def _json_name(parent: StructType, name: str) -> str:
+    return next((names.get(name, name) for mark, names in _JSON_NAMES.items() if mark in parent.names), name)
 
 
-def _item_row_id() -> Column:
-    numbered = F.col("row_id") * ITEMS_PER_RESPONSE + F.col("position")
-    too_many = F.raise_error(f"A response holds more than {ITEMS_PER_RESPONSE} items")
-    return F.when(F.col("position") < ITEMS_PER_RESPONSE, numbered).otherwise(too_many)
+def _as_sent(declared: DataType) -> DataType:
+    """The declared shape under its JSON names, with every plain value left untyped."""
+    if isinstance(declared, StructType):
+        return StructType([StructField(_json_name(declared, f.name), _as_sent(f.dataType)) for f in declared])
+    return ArrayType(_as_sent(declared.elementType)) if isinstance(declared, ArrayType) else VariantType()
 
 
-def typed_job(path: str) -> Column:
-    """The job at a path of `document`. A site address sent as text goes to `site_address_text`."""
-    site = value_at("document", f"{path}.site_address")
-    return _typed(path, struct(JOB)).withField("site_address_text", F.when(is_string(site), text_at(site, "$")))
+def _fitted(sent: Column, declared: DataType) -> Column:
+    if isinstance(declared, StructType):
+        fields = {f.name: _fitted(sent[_json_name(declared, f.name)], f.dataType) for f in declared}
+        return F.when(sent.isNotNull(), F.struct(*named(fields)))
+    if isinstance(declared, ArrayType):
+        return F.transform(sent, lambda element: _fitted(element, declared.elementType))
+    kind, text = F.schema_of_variant(sent), text_at(sent, "$")
+    if isinstance(declared, StringType):
+        return F.when(kind.isin("STRING", "BIGINT"), text)
+    if isinstance(declared, BooleanType):
+        return F.when(kind == "BOOLEAN", text == "true")
+    if isinstance(declared, DecimalType):
+        return F.when((kind != "STRING") | text.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z"), text.try_cast(declared))
+    return F.regexp_extract(text, r"\A(-?[0-9]+)(\.0+)?\z", 1).try_cast(declared)
 
 
-def job_feed_rows(responses: DataFrame) -> DataFrame:
-    return good_rows(listed_jobs(responses)).withColumn("row_id", _item_row_id()).select(*TABLES["job_feed"])
+def typed(value: Column, fields: dict[str, str]) -> Column:
+    """A JSON object as a struct of the declared fields; null for anything but an object."""
+    declared = DataType.fromDDL(struct(fields))
+    sent = F.array(value_at(value, "$", _as_sent(declared).simpleString()))
+    # As the element of an array, the object is taken apart once and not for each of its fields.
+    return F.get(_fitted(sent, ArrayType(declared)), 0)
 
 
-def job_detail_rows(responses: DataFrame) -> DataFrame:
-    card = {
-        "job_contact_id": _typed("$.value.jobCard.jobContactId", "bigint"),
-        "invoices": _typed("$.value.jobCard.invoices", array_of(INVOICE)),
-        "job": typed_job("$.value.jobCard.job"),
-    }
-    payload = {name: _typed(f"$.value.{name}", data_type) for name, data_type in DETAIL_PAYLOAD.items()} | {
-        "job_card": _object_at("$.value.jobCard", card),
-        "site_contact": _typed("$.value.siteContact", DETAIL_PAYLOAD["site_contact"]),
-    }
-    details = parsed(responses, "job_detail").select(
+def _site_as_text(job: Column) -> Column:
+    site = value_at(job, "$.site_address")
+    return F.when(is_string(site), text_at(site, "$"))
+
+
+def typed_job(path: str) -> Column:
+    """The job at a path of `document`. A site address sent as text goes to `site_address_text`."""
+    job = value_at("document", path)
+    return typed(job, JOB).withField("site_address_text", _site_as_text(job))
+
+
+def _record(endpoint: str) -> Column:
+    """The typed record that a response's `document`, or for a search its `hit`, holds."""
+    value, table = value_at("document", "$.value"), TABLES[TABLE_OF_ENDPOINT[endpoint]]
+    if endpoint == "job_document":
+        site = _site_as_text(value_at("document", "$.value.jobCard.job"))
+        return typed(value, DETAIL_PAYLOAD).withField("job_card.job.site_address_text", site)
+    if endpoint == "works_order":
+        return typed(F.coalesce(value, "document"), table)
+    if endpoint == "invoice":
+        return typed(F.coalesce(value, value_at("document", "$.invoice"), "document"), INVOICE)
+    if endpoint == "job_search":
+        return typed(F.col("hit"), SEARCH_HIT)
+    return typed(value, _CARD if endpoint == "job_card" else table)
+
+
+def typed_responses(responses: DataFrame, endpoint: str) -> DataFrame:
+    """One row per response of an endpoint, or per hit of a search, with its `position`, `outcome` and `record`.
+
+    The outcome is 'unreadable', 'keyless', 'failed', 'empty' or 'landed'. A job's document lands whatever
+    it says, since that a request failed is worth knowing. Only bad responses keep their `body`.
+    """
+    asked = "search_term" if endpoint == "job_search" else "asked_id"
+    rows = parsed(responses, endpoint)
+    problem = F.when(~holds(is_object("document")), "unreadable").when(F.isnull(asked), "keyless")
+    if endpoint != "job_document":
+        problem = problem.when(text_at("document", "$.result") != "success", "failed")
+    rows = rows.withColumns({"problem": problem, "position": F.lit(0)})
+
+    if endpoint == "job_search":
+        listed = F.when(F.isnull("problem"), value_at("document", "$.value.job", "array<variant>"))
+        numbered = F.transform(listed, lambda hit, position: F.struct(position.alias("place"), hit.alias("hit")))
+        hits = F.inline_outer(F.filter(numbered, lambda item: is_object(item.hit)))
+        rows = rows.select("*", hits).withColumn("position", F.zeroifnull("place"))
+    is_empty = F.isnull("record") & F.lit(endpoint != "job_document")
+    return rows.withColumn("record", F.when(F.isnull("problem"), _record(endpoint))).select(
         "row_id",
         "fetched_at",
-        F.ifnull(F.col("request").try_cast("bigint"), _typed("$.value.jobCard.job.id", "bigint")).alias("job_id"),
-        text_at("document", "$.result").alias("api_result"),
-        _object_at("$.value", payload).alias("payload"),
+        "endpoint",
+        "asked_id",
+        "search_term",
+        "position",
+        F.coalesce("problem", F.when(is_empty, "empty").otherwise("landed")).alias("outcome"),
+        _fitted(value_at("document", "$.result"), StringType()).alias("api_result"),
+        "record",
+        F.when(F.isnotnull("problem"), F.col("body")).alias("body"),
     )
-    return details.where(F.isnotnull("job_id"))
-
-
-def _object_at(path: str, fields: dict[str, Column]) -> Column:
-    """A struct of the fields if there is an object at the path, else null."""
-    return F.when(F.isnotnull(value_at("document", path, "struct<id: bigint>")), F.struct(*named(fields)))
 
 
-def invoice_feed_rows(responses: DataFrame) -> DataFrame:
-    invoice = F.ifnull(_typed("$.invoice", struct(INVOICE)), _typed("$.value", struct(INVOICE)))
-    invoices = parsed(responses, "invoice").select("row_id", "fetched_at", invoice.alias("invoice"))
-    return invoices.where(F.isnotnull("invoice")).select("row_id", "fetched_at", "invoice.*")
-
-
-def _rows_by_paths(responses: DataFrame, endpoint: str, table: str, root: str, paths: dict[str, str]) -> DataFrame:
-    """One row per response that has the table's first column. Columns not in `paths` are at `<root>.<name>`."""
-    columns = {name: _typed(f"{root}.{paths.get(name, name)}", data_type) for name, data_type in TABLES[table].items()}
-    return parsed(responses, endpoint).select(*named(columns)).where(F.isnotnull(next(iter(columns))))
-
-
-def works_order_rows(responses: DataFrame) -> DataFrame:
-    return _rows_by_paths(responses, "works_order", "works_orders", "$", {"works_order_id": "id"})
-
-
-def job_card_rows(responses: DataFrame) -> DataFrame:
-    paths = {
-        "job_id": "job.id",
-        "internal_id": "job.internal_id",
-        "description": "job.description",
-        "quote_id": "quote.id",
-        "quote_published_at": "quote.published_at",
+def table_rows(landed: DataFrame, endpoint: str) -> DataFrame:
+    """Rows of `typed_responses` laid out as their table."""
+    table = TABLES[TABLE_OF_ENDPOINT[endpoint]]
+    own = {name: name for name in ("row_id", "fetched_at", "search_term", "api_result")}
+    elsewhere = {
+        "job_document": {"job_id": "asked_id", "payload": "record"},
+        "job_card": {
+            "job_id": "asked_id",
+            "internal_id": "record.job.internal_id",
+            "description": "record.job.description",
+            "quote_id": "record.quote.id",
+            "quote_published_at": "record.quote.published_at",
+        },
+        "quote_totals": {"quote_id": "asked_id"},
+        "works_order": {"works_order_id": "asked_id"},
     }
-    return _rows_by_paths(responses, "job_card", "job_cards", "$.value", paths)
-
-
-def quote_total_rows(responses: DataFrame) -> DataFrame:
-    return _rows_by_paths(responses, "quote_totals", "quote_totals", "$.value", {"quote_id": "id"})
-
-
-def search_hit_rows(responses: DataFrame) -> DataFrame:
-    hits = F.posexplode(value_at("document", "$.value.job", array_of(SEARCH_HIT))).alias("position", "hit")
-    searches = parsed(responses, "job_search").where(text_at("document", "$.result") == "success")
-    return (
-        searches.select("row_id", "fetched_at", "request", hits)
-        .where(F.isnotnull("hit") & F.isnotnull("request"))
-        .select(_item_row_id().alias("row_id"), "fetched_at", F.col("request").alias("search_term"), "hit.*")
-    )
-
-
-ROWS_BY_TABLE = {
-    "job_feed": job_feed_rows,
-    "job_details": job_detail_rows,
-    "invoice_feed": invoice_feed_rows,
-    "works_orders": works_order_rows,
-    "job_cards": job_card_rows,
-    "quote_totals": quote_total_rows,
-    "job_search_hits": search_hit_rows,
-}
+    sources = own | elsewhere.get(endpoint, {})
+    return landed.select(*named({name: sources.get(name, f"record.{name}") for name in table}))

@@ -7,6 +7,7 @@ as a row whose `problem` says what is wrong and whose `bad_body` holds the text,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldledger.functions.json_search import for_known_paths
 from fieldledger.functions.json_values import strict_json
 from fieldledger.operators.dedupe import ARRIVAL
 
@@ -19,10 +20,13 @@ def from_endpoints(responses: DataFrame, *endpoints: str) -> DataFrame:
 
 
 def parsed(responses: DataFrame, *endpoints: str) -> DataFrame:
-    """The responses of some endpoints with their body as the VARIANT `document`, null if it is not JSON."""
-    # JSON lets an object repeat a key, and the last value counts. Spark only agrees when told to.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return from_endpoints(responses, *endpoints).withColumn("document", strict_json("body"))
+    """The responses of some endpoints with their body as the VARIANT `document`, null if it is not JSON.
+
+    Only the bodies that Spark's parser refuses are sent to Python for a second reading.
+    """
+    read = from_endpoints(responses, *endpoints).withColumn("document", strict_json("body"))
+    reread = read.withColumn("_respelled", for_known_paths(F.when(F.isnull("document"), F.col("body"))))
+    return reread.withColumn("document", F.coalesce("document", F.try_parse_json("_respelled"))).drop("_respelled")
 
 
 def with_problem(responses: DataFrame, problem: Column) -> DataFrame:

@@ -106,6 +106,12 @@ TABLES = {
         "page_no": "int",
         "body": "string",
     },
+    "record_responses": {
+        **LANDING,
+        "endpoint": "string",
+        "asked_id": "bigint",
+        **_all("string", "search_term", "body"),
+    },
     "invoice_feed": {**LANDING, **INVOICE},
     "works_orders": {
         "works_order_id": "bigint",

@@ -1,24 +1,95 @@
-"""Building the input folder from the files that an API collector drops."""
+"""Building the landed tables from raw responses: all at once, or continuously as a collector drops files."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fieldledger.sources.raw import ROWS_BY_TABLE
+from fieldledger.functions.values import MONEY, named
+from fieldledger.operators.dedupe import latest
+from fieldledger.operators.ordering import number_rows
+from fieldledger.operators.staging import stage
+from fieldledger.sinks.run import Run, Step
+from fieldledger.sources.job_lists import listed_jobs
+from fieldledger.sources.raw import TABLE_OF_ENDPOINT, table_rows, typed_responses
+from fieldledger.sources.responses import good_rows
 from fieldledger.sources.schemas import TABLES, TARGETS, ddl
 from fieldledger.sources.tables import literal_table, table_path
 from fieldledger.streaming.batches import ANY_FILE_AGE
 
-# One line of a dropped file. `request` is the job id or search term asked for, and `body` the answer as text.
-ENVELOPE = TABLES["api_responses"] | {"request": "string"}
+# One line of a dropped file, with the service's answer as the text `body`.
+ENVELOPE = TABLES["api_responses"] | TABLES["record_responses"]
+# A stream numbers the items of one response within a range of this many row ids. No document that Spark can
+# parse has room for more.
+ITEMS_PER_RESPONSE = 2**26
+
+# These tables hold one row per id, so a later answer supersedes an earlier one.
+_ONE_PER_ID = ("job_card", "quote_totals", "works_order")
+
+
+def land_responses(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Type all of `record_responses` into six tables under `landed/`, and tell what became of every response.
+
+    The result has a row per response, or per hit of a search, with a few values to check it by. Responses
+    that are unreadable, keyless or failed are kept whole in `landed/quarantine`. All tables are replaced
+    together, so a rerun adds nothing.
+    """
+    with Run(spark, input_dir, output_dir).step("land-responses") as step:
+        landing = [step.in_background(_land, step, endpoint) for endpoint in TABLE_OF_ENDPOINT]
+        responses = reduce(DataFrame.union, [started.result() for started in landing])
+
+        bad = responses.where(F.col("outcome").isin("unreadable", "keyless", "failed"))
+        step.replace("landed/quarantine", bad.select(*TABLES["record_responses"], F.col("outcome").alias("reason")))
+        counts = responses.groupBy("table_name", "outcome").count().collect()
+        step.report(counts=[row.asDict() for row in sorted(counts)])
+    return responses.select("row_id", "position", "table_name", "outcome", "label", "total", "item_count")
+
+
+def _land(step: Step, endpoint: str) -> DataFrame:
+    """Write one endpoint's table, and return its responses with their outcomes."""
+    rows = stage(typed_responses(step.run.table("record_responses"), endpoint)).rows
+    is_landed = F.col("outcome") == "landed"
+    if endpoint in _ONE_PER_ID:
+        newest = latest(rows.where(is_landed), "asked_id").select("row_id", F.lit(True).alias("is_newest"))
+        outcome = F.when(is_landed & F.isnull("is_newest"), "superseded").otherwise(F.col("outcome"))
+        rows = rows.join(newest, "row_id", "left").withColumn("outcome", outcome)
 
+    landed = rows.where(is_landed)
+    if endpoint == "job_search":
+        landed = number_rows(landed, ["row_id", "position"], "number")[0].withColumn("row_id", F.col("number"))
+    step.replace(f"landed/{TABLE_OF_ENDPOINT[endpoint]}", table_rows(landed, endpoint))
 
-def land_responses(spark: SparkSession, input_dir: str, raw_dir: str) -> DataFrame:
+    record, nothing = F.when(is_landed, F.col("record")), F.lit(None)
+    job = record.job_card.job
+    label, total, item_count = {
+        "job_document": (
+            F.ifnull(job.site_address.address_city, job.site_address_text),
+            record.total_claimed,
+            F.array_size(record.invoices),
+        ),
+        "job_card": (record.quote.published_at, nothing, nothing),
+        "quote_totals": (F.get(record.line_items, 0)["name"], record.total, F.array_size(record.line_items)),
+        "works_order": (record.customer["name"], record.total, F.array_size(record.invoices)),
+        "invoice": (record.doc_number, record.total, F.array_size(record.line_items)),
+        "job_search": (record.job_id, nothing, nothing),
+    }[endpoint]
+    summary = {
+        "table_name": F.lit(TABLE_OF_ENDPOINT[endpoint]),
+        "label": label,
+        "total": total.cast(MONEY),
+        "item_count": item_count.cast("int"),
+    }
+    return rows.select(*TABLES["record_responses"], "position", "outcome", *named(summary))
+
+
+def collect_responses(spark: SparkSession, input_dir: str, raw_dir: str) -> DataFrame:
     """Append the JSON-lines files that are new in `raw_dir` to the tables of `input_dir`, each line once.
 
     Every response goes to `api_responses` as it is, so one that cannot be read is still there to
-    inspect. The typed tables are filled from there. A line that is not an envelope stops the job
-    rather than get lost. A target that `input_dir` lacks is created empty. Returns the number of
-    responses per endpoint.
+    inspect. The typed tables are filled from there, and only ever added to. A line that is not an envelope
+    stops the job rather than get lost. A target that `input_dir` lacks is created empty. Returns the number
+    of responses per endpoint.
     """
 
     def append(table: str, rows: DataFrame) -> StreamingQuery:
@@ -29,10 +100,17 @@ def land_responses(spark: SparkSession, input_dir: str, raw_dir: str) -> DataFra
         return spark.readStream.load(str(path), file_format, ddl(ENVELOPE), mode="FAILFAST", **ANY_FILE_AGE)
 
     append("api_responses", follow(raw_dir, "json")).awaitTermination()
-    landed = table_path(input_dir, "api_responses")
-    queries = [append(table, rows_of(follow(landed, "parquet"))) for table, rows_of in ROWS_BY_TABLE.items()]
+    collected = table_path(input_dir, "api_responses")
+    item_id = F.col("row_id") * ITEMS_PER_RESPONSE + F.col("position")
+
+    jobs = good_rows(listed_jobs(follow(collected, "parquet"))).withColumn("row_id", item_id)
+    queries = [append("job_feed", jobs.select(*TABLES["job_feed"]))]
+    for endpoint, table in TABLE_OF_ENDPOINT.items():
+        landed = typed_responses(follow(collected, "parquet"), endpoint).where(F.col("outcome") == "landed")
+        numbered = landed.withColumn("row_id", item_id) if endpoint == "job_search" else landed
+        queries.append(append(table, table_rows(numbered, endpoint)))
     for target, columns in TARGETS.items():
         literal_table(spark, columns, []).write.mode("ignore").parquet(table_path(input_dir, target))
     for query in queries:
         query.awaitTermination()
-    return spark.read.schema(ddl(ENVELOPE)).parquet(landed).groupBy("endpoint").count()
+    return spark.read.schema(ddl(ENVELOPE)).parquet(collected).groupBy("endpoint").count()

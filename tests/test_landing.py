@@ -1,13 +1,15 @@
 """Rows that are written out as the service's JSON land as the same rows."""
 
 import json
+from decimal import Decimal
 
 import fieldledger
-from fieldledger.sources.raw import ITEMS_PER_RESPONSE
+from fieldledger.sources.raw import TABLE_OF_ENDPOINT
 from fieldledger.sources.schemas import INVOICE_JSON_NAMES
 from fieldledger.sources.tables import read_table
+from fieldledger.streaming.landing import ITEMS_PER_RESPONSE
 from tests.awkward import awkward_tables
-from tests.building import at, rows_of
+from tests.building import at, response, rows_of
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -38,11 +40,11 @@ def card_body(row: dict) -> dict:
 # For each table: its endpoint, the column that was asked for, and the body of a row.
 SENT_AS = {
     "job_feed": ("active_jobs", None, lambda row: {"value": [row | {"id": row["job_id"]}]}),
-    "job_details": ("job_detail", "job_id", detail_body),
-    "invoice_feed": ("invoice", None, lambda row: {"invoice": with_json_names(row)}),
-    "works_orders": ("works_order", None, lambda row: with_json_names(row) | {"id": row["works_order_id"]}),
-    "job_cards": ("job_card", None, card_body),
-    "quote_totals": ("quote_totals", None, lambda row: {"value": row | {"id": row["quote_id"]}}),
+    "job_details": ("job_document", "job_id", detail_body),
+    "invoice_feed": ("invoice", "row_id", lambda row: {"invoice": with_json_names(row)}),
+    "works_orders": ("works_order", "works_order_id", lambda row: with_json_names(row) | {"id": row["works_order_id"]}),
+    "job_cards": ("job_card", "job_id", card_body),
+    "quote_totals": ("quote_totals", "quote_id", lambda row: {"value": row | {"id": row["quote_id"]}}),
     "job_search_hits": ("job_search", "search_term", lambda row: {"result": "success", "value": {"job": [row]}}),
 }
 
@@ -61,12 +63,12 @@ def test_round_trip_and_each_file_lands_once(spark, make_input, tmp_path):
             endpoint, asked, body = SENT_AS[name]
             envelopes = [
                 {"row_id": row.get("row_id", 0), "fetched_at": row.get("fetched_at", at(0)).isoformat()}
-                | {"endpoint": endpoint, "request": asked and str(row[asked])}
+                | {"endpoint": endpoint, "search_term" if asked == "search_term" else "asked_id": row.get(asked)}
                 | {"body": json.dumps(body(row), default=str)}
                 for row in tables[name]
             ]
             (raw / f"{name}.jsonl").write_text("\n".join(map(json.dumps, envelopes)))
-        counts = fieldledger.land_responses(spark, landed, str(raw))
+        counts = fieldledger.collect_responses(spark, landed, str(raw))
 
     assert dict(rows_of(counts, "endpoint", "count")) == {sent[0]: len(tables[name]) for name, sent in SENT_AS.items()}
     original = make_input(**tables)
@@ -76,3 +78,54 @@ def test_round_trip_and_each_file_lands_once(spark, make_input, tmp_path):
             expected = expected.withColumn("row_id", expected.row_id * ITEMS_PER_RESPONSE)
         assert_same_rows(read_table(spark, landed, name), expected)
     assert assert_matches_sql(fieldledger.stream_job_upsert(spark, landed), "stream_job_upsert", landed) > 0
+
+
+def test_every_response_is_accounted_for(spark, make_input, output, store):
+    def bare(outcome: str, label: str | None = None) -> list[tuple]:
+        return [(0, outcome, label, None, None)]
+
+    # The bodies are made up, and many are broken or mistyped on purpose.
+    lines = [{"name": 7, "id": "12", "price": False, "tax": "1e3"}, None, []]
+    sent = [
+        ("quote_totals", 1, {"value": {"total": 1}}, bare("superseded")),
+        ("quote_totals", 1, {"value": {"total": "2.005", "line_items": lines}}, [(0, "landed", "7", "2.01", 3)]),
+        ("quote_totals", 1, {"result": "partial", "value": {}}, bare("failed")),
+        ("job_card", 2, {"value": []}, bare("empty")),
+        ("job_card", None, {"value": {}}, bare("keyless")),
+        ("job_card", 3, {"value": {"quote": {"published_at": " x"}}}, bare("landed", " x")),
+        ("works_order", 4, {"value": None, "total": 1}, bare("empty")),
+        ("works_order", 4, {"customer": {"name": True}, "total": "n/a", "invoices": {}}, bare("landed")),
+        ("invoice", 5, {"invoice": {"number": "A", "total": -0.125, "items": []}}, [(0, "landed", "A", "-0.13", 0)]),
+        ("invoice", 5, "[1]", bare("unreadable")),
+        ("invoice", 5, None, bare("unreadable")),
+        ("job_document", 6, {"result": "error"}, bare("landed")),
+        ("job_document", 6, {"value": {"jobCard": {"job": {"site_address": "Hill"}}}}, bare("landed", "Hill")),
+        ("job_search", None, {"value": {"job": [None, 3]}}, bare("empty")),
+        (
+            "job_search",
+            None,
+            {"value": {"job": [None, {"job_id": 9}, "x", {"job_id": "8"}]}},
+            [(1, "landed", "9", None, None), (3, "landed", "8", None, None)],
+        ),
+        ("unknown", 7, {}, []),
+    ]
+    rows = [response(endpoint, body, asked_id=asked, search_term="nw-1") for endpoint, asked, body, _ in sent]
+    folder = make_input(record_responses=rows)
+    for _ in range(2):
+        result = fieldledger.land_responses(spark, folder, output)
+    assert rows_of(result, "row_id", "position", "outcome", "label", "total", "item_count") == [
+        (row_id, position, outcome, label, total and Decimal(total), items)
+        for row_id, (*_, expected) in enumerate(sent, 1)
+        for position, outcome, label, total, items in expected
+    ]
+
+    (quote,) = store().read("landed/quote_totals").collect()
+    assert quote.quote_id == 1 and quote.line_items == [(12, "7", None, None, None), None, None]
+    assert rows_of(store().read("landed/job_search_hits"), "row_id", "job_id") == [(1, "9"), (2, "8")]
+    assert rows_of(store().read("landed/job_details"), "job_id", "api_result") == [(6, "error"), (6, None)]
+    assert rows_of(store().read("landed/quarantine"), "reason", "body") == [
+        ("failed", rows[2]["body"]), ("keyless", rows[4]["body"]), ("unreadable", "[1]"), ("unreadable", None),
+    ]
+    assert {"table_name": "job_cards", "outcome": "empty", "count": 1} in store().progress("land-responses")["counts"]
+    for table in TABLE_OF_ENDPOINT.values():
+        assert store().read(f"landed/{table}").dtypes == read_table(spark, folder, table).dtypes

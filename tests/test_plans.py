@@ -66,7 +66,7 @@ def test_an_increment_scans_only_the_polls_since_its_first_change(spark, make_in
 
 
 def test_a_body_is_parsed_once(spark, awkward_input, plan_of):
-    assert plan_of(fieldledger.board_section_counts(spark, awkward_input)).count("parseJson") == 1
+    assert plan_of(fieldledger.board_section_counts(spark, awkward_input)).count("parseJson(concat(") == 1
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan_of(fieldledger.board_vocabulary(spark, awkward_input)))) == 1
 
 

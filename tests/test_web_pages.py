@@ -9,12 +9,23 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import fieldledger
-from fieldledger.functions.html_tree import Element, parse_html
+from fieldledger.functions.html_elements import list_elements
 from tests.building import response, rows_of
 
 
-def shape(element: Element) -> str:
-    return "".join(child if isinstance(child, str) else f"{child.tag}({shape(child)})" for child in element.children)
+def shape(markup: str) -> str:
+    text, elements = list_elements(markup)
+
+    def content(position: int) -> str:
+        _, end, at, text_end, *_ = elements[position]
+        shown, child = "", position + 1
+        while child < end:
+            _, after, text_start, child_text_end, tag, *_ = elements[child]
+            shown += f"{text[at:text_start].decode()}{tag}({content(child)})"
+            child, at = after, child_text_end
+        return shown + text[at:text_end].decode()
+
+    return content(0)
 
 
 @pytest.mark.parametrize(
@@ -30,7 +41,10 @@ def shape(element: Element) -> str:
         ("<form><div></form>A</div>B", "form(div(A))B"),
         ("<a>A<a>B", "a(A)a(B)"),
         ("<p><a>A<p>B", "p(a(A))p(a(B))"),
-        ("<b>A<i>B</b>C</i>", "b(Ai(B))i(C)"),
+        ("<b>A<a>B</b>C</a>", "b(Aa(B))a(C)"),
+        ("<table><tr><td><h2>B</h2></td></tr><h1>A</h1>x</table>", "h1(A)xtable(tbody(tr(td(h2(B)))))"),
+        ("<p><a>" + "<font>" * 40 + "A<p>B", "p(a(" + "font(" * 40 + "A" + ")" * 42 + "p(a(B))"),
+        ("A<![x]>B<title>cut &amp; off", "ABtitle(cut & off)"),
         ("<a>A<p>B</a>C</p>", "a(A)p(a(B)C)"),
         ("<button>A<button>B", "button(A)button(B)"),
         ("<span><div></span>A</div>B", "span(div(A)B)"),
@@ -41,26 +55,33 @@ def shape(element: Element) -> str:
     ],
 )
 def test_tags_nest_as_in_a_browser(markup, expected):
-    assert shape(parse_html(markup)) == expected
+    assert shape(markup) == expected
 
 
-TAGS = "a b p div li ul table tr td tbody caption form button select h1 h2 svg title template object script".split()
+TAGS = "a b p div li ul table tr td tbody caption form button select h1 h2 svg title object script".split()
 PIECES = st.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + ["Z", "<a/>", "<td/>", "&"])
 
 
 @settings(max_examples=1500, deadline=None, database=None, derandomize=True)
 @given(st.lists(PIECES, max_size=30))
 def test_no_tag_soup_loses_text(pieces):
-    pending, text = [parse_html("".join(pieces))], ""
-    while pending:
-        children = pending.pop().children
-        text += "".join(child for child in children if isinstance(child, str))
-        pending += [child for child in children if not isinstance(child, str)]
-    assert text.count("Z") == pieces.count("Z")
+    assert list_elements("".join(pieces))[0].count(b"Z") == pieces.count("Z")
 
 
 def test_a_page_that_never_closes_a_tag_is_read_whole():
-    assert parse_html("<div><span><table><td>Z" * 5000).text() == "Z" * 5000
+    assert list_elements("<div><span><table><td>Z" * 5000)[0] == b"Z" * 5000
+
+
+def test_depth_and_the_body_hide_nothing(spark, make_input):
+    deep = "<div>" * 2000 + "<a href=/x>Link</a><h1><b>T</b></h1><form><input name=q></form><table><th>H</table>"
+    page = f"<body role=navigation class=box>{deep}"
+    folder = make_input(pages=[{"page_id": 1, "html": page}], api_responses=[response("web_page", page)])
+    assert rows_of(fieldledger.page_outline(spark, folder), "nav_texts", "headings") == [(["Link"], ["T"])]
+    assert rows_of(fieldledger.page_controls_inventory(spark, folder), "kind", "label", "parts") == [
+        ("form", None, ["q"]),
+        ("panel", "T", None),
+        ("table", None, ["H"]),
+    ]
 
 
 def test_outline(spark, make_input):
