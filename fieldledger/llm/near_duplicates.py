@@ -10,7 +10,6 @@ of set joins loses no link, and a document that provably has no partner is given
 """
 
 import hashlib
-import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.llm.texts import row_ranges
 from fieldledger.operators.components import connected_components
-from fieldledger.operators.lookup import lookup, narrow_to_ids
+from fieldledger.operators.lookup import lookup, stage_and_weigh
 from fieldledger.operators.staging import stage, write_folder
 from fieldledger.session import disposable_scratch, scratch_folder
 
@@ -78,6 +77,12 @@ def _shingled(docs: DataFrame, words: int, share: float = 1.0) -> DataFrame:
     return docs.mapInArrow(shingle, "doc_id long, size long, digest binary, shingles array<long>")
 
 
+def _fetch(rows: DataFrame, wide: DataFrame, key: str) -> DataFrame:
+    """Join narrow rows to their texts or sets. If the rows are measured to be few, the wide side is not shuffled."""
+    rows, few = stage_and_weigh(rows)
+    return wide.join(F.broadcast(rows) if few else rows, key)
+
+
 def _least_overlap(size: Column, threshold: Fraction) -> Column:
     """How many of a set's shingles any partner must have."""
     return F.ceil(size * threshold.numerator / threshold.denominator)
@@ -171,13 +176,16 @@ def _measure(members: DataFrame, sets: DataFrame, threshold: Fraction, level: in
     shingles = sets.select("id", "shingles")
     choice = F.desc("centrality") if level == 0 else F.xxhash64(F.lit(level), "id")
     slices = F.ceil(F.col("members") / DOCS_PER_SLICE)
-    pivots = (
+    chosen = (
         members.where(F.col("resident"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("region").orderBy(choice, "id")))
         .where(F.col("rank") <= PIVOTS_PER_REGION)
         .where(F.col("rank") <= F.sqrt("residents"))
-        .join(shingles, "id")
-        .groupBy("region", slices.alias("slices"))
+        .select("region", "id", slices.alias("slices"))
+    )
+    pivots = (
+        _fetch(chosen, shingles, "id")
+        .groupBy("region", "slices")
         .agg(F.collect_list(F.struct("id", "shingles")).alias("pivots"))
         .select("region", "pivots", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
     )
@@ -195,13 +203,13 @@ def _measure(members: DataFrame, sets: DataFrame, threshold: Fraction, level: in
             (pair.overlap >= _least_overlap(union, threshold)).alias("linked"),
         )
 
+    kept = ["region", "id", "size", "centrality", "resident", "candidate", "candidates"]
     return (
-        members.join(shingles, "id")
-        .withColumn("slice", F.pmod(F.xxhash64("id"), slices))
+        _fetch(members.select(*kept, F.pmod(F.xxhash64("id"), slices).alias("slice")), shingles, "id")
         .join(pivots, ["region", "slice"])
-        .select(*members.columns, F.sort_array(F.transform(F.transform("pivots", compare), judge)).alias("measured"))
-        .select(*members.columns, F.get("measured", 0).distance.alias("nearest"), F.posexplode("measured"))
-        .select(*members.columns, "nearest", (F.col("pos") == 0).alias("is_nearest"), "col.*")
+        .select(*kept, F.sort_array(F.transform(F.transform("pivots", compare), judge)).alias("measured"))
+        .select(*kept, F.get("measured", 0).distance.alias("nearest"), F.posexplode("measured"))
+        .select(*kept, "nearest", (F.col("pos") == 0).alias("is_nearest"), "col.*")
     )
 
 
@@ -282,10 +290,9 @@ def _compare(leaves: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFra
     candidates = leaves.where(F.col("candidate")).select(
         "region", "id", every("tile_rows").alias("row"), own("tile_columns").alias("column")
     )
+    places = residents.withColumn("as_resident", F.lit(True)).union(candidates.withColumn("as_resident", F.lit(False)))
     return (
-        residents.withColumn("as_resident", F.lit(True))
-        .unionByName(candidates.withColumn("as_resident", F.lit(False)))
-        .join(sets.select("id", "size", "copies", "shingles"), "id")
+        _fetch(places, sets.select("id", "size", "copies", "shingles"), "id")
         .groupBy("region", "row", "column")
         .applyInArrow(compare_tile, "id long, links long, linked array<long>")
     )
@@ -325,7 +332,7 @@ def jaccard_components(
 
     Words are separated by ASCII white space, and A to Z are lower-cased. Shingles are compared by 64-bit hashes. Texts
     of any length are used whole. A text with fewer words is one shingle; a null or blank one has none and no links. A
-    pair exactly at the threshold is linked. Of rows with one id the greatest text counts, and rows without an id are
+    pair exactly at the threshold is linked. Of rows with one id the largest set counts, and rows without an id are
     left out. Other columns are ignored, and an empty table gives an empty result.
     """
     if words < 1 or not 0 < threshold <= 1:
@@ -338,20 +345,18 @@ def jaccard_components(
         proven = _without_partner(docs, words, ratio).groupBy("doc_id").agg(F.max("size").alias("size"))
         rows_per_id = docs.groupBy("doc_id").agg(F.count("*").alias("rows"))
         alone = F.isnotnull("size") & (F.col("rows") == 1)
-        screened = stage(
-            rows_per_id.join(proven, "doc_id", "left").select("doc_id", "size", alone.alias("alone")),
-            {"to_join": F.count_if(~F.col("alone"))},
-        )
-        to_join = screened.rows.where(~F.col("alone")).select("doc_id")
-        texts = narrow_to_ids(docs, to_join, "doc_id", screened.figures["to_join"]).join(to_join, "doc_id", "left_semi")
-        shingled = stage(_shingled(texts.groupBy("doc_id").agg(F.max("text").alias("text")), words)).rows
+        screened = stage(rows_per_id.join(proven, "doc_id", "left").select("doc_id", "size", alone.alias("alone"))).rows
+        to_join = _fetch(screened.where(~F.col("alone")).select("doc_id"), docs, "doc_id")
+        shingled = stage(_shingled(to_join, words)).rows
+        largest = shingled.groupBy("doc_id").agg(F.max(F.struct("size", "digest")).alias("set"))
+        holders = stage(largest.select("doc_id", "set.size", "set.digest")).rows
 
         # Documents with one set are joined as one, under their smallest id.
+        names = holders.where(F.col("size") > 0).groupBy("digest", "size")
         sets = stage(
-            shingled.where(F.col("size") > 0)
-            .groupBy("digest", "size")
-            .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("shingles").alias("shingles"))
-            .repartition(max(spark.sparkContext.defaultParallelism, math.ceil(screened.figures["to_join"] / 5000)))
+            shingled.groupBy("digest")
+            .agg(F.first("shingles").alias("shingles"))
+            .join(names.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")), "digest")
         ).rows
         edges, links = _join_sets(sets, ratio, count_links)
         verdicts = (
@@ -359,9 +364,9 @@ def jaccard_components(
             .join(connected_components(edges).withColumnRenamed("node", "id"), "id", "left")
             .join(links, "id", "left")
         )
-        joined = lookup(shingled.drop("shingles"), verdicts, "digest", spread_by="doc_id")
+        joined = lookup(holders, verdicts, "digest", spread_by="doc_id")
 
-        everyone = joined.unionByName(screened.rows.where(F.col("alone")), allowMissingColumns=True)
+        everyone = joined.unionByName(screened.where(F.col("alone")), allowMissingColumns=True)
         n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")
         result = everyone.select(
             "doc_id",

@@ -62,10 +62,10 @@ def test_matches_a_comparison_of_all_pairs(documents, corpus, monkeypatch, words
 
 def test_ties_repeated_ids_and_clashing_columns(documents):
     ten = "a b c d e f g h i j"
-    rows = [(1, ten), (1, ten), (2, ten[:-2]), (3, ten[:-4] + " x"), (4, "aa"), (4, "zz"), (5, "zz"), (None, ten)]
+    rows = [(1, ten), (1, ten), (2, ten[:-2]), (3, ten[:-4] + " x"), (4, "z"), (4, "x y"), (5, "y x"), (None, ten)]
     docs = documents(rows, size=["x"] * len(rows), digest=[None] * len(rows))
     found = jaccard_components(docs, words=1, threshold=0.9, count_links=True).collect()
-    assert sorted(map(tuple, found)) == [(1, 10, 1, 1), (2, 9, 1, 1), (3, 9, 3, 0), (4, 1, 4, 1), (5, 1, 4, 1)]
+    assert sorted(map(tuple, found)) == [(1, 10, 1, 1), (2, 9, 1, 1), (3, 9, 3, 0), (4, 2, 4, 1), (5, 2, 4, 1)]
 
 
 def test_an_empty_table(documents):
