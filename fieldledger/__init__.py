@@ -11,7 +11,12 @@ from fieldledger.plans.contacts.addresses import (
     split_free_text_addresses,
 )
 from fieldledger.plans.contacts.customers import export_customer_directory, link_customers_by_contact
-from fieldledger.plans.contacts.job_references import find_job_number_in_any_column, resolve_job_numbers
+from fieldledger.plans.contacts.job_references import (
+    find_job_number_in_any_column,
+    lookup_job_contacts,
+    master_refresh_progress,
+    resolve_job_numbers,
+)
 from fieldledger.plans.contacts.master_list import (
     backfill_recent_contacts,
     fan_out_job_contacts,
@@ -41,7 +46,12 @@ from fieldledger.plans.invoices.document_sync import (
     sync_discovered_invoices,
     sync_job_invoices,
 )
-from fieldledger.plans.invoices.list_sync import sync_board_invoices, sync_harvested_invoices, sync_invoice_lists
+from fieldledger.plans.invoices.list_sync import (
+    sync_board_invoices,
+    sync_candidates_or_harvest,
+    sync_harvested_invoices,
+    sync_invoice_lists,
+)
 from fieldledger.plans.invoices.placeholders import create_placeholder_invoices, superseded_placeholders
 from fieldledger.plans.invoices.records import (
     enrich_job_invoices,
@@ -51,9 +61,11 @@ from fieldledger.plans.invoices.records import (
     works_orders_to_invoices,
 )
 from fieldledger.plans.invoices.stored import (
+    aged_receivables,
     backfill_invoice_job_fields,
     invoice_quality_report,
     link_invoice_aliases,
+    lookup_invoice_records,
     lookup_invoices_by_job,
     multi_invoice_jobs,
 )
@@ -61,6 +73,7 @@ from fieldledger.plans.jobs.feed_reports import (
     approx_daily_feed_reach,
     approx_sync_lag_quantiles,
     job_status_histogram,
+    job_types_by_status,
     modification_date_coverage,
     scan_date_mentions,
 )
@@ -101,6 +114,7 @@ from fieldledger.streaming.upserts import stream_contact_backfill, stream_invoic
 __all__ = [
     "Pace",
     "Store",
+    "aged_receivables",
     "append_active_jobs",
     "approx_daily_feed_reach",
     "approx_sync_lag_quantiles",
@@ -142,6 +156,7 @@ __all__ = [
     "job_record",
     "job_status_histogram",
     "job_status_history",
+    "job_types_by_status",
     "json_structure_profile",
     "land_responses",
     "learn_invoice_likelihood",
@@ -149,7 +164,10 @@ __all__ = [
     "likely_invoiced_sample",
     "link_customers_by_contact",
     "link_invoice_aliases",
+    "lookup_invoice_records",
     "lookup_invoices_by_job",
+    "lookup_job_contacts",
+    "master_refresh_progress",
     "merge_job_sources",
     "modification_date_coverage",
     "multi_invoice_jobs",
@@ -185,6 +203,7 @@ __all__ = [
     "sync_board_invoices",
     "sync_board_jobs",
     "sync_candidate_invoices",
+    "sync_candidates_or_harvest",
     "sync_discovered_invoices",
     "sync_harvested_invoices",
     "sync_incremental_invoices",

@@ -88,4 +88,4 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             result.write.parquet(save_to)
         elif shown:
             result.show(shown, truncate=40)
-        return int(name == "full_sync_run" and not result.where("NOT success").isEmpty())
+        return int(name == "full_sync_run" and not result.where(~result["success"]).isEmpty())

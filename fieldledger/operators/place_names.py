@@ -1,6 +1,6 @@
 """Finding known names inside free text by equi-joins, so that both sides may be of any size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldledger.operators.dedupe import first_per_key
@@ -15,7 +15,8 @@ def longest_names(texts: DataFrame, key: str, text: str, names: DataFrame) -> Da
 
     Among equally long names, the one that occurs latest wins. Every position of a text is joined to
     the lengths of the names that open with the characters there, and the pieces of those lengths
-    are joined to the names. No text is ever compared with the whole list.
+    are joined to the names. No text is ever compared with the whole list, and a text is joined to
+    its positions only once they are gathered in one row.
     """
     known, small = stage_and_weigh(names.groupBy("name").agg(F.collect_set("kind").alias("kinds")))
     lengths = known.groupBy(F.substring("name", 1, _OPENING).alias("opening")).agg(
@@ -23,18 +24,25 @@ def longest_names(texts: DataFrame, key: str, text: str, names: DataFrame) -> Da
     )
 
     def joined(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
-        return lookup(rows, table, on, spread_by=key, how="inner", small=small)
+        spread = rows.withColumn("_place", F.xxhash64(key, "offset"))
+        return lookup(spread, table, on, spread_by="_place", how="inner", small=small)
 
     # One regular expression yields the characters at every position in a single sweep of the text.
     ahead = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{_OPENING}}}))."), 1)
     opening = F.array_distinct(F.array(*(F.substring("ahead", 1, width) for width in range(1, _OPENING + 1))))
-    openings = texts.select(key, text, F.posexplode(ahead).alias("offset", "ahead")).select(
-        key, text, "offset", F.explode(opening).alias("opening")
+    openings = texts.select(key, F.posexplode(ahead).alias("offset", "ahead")).select(
+        key, "offset", F.explode(opening).alias("opening")
     )
-    pieces = (
+    candidates = (
         joined(openings, lengths, "opening")
-        .withColumn("length", F.explode("lengths"))
-        .select(key, "offset", F.substr(text, F.col("offset") + 1, "length").alias("name"))
+        .select(key, "offset", F.explode("lengths").alias("length"))
+        .groupBy(key)
+        .agg(F.collect_list(F.struct("offset", "length")).alias("places"))
     )
+
+    def piece(place: Column) -> Column:
+        return F.struct(place.offset.alias("offset"), F.substr(text, place.offset + 1, place.length).alias("name"))
+
+    pieces = candidates.join(texts.select(key, text), key).select(key, F.inline(F.transform("places", piece)))
     found = joined(pieces, known, "name").withColumn("kind", F.explode("kinds"))
     return first_per_key(found, [key, "kind"], [F.length("name").desc(), F.desc("offset")]).select(key, "kind", "name")

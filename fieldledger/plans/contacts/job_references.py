@@ -1,22 +1,35 @@
-"""Finding out which job a hand-edited master-list row means."""
+"""Finding out which job a hand-typed number means, and what is known about it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldledger.functions.contacts import EMAIL, JOB_RULE, channel_values, job_contacts
 from fieldledger.functions.job_numbers import PREFIX, without_prefix
-from fieldledger.functions.values import filled
+from fieldledger.functions.values import as_text, column, filled, first_text, join_filled, named, or_empty
 from fieldledger.operators.cells import matching_cells
+from fieldledger.operators.dedupe import ARRIVAL, first_per_key
 from fieldledger.operators.lookup import lookup
+from fieldledger.operators.staging import stage
+from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run
-from fieldledger.sinks.targets import MASTER_LIST
-from fieldledger.sources.documents import look_up_documents
+from fieldledger.sinks.targets import JOBS, MASTER_LIST
+from fieldledger.sources.documents import look_up_documents, response_problem
+
+_ADDRESS_PARTS = ("address_1", "address_2", "address_suburb", "address_city", "address_region", "address_postcode")
+
+
+def _spelling(typed: str) -> Column:
+    """A typed job number without outer spaces, and with its prefix in upper case."""
+    return F.regexp_replace(F.trim(typed), f"(?i)^{PREFIX}", PREFIX)
 
 
 def resolve_job_numbers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resolve what was typed as job number, be it padded, in lower case, bare digits or the source's id."""
     run = Run(spark, input_dir, output_dir)
-    spelling = F.regexp_replace(F.trim("job_number"), f"(?i)^{PREFIX}", PREFIX)
-    typed = run.table(MASTER_LIST.name).select("record_id", spelling.alias("spelling"))
+    typed = run.table(MASTER_LIST.name).select("record_id", _spelling("job_number").alias("spelling"))
     bare = filled(without_prefix("spelling"))
     display = F.concat(F.lit(PREFIX), bare)
     return look_up_documents(typed, "spelling", run.table("job_details"), F.col("job_id")).select(
@@ -29,6 +42,107 @@ def resolve_job_numbers(spark: SparkSession, input_dir: str, output_dir: str | N
     )
 
 
+def lookup_job_contacts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, job_numbers: Sequence[str] = ()
+) -> DataFrame:
+    """Status, addresses and every email and phone of some hand-typed job numbers, or of all in the jobs table.
+
+    No target is changed. The documents found are saved as JSON in `looked_up_jobs`, and the numbers that
+    name no job are listed in `unknown_job_numbers`.
+    """
+    with Run(spark, input_dir, output_dir).step("job-contacts") as step:
+        if job_numbers:
+            typed = spark.createDataFrame([(number,) for number in job_numbers], "job_number string")
+        else:
+            typed = step.run.table(JOBS.name)
+        asked = typed.select(F.col("job_number").alias("asked_number")).where(F.col("asked_number") != "").distinct()
+        details, document = step.run.table("job_details"), F.struct("job_id", "payload")
+        answers = stage(look_up_documents(asked, _spelling("asked_number"), details, document, "asked_number")).rows
+
+        is_found = F.isnotnull("found")
+        saved = step.replace("looked_up_jobs", answers.where(is_found).select("asked_number", "found.*"), None, "json")
+        unknown = step.replace("unknown_job_numbers", answers.where(~is_found).select("asked_number"))
+        step.report(found=saved, not_found=unknown)
+
+    job = F.col("found.payload.job_card.job")
+    beside = F.when(or_empty(job.site_address_text) == "", F.col("found.payload.site_contact"))
+    contacts = {role: column(contact) for role, contact in job_contacts(job).items()}
+    contacts["site"] = F.ifnull(job.site_address, beside)
+    lines = {role: join_filled(", ", *(contact[part] for part in _ADDRESS_PARTS)) for role, contact in contacts.items()}
+    shown = {
+        "job_id": F.col("found.job_id"),
+        "job_number": first_text(job.internal_id, as_text(job.internal_job_id), default="Unknown"),
+        "job_status": first_text(job.job_status, job.status_name, default="Unknown"),
+        "customer_name": first_text(job.customer_full_name, job.customer_name, default="Unknown"),
+        "site_address": F.nvl2(contacts["site"], lines["site"], first_text(job.site_address_text, default="Unknown")),
+        "billing_address": F.when(contacts["billing"].address_1 != "", lines["billing"]).otherwise(""),
+    }
+    for role, contact in contacts.items():
+        shown[f"{role}_name"] = F.trim(F.concat_ws(" ", contact.first_name, contact.last_name))
+        shown[f"{role}_emails"] = F.ifnull(channel_values(contact, EMAIL), F.array())
+        shown[f"{role}_phones"] = F.ifnull(channel_values(contact, JOB_RULE.phone_kinds(role)), F.array())
+    return answers.select("asked_number", *named({name: F.when(is_found, value) for name, value in shown.items()}))
+
+
+def master_refresh_progress(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    start: datetime = DEFAULT_RUN_TIME - timedelta(days=1),
+    interval_minutes: int = 15,
+) -> DataFrame:
+    """How far a refresh of the master list had come at each interval since its start, and how long it still needed.
+
+    A record is done at the first answer about its job since the start, even a failed one. Records that name
+    no known job are `unresolved` and are not waited for. The estimate assumes the pace so far.
+    """
+    if interval_minutes < 1:
+        raise ValueError("interval_minutes must be at least 1")
+    interval = timedelta(minutes=interval_minutes)
+    ticks, interval_micros = max((run_time - start) // interval, 0), interval // timedelta(microseconds=1)
+    start_micros = F.unix_micros(F.lit(start))
+
+    records = resolve_job_numbers(spark, input_dir, output_dir).groupBy("job_id").agg(F.count("*").alias("records"))
+    answers = Run(spark, input_dir, output_dir).table("job_details").where(F.col("fetched_at") >= F.lit(start))
+    first_answers = first_per_key(answers, ["job_id"], ARRIVAL).select(
+        "job_id",
+        F.greatest(F.ceil((F.unix_micros("fetched_at") - start_micros) / interval_micros), F.lit(1)).alias("tick"),
+        response_problem().isNotNull().alias("has_failed"),
+    )
+    # Tick 0 gathers the records that are still open at the run time.
+    is_done = F.col("tick") <= ticks
+    counts = records.join(first_answers, "job_id", "left").select(
+        F.when(is_done, F.col("tick")).otherwise(0).alias("tick"),
+        F.when(F.isnotnull("job_id"), F.col("records")).alias("total"),
+        F.when(F.isnull("job_id"), F.col("records")).alias("unresolved"),
+        F.when(is_done, F.col("records")).alias("processed"),
+        F.when(is_done & F.col("has_failed"), F.col("records")).alias("failed"),
+    )
+    by_tick = (
+        counts.unionByName(spark.range(ticks + 1).toDF("tick"), allowMissingColumns=True)
+        .groupBy("tick")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[1:]))
+    )
+
+    # There is one row per tick, so the windows are as small as the result.
+    so_far = Window.orderBy("tick")
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    spans = {"total": overall, "unresolved": overall, "processed": so_far, "failed": so_far}
+    remaining, elapsed = F.col("total") - F.col("processed"), (F.col("tick") * interval_minutes).cast("double")
+    return (
+        by_tick.withColumns({name: F.sum(name).over(span) for name, span in spans.items()})
+        .where(F.col("tick") > 0)
+        .select(
+            F.timestamp_micros(start_micros + F.col("tick") * interval_micros).alias("as_of"),
+            *spans,
+            remaining.alias("remaining"),
+            elapsed.alias("elapsed_minutes"),
+            F.try_divide(remaining * elapsed, "processed").alias("remaining_minutes"),
+        )
+    )
+
+
 def find_job_number_in_any_column(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """For every job number of the feed, the master-list records that hold it, even if in the wrong column."""
     run = Run(spark, input_dir, output_dir)

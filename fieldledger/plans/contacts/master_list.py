@@ -14,6 +14,7 @@ from fieldledger.operators.dedupe import ARRIVAL, latest
 from fieldledger.operators.lookup import lookup, lookup_usually_small, narrow_to_ids
 from fieldledger.operators.merge import maintained_records, missing_columns, overwritten, select_present, shared_columns
 from fieldledger.operators.ordering import number_rows
+from fieldledger.operators.staging import Written
 from fieldledger.plans.jobs.polling import EDIT_MINUTES, LOOKBACK_MINUTES, chosen_numbers
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run
@@ -79,26 +80,32 @@ def backfill_recent_contacts(
     """
     with Run(spark, input_dir, output_dir, run_time).sync_step("contact-backfill") as step:
         chosen = chosen_numbers(step.run, lookback_minutes, edit_minutes, known_numbers)
-        jobs = chosen.rows.withColumn("digits", without_prefix("job_number"))
-        details = narrow_to_ids(
-            step.run.table("job_details").withColumn("number", F.col(f"{JOB}.internal_job_id")),
-            jobs.select(F.col("digits").try_cast("bigint").alias("number")).distinct(),
-            "number",
-            chosen.count,
-        )
-        values = documents_by_digits(details).select("digits", backfill_values().alias("found"))
-        found = jobs.join(values, "digits", "left").drop("digits")
-        stored, found = MASTER_LIST.read_near(step.run, found)
-        rows = lookup_usually_small(stored, found, "job_number", "record_id", how="inner")
-
-        outcome = F.when(~lacks_essentials(), "skipped").when(F.isnull("found"), "failed").otherwise("updated")
-        written = update_in_place(step, MASTER_LIST, rows, outcome, _OUTCOMES, few=True)
+        rows = rows_to_backfill(step.run, chosen)
+        written = update_in_place(step, MASTER_LIST, rows, backfill_outcome(), _OUTCOMES, few=True)
         counts = _jobs_by_outcome(written)
         step.report(jobs=counts | {"not_found": chosen.count - sum(counts.values())})
         shown = ["customer_name", "site_address", "site_contact_name", "site_contact_email", "site_contact_phone"]
         return select_present(written, "record_id", "job_number", *shown, "outcome")
 
 
+def rows_to_backfill(run: Run, chosen: Written) -> DataFrame:
+    """The master-list rows of the chosen job numbers, with what their job's document offers as `found`."""
+    jobs = chosen.rows.withColumn("digits", without_prefix("job_number"))
+    details = narrow_to_ids(
+        run.table("job_details").withColumn("number", F.col(f"{JOB}.internal_job_id")),
+        jobs.select(F.col("digits").try_cast("bigint").alias("number")).distinct(),
+        "number",
+        chosen.count,
+    )
+    values = documents_by_digits(details).select("digits", backfill_values().alias("found"))
+    stored, found = MASTER_LIST.read_near(run, jobs.join(values, "digits", "left").drop("digits"))
+    return lookup_usually_small(stored, found, "job_number", "record_id", how="inner")
+
+
+def backfill_outcome() -> Column:
+    return F.when(~lacks_essentials(), "skipped").when(F.isnull("found"), "failed").otherwise("updated")
+
+
 def _jobs_by_outcome(rows: DataFrame) -> dict[str, int]:
     """How many distinct job numbers had each outcome. A job counts as skipped only if all its rows were."""
     attempt = F.max(F.nullif("outcome", F.lit("skipped")))

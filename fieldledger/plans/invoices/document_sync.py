@@ -18,7 +18,7 @@ from fieldledger.functions.values import as_text, contains_any, first_positive,
 from fieldledger.operators.dedupe import ARRIVAL, descending, first_per_key, latest
 from fieldledger.operators.lookup import lookup
 from fieldledger.operators.merge import last_per_key
-from fieldledger.operators.staging import stage
+from fieldledger.operators.staging import Written, stage
 from fieldledger.plans.invoices.records import canonical_record, columns_without_document, job_columns
 from fieldledger.plans.jobs.selection import FALLBACK_JOBS, creation_order
 from fieldledger.settings import DEFAULT_RUN_TIME
@@ -51,35 +51,40 @@ def sync_job_invoices(
 
 
 def write_job_invoices(step: Step) -> DataFrame:
-    responses = latest(successful(step.run.table("job_details")), "job_id").select(
-        "job_id", "payload.invoices", (F.col(f"{JOB}.brief_description") != "").alias("is_described")
-    )
-    jobs = _jobs_in_billing(step).where(F.col("job_number") != "").join(responses, "job_id")
-    listed = jobs.select("*", F.posexplode_outer("invoices").alias("position", "invoice"))
-
-    real = {"invoice_number": fields.step_number("invoice")} | fields.step_columns("invoice", step.run.date)
-    stand_in = fields.placeholder_columns("job_number", step.run.date)
-    either = {name: F.nvl2("position", real[name], stand_in[name]) for name in real}
-    invoices = listed.where(F.isnotnull("position") | F.col("is_described")).select(
-        "job_id", "position", "job_number", *named(either)
-    )
-    return upsert_from_documents(step, invoices, erasable=["due_date"]).select(
+    jobs = job_statuses(step.run)
+    step.replace("job_status_counts", jobs.rows.groupBy("status").agg(F.count("*").alias("job_count")))
+    step.report(jobs=jobs.count, **jobs.figures)
+    return upsert_from_documents(step, invoices_of_billed_jobs(step.run, jobs), erasable=["due_date"]).select(
         "invoice_number", "job_number", "total", "amount_paid", "invoice_status", "due_date", "outcome"
     )
 
 
-def _jobs_in_billing(step: Step) -> DataFrame:
-    """The jobs with a billing status or, if no status sounds like one, the newest jobs."""
-    summaries = current_jobs(step.run.table("job_feed")).select(
+def job_statuses(run: Run) -> Written:
+    """Each job's number and status, with the count of `jobs_in_billing`."""
+    summaries = current_jobs(run.table("job_feed")).select(
         "job_id", job_number().alias("job_number"), job_status(default="Unknown").alias("status"), "created_at"
     )
-    in_billing = contains_any("status", BILLING_TERMS)
-    jobs = stage(summaries, {"jobs_in_billing": F.count_if(in_billing)})
-    step.replace("job_status_counts", jobs.rows.groupBy("status").agg(F.count("*").alias("job_count")))
-    step.report(jobs=jobs.count, **jobs.figures)
+    return stage(summaries, {"jobs_in_billing": F.count_if(contains_any("status", BILLING_TERMS))})
+
+
+def invoices_of_billed_jobs(run: Run, jobs: Written) -> DataFrame:
+    """The invoices, or a placeholder, of the jobs with a billing status. If none has one, of the newest jobs."""
     if jobs.figures["jobs_in_billing"]:
-        return jobs.rows.where(in_billing)
-    return jobs.rows.orderBy(creation_order().desc(), "job_id").limit(FALLBACK_JOBS)
+        chosen = jobs.rows.where(contains_any("status", BILLING_TERMS))
+    else:
+        chosen = jobs.rows.orderBy(creation_order().desc(), "job_id").limit(FALLBACK_JOBS)
+    responses = latest(successful(run.table("job_details")), "job_id").select(
+        "job_id", "payload.invoices", (F.col(f"{JOB}.brief_description") != "").alias("is_described")
+    )
+    answered = chosen.where(F.col("job_number") != "").join(responses, "job_id")
+    listed = answered.select("*", F.posexplode_outer("invoices").alias("position", "invoice"))
+
+    real = {"invoice_number": fields.step_number("invoice")} | fields.step_columns("invoice", run.date)
+    stand_in = fields.placeholder_columns("job_number", run.date)
+    either = {name: F.nvl2("position", real[name], stand_in[name]) for name in real}
+    return listed.where(F.isnotnull("position") | F.col("is_described")).select(
+        "job_id", "position", "job_number", *named(either)
+    )
 
 
 def sync_discovered_invoices(
@@ -126,30 +131,34 @@ def sync_candidate_invoices(
     claimed or paid although their document has no invoices.
     """
     with Run(spark, input_dir, output_dir, run_time).sync_step("candidate-invoices") as step:
-        details = step.run.table("job_details")
-        lacks_document = F.isnull("row_id")
-        lacks_invoices = F.col("has_amounts") & ~F.col("has_invoices")
-        gaps = {"candidates_without_document": lacks_document, "billed_jobs_without_invoices": lacks_invoices}
-        candidates = stage(
-            _candidates(step.run.table("job_feed"), details), {name: F.count_if(gap) for name, gap in gaps.items()}
-        )
-        step.report(candidates=candidates.count, **candidates.figures)
-        for name, gap in gaps.items():
-            step.replace(name, candidates.rows.where(gap).select("job_id", "job_number", "tier"))
-
-        # Of the candidates that share a document only the newest can win, so it alone is joined to it.
-        readers = first_per_key(candidates.rows.where("has_invoices"), ["row_id"], descending("job_id"))
-        held = documents(details).select("row_id", "payload.invoices", *named(job_columns()))
-        invoices = (
-            readers.select("row_id", "job_id", "tier")
-            .join(held, "row_id")
-            .select("*", F.posexplode("invoices").alias("position", "invoice"))
-            .withColumns({"invoice_number": fields.listed_number("invoice"), **fields.listed_columns("invoice")})
-            .drop("invoices", "invoice")
-        )
-        return upsert_from_documents(step, invoices, erasable=["invoice_date"]).select(
-            "invoice_number", "job_id", "tier", "amount_paid", "total", "invoice_status", "customer_name", "outcome"
-        )
+        return write_candidate_invoices(step)
+
+
+def write_candidate_invoices(step: Step) -> DataFrame:
+    details = step.run.table("job_details")
+    lacks_document = F.isnull("row_id")
+    lacks_invoices = F.col("has_amounts") & ~F.col("has_invoices")
+    gaps = {"candidates_without_document": lacks_document, "billed_jobs_without_invoices": lacks_invoices}
+    candidates = stage(
+        _candidates(step.run.table("job_feed"), details), {name: F.count_if(gap) for name, gap in gaps.items()}
+    )
+    step.report(candidates=candidates.count, **candidates.figures)
+    for name, gap in gaps.items():
+        step.replace(name, candidates.rows.where(gap).select("job_id", "job_number", "tier"))
+
+    # Of the candidates that share a document only the newest can win, so it alone is joined to it.
+    readers = first_per_key(candidates.rows.where("has_invoices"), ["row_id"], descending("job_id"))
+    held = documents(details).select("row_id", "payload.invoices", *named(job_columns()))
+    invoices = (
+        readers.select("row_id", "job_id", "tier")
+        .join(held, "row_id")
+        .select("*", F.posexplode("invoices").alias("position", "invoice"))
+        .withColumns({"invoice_number": fields.listed_number("invoice"), **fields.listed_columns("invoice")})
+        .drop("invoices", "invoice")
+    )
+    return upsert_from_documents(step, invoices, erasable=["invoice_date"]).select(
+        "invoice_number", "job_id", "tier", "amount_paid", "total", "invoice_status", "customer_name", "outcome"
+    )
 
 
 def _candidates(feed: DataFrame, details: DataFrame) -> DataFrame:

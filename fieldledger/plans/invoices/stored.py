@@ -1,21 +1,40 @@
 """Completing, looking up and auditing the invoices that are already stored."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.functions.job_numbers import search_term
-from fieldledger.functions.values import MONEY_SUM, any_of, as_text, filled, first_text, or_empty
+from fieldledger.functions.times import text_date
+from fieldledger.functions.values import (
+    MONEY_SUM,
+    any_of,
+    as_text,
+    filled,
+    first_nonzero,
+    first_text,
+    holds,
+    named,
+    or_empty,
+)
 from fieldledger.operators.cells import profile_columns
 from fieldledger.operators.components import connected_components
-from fieldledger.operators.dedupe import first_per_key
+from fieldledger.operators.dedupe import ARRIVAL, first_per_key, latest
 from fieldledger.operators.lookup import lookup
 from fieldledger.operators.merge import missing_columns, select_present
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run
 from fieldledger.sinks.targets import INVOICES, MASTER_LIST, update_in_place
+from fieldledger.sources.tables import read_table
+
+# The columns that could identify an invoice.
+IDENTIFIER_COLUMNS = ("invoice_number", "invoice_id", "public_id", "invoice_reference", "id")
+# A job's invoices are sorted in parts that span this many record ids.
+RECORD_IDS_PER_PART = 100_000
+# Each age band of a receivable, with the most days overdue that it takes.
+AGE_BANDS = {"not_due": 0, "overdue_1_30": 30, "overdue_31_60": 60, "overdue_61_90": 90}
 
 
 def backfill_invoice_job_fields(
@@ -46,8 +65,8 @@ def backfill_invoice_job_fields(
 def invoice_quality_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile every column of the invoices table, to see which are filled and which could identify an invoice.
 
-    The report names missing key columns and the column to sync on: of those that the source can
-    supply, the one with the most distinct values. Jobs with several invoices are listed in a table.
+    The report names missing key columns and the column to sync on: of the identifier columns,
+    the one with the most distinct values. Jobs with several invoices are listed in a table.
     """
     with Run(spark, input_dir, output_dir).step("invoice-quality") as step:
         invoices = step.run.table(INVOICES.name)
@@ -55,7 +74,7 @@ def invoice_quality_report(spark: SparkSession, input_dir: str, output_dir: str
         if not missing:
             step.replace("multi_invoice_jobs", _jobs_with_several(invoices))
         profile = step.replace("invoice_profile", profile_columns(invoices)).result().rows
-        telling = profile.where((F.col("column_name") != "record_id") & (F.col("distinct_values") > 0))
+        telling = profile.where(F.lower("column_name").isin(*IDENTIFIER_COLUMNS) & (F.col("distinct_values") > 0))
         best = telling.orderBy(F.desc("distinct_values"), F.col("column_name") != INVOICES.key, "column_name").first()
         step.report(missing_key_columns=missing, sync_on=best and best.column_name)
         return profile
@@ -81,46 +100,76 @@ def _jobs_with_several(invoices: DataFrame) -> DataFrame:
     )
 
 
-def lookup_invoices_by_job(
+def lookup_invoice_records(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     job_numbers: Sequence[str] = (),
     invoice_numbers: Sequence[str] = (),
 ) -> DataFrame:
-    """The stored invoices of each wanted job, as complete lists in record order.
+    """The stored invoices of the wanted jobs, one row each, however many a job has.
 
     Wanted are the `job_numbers`, or the jobs holding the `invoice_numbers` with only those invoices,
     or else all jobs of the master list; if that is empty, all jobs that have an invoice.
+    """
+    return _wanted_invoices(Run(spark, input_dir, output_dir), job_numbers, invoice_numbers)[1]
 
-    A job's lists are one row, so they must fit in one task. Only their two narrow fields are
-    shuffled. For a job too large even for that, filter the table, which `Store.read` gives as rows.
+
+def lookup_invoices_by_job(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    job_numbers: Sequence[str] = (),
+    invoice_numbers: Sequence[str] = (),
+) -> DataFrame:
+    """Like `lookup_invoice_records`, but one row per wanted job with complete lists in record order.
+
+    A job's invoices are sorted in parts by many tasks, and the last task only joins the parts. The lists
+    must still fit in one row.
     """
-    run = Run(spark, input_dir, output_dir)
+    wanted, invoices = _wanted_invoices(Run(spark, input_dir, output_dir), job_numbers, invoice_numbers)
+    parts = invoices.groupBy("job_number", F.floor(F.col("record_id") / RECORD_IDS_PER_PART).alias("part")).agg(
+        F.sort_array(F.collect_list(F.struct("record_id", "invoice_number"))).alias("records")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("part", "records")))
+    by_job = parts.groupBy("job_number").agg(F.flatten(in_order["records"]).alias("records"))
+    return wanted.join(by_job, "job_number", "left").select(
+        "job_number",
+        F.zeroifnull(F.array_size("records")).cast("bigint").alias("record_count"),
+        F.ifnull("records.record_id", F.array()).alias("record_ids"),
+        F.ifnull("records.invoice_number", F.array()).alias("invoice_numbers"),
+    )
+
+
+def _wanted_invoices(
+    run: Run, job_numbers: Sequence[str], invoice_numbers: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct wanted job numbers, and their invoices."""
     numbered = F.col("job_number") != ""
-    invoices = run.table(INVOICES.name).where(numbered)
-    wanted = run.table(MASTER_LIST.name).where(numbered)
+    invoices = run.table(INVOICES.name).where(numbered).select("job_number", "record_id", "invoice_number")
     if invoice_numbers:
-        wanted = invoices = invoices.where(F.col("invoice_number").isin(*invoice_numbers))
+        invoices = invoices.where(F.col("invoice_number").isin(*invoice_numbers))
     if job_numbers:
-        invoices = invoices.where(F.col("job_number").isin(*job_numbers))
-        wanted = spark.createDataFrame([(number,) for number in job_numbers], "job_number string")
-    elif wanted.isEmpty():
-        wanted = invoices
+        wanted = run.spark.createDataFrame([(number,) for number in set(job_numbers)], "job_number string")
+        return wanted, invoices.where(F.col("job_number").isin(*job_numbers))
+    if invoice_numbers or (listed := run.table(MASTER_LIST.name).where(numbered)).isEmpty():
+        return invoices.select("job_number").distinct(), invoices
+    wanted = listed.select("job_number").distinct()
+    return wanted, lookup(invoices, wanted, "job_number", spread_by="record_id", how="inner")
+
+
+def _aliases() -> Column:
+    """The identifiers of a feed row."""
+    ids = [as_text(F.nullifzero(name)) for name in ("id", "invoice_id")]
+    numbers = [filled(F.trim(name)) for name in ("public_id", "invoice_number", "doc_number")]
+    return F.array_compact(F.array(*ids, *numbers))
 
-    records = F.sort_array(F.collect_list(F.struct("record_id", "invoice_number"))).alias("records")
-    by_job = invoices.groupBy("job_number").agg(F.count("*").alias("record_count"), records)
-    return (
-        wanted.select("job_number")
-        .distinct()
-        .join(by_job, "job_number", "left")
-        .select(
-            "job_number",
-            F.zeroifnull("record_count").alias("record_count"),
-            F.ifnull("records.record_id", F.array()).alias("record_ids"),
-            F.ifnull("records.invoice_number", F.array()).alias("invoice_numbers"),
-        )
-    )
+
+def _invoice_keys(feed: DataFrame) -> DataFrame:
+    """Every `alias` with its `invoice_key`, the smallest alias that a chain of feed rows links it to."""
+    rows = feed.select(_aliases().alias("aliases"))
+    links = rows.select(F.explode("aliases").alias("alias"), F.array_min("aliases").alias("smallest"))
+    return connected_components(links).toDF("alias", "invoice_key")
 
 
 def link_invoice_aliases(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -130,12 +179,7 @@ def link_invoice_aliases(spark: SparkSession, input_dir: str, output_dir: str |
     stored record means that different syncs stored the same invoice under different numbers.
     """
     run = Run(spark, input_dir, output_dir)
-    ids = [as_text(F.nullifzero(name)) for name in ("id", "invoice_id")]
-    numbers = [filled(F.trim(name)) for name in ("public_id", "invoice_number", "doc_number")]
-    rows = run.table("invoice_feed").select(F.array_compact(F.array(*ids, *numbers)).alias("aliases"))
-    links = rows.select(F.explode("aliases").alias("alias"), F.array_min("aliases").alias("smallest"))
-    aliases = connected_components(links).toDF("alias", "invoice_key")
-
+    aliases = _invoice_keys(run.table("invoice_feed"))
     stored = run.table(INVOICES.name).groupBy(F.trim("invoice_number").alias("alias")).count()
     groups = (
         aliases.join(stored, "alias", "left")
@@ -144,3 +188,41 @@ def link_invoice_aliases(spark: SparkSession, input_dir: str, output_dir: str |
     )
     linked = lookup(aliases, groups, "invoice_key", spread_by="alias")
     return linked.select("alias", "invoice_key", "alias_count", "stored_records")
+
+
+def aged_receivables(spark: SparkSession, input_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """What each customer still owes on the run's UTC date, by how long it is overdue.
+
+    An invoice counts once, in its latest state, whatever identifiers it came under. Drafts and paid or
+    voided invoices are not owed. Invoices whose job names no customer are summed under a null one.
+    """
+    feed = read_table(spark, input_dir, "invoice_feed")
+    billed = F.zeroifnull(first_nonzero("total", "claim_amount_incl_tax", "amount"))
+    states = feed.select(
+        *ARRIVAL,
+        F.array_min(_aliases()).alias("alias"),
+        (billed - F.zeroifnull(first_nonzero("amount_paid", "paid_amount"))).alias("balance"),
+        F.lower(F.trim("status")).isin("draft", "paid", "voided").alias("is_closed"),
+        F.date_diff(F.lit(run_time.astimezone(UTC).date()), text_date("due_date")).alias("days_overdue"),
+        filled("job_number").alias("job_number"),
+    )
+    current = latest(latest(states, "alias").join(_invoice_keys(feed), "alias"), "invoice_key")
+    open_invoices = current.where((F.col("balance") > 0) & ~holds("is_closed"))
+
+    jobs = read_table(spark, input_dir, "job_feed").where(F.isnotnull("customer_id") & F.isnotnull("internal_id"))
+    customers = latest(jobs, "internal_id").select(F.col("internal_id").alias("job_number"), "customer_id")
+    days = F.col("days_overdue")
+    band = F.coalesce(
+        F.when(days.isNull(), "undated"),
+        *(F.when(days <= most, name) for name, most in AGE_BANDS.items()),
+        F.lit("overdue_over_90"),
+    )
+    by_band = {
+        name: F.sum(F.when(band == name, F.col("balance")).otherwise(0)).cast(MONEY_SUM)
+        for name in (*AGE_BANDS, "overdue_over_90", "undated")
+    }
+    return (
+        lookup(open_invoices, customers, "job_number", spread_by="row_id")
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("open_invoices"), *named({"outstanding": F.sum("balance").cast(MONEY_SUM)} | by_band))
+    )

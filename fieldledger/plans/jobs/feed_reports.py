@@ -21,11 +21,22 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2000
 
 
-def job_status_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How many jobs are in each status, most common first, with the job types seen there."""
+def job_types_by_status(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many jobs there are of each status and job type, one row per pair. Jobs without a type have a null one."""
     jobs = current_jobs(read_table(spark, input_dir, "job_feed"))
-    counts = jobs.groupBy(job_status(default="Unknown").alias("status")).agg(
-        F.count("*").alias("job_count"), F.sort_array(F.collect_set(filled("job_type_name"))).alias("job_types")
+    pair = [job_status(default="Unknown").alias("status"), filled("job_type_name").alias("job_type")]
+    return jobs.groupBy(*pair).agg(F.count("*").alias("job_count"))
+
+
+def job_status_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many jobs are in each status, most common first, with the job types seen there.
+
+    A status's types are one list, which must fit in a row. `job_types_by_status` has no such limit.
+    """
+    counts = (
+        job_types_by_status(spark, input_dir)
+        .groupBy("status")
+        .agg(F.sum("job_count").alias("job_count"), F.sort_array(F.collect_list("job_type")).alias("job_types"))
     )
     # Statuses are free text, so their number has no bound that would allow ranking them in one task.
     ranked, _ = number_rows(counts, [F.desc("job_count"), "status"], "rank")

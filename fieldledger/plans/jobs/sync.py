@@ -203,7 +203,9 @@ def _upsert_by_id(step: Step, jobs: DataFrame, few: bool = False) -> DataFrame:
     written = upsert(step, JOBS, winners, erasable=["created_date"], few=few)
     step.report(**staged.figures, superseded=staged.count - sum(staged.figures.values()) - written.count)
 
-    by_number = written.changes.selectExpr("job_number", "job_id AS winner", "record_id", "previous_status", "outcome")
+    by_number = written.changes.select(
+        "job_number", F.col("job_id").alias("winner"), "record_id", "previous_status", "outcome"
+    )
     won = F.when(F.col("job_id") == F.col("winner"), F.col("outcome")).otherwise("superseded")
     matched = lookup(staged.rows, by_number, "job_number", spread_by="job_id")
     return matched.withColumn("outcome", F.ifnull("obstacle", won))

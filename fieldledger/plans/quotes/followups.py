@@ -28,7 +28,7 @@ def export_quote_followups(
 ) -> DataFrame:
     """Write the day's call list: quotes sent `days_ago` local days before the run and still unanswered.
 
-    With `days_ago` 0, quotes of any day are listed. Each run time has its own JSON export.
+    With `days_ago` 0, quotes sent on any day are listed. Each run time has its own JSON export.
     """
     with Run(spark, input_dir, output_dir, run_time).step("quote-followups") as step:
         run, cards = step.run, step.run.table("job_cards")
@@ -40,6 +40,7 @@ def export_quote_followups(
         step.report(jobs_without_quote=step.replace("jobs_without_quote", unquoted))
 
         sent = cards.select("job_id", "quote_id", "customer", instant("quote_published_at").alias("quote_sent_at"))
+        sent = sent.where(F.isnotnull("quote_sent_at"))
         if days_ago:
             day = run.time.astimezone(ZoneInfo(SOURCE_ZONE)).date() - timedelta(days=days_ago)
             sent = sent.where(local_date("quote_sent_at") == F.lit(day))

@@ -1,17 +1,23 @@
 """What the run log says about earlier runs."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.functions.invoice_fields import canonical_number
+from fieldledger.functions.job_fields import document_columns
 from fieldledger.functions.job_numbers import job_number
-from fieldledger.functions.values import as_text, filled, holds
-from fieldledger.plans.contacts.master_list import lacks_essentials
+from fieldledger.functions.values import holds
+from fieldledger.plans.contacts.master_list import backfill_outcome, rows_to_backfill
+from fieldledger.plans.invoices.document_sync import invoices_of_billed_jobs, job_statuses
+from fieldledger.plans.jobs.polling import EDIT_MINUTES, LOOKBACK_MINUTES, chosen_numbers
+from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import RUN_LOG, Run
-from fieldledger.sinks.targets import MASTER_LIST
 from fieldledger.sources.board import staged_job_ids
+from fieldledger.sources.documents import per_job
+from fieldledger.sources.job_lists import listed_jobs
+from fieldledger.sources.responses import good_rows
 
 
 def run_log_rollup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -34,19 +40,35 @@ def run_log_rollup(spark: SparkSession, input_dir: str, output_dir: str | None =
     return runs.withColumn("seconds_per_record", F.try_divide("total_seconds", "records"))
 
 
-def sync_time_estimate(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """How many records each step has before it, and how many minutes they would take at the step's logged speed."""
-    run = Run(spark, input_dir, output_dir)
-    work = {
-        "active-jobs": (run.table("job_feed"), filled(job_number())),
-        "board-jobs": (staged_job_ids(run.table("api_responses")), as_text("job_id")),
-        "invoices": (run.table("invoice_feed"), canonical_number()),
-        "contact-backfill": (run.table(MASTER_LIST.name).where(lacks_essentials()), filled("job_number")),
-    }
-    pending = [
-        rows.agg(F.lit(name).alias("step_name"), F.count_distinct(key).alias("pending_records"))
-        for name, (rows, key) in work.items()
-    ]
+def _pending_records(run: Run, step_name: str) -> DataFrame:
+    """One row for each record that a step would write, chosen as the step chooses them."""
+    responses = run.table("api_responses")
+    if step_name == "contact-backfill":
+        rows = rows_to_backfill(run, chosen_numbers(run, LOOKBACK_MINUTES, EDIT_MINUTES, ()))
+        return rows.where(backfill_outcome() == "updated")
+    if step_name == "active-jobs":
+        keys = good_rows(listed_jobs(responses)).select(job_number().alias("key"))
+    elif step_name == "board-jobs":
+        numbers = per_job(run.table("job_details"), document_columns("job", run.date)["job_number"].alias("key"))
+        keys = numbers.join(staged_job_ids(responses).select("job_id").distinct(), "job_id").select("key")
+    else:
+        keys = invoices_of_billed_jobs(run, job_statuses(run)).select(F.col("invoice_number").alias("key"))
+    return keys.where(F.col("key") != "").distinct()
+
+
+def sync_time_estimate(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """How many records each step has before it, and how many minutes they would take at the step's logged speed.
+
+    A step that has already finished for this run time has none.
+    """
+    run = Run(spark, input_dir, output_dir, run_time)
+    pending = []
+    for name in ("active-jobs", "board-jobs", "invoices", "contact-backfill"):
+        is_done = (run.store.progress(name) or {}).get("run_time") == run.time.isoformat()
+        records = spark.range(0) if is_done else _pending_records(run, name)
+        pending.append(records.agg(F.lit(name).alias("step_name"), F.count("*").alias("pending_records")))
     timed = run.table(RUN_LOG).where(F.col("success") & (F.col("total") > 0) & F.isnotnull("duration_seconds"))
     speed = (F.sum("duration_seconds") / F.sum("total")).alias("seconds_per_record")
     steps = reduce(DataFrame.union, pending).join(timed.distinct().groupBy("step_name").agg(speed), "step_name", "left")

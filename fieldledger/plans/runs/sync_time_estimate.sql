@@ -1,13 +1,11 @@
 WITH pending(step_name, pending_records) AS (
-    SELECT 'active-jobs', count(*) FROM @latest_feed_by_number
+    SELECT 'active-jobs', count(*) FROM @sync_active_jobs WHERE outcome IN ('created', 'updated')
     UNION ALL
-    SELECT 'board-jobs', count(DISTINCT job_id) FROM (SELECT unnest(ids) AS job_id FROM @board_sections)
+    SELECT 'board-jobs', count(*) FROM @sync_board_jobs WHERE outcome IN ('created', 'updated')
     UNION ALL
-    SELECT 'invoices', count(DISTINCT @canonical_number(f)) FROM invoice_feed f
+    SELECT 'invoices', count(*) FROM @sync_job_invoices
     UNION ALL
-    SELECT 'contact-backfill', count(DISTINCT nullif(job_number, '')) FROM master_list
-    WHERE (trim(site_address, ' ') <> '' AND trim(site_contact_name, ' ') <> '' AND trim(customer_name, ' ') <> '')
-        IS NOT TRUE
+    SELECT 'contact-backfill', count(*) FROM @backfill_recent_contacts WHERE outcome = 'updated'
 ), speeds AS (
     SELECT step_name, sum(duration_seconds) / sum(total) AS seconds_per_record
     FROM (SELECT DISTINCT * FROM run_log) WHERE success AND total > 0 AND duration_seconds IS NOT NULL

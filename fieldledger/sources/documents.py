@@ -89,14 +89,16 @@ def _spellings(details: DataFrame) -> DataFrame:
     return best.select("_spelling", "row_id", "matched_by")
 
 
-def look_up_documents(rows: DataFrame, spelling: Value, details: DataFrame, found: Column) -> DataFrame:
+def look_up_documents(
+    rows: DataFrame, spelling: Value, details: DataFrame, found: Column, spread_by: str = "record_id"
+) -> DataFrame:
     """Add the column `found` to stored records that name a job by number or id; null if no job answers.
 
     `found` is an expression over a row of `documents`. The kind of match is added as `matched_by`.
     """
 
     def answer(asked: DataFrame) -> DataFrame:
-        values = with_job(details).select("row_id", found.alias("found"))
+        values = documents(details).select("row_id", found.alias("found"))
         return asked.join(_spellings(details), "_spelling").join(values, "row_id").drop("row_id")
 
-    return per_key(rows.withColumn("_spelling", column(spelling)), "_spelling", "record_id", answer).drop("_spelling")
+    return per_key(rows.withColumn("_spelling", column(spelling)), "_spelling", spread_by, answer).drop("_spelling")

@@ -184,13 +184,15 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         row | {"row_id": 1000 + job, "fetched_at": at(0), "job_id": job, "job_status": ("Paid", "Quote Sent")[job % 2]}
         for job, row in enumerate(maker.table("job_feed", 20), 1)
     ]
+    # Chance links all invoices into one, so one more stands alone and is still owed.
+    owed = {"row_id": 1000, "fetched_at": at(0), "invoice_number": "OWED-1", "total": Decimal(5), "job_number": "NW-1"}
     cards = maker.table("job_cards", 40, copies=True)
     due_for_call = {job: {"quote_published_at": "2025-06-23T12:00:00Z"} for job in range(1, 12)}
     return {
         "job_feed": maker.table("job_feed", 260, "fetched_at", copies=True) + last_poll,
         "job_details": maker.table("job_details", 70, "fetched_at", "job_id"),
         "api_responses": maker.responses(),
-        "invoice_feed": maker.table("invoice_feed", 60, "fetched_at", copies=True),
+        "invoice_feed": maker.table("invoice_feed", 60, "fetched_at", copies=True) + [owed],
         "works_orders": [
             order | maker.choice([{}, {"invoices": None}, {"invoice": None, "invoices": None}])
             for order in maker.table("works_orders", 35)

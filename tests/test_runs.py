@@ -96,6 +96,18 @@ def test_a_step_that_succeeds_late_does_not_get_the_last_word(spark, small_busin
     assert rows_of(store().read("target_jobs"), "job_status") == ["Paid"]
 
 
+def test_the_estimate_counts_what_each_step_then_writes(spark, awkward_input, output, store):
+    def pending() -> dict:
+        estimate = fieldledger.sync_time_estimate(spark, awkward_input, output)
+        return dict(rows_of(estimate, "step_name", "pending_records"))
+
+    expected = pending()
+    fieldledger.full_sync_run(spark, awkward_input, output)
+    fieldledger.backfill_recent_contacts(spark, awkward_input, output)
+    assert {name: store().progress(name)["total"] for name in expected} == expected and all(expected.values())
+    assert pending() == dict.fromkeys(expected, 0)
+
+
 def test_weekly_sync_records_its_times_only_when_complete(spark, small_business, output, store, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setitem(full.WEEKLY_STEPS, "weekly-board-jobs", (full.JOBS, failing))
