@@ -53,7 +53,9 @@ def _encode(tokenizer: Tokenizer, texts: list[str], dtype: np.dtype) -> Iterator
         yield from (np.array(encoding.ids, dtype) for encoding in encodings)
 
 
-def _encode_by_word(tokenizer: Tokenizer, token_bytes: np.ndarray, texts: pa.Array, dtype: np.dtype) -> list[np.ndarray]:
+def _encode_by_word(
+    tokenizer: Tokenizer, token_bytes: np.ndarray, texts: pa.Array, dtype: np.dtype
+) -> list[np.ndarray]:
     """Encode each distinct word once, which gives the ids of the whole texts several times faster."""
     data, offsets = flat_bytes(texts)
     chunks = cut_into_chunks(data, offsets, _word_starts(data))

@@ -34,7 +34,7 @@ _END = 0
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each id's bytes and log probability, and a trie of the pieces whose edge `state * 256 + byte` leads to a state."""
+    """Each id's bytes and log probability, and a trie of the pieces that maps `state * 256 + byte` to a state."""
 
     spellings: list[bytes]
     log_probabilities: np.ndarray
@@ -292,9 +292,8 @@ def sample_segmentations(docs: DataFrame, model_file: str, k: int = 2, alpha: fl
     texts = docs.select(
         F.col("doc_id").cast("long"), F.xxhash64("doc_id").alias("key"), F.coalesce("text", F.lit("")).alias("text")
     )
-    return texts.mapInArrow(
-        sample, "doc_id long, rank int, ids array<int>, log_probability double, log_inclusion double, round_trip boolean"
-    )
+    scores = "log_probability double, log_inclusion double"
+    return texts.mapInArrow(sample, f"doc_id long, rank int, ids array<int>, {scores}, round_trip boolean")
 
 
 def decode_pieces(ids: Column, model_file: str) -> Column:

@@ -6,9 +6,10 @@ from bisect import bisect_right
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldledger.operators.ordering import bounds_at_most
 from fieldledger.operators.staging import stage
 
 # How many candidate boundaries one round counts. This bounds what a round sends to the driver.
@@ -29,21 +30,6 @@ class _Bin(NamedTuple):
     rows: int
 
 
-def _constant(values: list[int]) -> Column:
-    return F.from_json(F.lit(json.dumps(values)), "array<bigint>")
-
-
-def _bounds_at_most(key: Column, bounds: list[int]) -> Column:
-    """How many of the sorted bounds do not exceed the key, by binary search."""
-    table = _constant(bounds)
-    steps = [1 << power for power in range(len(bounds).bit_length(), -1, -1)]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda found, step: F.when(F.get(table, found + step - 1) <= key, found + step).otherwise(found),
-    )
-
-
 def _find_splitters(
     keys: DataFrame, everything: _Bin, targets: list[float], allowances: list[float]
 ) -> list[tuple[int, int]]:
@@ -73,7 +59,7 @@ def _find_splitters(
         cuts = max(4, PROBES_PER_ROUND // len(too_wide))
         for wide in too_wide:
             probes.update(wide.lowest + (wide.highest + 1 - wide.lowest) * cut // cuts for cut in range(cuts))
-        histogram = keys.groupBy(_bounds_at_most(F.col("key"), sorted(probes)).alias("bin")).agg(
+        histogram = keys.groupBy(bounds_at_most(F.col("key"), sorted(probes)).alias("bin")).agg(
             F.min("key"), F.max("key"), F.sum("size"), F.count("*")
         )
         bins = sorted(_Bin(*counted[1:]) for counted in histogram.collect())
@@ -113,12 +99,13 @@ def assign_shards(docs: DataFrame, shards: int = 16, tolerance: float = 0.005) -
         splitters = _find_splitters(keys.rows, everything, [cut * part_size for cut in cuts], allowances)
     rows_below = [0] + [rows for _, rows in splitters]
     first_slots = [rows - rows_below[part - part % parts_per_shard] for part, rows in enumerate(rows_below)]
+    first_slot = F.get(F.from_json(F.lit(json.dumps(first_slots)), "array<bigint>"), "part")
 
     in_part = Window.partitionBy("part").orderBy("key", "row.doc_id", "size")
-    placed = keyed.withColumn("part", _bounds_at_most(F.col("key"), [key for key, _ in splitters])).withColumns(
+    placed = keyed.withColumn("part", bounds_at_most(F.col("key"), [key for key, _ in splitters])).withColumns(
         {
             "shard": F.floor(F.col("part") / parts_per_shard).cast("int"),
-            "slot": F.get(_constant(first_slots), "part") + F.row_number().over(in_part) - 1,
+            "slot": first_slot + F.row_number().over(in_part) - 1,
         }
     )
     added = ["size", "shard", "slot"]

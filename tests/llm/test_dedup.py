@@ -19,7 +19,8 @@ def test_copies_meet_whatever_partitions_they_are_in(documents, prose, keep, fan
     for doc_id, text in enumerate(texts):
         group = [other for other, same in enumerate(texts) if (same or "") == (text or "")]
         winner = min(group) if keep == "smallest" else max(group)
-        expected.append((doc_id, winner, len(group), doc_id == winner, hashlib.sha256((text or "").encode()).hexdigest()))
+        digest = hashlib.sha256((text or "").encode()).hexdigest()
+        expected.append((doc_id, winner, len(group), doc_id == winner, digest))
     assert rows_of(found, *found.columns) == expected
 
 
@@ -58,7 +59,8 @@ def test_lines_are_judged_against_their_own_site(documents, prose, monkeypatch,
     docs = documents(list(texts), source=sites, row=sites, site=texts, lines_dropped=sites)
     found = dedup.drop_boilerplate_lines(docs, max_ratio=0.5, min_pages=2)
     assert found.columns == docs.columns
-    assert rows_of(found, "doc_id", "text", "row", "site") == list(zip(range(len(pages)), cleaned, sites, texts, strict=True))
+    expected = zip(range(len(pages)), cleaned, sites, texts, strict=True)
+    assert rows_of(found, "doc_id", "text", "row", "site") == list(expected)
     assert [dropped for _, dropped in rows_of(found, "doc_id", "lines_dropped")] == [1, 2, 1, 1] + [0] * 8 + [1, 1]
 
 

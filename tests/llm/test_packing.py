@@ -59,10 +59,11 @@ def test_ids_are_those_of_the_whole_text(documents, prose, tokenizer_dir, name):
 
 def test_pricing_finds_the_dearest_pattern():
     lengths, prices = np.array([3, 5, 7, 11]), np.array([0.11, 0.24, 0.30, 0.55])
-    fitting = [c for n in range(1, 8) for c in combinations_with_replacement(range(4), n) if lengths[list(c)].sum() <= 23]
+    choices = [list(choice) for count in range(1, 8) for choice in combinations_with_replacement(range(4), count)]
+    fitting = [choice for choice in choices if lengths[choice].sum() <= 23]
     for pattern in _best_patterns(lengths, prices, 23):
         assert lengths[pattern].sum() <= 23
-        assert prices[pattern].sum() == pytest.approx(max(prices[list(c)].sum() for c in fitting if pattern[0] in c))
+        assert prices[pattern].sum() == pytest.approx(max(prices[c].sum() for c in fitting if pattern[0] in c))
 
 
 def test_the_linear_program_reaches_a_textbook_optimum():
@@ -89,7 +90,8 @@ def test_sequences_give_the_documents_back(documents, prose, tokenizer_file):
         for doc_id, start, length in zip(sequence.doc_ids, sequence.starts, sequence.lengths, strict=True):
             found.update((doc_id, start + place, next(ids)) for place in range(length))
         assert list(ids) == [300] * (64 - sequence.n_tokens)
-    assert found == Counter((doc_id, *token) for doc_id, text in rows for token in enumerate(plain_ids(text, tokenizer)))
+    expected = [(doc_id, *token) for doc_id, text in rows for token in enumerate(plain_ids(text, tokenizer))]
+    assert found == Counter(expected)
 
 
 def test_pieces_that_fit_no_pattern_are_cut_instead_of_padded(documents, tokenizer_file):

@@ -22,7 +22,8 @@ def all_segmentations(text: str, model_file: str, alpha: float) -> dict[tuple[in
         heads = [end for end in range(1, len(rest) + 1) if rest[:end] in pieces]
         return [(pieces[rest[:end]], *tail) for end in heads for tail in spell(rest[end:])] if rest else [()]
 
-    weights = {ids: math.exp(alpha * vocabulary.log_probabilities[list(ids)].sum()) for ids in spell(f" {text}".encode())}
+    spellings = spell(f" {text}".encode())
+    weights = {ids: math.exp(alpha * vocabulary.log_probabilities[list(ids)].sum()) for ids in spellings}
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
@@ -47,7 +48,8 @@ def test_samples_follow_the_law_of_drawing_without_replacement(documents, model_
 
 
 def test_odd_texts_survive_the_round_trip(documents, prose, model_file):
-    texts = [None, "", " ", "  two  spaces ", "a\nb\t\r\0", "▁ literal", "日本語🙂𝒳", "<s></s><0x41>", "z" * 5000, prose(30_000)]
+    texts = [None, "", " ", "  two  spaces ", "a\nb\t\r\0", "▁ literal", "日本語🙂𝒳", "<s></s><0x41>"]
+    texts += ["z" * 5000, prose(30_000)]
     docs = documents(texts, ids=["x"] * len(texts), key=[None] * len(texts))
     samples = sample_segmentations(docs, model_file, k=3)
     found = samples.withColumn("decoded", decode_pieces(F.col("ids"), model_file)).collect()

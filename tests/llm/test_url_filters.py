@@ -75,7 +75,8 @@ def test_boundaries_spellings_and_odd_rows(spark, tmp_path, output):
     found = spark.read.parquet(f"{output}/url_verdicts.parquet")
     verdicts = rows_of(found, "url", "fetched_at", "blocked")
     assert len(verdicts) == len(blocked) and {(url, moment): verdict for url, moment, verdict in verdicts} == blocked
-    assert rows_of(found.where(F.col("page_id") == 1), "category", "valid_from", "valid_to") == [("spam", at(0), at(10))]
+    entry = rows_of(found.where(F.col("page_id") == 1), "category", "valid_from", "valid_to")
+    assert entry == [("spam", at(0), at(10))]
 
 
 def test_an_empty_list_and_no_captures(spark):
