@@ -7,7 +7,7 @@ sync adds have no id until the hosted store issues one.
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,30 +61,23 @@ def match(records: DataFrame, target: DataFrame, key: str, stored: Mapping[str,
     return records.join(known, key, "left").fillna({"outcome": "created"})
 
 
-def overwritten(rows: DataFrame, new: str, schema: StructType, erasable: Collection[str] = ()) -> dict[str, str]:
-    """SQL for the columns of `schema` after writing into them the fields of the struct column `new`.
+def overwritten(rows: DataFrame, new: str, schema: StructType, erasable: Collection[str] = ()) -> dict[str, Column]:
+    """The columns of `schema` after writing into them the fields of the struct column `new`.
 
     A null struct leaves its row alone, and a null field leaves its column alone unless the field is
     `erasable`. Fields for which the table has no column are dropped.
     """
-    columns = {name: quoted(name) for name in schema.names}
+    columns = {name: F.col(quoted(name)) for name in schema.names}
     for name, source in shared_columns(rows.schema[new].dataType.names, schema.names).items():
-        fresh = f"CAST({new}.{quoted(source)} AS {schema[name].dataType.simpleString()})"
-        stored = quoted(name)
-        columns[name] = f"nvl2({new}, {fresh}, {stored})" if source in erasable else f"coalesce({fresh}, {stored})"
+        fresh, stored = F.col(f"{new}.{quoted(source)}").cast(schema[name].dataType), columns[name]
+        columns[name] = F.nvl2(new, fresh, stored) if source in erasable else F.coalesce(fresh, stored)
     return columns
 
 
-def select_named(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    return rows.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in columns.items()))
-
-
 def as_new_rows(records: DataFrame, schema: StructType) -> DataFrame:
     """Records laid out as rows of a table, null in the columns they lack."""
-    given = shared_columns(records.columns, schema.names)
-    values = dict.fromkeys(schema.names, "NULL") | {name: quoted(source) for name, source in given.items()}
-    typed = {name: f"CAST({value} AS {schema[name].dataType.simpleString()})" for name, value in values.items()}
-    return select_named(records, typed)
+    given = {name: F.col(quoted(source)) for name, source in shared_columns(records.columns, schema.names).items()}
+    return records.select(*(given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema))
 
 
 def attach_changes(target: DataFrame, changes: DataFrame, key: str, how: str) -> DataFrame:
@@ -106,6 +99,6 @@ def merge(
     """
     is_new = F.col("outcome") == "created"
     paired = attach_changes(target, changes.where(~is_new), key, "left" if untouched else "inner")
-    outcome = {"outcome": "coalesce(change.outcome, 'untouched')"}
-    stored = select_named(paired, overwritten(paired, "change", target.schema, erasable) | outcome)
+    outcome = {"outcome": F.coalesce("change.outcome", F.lit("untouched"))}
+    stored = paired.select(*named(overwritten(paired, "change", target.schema, erasable) | outcome))
     return stored.union(as_new_rows(changes.where(is_new), target.schema).withColumn("outcome", F.lit("created")))

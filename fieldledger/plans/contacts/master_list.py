@@ -221,6 +221,6 @@ def _copied(source: DataFrame, target: DataFrame, names: list[str]) -> DataFrame
     values = F.struct(*named({name: quoted(name) for name in names})).alias("found")
     by_job = maintained_records(source, "job_number").select("job_number", values)
     rows = lookup(target, by_job, "job_number", spread_by="record_id")
-    fresh = {name: F.expr(sql) for name, sql in overwritten(rows, "found", target.schema, erasable=names).items()}
+    fresh = overwritten(rows, "found", target.schema, erasable=names)
     changed = F.array(*(F.when(~F.equal_null(quoted(name), fresh[name]), name) for name in names))
     return rows.select(*named(fresh), F.array_compact(changed.cast("array<string>")).alias("changed"))

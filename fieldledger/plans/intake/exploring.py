@@ -35,7 +35,7 @@ def json_structure_profile(spark: SparkSession, input_dir: str, output_dir: str
                 F.max("fetched_at").alias("last_seen"),
             )
         ).rows
-        step.replace("unreadable_bodies", counted.where("unreadable").select("endpoint", "documents"))
+        step.replace("unreadable_bodies", counted.where(F.col("unreadable")).select("endpoint", "documents"))
 
     types = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("endpoint", "path"))
     return counted.where(F.isnotnull("path")).drop("unreadable").withColumn("mixed", types > 1)
@@ -61,6 +61,7 @@ def isolated_row_transform(
         responses = step.run.table("api_responses")
         attempts = map_isolated(responses, "row_id", function, result_type)
         written = step.replace("row_results", attempts, {"failed": F.count_if("failed")}).result()
-        step.replace("failed_rows", responses.join(written.rows.where("failed").select("row_id", "error"), "row_id"))
+        errors = written.rows.where(F.col("failed")).select("row_id", "error")
+        step.replace("failed_rows", responses.join(errors, "row_id"))
         step.report(done=written.count - written.figures["failed"], **written.figures)
         return written.rows

@@ -147,7 +147,7 @@ def write_candidate_invoices(step: Step) -> DataFrame:
         step.replace(name, candidates.rows.where(gap).select("job_id", "job_number", "tier"))
 
     # Of the candidates that share a document only the newest can win, so it alone is joined to it.
-    readers = first_per_key(candidates.rows.where("has_invoices"), ["row_id"], descending("job_id"))
+    readers = first_per_key(candidates.rows.where(F.col("has_invoices")), ["row_id"], descending("job_id"))
     held = documents(details).select("row_id", "payload.invoices", *named(job_columns()))
     invoices = (
         readers.select("row_id", "job_id", "tier")

@@ -136,10 +136,11 @@ def assign_write_batches(spark: SparkSession, input_dir: str, batch_size: int =
         raise ValueError("batch_size and group_size must be at least 1")
     feed = read_table(spark, input_dir, "job_feed").where(F.isnotnull("job_id")).select("job_id", *ARRIVAL)
     numbered, _ = number_rows(first_per_key(feed, ["job_id"], ARRIVAL), ARRIVAL, "seq")
-    return numbered.selectExpr(
+    in_batch = (F.col("seq") - 1) % batch_size
+    return numbered.select(
         "job_id",
         "seq",
-        f"(seq - 1) DIV {batch_size:d} + 1 AS batch_no",
-        f"CAST((seq - 1) % {batch_size:d} + 1 AS INT) AS position",
-        f"CAST((seq - 1) % {batch_size:d} DIV {group_size:d} + 1 AS INT) AS group_no",
+        F.ceil(F.col("seq") / batch_size).alias("batch_no"),
+        (in_batch + 1).cast("int").alias("position"),
+        (F.floor(in_batch / group_size) + 1).cast("int").alias("group_no"),
     )

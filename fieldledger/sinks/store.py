@@ -133,7 +133,7 @@ class Store:
 
 
 def _table(schema: StructType, file_format: str = "parquet", *paths: str) -> dict:
-    """A table is its `folders`, in no order, and its `ranges`: one folder or None between each two `bounds` of `key`."""
+    """A table is its unsorted `folders` and its `ranges`: a folder or None between each two `bounds` of `key`."""
     folders = [{"path": path, "newest": None} for path in paths]
     layout = {"folders": folders, "key": None, "bounds": [], "ranges": [None]}
     return layout | {"format": file_format, "schema": schema.jsonValue()}

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.functions.values import or_empty
-from fieldledger.operators.merge import as_new_rows, match, merge, overwritten, select_named, shared_columns
+from fieldledger.functions.values import named, or_empty
+from fieldledger.operators.merge import as_new_rows, match, merge, overwritten, shared_columns
 from fieldledger.operators.staging import Written, counts_of
 from fieldledger.sinks.run import Run, Step
 from fieldledger.sources.schemas import TARGETS
@@ -128,7 +128,7 @@ def update_in_place(
     schema = step.run.table(target.name).schema
     judged = rows.withColumn("outcome", outcome)
     judged = judged.withColumn("found", F.when(F.col("outcome") == "updated", F.col("found")))
-    fresh = select_named(judged, overwritten(judged, "found", schema) | {"outcome": "outcome"})
+    fresh = judged.select(*named(overwritten(judged, "found", schema)), "outcome")
     written = _write_rows(step, target, fresh, few, counts_of("outcome", *outcomes)).result()
     step.count_written(updated=written.figures["updated"])
     step.report(records=written.count, outcomes=written.figures)

@@ -71,7 +71,7 @@ def test_receivables_count_an_invoice_once_and_age_with_the_run_date(spark, make
 
 
 def test_reports_are_harvested_only_when_the_candidates_give_nothing(spark, make_input, output, store):
-    reports = [response("financial_data", {"a": [{"invoice_id": 5}, {"invoice_id": 6}]}), response("financial_data", "{")]
+    reports = [response("financial_data", body) for body in ({"a": [{"invoice_id": 5}, {"invoice_id": 6}]}, "{")]
     tables = {"api_responses": reports, "invoice_feed": [{"id": 5, "invoice_number": "H"}]}
     billed = {
         "job_feed": [{"job_id": 1, "job_status": "Paid"}],
@@ -250,7 +250,8 @@ def test_addresses(spark, make_input):
         (3, "hill", "Unknown", "Unknown"),
         (4, "N/A", "N/A", "N/A"),
     ]
-    assert everything(fieldledger.billing_address_choice(spark, folder)) == [(1, "Box 1, NZ", "Box 1", "Box 1", " ", "")]
+    choices = fieldledger.billing_address_choice(spark, folder)
+    assert everything(choices) == [(1, "Box 1, NZ", "Box 1", "Box 1", " ", "")]
     assert everything(fieldledger.site_vs_billing_address(spark, folder)) == [(1, "Dale", "Dale", "", "", True)]
 
 
@@ -305,7 +306,8 @@ def test_placeholders_notes_and_uninvoiced_orders(spark, make_input):
         ],
     )
     assert rows_of(fieldledger.superseded_placeholders(spark, folder), "invoice_number", "verdict") == [
-        ("WO-a", "superseded"), ("WO-b", "invoiced_at_source"), ("WO-c", "open"), ("WO-d", "duplicate"), ("WO-e", "no_job"),
+        ("WO-a", "superseded"), ("WO-b", "invoiced_at_source"), ("WO-c", "open"),
+        ("WO-d", "duplicate"), ("WO-e", "no_job"),
     ]
     assert everything(fieldledger.invoice_line_item_text(spark, folder)) == [
         (1, "Gate\n\nLabour: 0.25 × $120\nItem: 1 × $0", 2)
