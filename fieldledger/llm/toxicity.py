@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.llm.texts import Chunks, cut_into_chunks, flat_bytes, row_ranges
@@ -27,10 +27,15 @@ ORDINARY_WINDOWS = 6000
 # Thresholds on a window, in bytes: its most excess over a perfect match with the toxic dictionary, and its least gain
 # over the ordinary one. Calibration weighs how many of a text's windows pass each pair.
 THRESHOLDS = [(0, 1), (0, 2), (0, 3), (1, 2), (1, 3), (1, 4), (2, 3), (3, 3)]
+# Word stems of these lengths may enter the toxic dictionary too, which lets it match forms that it has not seen.
+STEM_BYTES = (5, 7)
+# How much evidence a toxic entry needs. Little suits a small sample; in a large one, chance supplies that much.
+EVIDENCE_LEVELS = (2, 3)
 FOLDS = 3
 _BATCH_BYTES = 8 << 20
 # Zstandard looks for no match in the last bytes of its input, and stores very short inputs as they are.
 _PADDING = b" " + b"\x01" * 32
+_STEM_MARK = b"*"
 _SPACE = ord(" ")
 _WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256)], np.uint8)
 
@@ -127,25 +132,33 @@ def _distinct_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield batch[rows].drop_columns("text").append_column("windows", windows)
 
 
-def _train_dictionaries(counts: DataFrame, folds: list[int]) -> Dictionaries:
-    """Fill both dictionaries from the numbers of toxic and ordinary texts that hold each window in some folds."""
+def _train_dictionaries(counts: DataFrame, folds: list[int]) -> list[Dictionaries]:
+    """Dictionaries for each of the `EVIDENCE_LEVELS`, from how many texts of each kind hold a window in some folds."""
     toxic, ordinary = (sum(F.col(f"{label}_{fold}") for fold in folds) for label in ("toxic", "ordinary"))
-    # A window must be seen in several toxic texts, and each ordinary text that holds it outweighs three of them.
-    evidence = toxic - 3 * ordinary
-    rankings = [
-        counts.where(evidence >= 3).orderBy(evidence.desc(), "window").limit(TOXIC_WINDOWS),
-        counts.where((ordinary > 0) & (evidence < 3)).orderBy(ordinary.desc(), "window").limit(ORDINARY_WINDOWS),
+    # Each ordinary text that holds a window outweighs three toxic ones.
+    weighed = counts.select("window", ordinary.alias("ordinary"), (toxic - 3 * ordinary).alias("evidence"))
+    is_telling = F.col("evidence") >= min(EVIDENCE_LEVELS)
+    is_common = (F.col("ordinary") > 0) & ~is_telling & (F.substring("window", -1, 1) != F.lit(_STEM_MARK))
+    telling = weighed.where(is_telling).orderBy(F.desc("evidence"), "window").limit(TOXIC_WINDOWS).collect()
+    common = weighed.where(is_common).orderBy(F.desc("ordinary"), "window").limit(ORDINARY_WINDOWS).collect()
+
+    def content(ranked: list[Row]) -> bytes:
+        windows = dict.fromkeys(bytes(row.window).removesuffix(_STEM_MARK) for row in ranked)
+        # The end of a dictionary is cheapest to refer to, so the best windows go there.
+        return b" ".join([b"", *reversed(windows), b""])
+
+    return [
+        Dictionaries(content([row for row in telling if row.evidence >= level]), content(common))
+        for level in EVIDENCE_LEVELS
     ]
-    # The end of a dictionary is cheapest to refer to, so the best windows go there.
-    contents = [[bytes(row.window) for row in ranking.collect()][::-1] for ranking in rankings]
-    return Dictionaries(*(b" ".join([b"", *windows, b""]) for windows in contents))
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_training_docs: int = 20_000) -> ToxicityModel:
     """Train on the texts of at most `max_training_docs` labelled documents, chosen by a hash of their id.
 
     `labels` has `doc_id` and `toxic`, 0 or 1. Near copies are mostly reduced to one, so that their rare words do not
-    pass for abuse. Thresholds are weighed out of fold, with dictionaries that have not seen the text.
+    pass for abuse. The evidence level is chosen, and thresholds are weighed, with dictionaries that have not seen the
+    text they are tried on.
 
     Rows with a null id or label teach nothing, and an id labelled both ways is toxic. Null texts are empty. Without any
     toxic example the model calls nothing toxic.
@@ -173,9 +186,15 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_training_docs:
         for fold in range(FOLDS)
         for value, label in enumerate(["ordinary", "toxic"])
     ]
+
+    def stems(length: int) -> Column:
+        long_enough = F.filter("windows", lambda window: F.length(window) >= length)
+        return F.transform(long_enough, lambda window: F.concat(F.substring(window, 1, length), F.lit(_STEM_MARK)))
+
+    entries = F.array_distinct(F.concat("windows", *map(stems, STEM_BYTES)))
     counts = stage(
         sample.mapInArrow(_distinct_windows, "fold long, toxic int, windows array<binary>")
-        .select("fold", "toxic", F.explode(F.array_distinct("windows")).alias("window"))
+        .select("fold", "toxic", F.explode(entries).alias("window"))
         .where(F.length("window") > 0)
         .groupBy("window")
         .agg(*holders)
@@ -184,15 +203,21 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_training_docs:
 
     def out_of_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for fold, dictionaries in enumerate(unseen):
+            for fold, candidates in enumerate(unseen):
                 part = batch.filter(pc.equal(batch["fold"], fold))
-                features = pa.array(list(_features(part["text"], dictionaries)), pa.list_(pa.float64()))
+                side_by_side = np.hstack([_features(part["text"], dictionaries) for dictionaries in candidates])
+                features = pa.array(list(side_by_side), pa.list_(pa.float64()))
                 yield pa.record_batch({"toxic": part["toxic"], "features": features})
 
     examples = sorted(sample.mapInArrow(out_of_fold, "toxic int, features array<double>").collect())
-    features = np.array([example.features for example in examples]).reshape(-1, len(THRESHOLDS) + 2)
-    weights = _calibrate(features, np.array([example.toxic for example in examples]))
-    return ToxicityModel(_train_dictionaries(counts, list(range(FOLDS))), tuple(weights.tolist()))
+    is_toxic = np.array([example.toxic for example in examples])
+    features = np.reshape([example.features for example in examples], (-1, len(EVIDENCE_LEVELS), len(THRESHOLDS) + 2))
+    fits = []
+    for level, dictionaries in enumerate(_train_dictionaries(counts, list(range(FOLDS)))):
+        weights = _calibrate(features[:, level], is_toxic)
+        error = ((_probability(features[:, level], weights) - is_toxic) ** 2).sum()
+        fits.append((error, level, ToxicityModel(dictionaries, tuple(weights.tolist()))))
+    return min(fits)[-1]
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
