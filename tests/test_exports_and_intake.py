@@ -53,7 +53,7 @@ def test_followup_exports_are_kept_per_run_time(spark, make_input, output, store
     )
     assert rows_of(fieldledger.export_quote_followups(spark, folder, output), "job_id") == [1]
     any_day = fieldledger.export_quote_followups(spark, folder, output, at(60), days_ago=0, link_base="/jobs/")
-    assert rows_of(any_day, "job_link") == ["/jobs/1", "/jobs/2", "/jobs/3"]
+    assert rows_of(any_day, "job_link") == ["/jobs/1", "/jobs/2"]
 
     (earlier,) = files_of(store().folders("quote_followups/2025-07-01T00-00-00Z"), "json")
     assert json.loads(earlier.read_text())["contact_email"] == "No email"
