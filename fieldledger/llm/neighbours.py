@@ -74,7 +74,7 @@ def _closest(query_ids: np.ndarray, queries: np.ndarray, points: pa.Table, count
 
 
 def _positions(points: DataFrame, curves: int, sample_size: int, seed: int) -> tuple[DataFrame, int]:
-    """One row per point and `curve` with its `position` there, and the number of points."""
+    """One row per `point` and `curve` with its `position` there, and the number of points. Only keys are sorted."""
     drawn = points.orderBy(F.xxhash64(F.lit(seed), "point"), "point").limit(sample_size)
     sample = _matrix(drawn.select("vector").toArrow()["vector"])
     centre, random = sample.mean(axis=0), np.random.default_rng(seed)
@@ -91,11 +91,11 @@ def _positions(points: DataFrame, curves: int, sample_size: int, seed: int) -> t
             for curve, (directions, shift) in enumerate(frames):
                 in_unit_cube = ((np.tanh(0.85 * centred @ directions) + 1) / 2 + shift) / 2
                 keys = hilbert_keys(np.minimum(in_unit_cube * 2**CURVE_BITS, 2**CURVE_BITS - 1))
-                numbered = batch.append_column("curve", pa.repeat(curve, len(batch)))
-                yield numbered.append_column("key", pa.array([key.tobytes() for key in keys]))
+                columns = {"point": batch["point"], "curve": pa.repeat(curve, len(batch))}
+                yield pa.record_batch(columns | {"key": [key.tobytes() for key in keys]})
 
     # Range partitioning samples its input first, which would compute the keys twice.
-    keyed = stage(points.mapInArrow(add_keys, f"{points.schema.toDDL()}, curve long, key binary"))
+    keyed = stage(points.select("point", "vector").mapInArrow(add_keys, "point long, curve long, key binary"))
     ordered, _ = number_rows(keyed.rows, ["curve", "key", "point"], "number")
     point_count = keyed.count // curves
     return ordered.withColumn("position", (F.col("number") - 1) % point_count).drop("key", "number"), point_count
@@ -178,7 +178,7 @@ def nearest_neighbours(
         .fillna(False, "asked"),
         {"queries": F.count_if("asked")},
     )
-    placed, point_count = _positions(points.rows.drop("digest"), curves, sample_size, seed)
+    placed, point_count = _positions(points.rows, curves, sample_size, seed)
     window = max(k, _window_for_recall(points.rows, placed, k, recall, trial_queries))
 
     block_size = min(max(window // 2, SMALLEST_BLOCK), LARGEST_BLOCK)
@@ -189,6 +189,9 @@ def nearest_neighbours(
         F.floor(F.greatest(position - window, F.lit(0)) / block_size),
         F.floor(F.least(position + window, F.lit(point_count - 1)) / block_size),
     )
+    # A vector is joined to all its positions at once, so its copies for the curves are shuffled only to their tiles.
+    per_point = placed.groupBy("point").agg(F.collect_list(F.struct("curve", "position")).alias("places"))
+    placed = stage(points.rows.join(per_point, "point")).rows.select("*", F.inline("places"))
     visits = placed.where(F.col("asked")).select(
         "curve",
         F.explode(reached).alias("block"),
