@@ -191,7 +191,9 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_training_docs:
         long_enough = F.filter("windows", lambda window: F.length(window) >= length)
         return F.transform(long_enough, lambda window: F.concat(F.substring(window, 1, length), F.lit(_STEM_MARK)))
 
-    entries = F.array_distinct(F.concat("windows", *map(stems, STEM_BYTES)))
+    # Spark finds distinct strings by hashing, but distinct binary values by comparing all pairs.
+    as_strings = F.concat("windows", *map(stems, STEM_BYTES)).cast("array<string>")
+    entries = F.array_distinct(as_strings).cast("array<binary>")
     counts = stage(
         sample.mapInArrow(_distinct_windows, "fold long, toxic int, windows array<binary>")
         .select("fold", "toxic", F.explode(entries).alias("window"))
