@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import fieldledger
 from fieldledger.plans.invoices import stored
-from tests.building import at, board, contact, document, response, rows_of
+from tests.building import at, board, contact, document, job_page, response, rows_of
 
 
 def everything(result) -> list:
@@ -316,3 +316,115 @@ def test_placeholders_notes_and_uninvoiced_orders(spark, make_input):
     assert everything(fieldledger.works_orders_to_invoices(spark, folder)) == [
         (8, "8", cent, cent, "Ready to invoice", False, *dates, "NW-8", "Ana", "Ana")
     ]
+
+
+def test_appending_jobs_keeps_every_stored_folder(spark, make_input, output, store):
+    page = job_page({"internal_id": "NW-1"}, {"internal_id": "NW-1", "job_type_name": ""})
+    folder = make_input(api_responses=[page, response("active_jobs", "{")], target_jobs=[{"job_number": "NW-1"}])
+    fieldledger.append_active_jobs(spark, folder, output)
+    before = store().folders("target_jobs")
+    result = fieldledger.append_active_jobs(spark, folder, output)
+    assert rows_of(result, "record_id", "job_type") == [(1, None), *[(None, "Unknown")] * 4]
+    assert store().folders("target_jobs")[:-1] == before
+    assert rows_of(store().read("quarantine"), "reason") == ["invalid_json"] * 2
+
+
+def test_a_team_without_a_board_is_served_from_its_list(spark, make_input):
+    responses = [
+        board(job_ids=[1, 2, 3]),
+        job_page({"id": 8, "internal_id": "NW-8"}),
+        job_page({"id": 1}, {"id": 9, "internal_id": "NW-9"}, team_id=2),
+    ]
+    details = [document(job, internal_id="NW-1") for job in (1, 2)]
+    folder = make_input(api_responses=responses, job_details=details, target_jobs=[{"job_number": "NW-9"}])
+    assert rows_of(fieldledger.sync_all_board_ids(spark, folder), "job_id", "source", "outcome") == [
+        (1, "board", "superseded"), (2, "board", "created"), (3, "board", "no_detail"), (9, "list", "updated"),
+    ]
+
+
+def test_snapshots_stand_in_for_missing_documents(spark, make_input):
+    wrapped = {"value": {"jobCard": {"job": {"id": 2, "internal_job_id": 22, "site_address": {"address_1": "1 A St"}}}}}
+    bodies = [{"id": 1, "job_status": "Old"}, wrapped, {"id": 3, "site_address": "Hill"}, {"id": "4"}]
+    snapshots = [response("job_snapshot", body) for body in bodies]
+    folder = make_input(api_responses=snapshots, job_details=[document(1, job_status="New")])
+    assert everything(fieldledger.detail_snapshot_fallback(spark, folder)) == [
+        (1, "fresh", "1", "New", "none"),
+        (2, "wrapped", "22", "Unknown", "object"),
+        (3, "bare", "3", "Unknown", "text"),
+    ]
+    assert rows_of(fieldledger.restore_job_snapshots(spark, folder), "job_id", "site_address") == [
+        (1, ""), (2, "1 A St"), (3, "Hill"),
+    ]
+
+
+def test_invoices_in_documents_the_feed_and_reports(spark, make_input, output, store):
+    held = {"invoices": [None, {"id": 5, "status": "Sent"}, {"doc_number": "D", "is_final": True, "is_sent": True}]}
+    site = contact(("email", None), ("email", "late@example.org"), first_name="Ana", last_name="Ex")
+    report = {"invoice_id": 1, "amount": 0.125, "in": [{"invoice_number": "X", "job_id": "7"}, {"invoice_id": 0}]}
+    folder = make_input(
+        job_details=[document(1, held, internal_id="NW-1", site_address=site)],
+        invoice_feed=[{"id": 5, "public_id": "P", "status": "PAID", "total": -2, "amount": 3}, {"status": "keyless"}],
+        api_responses=[response("financial_data", report)],
+        target_invoices=[{"invoice_number": " P"}, {"invoice_number": "5"}],
+    )
+    assert everything(fieldledger.enrich_job_invoices(spark, folder)) == [
+        (1, 1, "5", "NW-1", "", "", "", "Ana Ex"), (1, 2, "D", "NW-1", "", "", "", "Ana Ex"),
+    ]
+    synced = fieldledger.sync_discovered_invoices(spark, folder)
+    assert rows_of(synced, "invoice_number", "source", "total", "done", "record_id") == [
+        ("5", "feed", 3, True, 2), ("D", "job", Decimal("0.01"), True, None),
+    ]
+    assert everything(fieldledger.normalise_invoices(spark, folder, output)) == [
+        (1, "5", "", "", "PAID", 3, 3, date(2025, 7, 1), None, None, True)
+    ]
+    assert store().read("quarantine").count() == 1
+    conflicts = everything(fieldledger.invoice_mapping_conflicts(spark, folder))
+    assert conflicts[0] == (1, None, "5", "P", "5", -2, 3, 0, -2, 2, 5)
+    assert everything(fieldledger.link_invoice_aliases(spark, folder)) == [("5", "5", 2, 2), ("P", "5", 2, 2)]
+    assert everything(fieldledger.harvest_invoice_refs(spark, folder)) == [
+        (1, 1, None, None, Decimal("0.13")), (1, None, "X", None, None),
+    ]
+
+
+def test_customers_are_linked_through_a_chain_of_spellings(spark, make_input):
+    channels = {
+        4: [("email", " A@example.org")],
+        2: [("email", "a@example.org"), ("phone", "021 555-0100")],
+        9: [("phone_mob", "0215550100"), ("phone", "555")],
+        7: [("phone", "555"), ("email", "none")],
+    }
+    details = [document(n, customer_id=n, main_contact=contact(*items)) for n, items in channels.items()]
+    assert everything(fieldledger.link_customers_by_contact(spark, make_input(job_details=details))) == [
+        (2, 2, 3), (4, 2, 3), (7, 7, 1), (9, 2, 3),
+    ]
+
+
+def test_each_invoice_list_stops_by_its_own_rule(spark, make_input):
+    pages = [
+        response("customer_invoices", {"invoices": [{}]}, page_no=1),
+        response("customer_invoices", {"invoices": [{}, {}]}, page_no=3),
+        response("financials_invoices", {"data": [{}], "recordsTotal": 21}, page_no=1),
+        response("financials_invoices", {"data": []}, page_no=2),
+        response("finance_invoices", {"value": [{}], "links": {"next": ""}}, page_no=1),
+    ]
+    assert everything(fieldledger.invoice_paging_audit(spark, make_input(api_responses=pages))) == [
+        ("customer_invoices", 1, 1, 1, 2, "missing_page"),
+        ("finance_invoices", 1, 1, 1, 0, "last_page"),
+        ("financials_invoices", 1, 1, 1, 0, "empty_page"),
+    ]
+
+
+def test_an_increment_takes_billable_jobs_and_the_audit_names_what_it_misses(spark, make_input):
+    jobs = [(1, "Paid", "2025-06-30"), (2, "paid", "2025-06-30"), (3, "Paid", "2025-06-29")]
+    folder = make_input(
+        job_feed=[
+            {"job_id": n, "internal_id": f"NW-{n}", "job_status": status, "date_last_modified": day}
+            for n, status, day in jobs
+        ],
+        job_details=[document(n, {"invoices": [{"public_id": f"P{n}", "claim_amount": 4}]}) for n, _, _ in jobs],
+    )
+    synced = fieldledger.sync_incremental_invoices(spark, folder)
+    assert everything(synced) == [("P1", 1, 0, 4, "", None, None, "created")]
+    assert rows_of(fieldledger.change_detection_audit(spark, folder), "job_number", "missed") == [
+        ("NW-1", False), ("NW-2", False), ("NW-3", True),
+    ]
