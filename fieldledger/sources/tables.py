@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from fieldledger import files
 from fieldledger.sources.schemas import TABLES, array_of, ddl
 
-_MEGABYTES_PER_TASK = 4
+_MEGABYTES_PER_TASK = 1
 _MOST_MEGABYTES_SHUFFLED = 512
 
 
