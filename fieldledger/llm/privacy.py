@@ -1,9 +1,9 @@
 """Finding personal data, and the words that give it away, with Spark's own functions only.
 
 Patterns find the protected entities: email addresses, IP addresses, card numbers and phone numbers. Masking them is
-not enough if a nearby word, such as a rare surname, still points to one of them. Following Sánchez and Batet's
+not enough if another word, such as a rare surname, still points to one of them. Following Sánchez and Batet's
 C-sanitized model, a term's disclosure of an entity is their pointwise mutual information in the corpus divided by the
-entity's information content. It is 0 for unrelated terms and 1 for a term that occurs only beside that entity.
+entity's information content. It is 0 for unrelated terms and 1 for a term that occurs only with that entity.
 """
 
 import operator
@@ -51,7 +51,7 @@ def _terms(text: Column) -> Column:
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """The leftmost non-overlapping matches, each with its offsets and the text up to its neighbours; null if none."""
+    """The leftmost non-overlapping matches, each with its offsets; null if none."""
 
     def locate(found: Column, gaps: Column) -> Column:
         ends = _running(F.transform(found, lambda value, i: F.length(F.get(gaps, i)) + F.length(value)), operator.add)
@@ -61,8 +61,6 @@ def _matches(text: Column, pattern: str) -> Column:
                 F.get(found, i).alias("value"),
                 (end - F.length(F.get(found, i))).alias("start"),
                 end.alias("end"),
-                F.get(gaps, i).alias("before"),
-                F.get(gaps, i + 1).alias("after"),
             ),
         )
 
@@ -101,37 +99,96 @@ def _entities(text: Column) -> Column:
     return F.flatten(F.array_compact(by_kind))
 
 
+def _mentions(text: Column, context_terms: int) -> Column:
+    """Each `entity` of a text in canonical form, with the terms `nearby`: its own and so many on either side."""
+
+    def count_leading(places: Column, holds: Callable[[Column], Column]) -> Column:
+        """A binary search, since a scan for each of many entities would be quadratic."""
+        return F.aggregate(
+            F.lit([1 << power for power in reversed(range(31))]),
+            F.lit(0),
+            lambda done, stride: F.when(holds(F.get(places, done + stride - 1)), done + stride).otherwise(done),
+        )
+
+    def mention(match: Column, terms: Column, places: Column) -> Column:
+        first = F.greatest(count_leading(places, lambda term: term.end <= match.start) - context_terms, F.lit(0))
+        last = count_leading(places, lambda term: term.start < match.end) + context_terms
+        digits = F.when(match.kind.isin("card", "phone"), F.regexp_replace(match.value, "[^0-9]", ""))
+        return F.struct(
+            F.coalesce(digits, F.lower(match.value)).alias("entity"),
+            F.slice(terms, first + 1, last - first).alias("nearby"),
+        )
+
+    return _once(
+        F.struct(_terms(text).alias("terms"), _matches(text, TERM).alias("places")),
+        lambda whole: F.transform(_entities(text), lambda match: mention(match, whole.terms, whole.places)),
+    )
+
+
 def revealing_terms(
     docs: DataFrame, max_disclosure: float = 0.99, context_terms: int = 5, min_texts: int = 1
 ) -> DataFrame:
     """The terms that disclose some entity by `max_disclosure` or more: `term`, `disclosure` and `replacement`.
 
-    A term co-occurs with an entity in a document if it is part of it or among the `context_terms` terms on either
-    side. The two must co-occur in `min_texts` different texts. One is the cautious choice: a surname that the corpus
-    has just once, beside an address, does identify it. A term is generalised to its first letters if those are common
-    enough to stay below the threshold whatever they co-occur with, and is removed otherwise. Counts cover all rows.
+    A term co-occurs with an entity in every document that holds both, however far apart. The two must co-occur in
+    `min_texts` different texts. One is the cautious choice: a surname that the corpus has just once, beside an address,
+    does identify it. A single text is no evidence against each of its rare words, though, so there the term must be
+    part of the entity or among the `context_terms` terms on either side.
+
+    A term is generalised to its first letters if those are common enough to stay below the threshold whatever they
+    co-occur with, and is removed otherwise. Counts cover all rows.
     """
     text = F.coalesce("text", F.lit(""))
     doc_count = docs.count()
 
-    value = F.col("match.value")
-    nearby = F.concat(
-        F.slice(F.reverse(_terms(F.col("match.before"))), 1, context_terms),
-        _terms(value),
-        F.slice(_terms(F.col("match.after")), 1, context_terms),
-    )
-    canonical = F.when(F.col("match.kind").isin("card", "phone"), F.regexp_replace(value, "[^0-9]", ""))
-    mentions = stage(
-        docs.select(F.monotonically_increasing_id().alias("row"), F.xxhash64(text).alias("version"), text.alias("text"))
-        .select("row", "version", F.explode(_entities(F.col("text"))).alias("match"))
-        .select("row", "version", F.coalesce(canonical, F.lower(value)).alias("entity"), nearby.alias("terms"))
+    texts = stage(
+        docs.where(F.size(_entities(text)) > 0)
+        .groupBy("text")
+        .agg(F.count("*").alias("copies"))
+        .select(
+            F.xxhash64("text").alias("version"),
+            "copies",
+            F.array_distinct(_terms(text)).alias("terms"),
+            _mentions(text, context_terms).alias("mentions"),
+        )
     ).rows
-    entity_docs = mentions.groupBy("entity").agg(F.count_distinct("row").alias("entity_docs"))
+    mentions = texts.select("version", "copies", F.inline("mentions"))
+    # Entities that stand in the same texts have the same counts. They share a `text_set`, so that the addresses of a
+    # directory and its revisions are paired with its terms once, not once each.
+    entities = (
+        mentions.select("entity", "version", "copies")
+        .distinct()
+        .groupBy("entity")
+        .agg(
+            F.sum("copies").alias("entity_docs"),
+            F.count("*").alias("entity_texts"),
+            F.bit_xor("version").alias("text_set"),
+        )
+    )
+    mentions = stage(lookup(mentions, entities, "entity", spread_by="version")).rows
+
+    recurring = mentions.where(F.col("entity_texts") > 1).select("text_set", "entity_docs", "version").distinct()
+    in_several_texts = (
+        lookup(recurring, texts.select("version", "copies", "terms"), "version", spread_by="text_set")
+        .select("text_set", "entity_docs", "copies", F.explode("terms").alias("term"))
+        .groupBy("text_set", "entity_docs", "term")
+        .agg(F.sum("copies").alias("shared_docs"), F.count("*").alias("shared_texts"))
+        .where(F.col("shared_texts") > 1)
+        .drop("text_set")
+    )
+    in_one_text = mentions.select(
+        "entity_docs",
+        F.explode("nearby").alias("term"),
+        F.col("copies").alias("shared_docs"),
+        F.lit(1).alias("shared_texts"),
+    )
+    # Of equally common entities, a term discloses most the one it shares most documents with. Keeping only that one
+    # leaves few rows even for the commonest term, and prefers a pair's count over all texts to its count in one.
     together = (
-        mentions.select("row", "version", "entity", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("row").alias("shared_docs"), F.count_distinct("version").alias("texts"))
-        .where(F.col("texts") >= min_texts)
+        in_several_texts.unionByName(in_one_text)
+        .where(F.col("shared_texts") >= min_texts)
+        .groupBy("term", "entity_docs")
+        .agg(F.max("shared_docs").alias("shared_docs"))
         .withColumn("stem", F.left("term", F.lit(STEM_LENGTH)))
     )
 
@@ -150,12 +207,10 @@ def revealing_terms(
         posterior = F.least(F.col(shared) / F.col(holders), F.lit(1.0))
         return F.try_divide(F.log(posterior / prior), F.log(1 / prior))
 
-    counted = lookup(stage(together).rows, entity_docs, "entity", spread_by="term")
-    counted = lookup(stage(counted).rows, term_docs, "term", spread_by="entity", how="inner")
     risky = stage(
-        counted.withColumn("disclosure", disclosure("shared_docs", "term_docs")).where(
-            F.col("disclosure") >= max_disclosure
-        )
+        together.join(term_docs, "term")
+        .withColumn("disclosure", disclosure("shared_docs", "term_docs"))
+        .where(F.col("disclosure") >= max_disclosure)
     ).rows
     stem_is_safe = (F.length("term") > STEM_LENGTH) & (disclosure("entity_docs", "stem_docs") < max_disclosure)
     return (

@@ -66,8 +66,7 @@ def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(documen
         "QWYX or mq@the.team or the team to write to marzipan": "[REMOVED] or [EMAIL] or the team to write to marzipan",
         "﻿call +4222222222222 ﻿soon": "﻿call [PHONE] ﻿soon",
     }
-    # The first name also occurs far from the address, so it discloses less than the surname.
-    found = sanitise(documents([*texts, *clean]), max_disclosure=0.7).orderBy("doc_id").collect()
+    found = sanitise(documents([*texts, *clean])).orderBy("doc_id").collect()
     assert [row.text for row in found[3:]] == clean and not any(row.spans for row in found[3:])
     assert [row.text for row in found[:3]] == [text.replace("marzipan", "mar*") for text in texts.values()]
     assert [tuple(span)[:3] for span in found[0].spans] == [("term", 18, 26), ("term", 27, 31), ("email", 33, 44)]
@@ -82,6 +81,48 @@ def test_disclosure_is_mutual_information_over_information_content(documents):
     assert rows_of(revealing_terms(documents(texts), max_disclosure=-9, min_texts=2), "term") == ["0", "1", "10"]
 
 
+def test_a_distant_term_is_masked_once_two_different_texts_pair_it_with_an_entity(documents):
+    body = "please write to us or call the team soon"
+    texts = {
+        f"Qwyx oneoff {body} q@x.org": f"[REMOVED] oneoff {body} [EMAIL]",
+        f"q@x.org {body} {body} Qwyx": f"[EMAIL] {body} {body} [REMOVED]",
+    }
+    mirrored = [f"Vlorp {body} 10.0.0.1"] * 2
+    found = sanitise(documents([*texts, *mirrored, *[body] * 40])).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [*texts.values(), *[f"Vlorp {body} [IP]"] * 2, *[body] * 40]
+
+
+def test_the_terms_near_an_entity_reach_past_other_matches(documents):
+    texts = ["Qwyx, born 1984, card 4111111111111111", *["born 1984 card"] * 40]
+    assert sanitise(documents(texts)).orderBy("doc_id").first().text == "[REMOVED], born 1984, card [CARD]"
+
+
+def test_disclosures_are_those_of_a_plain_count(documents):
+    chance = random.Random(3)
+    words = ["".join(chance.choices("abcdefg", k=3)) for _ in range(150)] + [f"10.0.0.{n}" for n in range(12)]
+    texts = [" ".join(chance.choices(words, k=chance.randrange(25))) for _ in range(50)]
+    texts += [*texts[:10], "abc 1.1.1.1 2.2.2.2 " + "z " * 9 + "far", "far " + "z " * 9 + "2.2.2.2 z 1.1.1.1"]
+    address, term_of = re.compile(PLAIN_PATTERNS["ip"]), re.compile("[a-z]+|[0-9]+").findall
+
+    expected = {}
+    for entity in {match[0] for text in texts for match in address.finditer(text)}:
+        holders = [text for text in texts if entity in text.split()]
+        near = {
+            term
+            for text in holders
+            for match in address.finditer(text)
+            if match[0] == entity
+            for term in term_of(text[: match.start()])[-5:] + term_of(entity) + term_of(text[match.end() :])[:5]
+        }
+        for term in term_of(" ".join(holders)):
+            shared = [text for text in holders if term in term_of(text)]
+            if term in near or len(set(shared)) > 1:
+                prior, posterior = len(holders) / len(texts), len(shared) / sum(term in term_of(t) for t in texts)
+                expected[term] = max(expected.get(term, -9), math.log(posterior / prior) / math.log(1 / prior))
+    found = dict(rows_of(revealing_terms(documents(texts), max_disclosure=-9), "term", "disclosure"))
+    assert found == pytest.approx(expected)
+
+
 def test_very_long_texts_take_linear_time(documents):
     texts = ["a" * 300_000 + "@", "1" * 300_000, "1 " * 150_000, "+1" + " " * 300_000, "a@b" + ".c" * 100_000]
     texts.append("é x@y.z " * 30_000)
