@@ -28,6 +28,10 @@ KINDS = [*PATTERNS, "term"]
 TERM = r"[\p{L}\p{M}]+|\p{N}+"
 # A generalised term keeps this many characters.
 STEM_LENGTH = 3
+# People have several addresses and are also named away from them, so a name seldom discloses one entity in full. At this
+# level a term is caught if it shares half its documents with an entity that is in under one document of 32, or a third
+# with one that is in under one of 243.
+MAX_DISCLOSURE = 0.8
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -126,7 +130,7 @@ def _mentions(text: Column, context_terms: int) -> Column:
 
 
 def revealing_terms(
-    docs: DataFrame, max_disclosure: float = 0.99, context_terms: int = 5, min_texts: int = 1
+    docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE, context_terms: int = 5, min_texts: int = 1
 ) -> DataFrame:
     """The terms that disclose some entity by `max_disclosure` or more: `term`, `disclosure` and `replacement`.
 
@@ -262,22 +266,26 @@ def _rewritten(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, _once(F.encode(text, "UTF-32"), rewrite)).otherwise(text)
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.99, context_terms: int = 5, min_texts: int = 1) -> DataFrame:
-    """Mask every entity, and generalise or remove the `revealing_terms` wherever they occur.
+def sanitise(
+    docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE, context_terms: int = 5, min_texts: int = 1
+) -> DataFrame:
+    """Mask every entity, and generalise or remove the `revealing_terms` throughout each document that holds one.
 
     Returns every input row with its `text` sanitised and with `spans`, which replaces a column of that name. Each span
     has a `kind`, a `start` and an exclusive `end` in code points of the original text, and its `replacement`. Spans
     are ordered by start. Entities of different kinds may overlap; all are listed, and their union is masked. A term
     inside an entity is not listed.
 
-    Null and empty texts stay as they are and have no spans. Texts of any length are searched whole. Repeated rows are
-    counted as documents but as one text, and are sanitised alike. Ids may be null. An empty table stays empty.
+    Texts without an entity, null and empty ones included, stay as they are and have no spans. Texts of any length are
+    searched whole. Repeated rows are counted as documents but as one text, and are sanitised alike. Ids may be null. An
+    empty table stays empty.
     """
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("key"))
     text = F.col("row.text")
 
     revealing = revealing_terms(docs, max_disclosure, context_terms, min_texts).select("term", "replacement")
-    occurrences = rows.select("key", F.explode(F.array_distinct(_terms(text))).alias("term"))
+    with_entities = rows.where(F.size(_entities(text)) > 0)
+    occurrences = with_entities.select("key", F.explode(F.array_distinct(_terms(text))).alias("term"))
     replacements, few = stage_and_weigh(
         lookup_usually_small(occurrences, revealing, "term", spread_by="key", how="inner")
         .groupBy("key")

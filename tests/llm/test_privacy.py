@@ -97,6 +97,20 @@ def test_the_terms_near_an_entity_reach_past_other_matches(documents):
     assert sanitise(documents(texts)).orderBy("doc_id").first().text == "[REMOVED], born 1984, card [CARD]"
 
 
+def test_names_with_two_entities_or_a_stray_mention_are_masked_but_not_in_clean_texts(documents):
+    texts = {
+        "ask Qwyx at q@x.org": "ask [REMOVED] at [EMAIL]",
+        "ask Qwyx at +64 21 555 010": "ask [REMOVED] at [PHONE]",
+        "ask Vlorp at v@x.org": "ask [REMOVED] at [EMAIL]",
+        "ask Zhurn at z@x.org": "ask [REMOVED] at [EMAIL]",
+        "ask Zhurn at 10.0.0.1": "ask [REMOVED] at [IP]",
+    }
+    clean = ["ask Vlorp at home", "ask Zhurn at home", *["ask at home"] * 1000]
+    found = sanitise(documents([*texts, *clean])).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [*texts.values(), *clean]
+    assert not any(row.spans for row in found[len(texts) :])
+
+
 def test_disclosures_are_those_of_a_plain_count(documents):
     chance = random.Random(3)
     words = ["".join(chance.choices("abcdefg", k=3)) for _ in range(150)] + [f"10.0.0.{n}" for n in range(12)]
