@@ -2,9 +2,11 @@
 
 One dictionary holds what toxic documents say and others do not; the other holds what ordinary documents say most. A
 window of text is suspect if it compresses to almost nothing with the first and to clearly more with the second. Abuse
-is a few words in an otherwise plain text, so a window is one word: in longer ones the gain drowns in noise.
+is a few words in an otherwise plain text, so a window is one word: in longer ones the gain drowns in noise. Where
+no spaces show the words, short overlapping windows start at every character instead.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -19,8 +21,11 @@ from pyspark.sql import functions as F
 from fieldledger.llm.texts import Chunks, cut_into_chunks, flat_bytes, row_ranges
 from fieldledger.operators.staging import stage
 
-# A longer word, or text written without spaces, is cut into windows of this many bytes.
-WINDOW_BYTES = 32
+# Anything longer is taken for words that were run together.
+WORD_BYTES = 32
+# Lengths of the overlapping windows, in characters. Those for run-together words match short words and word stems.
+RUN_TOGETHER_CHARS = (4, 5, 7)
+UNSPACED_SCRIPT_CHARS = (1, 2, 3)
 # How many windows each dictionary holds at most.
 TOXIC_WINDOWS = 2000
 ORDINARY_WINDOWS = 6000
@@ -32,7 +37,12 @@ STEM_BYTES = (5, 7)
 # How much evidence a toxic entry needs. Little suits a small sample; in a large one, chance supplies that much.
 EVIDENCE_LEVELS = (2, 3)
 FOLDS = 3
-_BATCH_BYTES = 8 << 20
+# Unspaced text has up to three windows per byte, all of which are in memory at once.
+_BATCH_BYTES = 2 << 20
+# Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese, with full-width forms and punctuation.
+_UNSPACED_SCRIPT = re.compile(
+    r"([\u0e00-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff]+)"
+)
 # Zstandard looks for no match in the last bytes of its input, and stores very short inputs as they are.
 _PADDING = b" " + b"\x01" * 32
 _STEM_MARK = b"*"
@@ -54,17 +64,33 @@ class ToxicityModel:
     weights: tuple[float, ...]
 
 
+def _windows_of_run(run: bytes) -> list[bytes]:
+    """The windows of what stands between two separators: a word as it is, and anything else in overlapping pieces."""
+    if run.isascii() and len(run) <= WORD_BYTES:
+        return [run]
+    windows = []
+    # Splitting on a group puts its matches at the odd places.
+    for place, part in enumerate(_UNSPACED_SCRIPT.split(run.decode(errors="replace"))):
+        if place % 2 or len(part.encode()) > WORD_BYTES:
+            sizes = UNSPACED_SCRIPT_CHARS if place % 2 else RUN_TOGETHER_CHARS
+            windows += [part[start : start + size].encode() for size in sizes for start in range(len(part) - size + 1)]
+        elif part:
+            windows.append(part.encode())
+    return windows
+
+
 def _windows(texts: pa.Array) -> tuple[list[bytes], Chunks]:
-    """Cut lower-cased texts into windows, and list the distinct ones. Punctuation gives empty windows."""
+    """List the distinct windows of the lower-cased texts, and those of each text. Punctuation gives empty windows."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     data = _WORD_BYTES[data]
-    cuts = np.append(data == _SPACE, True)
-    cuts[offsets] = True
-    starts = np.flatnonzero(cuts)
-    for long_word in np.flatnonzero(np.diff(starts) > WINDOW_BYTES):
-        cuts[starts[long_word] : starts[long_word + 1] : WINDOW_BYTES] = True
-    chunks = cut_into_chunks(data, offsets, cuts[:-1])
-    return [chunk.lstrip() for chunk in chunks.distinct.to_pylist()], chunks
+    runs = cut_into_chunks(data, offsets, data == _SPACE)
+    per_run = pa.array(
+        [_windows_of_run(run.lstrip()) for run in runs.distinct.to_pylist()], pa.large_list(pa.large_binary())
+    )
+    encoded = per_run.flatten().dictionary_encode()
+    codes = pa.LargeListArray.from_arrays(per_run.offsets, encoded.indices).take(runs.codes)
+    chunks = Chunks(encoded.dictionary, codes.flatten().to_numpy(), codes.offsets.to_numpy()[runs.bounds])
+    return chunks.distinct.to_pylist(), chunks
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:

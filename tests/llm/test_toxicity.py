@@ -35,6 +35,31 @@ def test_abuse_is_found_anywhere_and_odd_texts_are_harmless(documents, prose, la
     assert scores(documents, [], model) == []
 
 
+def test_abuse_is_found_in_words_that_are_run_together(documents, prose, labelled):
+    model = train_toxicity_model(*labelled)
+    toxic = [f"{'a' * shift}{prose(20)}pludge{prose(3)}fump{prose(5)}grobnix{prose(9)}" for shift in range(8)]
+    plain = [prose(40) for _ in range(8)]
+    found = scores(documents, [text.replace(" ", "") for text in [*toxic, *plain]], model)
+    assert [score >= 0.5 for score in found] == [True] * 8 + [False] * 8
+
+
+def test_abuse_is_learnt_and_found_in_a_script_without_spaces(spark, documents):
+    # The texts are random characters, and the insults are made up of the same ones.
+    chance = random.Random(2)
+    characters = [chr(0x4E00 + 7 * n) for n in range(300)]
+    insults = ["".join(chance.sample(characters, size)) for size in (2, 2, 3, 3, 4)]
+
+    def text(is_toxic: bool, length: int) -> str:
+        parts = chance.choices(characters, k=length) + chance.sample(insults, 2 * is_toxic)
+        return "".join(chance.sample(parts, len(parts)))
+
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(300)], "doc_id long, toxic int")
+    model = train_toxicity_model(documents([text(n % 5 == 0, 50) for n in range(300)]), labels)
+    cases = [(is_toxic, length) for is_toxic in (True, False) for length in (2, 21, 50, 83)]
+    found = scores(documents, [text(*case) for case in cases], model)
+    assert [score >= 0.5 for score in found] == [is_toxic for is_toxic, _ in cases]
+
+
 def test_the_model_does_not_depend_on_partitioning_and_respects_its_bound(labelled):
     docs, labels = labelled
     assert train_toxicity_model(docs, labels) == train_toxicity_model(docs.repartition(7), labels.repartition(2))
