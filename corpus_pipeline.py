@@ -34,7 +34,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines that stand on over 1% of the pages of a source. Every document stays, even if it is now empty."""
+    """Drop the lines that stand on over 1% of the pages of a source. Every document stays, even if it is now empty.
+
+    Such a line must be on five pages at least, or else on two or more and on most of the source's pages.
+    """
     cleaned = drop_boilerplate_lines(docs.select(DOCUMENT_COLUMNS))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 

@@ -81,6 +81,9 @@ def drop_boilerplate_lines(
 ) -> DataFrame:
     """Drop each line that stands on more than `max_ratio` of its site's pages, and on at least `min_pages`.
 
+    The floor is there because on a small site a single page is already over the ratio. A line on two or more pages
+    and on more than half of them need not reach it, so the smallest sites lose their footers too.
+
     The column `site` names a page's host. A line is judged per site, so one site's footer survives where another
     quotes it. Identical pages of a site count once, repeated rows included: being mirrored does not make an article
     boilerplate. A line that a page repeats counts once for that page.
@@ -105,12 +108,13 @@ def drop_boilerplate_lines(
         .where(F.isnotnull("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("line_pages"))
-        .where(F.col("line_pages") >= min_pages)
+        .where(F.col("line_pages") >= min(min_pages, 2))
     )
+    share = F.col("line_pages") / F.col("site_pages")
     # However large a site is, at most its mean number of lines per page divided by `max_ratio` can exceed the ratio.
     boilerplate = (
         lookup_usually_small(repeated, site_pages, "site", spread_by="line")
-        .where(F.col("line_pages") / F.col("site_pages") > max_ratio)
+        .where((share > max_ratio) & ((F.col("line_pages") >= min_pages) | (share > 0.5)))
         .groupBy("site")
         .agg(F.collect_list("line").alias("boilerplate"))
     )
@@ -135,7 +139,10 @@ def find_exact_duplicates(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def remove_site_boilerplate(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give every document without the lines that stand on over 1% of the pages of its source."""
+    """Give every document without the lines that stand on over 1% of the pages of its source.
+
+    Such a line must be on five pages at least, or else on two or more and on most of the source's pages.
+    """
     docs = spark.read.parquet(f"{input_dir}/documents.parquet")
     cleaned = drop_boilerplate_lines(docs).select("doc_id", "source", "text", "lines_dropped")
     if output_dir:
@@ -163,7 +170,7 @@ WITH pages AS (
     FROM page_lines JOIN (SELECT site, count(*) AS site_pages FROM pages GROUP BY site) USING (site)
     WHERE line <> ''
     GROUP BY site, line, site_pages
-    HAVING count(*) >= 5 AND count(*) / site_pages > 0.01
+    HAVING count(*) / site_pages > 0.01 AND (count(*) >= 5 OR count(*) >= 2 AND count(*) / site_pages > 0.5)
 ), judged AS (
     SELECT doc_id, source, text, string_split(text, chr(10)) AS lines, coalesce(common, []) AS common
     FROM documents LEFT JOIN (SELECT site, list(line) AS common FROM boilerplate GROUP BY site)

@@ -65,9 +65,25 @@ def test_lines_are_judged_against_their_own_site(documents, prose, monkeypatch,
 
 
 def test_a_line_on_too_few_pages_stays(documents):
-    docs = documents([(None, "a\nMenu"), (1, "b\nMenu"), (1, "b\nMenu")], source=["s"] * 3)
-    assert rows_of(dedup.drop_boilerplate_lines(docs, min_pages=3), "lines_dropped") == [0, 0, 0]
-    assert rows_of(dedup.drop_boilerplate_lines(docs, min_pages=2), "text") == ["a", "b", "b"]
+    docs = documents([(None, "a\nMenu"), (1, "b\nMenu"), (1, "b\nMenu"), (2, "c"), (3, "d")], source=["s"] * 5)
+    assert rows_of(dedup.drop_boilerplate_lines(docs, min_pages=3), "lines_dropped") == [0, 0, 0, 0, 0]
+    assert rows_of(dedup.drop_boilerplate_lines(docs, min_pages=2), "text") == ["a", "b", "b", "c", "d"]
+
+
+def test_a_line_on_most_pages_of_a_small_site_is_dropped(documents, tmp_path):
+    pages = [
+        *[("four", f"{n}\nFoot", f"{n}") for n in range(4)],
+        *[("three", f"{n}\nFoot", f"{n}") for n in range(2)],
+        ("three", "bare", "bare"),
+        *[("half", text, text) for text in ("a\nFoot", "b\nFoot", "c", "d")],
+        *[("one", "a\nFoot", "a\nFoot")] * 2,
+    ]
+    sites, texts, cleaned = zip(*pages, strict=True)
+    docs = documents(list(texts), source=sites)
+    docs.toPandas().to_parquet(tmp_path / "documents.parquet")
+    found = dedup.remove_site_boilerplate(docs.sparkSession, str(tmp_path))
+    assert rows_of(found, "doc_id", "text") == list(enumerate(cleaned))
+    assert_same_rows(found, query(tmp_path, dedup.WITHOUT_BOILERPLATE_SQL))
 
 
 def test_empty_tables(documents):
