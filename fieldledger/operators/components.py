@@ -25,7 +25,7 @@ EDGES_IN_MEMORY = 2_000_000
 EDGES_PER_TASK = 250_000
 
 
-def _smallest_reachable(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
+def smallest_reachable(left: np.ndarray, right: np.ndarray, node_count: int) -> np.ndarray:
     """For nodes numbered from 0, the smallest node that the edges connect each one to."""
     root = np.arange(node_count)
     while len(left):
@@ -41,7 +41,7 @@ def _trees(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
     left, right = pa.Table.from_batches(batches).columns
     nodes = pa.chunked_array(left.chunks + right.chunks).unique().sort()
     ends = [pc.index_in(side, value_set=nodes).to_numpy() for side in (left, right)]
-    roots = nodes.take(_smallest_reachable(*ends, len(nodes)))
+    roots = nodes.take(smallest_reachable(*ends, len(nodes)))
     return pa.table({"node": nodes, "root": roots}).to_batches(max_chunksize=65_536)
 
 
