@@ -70,14 +70,39 @@ def exact_duplicates(docs: DataFrame, keep: Literal["smallest", "largest"] = "sm
     )
 
 
-def _line_key(line: Column) -> Column:
-    """A hash of the line without surrounding blanks, or null for a blank line."""
-    trimmed = F.btrim(line, F.lit(" \t\r"))
-    return F.when(trimmed != "", F.xxhash64(trimmed))
+def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """The `line` keys that stand on too many of their site's pages."""
+    site_pages = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
+    repeated = (
+        pages.select("site", F.explode(F.array_distinct("lines.line")).alias("line"))
+        .where(F.isnotnull("line"))
+        .groupBy("site", "line")
+        .agg(F.count("*").alias("line_pages"))
+        .where(F.col("line_pages") >= min(min_pages, 2))
+    )
+    share = F.col("line_pages") / F.col("site_pages")
+    counted = lookup_usually_small(repeated, site_pages, "site", spread_by="line")
+    return counted.where((share > max_ratio) & ((F.col("line_pages") >= min_pages) | (share > 0.5))).select("line")
+
+
+def _places_of(pages: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row for each `position` at which a page has one of the chosen lines, with the sizes of line and page."""
+    lines = pages.select("page", "page_size", F.posexplode_outer("lines").alias("position", "entry"))
+    listed = lines.select("page", "page_size", "position", "entry.*").where(F.isnotnull("line"))
+    return lookup_usually_small(listed, chosen, "line", spread_by="page", how="inner")
+
+
+def _surplus_copies(pages: DataFrame, frequent: DataFrame, copy_share: float) -> DataFrame:
+    """Of the pages that are mostly frequent lines and have the same longest one, all but one."""
+    longest = F.max(F.struct("size", (-F.col("position")).alias("earliness"), "line"))["line"]
+    shared = _places_of(pages, frequent).groupBy("page", "page_size")
+    copies = shared.agg(F.sum("size").alias("shared_size"), longest.alias("article"))
+    copies = stage(copies.where(F.col("shared_size") / F.col("page_size") > copy_share).select("page", "article")).rows
+    return copies.select("page").subtract(copies.groupBy("article").agg(F.min("page")).drop("article"))
 
 
 def drop_boilerplate_lines(
-    docs: DataFrame, site: str = "source", max_ratio: float = 0.01, min_pages: int = 5
+    docs: DataFrame, site: str = "source", max_ratio: float = 0.01, min_pages: int = 5, copy_share: float = 0.8
 ) -> DataFrame:
     """Drop each line that stands on more than `max_ratio` of its site's pages, and on at least `min_pages`.
 
@@ -85,48 +110,44 @@ def drop_boilerplate_lines(
     and on more than half of them need not reach it, so the smallest sites lose their footers too.
 
     The column `site` names a page's host. A line is judged per site, so one site's footer survives where another
-    quotes it. Identical pages of a site count once, repeated rows included: being mirrored does not make an article
-    boilerplate. A line that a page repeats counts once for that page.
+    quotes it. A line that a page repeats counts once for that page. Being mirrored does not make an article
+    boilerplate: identical pages count once, repeated rows included, and so do near copies. Those are the pages that
+    a first count would strip of more than `copy_share` of their bytes, and of the same longest line.
 
     Returns every input row with its `text` cleaned and `lines_dropped` added, which replaces a column of that name.
 
     Lines end at line feeds and are compared without surrounding blanks; blank lines stay. A null text stays null and
     is no page, and a page of nothing but boilerplate becomes empty. Null and empty hosts form one site. Texts of any
-    length are read whole, and an empty table gives an empty result.
+    length are read whole, in linear time, and an empty table gives an empty result.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"))
-    text = F.col("row.text")
-    lines = F.split(text, "\n")
-    line_keys = F.array_distinct(F.transform(lines, _line_key))
-
-    pages = stage(
-        rows.where(text.isNotNull()).select("site", F.xxhash64(text).alias("page"), line_keys.alias("lines")).distinct()
-    ).rows
-    site_pages = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
-    repeated = (
-        pages.select("site", F.explode("lines").alias("line"))
-        .where(F.isnotnull("line"))
-        .groupBy("site", "line")
-        .agg(F.count("*").alias("line_pages"))
-        .where(F.col("line_pages") >= min(min_pages, 2))
-    )
-    share = F.col("line_pages") / F.col("site_pages")
-    # However large a site is, at most its mean number of lines per page divided by `max_ratio` can exceed the ratio.
-    boilerplate = (
-        lookup_usually_small(repeated, site_pages, "site", spread_by="line")
-        .where((share > max_ratio) & ((F.col("line_pages") >= min_pages) | (share > 0.5)))
-        .groupBy("site")
-        .agg(F.collect_list("line").alias("boilerplate"))
-    )
+    text, host = F.col("row.text"), F.coalesce(F.col(site).cast("string"), F.lit(""))
+    rows = docs.select(F.struct("*").alias("row"), host.alias("site"))
+    rows = rows.withColumn("page", F.struct(F.xxhash64("site").alias("site"), F.unhex(F.md5(text)).alias("digest")))
 
-    def is_content(line: Column) -> Column:
-        return ~F.coalesce(F.array_contains("boilerplate", _line_key(line)), F.lit(False))
+    def entry(line: Column) -> Column:
+        key = F.when(line != "", F.xxhash64("site", line))
+        return F.struct(key.alias("line"), F.octet_length(line).alias("size"))
 
-    marked = lookup_usually_small(rows, boilerplate, "site", spread_by="row.doc_id")
-    kept = marked.select("row", F.filter(lines, is_content).alias("kept"))
-    dropped = F.when(text.isNull(), 0).otherwise(F.size(lines) - F.size("kept"))
-    cleaned = F.col("row").withField("text", F.array_join("kept", "\n")).withField("lines_dropped", dropped)
-    return kept.select(cleaned.alias("row")).select("row.*")
+    trimmed = F.transform(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+    entries = rows.where(text.isNotNull()).select("page", F.transform(trimmed, entry).alias("lines"))
+    page_size = F.aggregate("lines.size", F.lit(0).cast("long"), lambda so_far, size: so_far + size)
+    pages = stage(entries.distinct().withColumns({"site": F.col("page.site"), "page_size": page_size})).rows
+
+    boilerplate = stage(_frequent_lines(pages, max_ratio, min_pages)).rows
+    surplus = stage(_surplus_copies(pages, boilerplate, copy_share))
+    if surplus.count:
+        boilerplate = _frequent_lines(pages.join(surplus.rows, "page", "anti"), max_ratio, min_pages)
+    positions = _places_of(pages, boilerplate).groupBy("page").agg(F.collect_list("position").alias("dropped"))
+
+    def remainder(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
+        return F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n")
+
+    # As the element of an array, the text is split once and not for each of its lines.
+    cleaned = F.nvl2("dropped", F.get(F.transform(F.array(F.split(text, "\n")), remainder), 0), text)
+    changed = F.col("row").withField("text", cleaned).withField("lines_dropped", F.zeroifnull(F.array_size("dropped")))
+    marked = lookup_usually_small(rows, positions, "page", spread_by="row.doc_id")
+    return marked.select(F.inline(F.array(changed)))
 
 
 def find_exact_duplicates(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -164,10 +185,27 @@ WITHOUT_BOILERPLATE_SQL = """
 WITH pages AS (
     SELECT DISTINCT coalesce(source, '') AS site, text FROM documents WHERE text IS NOT NULL
 ), page_lines AS (
-    SELECT DISTINCT site, text, trim(unnest(string_split(text, chr(10))), ' ' || chr(9) || chr(13)) AS line FROM pages
+    SELECT site, text, trim(unnest(lines), ' ' || chr(9) || chr(13)) AS line, generate_subscripts(lines, 1) AS position
+    FROM (SELECT *, string_split(text, chr(10)) AS lines FROM pages)
+), frequent AS (
+    SELECT site, line, true AS is_frequent
+    FROM page_lines JOIN (SELECT site, count(*) AS site_pages FROM pages GROUP BY site) USING (site)
+    WHERE line <> ''
+    GROUP BY site, line, site_pages
+    HAVING count(DISTINCT text) / site_pages > 0.01
+       AND (count(DISTINCT text) >= 5 OR count(DISTINCT text) >= 2 AND count(DISTINCT text) / site_pages > 0.5)
+), copies AS (
+    SELECT site, text, first(line ORDER BY strlen(line) DESC, position) FILTER (is_frequent) AS article
+    FROM page_lines LEFT JOIN frequent USING (site, line)
+    GROUP BY site, text
+    HAVING sum(strlen(line)) FILTER (is_frequent) / sum(strlen(line)) > 0.8
+), counted AS (
+    FROM pages EXCEPT
+    (SELECT site, text FROM copies QUALIFY row_number() OVER (PARTITION BY site, article ORDER BY md5(text)) > 1)
 ), boilerplate AS (
     SELECT site, line
-    FROM page_lines JOIN (SELECT site, count(*) AS site_pages FROM pages GROUP BY site) USING (site)
+    FROM (SELECT DISTINCT site, text, line FROM page_lines SEMI JOIN counted USING (site, text))
+    JOIN (SELECT site, count(*) AS site_pages FROM counted GROUP BY site) USING (site)
     WHERE line <> ''
     GROUP BY site, line, site_pages
     HAVING count(*) / site_pages > 0.01 AND (count(*) >= 5 OR count(*) >= 2 AND count(*) / site_pages > 0.5)

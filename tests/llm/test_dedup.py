@@ -1,4 +1,7 @@
 import hashlib
+import random
+import time
+from collections import Counter
 
 import pytest
 
@@ -86,6 +89,41 @@ def test_a_line_on_most_pages_of_a_small_site_is_dropped(documents, tmp_path):
     assert_same_rows(found, query(tmp_path, dedup.WITHOUT_BOILERPLATE_SQL))
 
 
+@pytest.mark.parametrize("others", [0, 95])
+def test_near_copies_keep_their_article_and_lose_the_footer(documents, prose, tmp_path, others):
+    article, footer = [prose(40) for _ in range(30)], ["All rights reserved"] * bool(others)
+    edits = range(9 if others else 2)
+    copies = [[*article[:n], f"{article[n]} edited", *article[n + 1 :], f"views: {n}"] for n in edits]
+    bodies = [*copies, *([prose(30)] for _ in range(others))]
+    docs = documents(["\n".join(body + footer) for body in bodies], source=["site"] * len(bodies))
+    docs.toPandas().to_parquet(tmp_path / "documents.parquet")
+    found = dedup.remove_site_boilerplate(docs.sparkSession, str(tmp_path))
+    assert rows_of(found, "doc_id", "text") == list(enumerate(map("\n".join, bodies)))
+    assert_same_rows(found, query(tmp_path, dedup.WITHOUT_BOILERPLATE_SQL))
+
+
+def test_lines_are_dropped_as_a_plain_count_says(documents, prose):
+    chance, sites = random.Random(5), [f"site {min(n % 7, 3)}" for n in range(400)]
+    frames = [f"frame {n}" for n in range(60)]
+    pages = [[prose(30), *chance.choices(frames, [1 / (n + 1) for n in range(60)], k=4)] for _ in sites]
+    holders = Counter((site, line) for site, page in zip(sites, pages, strict=True) for line in set(page))
+
+    def stays(site: str, line: str) -> bool:
+        return holders[site, line] < 5 or holders[site, line] / sites.count(site) <= 0.05
+
+    expected = ["\n".join(line for line in page if stays(site, line)) for site, page in zip(sites, pages, strict=True)]
+    found = dedup.drop_boilerplate_lines(documents(list(map("\n".join, pages)), source=sites), max_ratio=0.05)
+    assert rows_of(found, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_pages_of_very_many_lines_take_linear_time(documents):
+    own = [[f"line {n} of page {page}" for n in range(100_000)] for page in range(2)]
+    texts = ["\n".join(f"{line}\nshared {n}" for n, line in enumerate(lines)) for lines in own]
+    start = time.monotonic()
+    found = rows_of(dedup.drop_boilerplate_lines(documents(texts, source=["site"] * 2)), "doc_id", "text")
+    assert found == list(enumerate(map("\n".join, own))) and time.monotonic() - start < 120
+
+
 def test_empty_tables(documents):
     assert dedup.exact_duplicates(documents([])).collect() == []
     assert dedup.drop_boilerplate_lines(documents([], source=[])).collect() == []
