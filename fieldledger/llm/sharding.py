@@ -14,9 +14,9 @@ from fieldledger.operators.staging import stage
 
 # How many candidate boundaries one round counts. This bounds what a round sends to the driver.
 PROBES_PER_ROUND = 4096
-# A shard is sorted in parts of about this many rows, and in at most `MAX_PARTS` over all shards.
-ROWS_PER_PART = 1_000_000
-MAX_PARTS = 8192
+# A shard is sorted in parts of about this many bytes. Parts grow once there are `MAX_PARTS` over all shards.
+BYTES_PER_PART = 512 << 20
+MAX_PARTS = 1 << 17
 # The low bits of a sort key, which tell the copies of one text apart.
 _COPY_BITS = 22
 
@@ -88,7 +88,8 @@ def assign_shards(docs: DataFrame, shards: int = 16, tolerance: float = 0.005) -
     keys = stage(keyed.select("key", "size"), {"lowest": F.min("key"), "highest": F.max("key"), "size": F.sum("size")})
 
     # Shards are cut further into parts, so that no task has to sort a whole shard.
-    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), keys.count / ROWS_PER_PART)
+    least_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least_tasks, (keys.figures["size"] or 0) / BYTES_PER_PART)
     parts_per_shard = math.ceil(min(tasks, MAX_PARTS) / shards)
     splitters = []
     if keys.count:
@@ -102,14 +103,16 @@ def assign_shards(docs: DataFrame, shards: int = 16, tolerance: float = 0.005) -
     first_slot = F.get(F.from_json(F.lit(json.dumps(first_slots)), "array<bigint>"), "part")
 
     in_part = Window.partitionBy("part").orderBy("key", "row.doc_id", "size")
-    placed = keyed.withColumn("part", bounds_at_most(F.col("key"), [key for key, _ in splitters])).withColumns(
+    parted = keyed.withColumn("part", bounds_at_most(F.col("key"), [key for key, _ in splitters]))
+    placed = parted.repartitionById(len(rows_below), "part").withColumns(
         {
             "shard": F.floor(F.col("part") / parts_per_shard).cast("int"),
             "slot": first_slot + F.row_number().over(in_part) - 1,
         }
     )
     added = ["size", "shard", "slot"]
-    return placed.select(*(F.col("row")[name].alias(name) for name in docs.columns if name not in added), *added)
+    kept = [name for name in docs.columns if name.lower() not in added]
+    return placed.select(*(F.col("row")[name].alias(name) for name in kept), *added)
 
 
 def shard_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

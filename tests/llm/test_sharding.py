@@ -1,7 +1,10 @@
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from fieldledger.llm import sharding
 from fieldledger.llm.sharding import assign_shards, shard_documents
@@ -63,3 +66,18 @@ def test_the_job_on_sample_data(spark, sample_data, output):
     slack = 0.01 * sizes.total() / 16 + max(map(len, texts.values()))
     assert len(sizes) == 16 and all(abs(size - sizes.total() / 16) <= slack for size in sizes.values())
     assert spark.read.parquet(f"{output}/shards/shard=3").count() == sum(row.shard == 3 for row in manifest)
+
+
+def test_shards_are_a_plain_sort_cut_by_running_sums_with_one_part_per_task(documents, prose, monkeypatch):
+    monkeypatch.setattr(sharding, "BYTES_PER_PART", 2000)
+    texts = [f"{number} {prose(number % 9)}" for number in range(2000)]
+    sharded = assign_shards(documents(texts, Size=texts), shards=4, tolerance=0)
+    found = sorted(sharded.withColumn("task", F.spark_partition_id()).collect(), key=lambda row: (row.shard, row.slot))
+    assert [row.text for row in found] == sorted(texts, key=lambda text: xxhash.xxh64_intdigest(text.encode(), 42))
+
+    below = [0, *accumulate(len(row.text.encode()) + 1 for row in found)]
+    cuts = [sum(row.shard < shard for row in found) for shard in (1, 2, 3)]
+    targets = [below[-1] * shard / 4 for shard in (1, 2, 3)]
+    assert cuts == [min(range(len(below)), key=lambda place: abs(below[place] - target)) for target in targets]
+    tasks = [row.task for row in found]
+    assert tasks == sorted(tasks) and len(set(tasks)) == tasks[-1] + 1 >= below[-1] / 2000
