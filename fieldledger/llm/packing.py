@@ -8,6 +8,7 @@ Token ids travel as packed little-endian unsigned integers, which is half the si
 loaders map into memory.
 """
 
+import logging
 import os
 import zlib
 from collections import Counter
@@ -24,10 +25,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 from fieldledger.llm.texts import binary_array, cut_into_chunks, flat_bytes, row_ranges
 from fieldledger.session import scratch_folder
 
-# Column generation stops this close to a packing without any padding, or after this many pricing rounds. Its plan is
-# valid whenever it stops.
+log = logging.getLogger(__name__)
+
+# Column generation goes on until its plan is proved to be this close to the best one.
 GAP_TOLERANCE = 0.001
-PRICING_ROUNDS = 60
 # The pieces of one length are ranked in buckets, so that a common length is shared between tasks.
 PIECES_PER_BUCKET = 64
 MAX_BUCKETS = 65_536
@@ -147,16 +148,18 @@ def solve_cutting_stock(demand: dict[int, int], capacity: int, cut_cost: float)
     lengths = np.array(sorted(demand), np.int64)
     amounts = np.array([demand[length] for length in lengths], float)
     loose_costs = lengths / capacity * (1 + cut_cost)
-    without_padding = amounts @ lengths / capacity
+    wanted, least_cost = amounts.copy(), amounts @ lengths / capacity
     # Unequal nudges keep the simplex method from cycling.
     amounts += np.random.default_rng(0).uniform(1e-7, 1e-6, len(lengths))
     inverse, costs, prices = np.eye(len(lengths)), loose_costs.copy(), loose_costs.copy()
     basis: list[list[int] | None] = [None] * len(lengths)
 
-    for _ in range(PRICING_ROUNDS):
+    while len(lengths):
         offers = [(1.0, pattern, pattern) for pattern in _best_patterns(lengths, prices, capacity)]
         offers += [(cost, [piece], None) for piece, cost in enumerate(loose_costs)]
-        improved = False
+        # Prices scaled down until no column is worth more than it costs bound the best plan from below.
+        overpricing = max(prices[column].sum() / cost for cost, column, _ in offers)
+        least_cost, improved = max(least_cost, prices @ wanted / overpricing), False
         for cost, column, pattern in offers:
             if (saving := prices[column].sum() - cost) < 1e-6:
                 continue
@@ -170,7 +173,9 @@ def solve_cutting_stock(demand: dict[int, int], capacity: int, cut_cost: float)
             inverse[leaving], amounts[leaving], costs[leaving], basis[leaving] = pivot_row, step, cost, pattern
             prices -= saving * pivot_row
             improved = True
-        if not improved or costs @ amounts <= without_padding * (1 + GAP_TOLERANCE):
+        gap = costs @ amounts / least_cost - 1
+        if not improved or gap <= GAP_TOLERANCE:
+            log.info("The packing plan is within %.3f%% of the best one", 100 * gap)
             break
     return {
         tuple(sorted(lengths[pattern].tolist(), reverse=True)): amount
