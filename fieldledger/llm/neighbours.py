@@ -10,10 +10,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fieldledger.llm.vectors import finite_vectors, matrix
 from fieldledger.operators.ordering import number_rows
 from fieldledger.operators.staging import stage
 
@@ -47,16 +47,12 @@ def hilbert_keys(cells: np.ndarray, bits: int = CURVE_BITS) -> np.ndarray:
     return np.packbits(digits.reshape(len(cells), -1), axis=1)
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
-
-
 def _closest(query_ids: np.ndarray, queries: np.ndarray, points: pa.Table, count: int) -> pa.Table:
     """For each query, its `count` nearest points, ties to the smaller.
 
     A matrix product draws up a shortlist, with room for its rounding errors. Scores are then computed directly.
     """
-    names, vectors = points["point"].to_numpy(), _matrix(points["vector"])
+    names, vectors = points["point"].to_numpy(), matrix(points["vector"])
     norms, count = (vectors**2).sum(axis=1), min(count, len(names))
     rows, scores = [], []
     for start in range(0, len(queries), 256):
@@ -76,7 +72,7 @@ def _closest(query_ids: np.ndarray, queries: np.ndarray, points: pa.Table, count
 def _positions(points: DataFrame, curves: int, sample_size: int, seed: int) -> tuple[DataFrame, int]:
     """One row per `point` and `curve` with its `position` there, and the number of points. Only keys are sorted."""
     drawn = points.orderBy(F.xxhash64(F.lit(seed), "point"), "point").limit(sample_size)
-    sample = _matrix(drawn.select("vector").toArrow()["vector"])
+    sample = matrix(drawn.select("vector").toArrow()["vector"])
     centre, random = sample.mean(axis=0), np.random.default_rng(seed)
     frames = []
     for _ in range(curves):
@@ -87,7 +83,7 @@ def _positions(points: DataFrame, curves: int, sample_size: int, seed: int) -> t
 
     def add_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            centred = _matrix(batch["vector"]) - centre
+            centred = matrix(batch["vector"]) - centre
             for curve, (directions, shift) in enumerate(frames):
                 in_unit_cube = ((np.tanh(0.85 * centred @ directions) + 1) / 2 + shift) / 2
                 keys = hilbert_keys(np.minimum(in_unit_cube * 2**CURVE_BITS, 2**CURVE_BITS - 1))
@@ -104,7 +100,7 @@ def _positions(points: DataFrame, curves: int, sample_size: int, seed: int) -> t
 def _window_for_recall(points: DataFrame, placed: DataFrame, k: int, recall: float, trial_queries: int) -> int:
     """How many positions to either side take in `recall` of the true neighbours of a few queries, on some curve."""
     trial = points.where(F.col("asked")).orderBy(F.xxhash64("point"), "point").limit(trial_queries).toArrow()
-    query_ids, queries = trial["point"].to_numpy(), _matrix(trial["vector"])
+    query_ids, queries = trial["point"].to_numpy(), matrix(trial["vector"])
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,18 +143,16 @@ def nearest_neighbours(
     Returns `query_id`, `rank` from 1, `vec_id` and the exact distance as `score`. Ties go to the smaller id, and a
     query with fewer than `k` candidates gets them all. Equal vectors are indexed as one point, however many there are.
 
-    Rows take no part if the id is null, or the vector is null, all zero, holds a null or non-finite component, or is
-    not of the most common length. Of rows with one id the greatest vector counts. Other columns are ignored, and an
-    empty table gives an empty result.
+    Rows take no part if the id is null, or the vector is null, all zero, or holds a null or non-finite component.
+    Short vectors are filled up with zeros. Of rows with one id the greatest vector counts. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     embedding = F.col("embedding")
-    usable = F.forall(embedding, lambda x: F.abs(x) < math.inf) & F.exists(embedding, lambda x: x != 0)
-    rows = vectors.where(F.isnotnull("vec_id") & usable).select(
+    rows = vectors.where(F.isnotnull("vec_id") & F.exists(embedding, lambda x: x != 0)).select(
         F.col("vec_id").cast("long"), embedding.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asked")
     )
-    dimensions = rows.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
     rows = stage(
-        rows.where(F.size("vector") == F.lit(dimensions))
+        finite_vectors(rows, "vector")
         .groupBy("vec_id")
         .agg(F.max("vector").alias("vector"), F.bool_or("asked").alias("asked"))
         .withColumn("digest", F.unhex(F.sha2(F.col("vector").cast("string"), 256))),
@@ -211,7 +205,7 @@ def nearest_neighbours(
     def search(queries: pa.Table, block: pa.Table) -> pa.Table:
         if not queries.num_rows:
             return _NOTHING_FOUND.empty_table()
-        return _closest(queries["query"].to_numpy(), _matrix(queries["vector"]), block, k + 1)
+        return _closest(queries["query"].to_numpy(), matrix(queries["vector"]), block, k + 1)
 
     tile = ["curve", "block", "share"]
     found = visits.groupBy(*tile).cogroup(blocks.groupBy(*tile)).applyInArrow(search, _FOUND)

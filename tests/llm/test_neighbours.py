@@ -1,4 +1,5 @@
 import math
+from collections.abc import Sequence
 from itertools import product
 
 import numpy as np
@@ -10,7 +11,7 @@ from fieldledger.llm.neighbours import hilbert_keys, nearest_neighbours, search_
 from tests.building import rows_of
 
 
-def recall_of(found: list, vectors: np.ndarray, queries: range) -> float:
+def recall_of(found: list, vectors: np.ndarray, queries: Sequence[int]) -> float:
     """Check ranks and scores against the vectors, whose ids are their places, and return the recall of ten."""
     hits = 0
     for query in queries:
@@ -47,13 +48,29 @@ def test_recall_on_clusters_of_which_one_is_a_single_repeated_vector(spark, monk
 
 def test_odd_rows_ties_and_clashing_columns(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (4, [1.0, 1.0]), (2, [1.0, -1.0]), (9, [1.0, 0.0]), (None, [1.0, 0.0])]
-    odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 0.0, 0.0]]
+    odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows += [(100 * (place + 1), vector) for place, vector in enumerate(odd)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").withColumn("vector", F.lit("x"))
     found = nearest_neighbours(table, F.col("vec_id") % 100 == 0, curves=2)
     assert rows_of(found, "query_id", "rank", "vec_id", "score") == [(0, 1, 9, 0.0), (0, 2, 2, 1.0), (0, 3, 4, 1.0)]
 
 
+def test_vectors_of_an_uncommon_length_take_part(spark):
+    rows = [(0, [1.0, 0.0, 2.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0]), (4, [9.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest_neighbours(table, F.col("vec_id") == 0, k=3, curves=2)
+    assert rows_of(found, "vec_id", "score") == [(1, 2.0), (2, 2.0), (3, 2.0)]
+
+
+def test_recall_holds_for_queries_that_the_window_was_not_fitted_to(spark):
+    vectors = np.random.default_rng(2).normal(size=(6000, 12))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    is_query = F.col("vec_id") % 10 == 0
+    trial = {row.vec_id for row in table.where(is_query).orderBy(F.xxhash64("vec_id")).limit(50).collect()}
+    found = nearest_neighbours(table, is_query, trial_queries=50).where(~F.col("query_id").isin(trial)).collect()
+    assert recall_of(found, vectors, [query for query in range(0, 6000, 10) if query not in trial]) >= 0.9
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]])
 def test_no_rows_no_candidates_and_no_queries(spark, rows):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
