@@ -309,7 +309,7 @@ def sanitise(
         F.filter("spans", lambda span: (span.kind != "term") | (span.end > span.covered_to)),
         lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "replacement"))),
     )
-    columns = {name: F.col("row")[name] for name in docs.columns}
+    columns = {"spans" if name.lower() == "spans" else name: F.col("row")[name] for name in docs.columns}
     columns |= {"text": _rewritten(text, F.col("spans")), "spans": listed}
     return found.select(*(column.alias(name) for name, column in columns.items()))
 

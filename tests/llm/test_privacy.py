@@ -148,7 +148,7 @@ def test_very_long_texts_take_linear_time(documents):
 def test_odd_rows_and_clashing_columns(documents):
     rows = [(1, None), (2, ""), (3, "at 1.2.3.4"), (3, "at 1.2.3.4"), (None, "at zed 1.2.3.4"), (4, "at home")]
     names = list("abccde")
-    found = sanitise(documents(rows, key=names, row=names, spans=names))
+    found = sanitise(documents(rows, key=names, row=names, Spans=names))
     assert found.columns == ["doc_id", "text", "key", "row", "spans"]
     assert rows_of(found, "key", "text") == [
         ("a", None), ("b", ""), ("c", "at [IP]"), ("c", "at [IP]"), ("d", "at [REMOVED] [IP]"), ("e", "at home"),
