@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldledger.operators.bloom import probably_wanted
 from fieldledger.operators.staging import stage
 
 # Into how many parts the rows of one key are split at most: about the number of cores of a large cluster.
@@ -52,11 +53,12 @@ def lookup_usually_small(rows: DataFrame, table: DataFrame, key: str, spread_by:
 
 
 def narrow_to_ids(rows: DataFrame, wanted: DataFrame, key: str, wanted_count: int) -> DataFrame:
-    """Drop rows whose integer key is not wanted, if so few are wanted that it needs no shuffle.
+    """Drop rows whose integer key is not wanted, without a shuffle: exactly for few keys, else by a Bloom filter.
 
     `wanted` holds each key once, and at most `wanted_count` of them. This only saves work: the caller
     still joins on the key, so the result is the same either way.
     """
+    if wanted_count * _HASH_ENTRY_BYTES > BROADCAST_BYTES:
+        return probably_wanted(rows, wanted, key, wanted_count, BROADCAST_BYTES)
     # Under a semi join the scan would read nested columns whole.
-    few = wanted_count * _HASH_ENTRY_BYTES <= BROADCAST_BYTES
-    return rows.join(F.broadcast(wanted.select(key)), key) if few else rows
+    return rows.join(F.broadcast(wanted.select(key)), key)
