@@ -18,6 +18,9 @@ OPEN_TERMS = ("quote sent", "active")
 # Statuses that make a job billable, matched exactly.
 BILLABLE_STATUSES = ("Completed", "Invoiced", "Won", "Paid")
 
+# A search that starts like this asks for exactly the status that follows.
+STATUS_SEARCH = "status:"
+
 # Searches that find the jobs missing from the active list.
 NON_ACTIVE_SEARCHES = (
     "status:completed",
@@ -86,8 +89,8 @@ def search_tests(searches: Sequence[str], status: Value, *texts: Value) -> dict[
     lowered = [F.lower(text) for text in (status, *texts)]
 
     def finds(search: str) -> Column:
-        if search.startswith("status:"):
-            return lowered[0] == search.removeprefix("status:")
+        if search.startswith(STATUS_SEARCH):
+            return lowered[0] == search.removeprefix(STATUS_SEARCH)
         return any_of(text.contains(search) for text in lowered)
 
     return {search: finds(search.lower()) for search in searches}
