@@ -55,14 +55,17 @@ def create(spark: SparkSession, path: str, content: bytes) -> None:
         raise (FileExistsError if files.exists(final) else OSError)(f"Cannot create {path}")
 
 
-def read_last_document(spark: SparkSession, pattern: str) -> dict | None:
-    """The document whose name sorts last among those matching a glob pattern."""
-    files, located = locate(spark, pattern)
-    matches = files.globStatus(located)
-    if matches is None or len(matches) == 0:
-        return None
-    stream = files.open(matches[len(matches) - 1].getPath())
+def read_document(spark: SparkSession, path: str) -> dict:
+    files, located = locate(spark, path)
+    stream = files.open(located)
     try:
         return json.loads(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_last_document(spark: SparkSession, pattern: str) -> dict | None:
+    """The document whose name sorts last among those matching a glob pattern."""
+    files, located = locate(spark, pattern)
+    matches = files.globStatus(located)
+    return read_document(spark, matches[len(matches) - 1].getPath().toString()) if matches else None

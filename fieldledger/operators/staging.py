@@ -47,17 +47,24 @@ def read_folders(spark: SparkSession, paths: list[str], schema: StructType, file
     return spark.read.schema(schema).options(**FORMAT_OPTIONS[file_format]).load(paths, file_format)
 
 
-def write_folder(
-    rows: DataFrame, path: str, figures: dict[str, Column] | None = None, file_format: str = "parquet"
-) -> Written:
-    """Write rows to a folder that must not exist yet. `figures` are aggregates that cost no extra pass."""
+def observed(
+    rows: DataFrame, figures: dict[str, Column] | None, write: Callable[[DataFrame], None]
+) -> tuple[int, dict[str, Any]]:
+    """Write rows, and return their number and `figures`: aggregates that cost no extra pass."""
     figures = figures or {}
     observation = Observation()
     measures = [measure.alias(f"_{place}") for place, measure in enumerate([F.count("*"), *figures.values()])]
-    rows.observe(observation, *measures).write.options(**FORMAT_OPTIONS[file_format]).save(path, file_format)
+    write(rows.observe(observation, *measures))
     count, *values = observation.get.values()
-    read = partial(read_folders, rows.sparkSession, [path], rows.schema, file_format)
-    return Written(path, count, dict(zip(figures, values, strict=True)), read)
+    return count, dict(zip(figures, values, strict=True))
+
+
+def write_folder(
+    rows: DataFrame, path: str, figures: dict[str, Column] | None = None, file_format: str = "parquet"
+) -> Written:
+    """Write rows to a folder that must not exist yet."""
+    measured = observed(rows, figures, lambda rows: rows.write.save(path, file_format, **FORMAT_OPTIONS[file_format]))
+    return Written(path, *measured, partial(read_folders, rows.sparkSession, [path], rows.schema, file_format))
 
 
 def stage(rows: DataFrame, figures: dict[str, Column] | None = None) -> Written:

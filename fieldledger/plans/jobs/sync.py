@@ -10,17 +10,25 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.functions.job_fields import document_columns, overlay, summary_columns
+from fieldledger.functions.job_fields import (
+    SHARED_FIELDS,
+    customer_name,
+    document_columns,
+    headline_columns,
+    overlay,
+    summary_columns,
+)
 from fieldledger.functions.statuses import NON_ACTIVE_SEARCHES, job_status, search_tests
-from fieldledger.functions.values import any_of, first_text, named
+from fieldledger.functions.values import any_of, first_text, named, or_empty
+from fieldledger.operators.bloom import probably_wanted
 from fieldledger.operators.dedupe import ARRIVAL, descending, first_per_key
-from fieldledger.operators.lookup import lookup, lookup_usually_small, narrow_to_ids
+from fieldledger.operators.lookup import BROADCAST_BYTES, lookup, lookup_usually_small, narrow_to_ids
 from fieldledger.operators.merge import last_per_key, select_present
 from fieldledger.operators.ordering import number_rows
 from fieldledger.operators.staging import Written, counts_of, stage
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run, Step
-from fieldledger.sinks.targets import JOBS, append_records, upsert
+from fieldledger.sinks.targets import JOBS, append_records, put_in_buckets, upsert
 from fieldledger.sources.board import mentioned_job_ids, staged_job_ids
 from fieldledger.sources.documents import bad_responses, current_documents, per_job
 from fieldledger.sources.feed import current_jobs
@@ -69,6 +77,26 @@ def append_active_jobs(
     return select_present(run.table(JOBS.name), *JOBS.identity, *_LISTED_COLUMNS, "has_active_works_order")
 
 
+def sync_feed_jobs(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Upsert the latest summary of every job number in the feed, and return each with its status before.
+
+    This catches up on what an incremental sync missed. The jobs table is first put in buckets of its key, if it
+    is not yet, so that telling new jobs from stored ones and finding changes of status shuffles only the feed.
+    """
+    run = Run(spark, input_dir, output_dir, run_time)
+    with run.step("bucket-jobs") as step:
+        step.report(buckets=put_in_buckets(step, JOBS).buckets)
+    with run.sync_step("feed-jobs") as step:
+        columns = headline_columns() | {"customer_name": customer_name()}
+        records = last_per_key(run.table("job_feed").select(*ARRIVAL, *named(columns)), JOBS.key, ARRIVAL)
+        changes = upsert(step, JOBS, records, "job_feed", few=True).changes
+    status_changed = (F.col("outcome") == "updated") & (or_empty("previous_status") != F.col("job_status"))
+    shown = ("job_number", "record_id", "previous_status", "job_status")
+    return changes.select(*shown, status_changed.alias("status_changed"), "outcome")
+
+
 def sync_board_jobs(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
@@ -167,10 +195,14 @@ def sync_non_active_jobs(
         is_found = any_of(search_tests(NON_ACTIVE_SEARCHES, job_status(), "brief_description").values())
         step.quarantine(feed.where(F.isnull("job_id") & is_found), "job_feed", "no_job_id")
 
-        found = current_jobs(feed).where(is_found).withColumn("source", F.lit("search"))
+        summaries = current_jobs(feed).where(is_found).select("job_id", *SHARED_FIELDS, "site_address")
+        found = stage(summaries).rows.withColumn("source", F.lit("search"))
         on_board = step.screen(mentioned_job_ids(step.run.table("api_responses"))).select("job_id").distinct()
+        # Finished jobs only ever grow in number, so their ids are never sent around as a list.
+        ids = stage(found.select("job_id").union(on_board))
+        details = probably_wanted(step.run.table("job_details"), ids.rows, "job_id", ids.count, BROADCAST_BYTES)
         jobs = (
-            found.join(current_documents(step.run.table("job_details")), "job_id", "full")
+            found.join(current_documents(details), "job_id", "full")
             .join(on_board.withColumn("on_board", F.lit(True)), "job_id", "left")
             .where(F.isnotnull("source") | F.col("on_board"))
             .fillna({"source": "board"})

@@ -49,19 +49,24 @@ class _Resumable(Run):
         """Do a step unless it was already done for this run time, and return its report.
 
         `later` names the steps that follow it on the same table. Any that finished while this one was
-        failing are taken back first, and their saved records are laid over its result.
+        failing are taken back first, and their saved records are laid over its result, all in one commit.
         """
-        if not self._is_done(name):
-            overtaking = [other for other in later if self._is_done(other)]
-            for other in reversed(overtaking):
-                self._take_back(other)
-            try:
+        if self._is_done(name):
+            return self.store.progress(name)
+        overtaking, start = [other for other in later if self._is_done(other)], self.now()
+        if not overtaking:
+            self._do(name, target, write)
+            return self.store.progress(name)
+        try:
+            with self.store.as_one_commit():
+                for other in reversed(overtaking):
+                    self._take_back(other, target)
                 self._do(name, target, write)
-            finally:
                 for other in overtaking:
                     self._put_back(other, target)
-        elif self.store.progress(f"{name}/undo")["taken_back"]:
-            self._put_back(name, target)
+        except Exception:
+            self.log_failure(name, start)
+            raise
         return self.store.progress(name)
 
     def _is_done(self, name: str) -> bool:
@@ -69,21 +74,21 @@ class _Resumable(Run):
 
     def _do(self, name: str, target: Target, write: Callable[[Step], object]) -> None:
         with self.sync_step(name) as step:
-            before = {table: self.store.describe(table) for table in (target.name, target.status_log)}
-            undo = {"run_time": self.time.isoformat(), "commit": step.id, "before": before, "taken_back": False}
-            step.remember(f"{name}/undo", undo)
+            # The earlier versions are tables too, so their folders are never called unused.
+            for table in (target.name, target.status_log):
+                step.point(f"before/{name}/{table}", self.store.describe(table))
+            step.remember(f"{name}/undo", {"run_time": self.time.isoformat(), "commit": step.id})
             write(step)
 
-    def _take_back(self, name: str) -> None:
+    def _take_back(self, name: str, target: Target) -> None:
         """Return to the tables as a step found them, unless another job has written to them since."""
         with Commit(self.store) as commit:
-            undo = self.store.progress(f"{name}/undo")
-            now = {table: self.store.describe(table) for table in undo["before"]}
-            written = [table for table, version in now.items() if version != undo["before"][table]]
-            if all(now[table] and now[table].get("commit") == undo["commit"] for table in written):
+            before = {table: f"before/{name}/{table}" for table in (target.name, target.status_log)}
+            written = [table for table in before if self.store.folders(table) != self.store.folders(before[table])]
+            own_commit = self.store.progress(f"{name}/undo")["commit"]
+            if all((self.store.describe(table) or {}).get("commit") == own_commit for table in written):
                 for table in written:
-                    commit.point(table, undo["before"][table])
-            commit.remember(f"{name}/undo", undo | {"taken_back": True})
+                    commit.point(table, self.store.describe(before[table]))
 
     def _put_back(self, name: str, target: Target) -> None:
         def write_saved_records(step: Step) -> None:

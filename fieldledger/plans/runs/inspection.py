@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldledger import files
-from fieldledger.functions.times import SECONDS_PER_DAY
+from fieldledger.sinks.layouts import value_of
 from fieldledger.sinks.run import Run
 
 
@@ -30,19 +30,17 @@ def select_records(
 def compact_log(
     spark: SparkSession, input_dir: str, table: str, output_dir: str, small_megabytes: int = 64
 ) -> DataFrame:
-    """Merge the small folders that appends have left in a log, and return the log.
+    """Merge the small folders that appends have left in a log or archive, and return it.
 
-    A dated history gets one folder per day, so that streams still read only its recent part. Jobs may go
-    on appending while this runs.
+    A partitioned table keeps its partitions. Jobs may go on appending while this runs.
     """
     run = Run(spark, input_dir, output_dir)
     with run.step(f"compact-{table}") as step:
-        by_day = defaultdict(list)
-        for part in run.store.describe(table)["folders"]:
-            is_own = part["path"].startswith(f"{run.store.root}/")
-            if is_own and files.size(spark, part["path"]) < small_megabytes * 2**20:
-                by_day[part["newest"] and part["newest"] // SECONDS_PER_DAY].append(part)
-        for parts in by_day.values():
-            if len(parts) > 1:
-                step.merge_folders(table, parts)
+        layout, small = run.store.layout(table), defaultdict(list)
+        for folder in run.store.folders(table):
+            if folder.startswith(f"{run.store.root}/") and files.size(spark, folder) < small_megabytes * 2**20:
+                small[layout and value_of(folder)].append(folder)
+        if scattered := [folder for folders in small.values() if len(folders) > 1 for folder in folders]:
+            rows = run.store.scan(table, scattered)
+            step.append(table, rows if layout else rows.hint("rebalance"), instead_of=scattered)
     return run.table(table)

@@ -84,10 +84,13 @@ class Run:
                 step.report(seconds_per_record=seconds / records if records else None)
                 self._log(step, name, start, end, success=True, **counts)
         except Exception:
-            with Commit(self.store) as commit:
-                self._log(commit, name, start, self.now(), success=False)
+            self.log_failure(name, start)
             raise
 
+    def log_failure(self, name: str, start: datetime) -> None:
+        with Commit(self.store) as commit:
+            self._log(commit, name, start, self.now(), success=False)
+
     def save_document(self, kind: str, document: dict) -> None:
         """Write a record of the whole run to `<kind>/<run id>.json`."""
         files.create_document(self.spark, f"{self.store.root}/{kind}/{self.id}.json", {"run_id": self.id} | document)

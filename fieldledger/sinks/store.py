@@ -4,35 +4,31 @@ Every write goes to a new folder of plain files. A step then adds one numbered f
 lists the folders making up each table, and readers follow the newest such file. A step that fails has
 changed nothing, and nothing is ever overwritten or deleted.
 
-A table that gets small changes is partitioned into ranges of its key, and a change replaces only the
-ranges that it touches. A table that was never written starts out as the one of that name in the input folder.
+A table that was never written starts out as the one of that name in the input folder.
 """
 
 import io
 import threading
 import uuid
-from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import suppress
+from contextlib import contextmanager, suppress
+from dataclasses import asdict
+from functools import partial, reduce
 from typing import Any, Self
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldledger import files
-from fieldledger.operators.ordering import bounds_at_most
-from fieldledger.operators.staging import Written, read_folders, stage, write_folder
+from fieldledger.operators.staging import Written, observed, read_folders, write_folder
+from fieldledger.sinks.layouts import WRITE, Layout, read_partitions, value_of
 from fieldledger.sources.tables import read_table, table_path
 
-# One key in this many, picked by its hash, starts a range. Ranges thus split by themselves as a table grows.
-KEYS_PER_RANGE = 1_000_000
-
 Figures = dict[str, Column] | None
 
 
@@ -51,13 +47,15 @@ class Store:
         self.root = files.absolute(spark, str(output_dir))
         self._input_dir = input_dir
         self._inputs: dict[str, DataFrame] = {}
-        self.refresh()
+        self._held_back: list[Callable[[dict], dict]] | None = None
+        newest = files.read_last_document(spark, f"{self.root}/commits/*.json")
+        self._state = newest or {"version": 0, "progress": {}, "tables": {}}
 
     def refresh(self) -> dict:
         """Move on to the newest commit, and return it."""
         with self._lock:
-            newest = files.read_last_document(self.spark, f"{self.root}/commits/*.json")
-            self._state = newest or {"version": 0, "progress": {}, "tables": {}}
+            while self._held_back is None and files.exists(self.spark, path := self._next_commit()):
+                self._state = files.read_document(self.spark, path)
             return self._state
 
     def tables(self) -> list[str]:
@@ -68,9 +66,24 @@ class Store:
         """What a step last remembered under a name, or everything remembered."""
         return self._state["progress"].get(name) if name else self._state["progress"]
 
+    def describe(self, name: str) -> dict | None:
+        """A table's schema and folders; for one never written, those of the input table if there is one."""
+        if table := self._state["tables"].get(name):
+            return table
+        if self._input_dir is None or not files.exists(self.spark, path := table_path(self._input_dir, name)):
+            return None
+        return _table(self.read(name).schema) | {"folders": [files.absolute(self.spark, path)]}
+
     def folders(self, name: str) -> list[str]:
-        table = self.describe(name)
-        return _paths(table) if table else []
+        return (self.describe(name) or {}).get("folders", [])
+
+    def partitions(self, name: str, values: Collection[Any]) -> list[str]:
+        """The folders of a partitioned table that hold some values of its partition column."""
+        wanted = set(map(str, values))
+        return [folder for folder in self.folders(name) if value_of(folder) in wanted]
+
+    def layout(self, name: str) -> Layout | None:
+        return _layout(self._state["tables"].get(name))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and failed steps, which an operator may delete while no job runs."""
@@ -79,78 +92,68 @@ class Store:
             part
             for name in self.tables()
             for path in files.matching(self.spark, f"{self.root}/{name}/*")
-            for part in files.matching(self.spark, f"{path}/_range=*") or [path]
+            for part in files.matching(self.spark, f"{path}/*=*") or [path]
         ]
         return sorted(set(written) - used)
 
-    def read(self, name: str) -> DataFrame:
-        if table := self._state["tables"].get(name):
-            return self.scan(table, _paths(table))
-        if name not in self._inputs:
-            self._inputs[name] = read_table(self.spark, self._input_dir, name)
-        return self._inputs[name]
-
-    def read_if_written(self, name: str) -> DataFrame | None:
-        return self.read(name) if name in self._state["tables"] else None
-
-    def read_since(self, name: str, unix_seconds: int) -> DataFrame:
-        """The folders of a dated history that hold a row from that time on. They may hold older rows too."""
-        table = self._state["tables"][name]
-        recent = [part for part in table["folders"] if part["newest"] is not None and part["newest"] >= unix_seconds]
-        return self.scan(table, [part["path"] for part in recent])
-
-    def read_near(self, name: str, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The ranges of a table that can hold the keys of some rows, and those rows, staged if they had to be read."""
-        table = self._state["tables"].get(name)
-        if not table or not table["bounds"]:
-            return self.read(name), rows
-        rows = stage(rows).rows
-        touched = rows.agg(F.collect_set(_range_of(rows, table["key"], table["bounds"]))).first()[0]
-        return self.scan(table, _paths(table, touched)), rows
-
-    def scan(self, table: dict, paths: list[str]) -> DataFrame:
-        return read_folders(self.spark, paths, StructType.fromJson(table["schema"]), table["format"])
-
-    def describe(self, name: str) -> dict | None:
-        """A table's schema and folders; for one never written, those of the input table if there is one."""
-        if table := self._state["tables"].get(name):
-            return table
-        if self._input_dir is None or not files.exists(self.spark, path := table_path(self._input_dir, name)):
-            return None
-        return _table(self.read(name).schema, "parquet", files.absolute(self.spark, path))
+    def read(self, name: str, where: Column | None = None) -> DataFrame:
+        """A table's rows. `where` may name its partition column, also a hidden one."""
+        if name in self._state["tables"]:
+            rows = self.scan(name, self.folders(name))
+        else:
+            if name not in self._inputs:
+                self._inputs[name] = read_table(self.spark, self._input_dir, name)
+            rows = self._inputs[name]
+        rows, layout = rows if where is None else rows.where(where), self.layout(name)
+        return rows.drop(layout.column) if layout and layout.column.startswith("_") else rows
+
+    def read_if_written(self, name: str, where: Column | None = None) -> DataFrame | None:
+        return self.read(name, where) if name in self._state["tables"] else None
+
+    def scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's folders, with their partition column."""
+        table = self.describe(name)
+        schema = StructType.fromJson(table["schema"])
+        if table["layout"]:
+            return read_partitions(self.spark, folders, schema)
+        return read_folders(self.spark, list(folders), schema, table["format"])
 
-    def publish(self, change_tables: Callable[[dict], dict], progress: dict) -> None:
+    def publish(self, change: Callable[[dict], dict]) -> None:
         """Add the next commit file. If another job takes that number first, build on its commit instead."""
         with self._lock:
+            if self._held_back is not None:
+                self._state = change(self._state)
+                self._held_back.append(change)
+                return
             while True:
                 last = self.refresh()
-                state = {"version": last["version"] + 1, "progress": last["progress"] | progress}
-                state["tables"] = change_tables(last["tables"])
+                state = change(last) | {"version": last["version"] + 1}
                 with suppress(FileExistsError):
-                    files.create_document(self.spark, f"{self.root}/commits/{state['version']:010d}.json", state)
+                    files.create_document(self.spark, self._next_commit(), state)
                     self._state = state
                     return
 
+    @contextmanager
+    def as_one_commit(self) -> Iterator[None]:
+        """Let the block's steps build on each other, and show other readers only their end, if all succeed."""
+        before, changes = self.refresh(), []
+        self._held_back = changes
+        try:
+            yield
+        finally:
+            self._state, self._held_back = before, None
+        self.publish(lambda state: reduce(lambda so_far, change: change(so_far), changes, state))
 
-def _table(schema: StructType, file_format: str = "parquet", *paths: str) -> dict:
-    """A table is its unsorted `folders` and its `ranges`: a folder or None between each two `bounds` of `key`."""
-    folders = [{"path": path, "newest": None} for path in paths]
-    layout = {"folders": folders, "key": None, "bounds": [], "ranges": [None]}
-    return layout | {"format": file_format, "schema": schema.jsonValue()}
-
-
-def _paths(table: dict, places: Sequence[int] | None = None) -> list[str]:
-    ranges = table["ranges"] if places is None else [table["ranges"][place] for place in places]
-    return [part["path"] for part in table["folders"]] + [path for path in ranges if path]
+    def _next_commit(self) -> str:
+        return f"{self.root}/commits/{self._state['version'] + 1:010d}.json"
 
 
-def _sortable(rows: DataFrame, key: str) -> Column:
-    """A key as text or an integer, which a commit file can hold."""
-    return F.unix_micros(key) if dict(rows.dtypes).get(key) == "timestamp" else F.col(key)
+def _table(schema: StructType, file_format: str = "parquet", layout: Layout | None = None) -> dict:
+    return {"format": file_format, "schema": schema.jsonValue(), "layout": layout and asdict(layout), "folders": []}
 
 
-def _range_of(rows: DataFrame, key: str, bounds: list) -> Column:
-    return bounds_at_most(_sortable(rows, key), bounds) if bounds else F.lit(0)
+def _layout(table: dict | None) -> Layout | None:
+    return Layout(**table["layout"]) if table and table["layout"] else None
 
 
 class Commit:
@@ -163,7 +166,7 @@ class Commit:
     def __init__(self, store: Store):
         self.store, self.id = store, uuid.uuid4().hex
         self._tables_at_start = store.refresh()["tables"]
-        self._rewritten: set[str] = set()
+        self._claimed: set[str] = set()
         self._threads = ThreadPoolExecutor(max_workers=8)
         self._work: list[Future] = []
         self._changes: list[tuple[str, Callable]] = []
@@ -176,18 +179,19 @@ class Commit:
         try:
             if error_type is None:
                 self.wait()
-                self.store.publish(self._changed, self._progress)
+                self.store.publish(self._changed)
         finally:
             self._threads.shutdown(cancel_futures=True)
 
-    def _changed(self, tables: dict) -> dict:
-        if contested := [name for name in self._rewritten if tables.get(name) != self._tables_at_start.get(name)]:
+    def _changed(self, state: dict) -> dict:
+        tables = dict(state["tables"])
+        if contested := [name for name in self._claimed if tables.get(name) != self._tables_at_start.get(name)]:
             raise ConflictError(", ".join(sorted(contested)))
-        changed = dict(tables)
         for name, change in self._changes:
-            table = change(changed.get(name))
-            changed[name] = table and table | {"commit": self.id}
-        return {name: table for name, table in changed.items() if table}
+            table = change(tables.get(name))
+            tables[name] = table and table | {"commit": self.id}
+        present = {name: table for name, table in tables.items() if table}
+        return state | {"tables": present, "progress": state["progress"] | self._progress}
 
     def wait(self) -> None:
         """Block until the writes started so far are done, and raise if one failed."""
@@ -204,10 +208,14 @@ class Commit:
         """Keep a small JSON value with this commit."""
         self._progress[name] = value
 
+    def claim(self, name: str) -> None:
+        """Make the commit fail if another job changes this table first."""
+        self._claimed.add(name)
+
     def point(self, name: str, table: dict | None) -> None:
         """Let a name stand for a table as `Store.describe` gives it, such as an earlier version, or for none."""
         self._changes.append((name, lambda _: table))
-        self._rewritten.add(name)
+        self.claim(name)
 
     def replace(
         self,
@@ -216,102 +224,59 @@ class Commit:
         figures: Figures = None,
         file_format: str = "parquet",
         audit: Sequence[str] = (),
+        layout: Layout | None = None,
     ) -> Future[Written]:
         """Make the rows the whole table. `audit` columns are written but are not part of the table."""
-        path = self._new_folder(name)
-        self.point(name, _table(_without(rows.schema, audit), file_format, path))
-        return self.in_background(write_folder, rows, path, figures, file_format)
-
-    def append(self, name: str, rows: DataFrame, figures: Figures = None, date: str | None = None) -> Future[Written]:
-        """Add rows, never touching the stored ones. A timestamp column `date` lets `read_since` pass over them."""
-        part = self._add_folder(name, rows.schema)
-        newest = {"newest": F.max(F.unix_seconds(date))} if date else {}
-
-        def write() -> Written:
-            written = write_folder(rows, part["path"], (figures or {}) | newest)
-            part["newest"] = written.figures.get("newest")
-            return written
-
-        return self.in_background(write)
-
-    def log_line(self, name: str, line: dict, schema: StructType) -> None:
-        """Append one row without a Spark job, so that it can be written even when jobs fail."""
-        content = io.BytesIO()
-        pq.write_table(pa.Table.from_pylist([line], to_arrow_schema(schema)), content)
-        files.create(self.store.spark, f"{self._add_folder(name, schema)['path']}/line.parquet", content.getvalue())
+        rows = layout.arranged(rows) if layout else rows
+        table = _table(StructType([field for field in rows.schema if field.name not in audit]), file_format, layout)
+        self.point(name, table)
+        return self.in_background(self._write, name, table, rows, figures, table["folders"])
 
-    def update(
+    def append(
         self,
         name: str,
         rows: DataFrame,
-        keys: Sequence[str],
         figures: Figures = None,
-        audit: Sequence[str] = (),
-        removed: DataFrame | None = None,
+        layout: Layout | None = None,
+        instead_of: Collection[str] = (),
     ) -> Future[Written]:
-        """Let the rows take the place of stored rows with equal keys, and drop those with `removed` keys.
+        """Add rows, never touching the stored ones, or put them in the place of some of the table's folders.
 
-        Only the ranges of the first key that hold a change are read and written again. Rows that are in
-        no range yet, after `replace` or `append`, are sorted into theirs on the way.
+        `layout` is that of a new table. An existing one keeps its own.
         """
-        table = self.store.describe(name) or _table(_without(rows.schema, audit))
-        if table["key"] not in (None, keys[0]):
-            raise ValueError(f"{name} is partitioned by {table['key']}, not {keys[0]}")
-
-        def write() -> Written:
-            changed = stage(rows, figures)
-            if changed.count or removed is not None:
-                outdated = changed.rows.select(*keys)
-                outdated = outdated if removed is None else outdated.union(removed.select(*keys))
-                self.point(name, self._rewrite_ranges(name, table, changed.rows.drop(*audit), outdated))
-            return changed
-
-        return self.in_background(write)
-
-    def _rewrite_ranges(self, name: str, table: dict, fresh: DataFrame, outdated: DataFrame) -> dict:
-        key, path = outdated.columns[0], self._new_folder(name)
-        arriving = outdated.select(key).union(self.store.scan(table, _paths(table, [])).select(key))
-        starts_range = F.pmod(F.xxhash64(key), F.lit(KEYS_PER_RANGE)) == 0
-        touched, new_bounds = arriving.agg(
-            F.collect_set(_range_of(arriving, key, table["bounds"])),
-            F.collect_set(F.when(starts_range, _sortable(arriving, key))),
-        ).first()
-        bounds = sorted({*table["bounds"], *new_bounds})
-
-        same_key = [F.equal_null(column, f"_outdated.{column}") for column in outdated.columns]
-        stored = self.store.scan(table, _paths(table, touched))
-        rows = stored.join(outdated.select(F.struct("*").alias("_outdated")), same_key, "anti").unionByName(fresh)
-        ranged = rows.withColumn("_range", _range_of(rows, key, bounds)).hint("rebalance", "_range")
-        ranged.write.partitionBy("_range").parquet(path)
-
-        written = {int(part.rpartition("=")[2]): part for part in files.matching(self.store.spark, f"{path}/_range=*")}
-        former, touched = [0] + [bisect_right(table["bounds"], bound) for bound in bounds], set(touched)
-        ranges = [written.get(place) if old in touched else table["ranges"][old] for place, old in enumerate(former)]
-        return table | {"folders": [], "key": key, "bounds": bounds, "ranges": ranges}
-
-    def merge_folders(self, name: str, parts: list[dict]) -> Future[Written]:
-        """Put one folder in the place of several of a table's. Other jobs may go on appending meanwhile."""
-        dates = [part["newest"] for part in parts if part["newest"] is not None]
-        merged = {"path": self._new_folder(name), "newest": max(dates, default=None)}
-
-        def swap(table: dict) -> dict:
-            others = [part for part in table["folders"] if part not in parts]
-            if len(others) + len(parts) != len(table["folders"]):
-                raise ConflictError(name)
-            return table | {"folders": [*others, merged]}
-
-        self._changes.append((name, swap))
-        rows = self.store.scan(self.store.describe(name), [part["path"] for part in parts])
-        return self.in_background(write_folder, rows.hint("rebalance"), merged["path"])
+        table = self.store.describe(name)
+        layout = _layout(table) if table else layout
+        rows = layout.arranged(rows) if layout else rows
+        table = table or _table(rows.schema, layout=layout)
+        return self.in_background(self._write, name, table, rows, figures, self._extend(name, table, set(instead_of)))
 
-    def _add_folder(self, name: str, schema: StructType) -> dict:
-        start, part = self.store.describe(name) or _table(schema), {"path": self._new_folder(name), "newest": None}
-        self._changes.append((name, lambda table: (table or start) | {"folders": [*(table or start)["folders"], part]}))
-        return part
-
-    def _new_folder(self, name: str) -> str:
-        return f"{self.store.root}/{name}/{uuid.uuid4().hex}"
+    def log_line(self, name: str, line: dict, schema: StructType) -> None:
+        """Append one row without a Spark job, so that it can be written even when jobs fail."""
+        content, folder = io.BytesIO(), f"{self.store.root}/{name}/{uuid.uuid4().hex}"
+        pq.write_table(pa.Table.from_pylist([line], to_arrow_schema(schema)), content)
+        files.create(self.store.spark, f"{folder}/line.parquet", content.getvalue())
+        self._extend(name, self.store.describe(name) or _table(schema), set()).append(folder)
 
+    def _extend(self, name: str, start: dict, outdated: set[str]) -> list[str]:
+        """A list for the folders that the table is to gain."""
+        added = []
 
-def _without(schema: StructType, names: Sequence[str]) -> StructType:
-    return StructType([field for field in schema if field.name not in names])
+        def extended(current: dict | None) -> dict:
+            table = current or start
+            if table["layout"] != start["layout"] or not outdated <= set(table["folders"]):
+                raise ConflictError(name)
+            return table | {"folders": [folder for folder in table["folders"] if folder not in outdated] + added}
+
+        self._changes.append((name, extended))
+        return added
+
+    def _write(self, name: str, table: dict, rows: DataFrame, figures: Figures, folders: list[str]) -> Written:
+        spark, layout = self.store.spark, _layout(table)
+        path = f"{self.store.root}/{name}/{f'{WRITE}=' if layout else ''}{uuid.uuid4().hex}"
+        if not layout:
+            folders.append(path)
+            return write_folder(rows, path, figures, table["format"])
+        count, measured = observed(rows, figures, partial(layout.write, path=path))
+        folders.extend(files.matching(spark, f"{path}/{layout.column}=*"))
+        hidden = [layout.column] * layout.column.startswith("_")
+        return Written(path, count, measured, lambda: read_partitions(spark, folders, rows.schema).drop(*hidden))

@@ -1,21 +1,32 @@
-"""The three target tables, and the ways in which jobs write to them."""
+"""The three target tables, and the ways in which jobs write to them.
 
-from collections.abc import Collection, Sequence
+A target that gets small changes is kept in buckets of its key. Records are then matched without shuffling the
+target, and only the buckets that hold a change are read and replaced.
+"""
+
+from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldledger import files
 from fieldledger.functions.values import named, or_empty
-from fieldledger.operators.merge import as_new_rows, match, merge, overwritten, shared_columns
-from fieldledger.operators.staging import Written, counts_of
+from fieldledger.operators.merge import as_new_rows, match, merge, overwritten, select_present, shared_columns
+from fieldledger.operators.staging import Written, counts_of, stage
+from fieldledger.sinks.layouts import BUCKET, Layout, in_catalog
 from fieldledger.sinks.run import Run, Step
 from fieldledger.sources.schemas import TARGETS
 
 # Working columns that jobs put beside a target's own.
 RESERVED_COLUMNS = ("outcome", "change", "changed", "found", "known", "version", "digits", "matched_by", "search_term")
 
+# The number of buckets is the power of two that gives each at most this many bytes, within these limits.
+BYTES_PER_BUCKET = 8 << 20
+FEWEST_BUCKETS, MOST_BUCKETS = 16, 65_536
+
 
 @dataclass(frozen=True)
 class Target:
@@ -31,15 +42,46 @@ class Target:
 
     def read(self, run: Run) -> DataFrame:
         """The table, for a job that is going to write to it."""
-        stored = run.table(self.name)
+        return self._checked(run.table(self.name))
+
+    def _checked(self, stored: DataFrame) -> DataFrame:
         if clashing := shared_columns(RESERVED_COLUMNS, stored.columns):
             raise ValueError(f"Rename these columns of {self.name}: {', '.join(clashing)}")
         return stored
 
     def read_near(self, run: Run, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Like `read`, but only the key ranges that can hold the keys of some rows. Returns those rows too."""
-        self.read(run)
-        return run.store.read_near(self.name, rows)
+        """Like `read`, but only the buckets that can hold the keys of some rows. Returns those rows too."""
+        folders, rows = self.folders_near(run, rows)
+        return self.read_folders(run, folders), rows
+
+    def read_folders(self, run: Run, folders: Sequence[str]) -> DataFrame:
+        """Some buckets of the table; all of it if it has none."""
+        if not run.store.layout(self.name):
+            return self.read(run)
+        return self._checked(run.store.scan(self.name, folders).drop(BUCKET))
+
+    def folders_near(self, run: Run, rows: DataFrame) -> tuple[list[str], DataFrame]:
+        """The folders that can hold the keys of some rows, and those rows, staged if they had to be read."""
+        if not (layout := run.store.layout(self.name)):
+            return run.store.folders(self.name), rows
+        staged = stage(rows, {"buckets": F.collect_set(layout.bucket())})
+        return run.store.partitions(self.name, staged.figures["buckets"]), staged.rows
+
+    @contextmanager
+    def keys(self, run: Run, folders: Sequence[str]) -> Iterator[DataFrame]:
+        """The ids, keys and statuses in some folders. If these are buckets, Spark knows it while the block lasts."""
+        keys = select_present(self.read_folders(run, folders), *filter(None, [*self.identity, self.status]))
+        if folders and (layout := run.store.layout(self.name)):
+            with in_catalog(run.spark, folders, keys.schema, layout) as bucketed:
+                yield bucketed
+        else:
+            yield keys
+
+    def fitting_layout(self, run: Run) -> Layout:
+        """Buckets by key, as many as suit the table's present size."""
+        size = sum(files.size(run.spark, folder) for folder in run.store.folders(self.name))
+        buckets = 1 << (size // BYTES_PER_BUCKET).bit_length()
+        return Layout(BUCKET, self.key, min(max(buckets, FEWEST_BUCKETS), MOST_BUCKETS))
 
     def changes_table(self, step_name: str) -> str:
         """The table that holds the records last offered by a step, each with its outcome."""
@@ -73,22 +115,25 @@ def upsert(
 
     Records from `last_per_key` name their `source`, and those with a problem go to quarantine. A null
     value keeps the stored one unless its column is `erasable`. The whole table is rewritten, unless
-    the records are expected to be `few`: then only their key ranges are. `only` limits the outcomes.
+    the records are expected to be `few`: then only their buckets are. `only` limits the outcomes.
     """
-    stored, records = target.read_near(step.run, records) if few else (target.read(step.run), records)
-    matched = match(records, stored, target.key, {"previous_status": target.status} if target.status else None)
-    if source:
-        matched = matched.withColumn("outcome", F.nvl2("problem", F.lit("rejected"), "outcome"))
-    allowed = matched.where(F.col("outcome").isin(*only, "rejected"))
-    outcomes = counts_of("outcome", "created", "updated", "rejected")
-    saved = step.replace(target.changes_table(step.name), allowed, outcomes).result()
+    run = step.run
+    folders, records = target.folders_near(run, records) if few else (run.store.folders(target.name), records)
+    with target.keys(run, folders) as keys:
+        matched = match(records, keys, target.key, {"previous_status": target.status} if target.status else None)
+        if source:
+            matched = matched.withColumn("outcome", F.nvl2("problem", F.lit("rejected"), "outcome"))
+        allowed = matched.where(F.col("outcome").isin(*only, "rejected"))
+        outcomes = counts_of("outcome", "created", "updated", "rejected")
+        saved = step.replace(target.changes_table(step.name), allowed, outcomes).result()
     created, updated, rejected = saved.figures.values()
     step.count_written(created, updated)
 
     changes = _accepted(saved.rows)
     # A working column such as `source` must not reach a column of that name that someone added by hand.
     values = changes.select("outcome", *shared_columns(changes.columns, TARGETS[target.name]))
-    table = _write_rows(step, target, merge(stored, values, target.key, erasable, untouched=not few), few)
+    merged = merge(target.read_folders(run, folders), values, target.key, erasable, untouched=not few)
+    table = _write_rows(step, target, merged, few)
     if target.status_log:
         logged = step.append(target.status_log, _status_changes(step, target, changes)) if updated else 0
         step.report(**{target.status_log: logged})
@@ -125,7 +170,7 @@ def update_in_place(
 
     Reports how many rows had each of the `outcomes`, and returns the rows as written, with their outcome.
     """
-    schema = step.run.table(target.name).schema
+    schema = target.read_folders(step.run, []).schema
     judged = rows.withColumn("outcome", outcome)
     judged = judged.withColumn("found", F.when(F.col("outcome") == "updated", F.col("found")))
     fresh = judged.select(*named(overwritten(judged, "found", schema)), "outcome")
@@ -146,5 +191,32 @@ def _write_rows(
     step: Step, target: Target, rows: DataFrame, few: bool, figures: dict[str, Column] | None = None
 ) -> Future[Written]:
     if few:
-        return step.update(target.name, rows, [target.key, "record_id"], figures, audit=["outcome"])
-    return step.replace(target.name, rows, figures, audit=["outcome"])
+        return step.in_background(_replace_buckets, step, target, rows, figures)
+    layout = step.store.layout(target.name) and target.fitting_layout(step.run)
+    return step.replace(target.name, rows, figures, audit=["outcome"], layout=layout)
+
+
+def _replace_buckets(step: Step, target: Target, rows: DataFrame, figures: dict[str, Column] | None) -> Written:
+    """Let rows take the place of the stored rows of their identity. A table without buckets gets them on the way."""
+    run, layout = step.run, step.store.layout(target.name)
+    changed = stage(rows, (figures or {}) | ({BUCKET: F.collect_set(layout.bucket())} if layout else {}))
+    folders = step.store.partitions(target.name, changed.figures.pop(BUCKET)) if layout else []
+    if changed.count:
+        outdated = changed.rows.select(F.struct(*target.identity).alias("change"))
+        same_row = [F.equal_null(name, f"change.{name}") for name in target.identity]
+        kept = target.read_folders(run, folders).join(outdated, same_row, "anti")
+        fresh = kept.unionByName(changed.rows.drop("outcome"))
+        step.claim(target.name)
+        if layout:
+            step.append(target.name, fresh, instead_of=folders)
+        else:
+            step.replace(target.name, fresh, layout=target.fitting_layout(run))
+    return changed
+
+
+def put_in_buckets(step: Step, target: Target) -> Layout:
+    """Rewrite a target in buckets of its key, unless it is in the right number of them already."""
+    layout = target.fitting_layout(step.run)
+    if layout != step.store.layout(target.name):
+        step.replace(target.name, target.read(step.run), layout=layout)
+    return layout

@@ -1,6 +1,7 @@
 """Runs of several steps: their counts, and what happens when they fail or are started again."""
 
 import json
+import shutil
 from pathlib import Path
 
 import pytest
@@ -89,6 +90,30 @@ def test_a_run_resumed_after_any_failed_step_ends_like_an_unbroken_one(spark, aw
             assert outcome(tmp_path / name) == unbroken
 
 
+def test_a_resume_needs_no_unused_folder_and_never_shows_a_table_taken_back(
+    spark, small_business, output, store, monkeypatch
+):
+    monkeypatch.delitem(full.FULL_STEPS, "invoices")
+    fieldledger.sync_active_jobs(spark, small_business, output)
+    with monkeypatch.context() as patch:
+        patch.setitem(full.FULL_STEPS, "active-jobs", (full.JOBS, failing))
+        fieldledger.full_sync_run(spark, small_business, output)
+        fieldledger.full_sync_run(spark, small_business, output)
+    assert rows_of(store().read("run_log").where("NOT success"), "step_name") == ["active-jobs"] * 2
+    for folder in store().unused_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+
+    def write_while_watched(step) -> None:
+        assert rows_of(store().read("target_jobs"), "job_status") == ["Paid"]
+        full.job_sync.write_active_jobs(step)
+
+    monkeypatch.setitem(full.FULL_STEPS, "active-jobs", (full.JOBS, write_while_watched))
+    version = store().refresh()["version"]
+    assert rows_of(fieldledger.full_sync_run(spark, small_business, output), "success") == [True] * 3
+    assert store().refresh()["version"] == version + 1
+    assert rows_of(store().read("job_status_changes"), "previous_status", "new_status") == [("Won", "Paid")]
+
+
 def test_a_step_that_succeeds_late_does_not_get_the_last_word(spark, small_business, output, store, monkeypatch):
     monkeypatch.delitem(full.FULL_STEPS, "invoices")
     fieldledger.full_sync_run(spark, small_business, output, only="board-jobs")

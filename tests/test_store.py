@@ -1,6 +1,5 @@
-"""Publishing is all or nothing, appends never rewrite, and small changes replace only their key ranges."""
+"""Publishing is all or nothing, appends never rewrite, and a filter opens only its partitions."""
 
-import random
 from types import SimpleNamespace
 
 import pytest
@@ -9,11 +8,11 @@ from pyspark.sql import functions as F
 from fieldledger import Store, compact_log, files
 from fieldledger.operators.staging import stage
 from fieldledger.session import disposable_scratch, scratch_folder
-from fieldledger.sinks import store as store_module
+from fieldledger.sinks.layouts import Layout
 from fieldledger.sinks.run import Run
 from fieldledger.sinks.store import Commit, ConflictError
 from fieldledger.sources.tables import literal_table
-from tests.building import at, rows_of
+from tests.building import rows_of
 
 
 @pytest.fixture
@@ -52,39 +51,33 @@ def test_writers_of_different_tables_share_the_folder_and_its_logs(store, pairs)
     assert rows_of(store().read("log"), "key") == ["one", "other"]
 
 
-def test_updates_replace_and_remove_only_rows_of_their_keys(store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "KEYS_PER_RANGE", 2)
-    writes = [
-        lambda commit: commit.append("table", pairs(a=1, b=1, c=1)),
-        lambda commit: commit.update("table", pairs(a=2, d=2), ["key"]),
-        lambda commit: commit.append("table", pairs(a=3)),
-        lambda commit: commit.update("table", pairs(), ["key"], removed=pairs(b=None)),
-        lambda commit: commit.update("table", pairs(d=5), ["key"]),
-    ]
-    for write in writes:
-        with Commit(store()) as commit:
-            write(commit)
-    assert rows_of(store().read("table"), "key", "value") == [("a", 2), ("a", 3), ("c", 1), ("d", 5)]
-
-
-def test_small_batches_neither_read_nor_rewrite_other_ranges(spark, store, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "KEYS_PER_RANGE", 20)
-    expected, draw = {f"k{number:03d}": 0 for number in range(0, 600, 2)}, random.Random(1)
+def test_replacing_a_partition_leaves_the_others_and_fails_if_it_was_replaced_meanwhile(store, pairs):
     with Commit(store()) as commit:
-        commit.update("table", pairs(**expected), ["key"])
-    scanned, scan = [], Store.scan
-    monkeypatch.setattr(Store, "scan", lambda self, table, paths: scanned.extend(paths) or scan(self, table, paths))
-
-    for batch in range(1, 21):
-        before, change = set(store().folders("table")), {f"k{draw.randrange(700):03d}": batch}
-        scanned.clear()
-        with Commit(store()) as commit:
-            commit.store.read_near("table", pairs(**change))
-            commit.update("table", pairs(**change), ["key"])
-        assert len(before) > 8 and len(set(scanned)) == 1 and before - set(store().folders("table")) == set(scanned)
-        expected |= change
-    assert set(store().unused_folders()) >= set(scanned)
-    assert dict(rows_of(store().read("table"), "key", "value")) == expected
+        commit.append("table", pairs(a=1, b=1, c=2), layout=Layout("value"))
+    (outdated,), (untouched,) = (store().partitions("table", [value]) for value in (1, 2))
+    with pytest.raises(ConflictError), Commit(store()) as slower:
+        slower.append("table", pairs(x=1), instead_of=[outdated])
+        with Commit(store()) as faster:
+            faster.append("table", pairs(a=1, d=3), instead_of=[outdated])
+    assert rows_of(store().read("table"), "key", "value") == [("a", 1), ("c", 2), ("d", 3)]
+    assert untouched in store().folders("table") and outdated in store().unused_folders()
+
+
+def test_steps_held_back_are_seen_together_or_not_at_all(store, pairs):
+    def two_steps(writer: Store) -> None:
+        with Commit(writer) as first:
+            first.replace("table", pairs(a=1))
+        with Commit(writer) as second:
+            second.append("table", writer.read("table"))
+        assert store().tables() == []
+
+    writer = store()
+    with pytest.raises(RuntimeError), writer.as_one_commit():
+        two_steps(writer)
+        raise RuntimeError
+    with writer.as_one_commit():
+        two_steps(writer)
+    assert store().read("table").count() == 2 and store().refresh()["version"] == 1
 
 
 def test_a_long_log_is_never_rewritten_and_takes_lines_while_it_is_compacted(spark, make_input, output, store, pairs):
@@ -104,12 +97,13 @@ def test_a_long_log_is_never_rewritten_and_takes_lines_while_it_is_compacted(spa
     assert len(store().folders("log")) == 2 and store().read("log").count() == 603
 
 
-def test_a_dated_history_is_read_from_a_time_on(spark, store):
-    for minutes in ([0, 5], [], [3, 20], [30]):
+def test_a_hidden_partition_column_can_be_filtered_on_and_survives_compaction(spark, make_input, output, store, pairs):
+    for values in ({"a": 1, "b": 2}, {}, {"c": 2, "d": None}):
         with Commit(store()) as commit:
-            rows = literal_table(spark, {"time": "timestamp_ltz"}, [{"time": at(minute)} for minute in minutes])
-            commit.append("history", rows, date="time")
-    assert rows_of(store().read_since("history", int(at(20).timestamp())), "time") == [at(3), at(20), at(30)]
+            commit.append("history", pairs(**values).withColumnRenamed("value", "_day"), layout=Layout("_day"))
+    assert compact_log(spark, make_input(), "history", output).columns == ["key"]
+    assert len(store().folders("history")) == 3
+    assert rows_of(store().read("history", F.col("_day") >= 2), "key") == ["b", "c"]
 
 
 def test_a_table_starts_as_the_input_table_which_is_not_copied(spark, make_input, output):
