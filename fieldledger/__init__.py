@@ -69,6 +69,7 @@ from fieldledger.plans.invoices.stored import (
     lookup_invoices_by_job,
     multi_invoice_jobs,
 )
+from fieldledger.plans.jobs.archive import archive_feed_by_change_day, feed_changes_since
 from fieldledger.plans.jobs.feed_reports import (
     approx_daily_feed_reach,
     approx_sync_lag_quantiles,
@@ -80,6 +81,7 @@ from fieldledger.plans.jobs.feed_reports import (
 from fieldledger.plans.jobs.history import job_status_history, status_bottlenecks
 from fieldledger.plans.jobs.polling import poll_candidates
 from fieldledger.plans.jobs.records import job_record, merge_job_sources, reconcile_jobs
+from fieldledger.plans.jobs.search import search_jobs_by_term_table
 from fieldledger.plans.jobs.selection import (
     assign_write_batches,
     invoice_likelihood_top50,
@@ -94,6 +96,7 @@ from fieldledger.plans.jobs.sync import (
     sync_active_jobs,
     sync_all_board_ids,
     sync_board_jobs,
+    sync_feed_jobs,
     sync_job_slice,
     sync_non_active_jobs,
 )
@@ -106,10 +109,16 @@ from fieldledger.plans.runs.inspection import compact_log, select_records
 from fieldledger.plans.runs.log_reports import run_log_rollup, sync_time_estimate
 from fieldledger.session import build_session, disposable_scratch
 from fieldledger.sinks.store import Store
+from fieldledger.streaming.archive import stream_feed_archive
 from fieldledger.streaming.batches import Pace
-from fieldledger.streaming.changes import stream_distinct_job_versions, stream_lookback_windows, stream_status_changes
 from fieldledger.streaming.landing import collect_responses, land_responses
+from fieldledger.streaming.statuses import stream_status_changes
 from fieldledger.streaming.upserts import stream_contact_backfill, stream_invoice_upsert, stream_job_upsert
+from fieldledger.streaming.versions import (
+    stream_distinct_job_versions,
+    stream_lookback_windows,
+    stream_version_progress,
+)
 
 __all__ = [
     "Pace",
@@ -118,6 +127,7 @@ __all__ = [
     "append_active_jobs",
     "approx_daily_feed_reach",
     "approx_sync_lag_quantiles",
+    "archive_feed_by_change_day",
     "assign_write_batches",
     "backfill_invoice_job_fields",
     "backfill_recent_contacts",
@@ -142,6 +152,7 @@ __all__ = [
     "export_quote_followups",
     "fan_out_job_contacts",
     "fast_full_sync",
+    "feed_changes_since",
     "find_job_number_in_any_column",
     "full_sync_run",
     "harvest_invoice_refs",
@@ -185,6 +196,7 @@ __all__ = [
     "scan_date_mentions",
     "scan_job_pages",
     "schema_tolerant_update",
+    "search_jobs_by_term_table",
     "search_jobs_by_terms",
     "select_records",
     "site_address_text",
@@ -193,10 +205,12 @@ __all__ = [
     "status_bottlenecks",
     "stream_contact_backfill",
     "stream_distinct_job_versions",
+    "stream_feed_archive",
     "stream_invoice_upsert",
     "stream_job_upsert",
     "stream_lookback_windows",
     "stream_status_changes",
+    "stream_version_progress",
     "superseded_placeholders",
     "sync_active_jobs",
     "sync_all_board_ids",
@@ -205,6 +219,7 @@ __all__ = [
     "sync_candidate_invoices",
     "sync_candidates_or_harvest",
     "sync_discovered_invoices",
+    "sync_feed_jobs",
     "sync_harvested_invoices",
     "sync_incremental_invoices",
     "sync_incremental_jobs",

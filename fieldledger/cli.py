@@ -5,7 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
@@ -24,11 +24,15 @@ def _moment(text: str) -> datetime:
 
 
 _OPTION_TYPES = {
+    bool: {"action": "store_true"},
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},
     Decimal: {"type": Decimal},
     datetime: {"type": _moment},
+    datetime | None: {"type": _moment},
+    date | None: {"type": date.fromisoformat},
+    Sequence[int]: {"nargs": "*", "type": int},
     Sequence[str]: {"nargs": "*"},
     RowFunction: {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"},
 }
@@ -77,7 +81,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(build_parser().parse_args(arguments))
     name, save_to, shown = (options.pop(key) for key in ("job", "save_result", "show"))
     if "files_per_batch" in options:
-        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every_seconds"))
+        options["pace"] = Pace(*map(options.pop, inspect.signature(Pace).parameters))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
 

@@ -1,5 +1,6 @@
 """Jobs that follow a landed table as a stream.
 
-Rows may arrive days late, and none may be lost, so no watermark can bound their state. The state
-therefore lives in tables of the output folder, where it is published with each batch's results.
+What a stream remembers per key is in Spark's state store, and its results are published to the output folder with
+the number of their batch. Rows may arrive days late, and none may be lost: a row that is too late for the state is
+checked against the history, of which only the days concerned are read.
 """

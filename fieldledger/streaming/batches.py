@@ -1,20 +1,34 @@
 """Applying each micro-batch of a landed table to the output folder exactly once."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fieldledger import files
+from fieldledger.operators.staging import Written, read_folders, stage
 from fieldledger.session import disposable_scratch
 from fieldledger.sinks.run import Run, Step
 from fieldledger.sources.schemas import TABLES, ddl
 from fieldledger.sources.tables import literal_table, table_path
+from fieldledger.streaming.progress import counted, logged_progress, query_name
 
 # By default Spark passes over files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# State is kept on the executors' disks and not in their memory, and a batch saves only its changes to the checkpoint.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -22,36 +36,34 @@ class Pace:
 
     files_per_batch: int = 10_000
     every_seconds: int | None = None
+    log_progress: bool = False
 
 
-@dataclass(frozen=True)
-class State:
-    """A table with one row per key that a stream keeps between batches, partitioned by its first key.
-
-    Keys and values map names to types.
-    """
-
-    name: str
-    keys: dict[str, str]
-    values: dict[str, str]
+def take(step: Step, batch: DataFrame, figures: dict[str, Column] | None = None) -> Written:
+    """Stage a batch. Reading it moves the stream's state on, so that must happen exactly once."""
+    staged = stage(batch, figures)
+    # The stream's own session plans without adaptive execution.
+    return replace(staged, read=partial(read_folders, step.run.spark, [staged.path], batch.schema))
 
-    def read(self, run: Run) -> DataFrame:
-        stored = run.store.read_if_written(self.name)
-        return literal_table(run.spark, self.keys | self.values, []) if stored is None else stored
 
-    def near(self, step: Step, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The part of the table that can hold the keys of some rows, and those rows."""
-        is_written = self.name in step.store.tables()
-        return step.store.read_near(self.name, rows) if is_written else (self.read(step.run), rows)
+def written_or_empty(run: Run, name: str, columns: dict[str, str], where: Column | None = None) -> DataFrame:
+    """Some columns, with their types, of a table that no batch may have written yet."""
+    stored = run.store.read_if_written(name, where)
+    return literal_table(run.spark, columns, []) if stored is None else stored.select(*columns)
 
-    def attach(self, step: Step, rows: DataFrame) -> DataFrame:
-        """Add what is remembered for each row's key as the struct `known`, null for a new key."""
-        remembered, rows = self.near(step, rows)
-        known = remembered.select(F.struct("*").alias("known"))
-        return rows.join(known, [F.equal_null(key, f"known.{key}") for key in self.keys], "left")
 
-    def update(self, step: Step, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        step.update(self.name, rows.select(*self.keys, *self.values), list(self.keys), removed=removed)
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query keeps the settings that its session had when it started."""
+    with _starting:
+        before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+        for name, value in _STATE_SETTINGS.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def consume(
@@ -61,31 +73,37 @@ def consume(
     prepare: Callable[[DataFrame], DataFrame],
     apply: Callable[[Step, DataFrame], None],
     pace: Pace,
+    mode: str = "append",
 ) -> None:
     """Call `apply` with each batch of a table's new files, inside a step of its own.
 
-    `prepare` projects the stream; only the columns it uses are read. Spark's checkpoint says which
+    `prepare` transforms the stream; only the columns it uses are read. Spark's checkpoint says which
     files make up a batch, and the step publishes the batch's number with its writes, so a batch
-    that Spark replays after a stop is recognised and passed over.
+    that Spark replays after a stop is recognised, and only moves the state on.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > (run.store.progress(name) or {}).get("batch_id", -1):
-            with disposable_scratch(run.spark), run.next().sync_step(name) as step:
-                step.report(batch_id=batch_id)
-                apply(step, batch)
+        if batch_id <= (run.store.progress(name) or {}).get("batch_id", -1):
+            batch.write.format("noop").mode("append").save()
+            return
+        with disposable_scratch(run.spark), run.next().sync_step(name) as step:
+            step.report(batch_id=batch_id)
+            apply(step, batch)
 
     source = table_path(run.input_dir, table)
     if not files.is_folder(run.spark, source):
         # A stream accepts a single file only if a glob pattern names it.
         source = table_path(run.input_dir, "{" + table + "}")
     options = ANY_FILE_AGE | {"maxFilesPerTrigger": pace.files_per_batch}
-    rows = prepare(run.spark.readStream.schema(ddl(TABLES[table])).options(**options).parquet(source))
+    landed = run.spark.readStream.schema(ddl(TABLES[table])).options(**options).parquet(source)
+    rows = prepare(counted(landed) if pace.log_progress else landed)
 
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(apply_once).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{run.store.root}/checkpoints/{name}").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    writer = rows.writeStream.queryName(query_name(run, name)).outputMode(mode).foreachBatch(apply_once)
+    with logged_progress(run, name, table) if pace.log_progress else nullcontext():
+        with _state_settings(run.spark):
+            query = writer.trigger(**trigger).start(checkpointLocation=f"{run.store.root}/checkpoints/{name}")
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

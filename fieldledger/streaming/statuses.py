@@ -1,143 +1,36 @@
-"""Turning overlapping polls into the changes they reveal, however late a row arrives.
+"""The log of status changes, kept from the feed as a stream.
 
-A batch is compared only with the part of the history that it can affect: the jobs it mentions,
-from its oldest change on. Older folders of the history are not read, and none is ever rewritten.
+Rows in order are compared with their job's last status, which is in the state store, and only add to the log. A late
+row sends its job back through the sightings from that row's day on. Only days of the log that it corrects are replaced.
 """
 
-from datetime import datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.functions.statuses import job_status
-from fieldledger.functions.times import instant
+from fieldledger.functions.times import utc_date
 from fieldledger.operators.dedupe import ARRIVAL, first_per_key
-from fieldledger.operators.lookup import lookup_usually_small, narrow_to_ids
+from fieldledger.operators.lookup import lookup_usually_small
 from fieldledger.operators.ordering import run_starts
-from fieldledger.operators.staging import Written, stage
+from fieldledger.operators.staging import stage
 from fieldledger.settings import DEFAULT_RUN_TIME
+from fieldledger.sinks.layouts import BY_DAY, DAY
 from fieldledger.sinks.run import Run, Step
 from fieldledger.sources.feed import EVENT_ORDER, event_hour, event_time
-from fieldledger.sources.schemas import struct
-from fieldledger.streaming.batches import Pace, State, consume
-
-# A polling cycle starts this often and looks back this far.
-CYCLE = timedelta(minutes=15)
-LOOKBACK = timedelta(minutes=30)
-
-VERSIONS = "job_versions"
-SET_ASIDE = "job_rows_without_version"
-_VERSION = ("job_id", "modified_at")
-_SIGHTINGS = "status_sightings"
-_DELIVERIES = "version_deliveries"
-
-_STATUS_LOG = State(
-    "streamed_status_changes",
-    {"job_id": "bigint", "row_id": "bigint"},
-    {"previous_status": "string", "new_status": "string", "changed_at": "timestamp_ltz", "fetched_at": "timestamp_ltz"},
-)
-_LAST_SIGHTING = State(
-    "last_status_sightings",
-    {"job_id": "bigint"},
-    {
-        "first_seen": "timestamp_ltz",
-        "last": struct(
-            {"event_time": "timestamp_ltz", "fetched_at": "timestamp_ltz", "row_id": "bigint", "status": "string"}
-        ),
-    },
-)
-_WINDOWS = State(
-    "lookback_windows",
-    {"window_start": "timestamp_ltz", "window_end": "timestamp_ltz"},
-    dict.fromkeys(("deliveries", "changes", "jobs"), "bigint"),
-)
-
-
-def _with_modified_at(feed: DataFrame) -> DataFrame:
-    return feed.withColumn("modified_at", instant("date_last_modified"))
-
-
-def _oldest() -> dict:
-    return {"oldest": F.min(F.unix_seconds("modified_at"))}
-
-
-def _within_reach(step: Step, history: str, batch: Written, margin: timedelta = timedelta()) -> DataFrame:
-    """The stored versions of the batch's jobs, from a margin before the batch's oldest one."""
-    earliest = (batch.figures["oldest"] or 0) - int(margin.total_seconds())
-    recent = step.store.read_since(history, earliest).select(*_VERSION)
-    recent = recent.where(F.col("modified_at") >= F.timestamp_seconds(F.lit(earliest)))
-    return narrow_to_ids(recent, batch.rows.select("job_id").distinct(), "job_id", batch.count)
-
-
-def stream_distinct_job_versions(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
-    pace: Pace = Pace(),
-) -> DataFrame:
-    """Append each version of a job, one per modification instant, once and whole to `job_versions`."""
-    run = Run(spark, input_dir, output_dir, run_time)
-    consume(run, "stream-versions", "job_feed", _with_modified_at, _pass_on_new_versions, pace)
-    versions = run.store.read_if_written(VERSIONS)
-    if versions is None:
-        versions = _with_modified_at(run.table("job_feed")).limit(0)
-    return versions.select(*_VERSION, "row_id")
-
-
-def _pass_on_new_versions(step: Step, batch: DataFrame) -> None:
-    is_version = F.isnotnull("job_id") & F.isnotnull("modified_at")
-    step.report(set_aside=step.append(SET_ASIDE, batch.where(~is_version)))
-    versions = first_per_key(batch.where(is_version), _VERSION, ARRIVAL)
-    if VERSIONS in step.store.tables():
-        arrived = stage(versions, _oldest())
-        versions = arrived.rows.join(_within_reach(step, VERSIONS, arrived), list(_VERSION), "anti")
-    # Files sorted by time let later batches skip most of their pages.
-    appended = step.append(VERSIONS, versions.sortWithinPartitions("modified_at"), date="modified_at")
-    step.count_written(created=appended.result().count)
-
-
-def stream_lookback_windows(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
-    pace: Pace = Pace(),
-) -> DataFrame:
-    """Keep exact counts of the deliveries, changes and jobs that each polling cycle's look-back covers."""
+from fieldledger.streaming.batches import Pace, consume, take, written_or_empty
+from fieldledger.streaming.state import last_sightings
 
-    def versions(feed: DataFrame) -> DataFrame:
-        return _with_modified_at(feed).select(*_VERSION)
+STATUS_LOG = "streamed_status_changes"
+SIGHTINGS = "status_sightings"
 
-    run = Run(spark, input_dir, output_dir, run_time)
-    consume(run, "stream-windows", "job_feed", versions, _count_windows, pace)
-    return _WINDOWS.read(run)
-
-
-def _count_windows(step: Step, batch: DataFrame) -> None:
-    """Add to each window the batch's deliveries, and those of its changes and jobs not counted there before."""
-    delivered = batch.dropna().groupBy(*_VERSION).agg(F.count("*").alias("deliveries"))
-    arrived = step.append(_DELIVERIES, delivered.sortWithinPartitions("modified_at"), _oldest(), "modified_at").result()
-
-    versions = arrived.rows.withColumn("is_new", F.lit(True))
-    if _DELIVERIES in step.store.tables():
-        counted = _within_reach(step, _DELIVERIES, arrived, LOOKBACK).select(*_VERSION, F.lit(0), F.lit(False))
-        versions = (
-            versions.union(counted)
-            .groupBy(*_VERSION)
-            .agg(F.sum("deliveries").alias("deliveries"), F.bool_and("is_new").alias("is_new"))
-        )
-    window = F.window("modified_at", f"{LOOKBACK.seconds} seconds", f"{CYCLE.seconds} seconds")
-    by_job = versions.groupBy(window, "job_id").agg(
-        F.sum("deliveries").alias("deliveries"),
-        F.count_if("is_new").alias("changes"),
-        F.bool_and("is_new").cast("int").alias("jobs"),
-    )
-    added = by_job.groupBy(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")).agg(
-        *(F.sum(count).alias(count) for count in _WINDOWS.values)
-    )
-    totals = {count: F.col(count) + F.zeroifnull(f"known.{count}") for count in _WINDOWS.values}
-    _WINDOWS.update(step, _WINDOWS.attach(step, added.where(F.col("deliveries") > 0)).withColumns(totals))
+_SIGHTING = ("job_id", *EVENT_ORDER, "status")
+_CHANGE = {
+    **dict.fromkeys(("job_id", "row_id"), "bigint"),
+    **dict.fromkeys(("previous_status", "new_status"), "string"),
+    **dict.fromkeys(("changed_at", "fetched_at"), "timestamp_ltz"),
+}
 
 
 def stream_status_changes(
@@ -149,57 +42,65 @@ def stream_status_changes(
 ) -> DataFrame:
     """Keep the log of feed rows that changed a job's status. A late row takes its place and corrects the log."""
 
-    def sightings(feed: DataFrame) -> DataFrame:
+    def sightings_and_state(feed: DataFrame) -> DataFrame:
         seen = feed.select("job_id", event_time().alias("event_time"), *ARRIVAL, job_status().alias("status"))
-        return seen.where(F.isnotnull("job_id") & (F.col("status") != ""))
+        seen = seen.where(F.isnotnull("job_id") & (F.col("status") != ""))
+        return seen.unionByName(last_sightings(seen), allowMissingColumns=True)
 
     run = Run(spark, input_dir, output_dir, run_time)
-    consume(run, "stream-status-changes", "job_feed", sightings, _log_status_changes, pace)
-    return _STATUS_LOG.read(run).select("job_id", "row_id", "previous_status", "new_status", "changed_at")
-
-
-def _log_status_changes(step: Step, batch: DataFrame) -> None:
-    """Compare a batch with each job's last sighting. Only for jobs with a late row is any history read."""
-    arrived = step.append(_SIGHTINGS, batch, date="event_time").result().rows
-    per_job = arrived.groupBy("job_id").agg(
-        F.min("event_time").alias("since"), F.max(F.struct(*EVENT_ORDER, "status")).alias("last")
-    )
-    is_late = F.col("known.last.event_time") >= F.col("since")
-    jobs = stage(_LAST_SIGHTING.attach(step, per_job), {"late_since": F.min(F.when(is_late, F.unix_seconds("since")))})
-    seen = {"first_seen": F.least("since", "known.first_seen"), "last": F.greatest("last", "known.last")}
-    _LAST_SIGHTING.update(step, jobs.rows.withColumns(seen))
+    consume(run, "stream-status-changes", "job_feed", sightings_and_state, _log_status_changes, pace)
+    return written_or_empty(run, STATUS_LOG, _CHANGE).drop("fetched_at")
 
-    sightings, withdrawn = arrived.unionByName(jobs.rows.where(~is_late).select("job_id", "known.last.*")), None
-    if jobs.figures["late_since"] is not None:
-        context, withdrawn = _overtaken(step, jobs.rows.where(is_late), jobs.figures["late_since"])
-        sightings = sightings.unionByName(context)
 
+def _changes(sightings: DataFrame) -> DataFrame:
     starts = run_starts(sightings, "job_id", EVENT_ORDER, "status", event_hour()).where(F.isnotnull("previous_value"))
     names = {"previous_value": "previous_status", "status": "new_status", "event_time": "changed_at"}
-    _STATUS_LOG.update(step, starts.withColumnsRenamed(names), removed=withdrawn)
+    return starts.withColumnsRenamed(names).select(*_CHANGE)
+
+
+def _log_status_changes(step: Step, batch: DataFrame) -> None:
+    taken = take(step, batch, {"late_jobs": F.count("late_since"), "first_late_day": F.min(utc_date("late_since"))})
+    arrived = taken.rows.where(F.isnull("first_seen")).select(*_SIGHTING)
+    step.append(SIGHTINGS, arrived.withColumn(DAY, utc_date("event_time")), layout=BY_DAY)
+    step.report(late_jobs=taken.figures["late_jobs"])
+
+    sightings = taken.rows.where(F.isnull("late_since")).select(*_SIGHTING)
+    if taken.figures["late_jobs"]:
+        late = taken.rows.where(F.isnotnull("late_since"))
+        context, undone = _overtaken(step, late, taken.figures["first_late_day"])
+        _correct_log(step, stage(_changes(sightings.unionByName(context))).rows, undone)
+    else:
+        added = step.append(STATUS_LOG, _changes(sightings).withColumn(DAY, utc_date("changed_at")), layout=BY_DAY)
+        step.count_written(created=added.result().count)
 
 
-def _overtaken(step: Step, late: DataFrame, oldest: int) -> tuple[DataFrame, DataFrame]:
-    """For jobs with a late row: the sightings to go through again from `since` on, and the logged changes they undo.
+def _overtaken(step: Step, late: DataFrame, first_day: date) -> tuple[DataFrame, DataFrame]:
+    """For jobs with a late row: the sightings to go through again from `late_since` on, and the changes they undo.
 
-    The status before `since` is what the first undone change started from, or else the job's last one.
+    The status before that time is what the first undone change started from, or else the job's last one.
     """
-    since = late.select("job_id", "since")
-    history = lookup_usually_small(step.store.read_since(_SIGHTINGS, oldest), since, "job_id", "row_id", how="inner")
-    again = history.where(F.col("event_time") >= F.col("since")).drop("since")
 
-    logged = lookup_usually_small(_STATUS_LOG.near(step, since)[0], since, "job_id", "row_id", how="inner")
-    undone = stage(logged.where(F.col("changed_at") >= F.col("since"))).rows
+    def since_then(table: str, time: str) -> DataFrame:
+        recent = step.store.read(table, F.col(DAY) >= first_day)
+        marked = lookup_usually_small(recent, late.select("job_id", "late_since"), "job_id", "row_id", how="inner")
+        return marked.where(F.col(time) >= F.col("late_since")).drop("late_since")
+
+    undone = stage(since_then(STATUS_LOG, "changed_at").select(*_CHANGE)).rows
     first_undone = first_per_key(undone, ["job_id"], ["changed_at", *ARRIVAL]).select("job_id", "previous_status")
     before = (
-        late.where(F.col("known.first_seen") < F.col("since"))
+        late.where(F.col("first_seen") < F.col("late_since"))
         .join(first_undone, "job_id", "left")
-        .select(
-            "job_id",
-            F.col("known.first_seen").alias("event_time"),
-            "known.last.fetched_at",
-            "known.last.row_id",
-            F.ifnull("previous_status", "known.last.status").alias("status"),
-        )
+        .withColumns({"event_time": F.col("first_seen"), "status": F.ifnull("previous_status", "status")})
     )
-    return again.unionByName(before), undone
+    return since_then(SIGHTINGS, "event_time").unionByName(before.select(*_SIGHTING)), undone
+
+
+def _correct_log(step: Step, changes: DataFrame, undone: DataFrame) -> None:
+    """Most undone changes are found again, and stay where they are."""
+    withdrawn = stage(undone.subtract(changes), {"days": F.collect_set(utc_date("changed_at"))})
+    added = stage(changes.subtract(undone))
+    outdated = step.store.partitions(STATUS_LOG, withdrawn.figures["days"])
+    kept = step.store.scan(STATUS_LOG, outdated).join(withdrawn.rows, "row_id", "anti").select(*_CHANGE)
+    step.append(STATUS_LOG, kept.union(added.rows).withColumn(DAY, utc_date("changed_at")), instead_of=outdated)
+    step.count_written(created=added.count)
+    step.report(withdrawn=withdrawn.count)

@@ -1,22 +1,22 @@
 """Keeping the target tables current as rows arrive. A late row never overwrites a newer state.
 
-Each stream remembers, per key, which source row it last wrote. A batch only writes what is newer,
-so neither the order of arrival nor the cut into batches changes the outcome.
+The state store holds each key's newest source row. A batch only writes what is newer, so neither the
+order of arrival nor the cut into batches changes the outcome. What was written is appended to a log.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.functions import invoice_fields
 from fieldledger.functions.job_fields import customer_name, headline_columns
 from fieldledger.functions.job_numbers import with_prefix, without_prefix
 from fieldledger.functions.times import text_date
-from fieldledger.functions.values import MONEY, as_text, named
-from fieldledger.operators.dedupe import ARRIVAL, latest
-from fieldledger.operators.lookup import lookup, stage_and_weigh
-from fieldledger.operators.merge import attach_changes, last_per_key
+from fieldledger.functions.values import as_text, filled, named
+from fieldledger.operators.dedupe import ARRIVAL, first_per_key
+from fieldledger.operators.lookup import lookup_usually_small
+from fieldledger.operators.merge import attach_changes
 from fieldledger.operators.staging import stage
 from fieldledger.plans.contacts.master_list import backfill_values, lacks_essentials
 from fieldledger.settings import DEFAULT_RUN_TIME
@@ -24,32 +24,12 @@ from fieldledger.sinks.run import Run, Step
 from fieldledger.sinks.targets import INVOICES, JOBS, MASTER_LIST, update_in_place, upsert
 from fieldledger.sources.documents import response_problem, with_job
 from fieldledger.sources.feed import EVENT_ORDER, event_time
-from fieldledger.sources.schemas import struct
-from fieldledger.streaming.batches import Pace, State, consume
-
-_ARRIVED = {"fetched_at": "timestamp_ltz", "row_id": "bigint"}
-_JOB_STATE = State(
-    "streamed_jobs",
-    {"job_number": "string"},
-    {"version": struct({"event_time": "timestamp_ltz", **_ARRIVED}), "record_id": "bigint", "outcome": "string"},
-)
-_INVOICE_STATE = State(
-    "streamed_invoices",
-    {"invoice_number": "string"},
-    {
-        "newest": struct({**_ARRIVED, "invoice_status": "string", "amount_paid": MONEY, "total": MONEY}),
-        "newest_due": struct({**_ARRIVED, "due_date": "date"}),
-        "record_id": "bigint",
-        "previous_status": "string",
-    },
-)
-_CONTACT_STATE = State(
-    "streamed_contacts", {"record_id": "bigint", "job_number": "string"}, {"version": struct(_ARRIVED)}
-)
-
-
-def _is_newer() -> Column:
-    return F.isnull("known") | (F.col("version") > F.col("known.version"))
+from fieldledger.streaming.batches import Pace, consume, take, written_or_empty
+from fieldledger.streaming.state import greatest_per_key
+
+_JOB_LOG = {"job_number": "string", "record_id": "bigint", "as_of": "timestamp_ltz", "outcome": "string"}
+_INVOICE_LOG = {"invoice_number": "string", "record_id": "bigint", "previous_status": "string", "run_id": "bigint"}
+_CONTACT_LOG = {"record_id": "bigint", "job_number": "string"}
 
 
 def stream_job_upsert(
@@ -62,22 +42,33 @@ def stream_job_upsert(
     """Upsert the job feed into the jobs table. Returns the table, with the time each written row is `as_of`."""
 
     def summaries(feed: DataFrame) -> DataFrame:
-        columns = headline_columns() | {"customer_name": customer_name(), "event_time": event_time()}
-        return feed.select(*ARRIVAL, *named(columns))
+        columns = headline_columns() | {"customer_name": customer_name()}
+        keyed = feed.withColumns({"job_number": filled(columns.pop("job_number")), "event_time": event_time()})
+        return greatest_per_key(keyed, JOBS.key, {"newest": F.struct(*EVENT_ORDER, *named(columns))})
 
     run = Run(spark, input_dir, output_dir, run_time)
-    consume(run, "stream-jobs", "job_feed", summaries, _upsert_jobs, pace)
-    return attach_changes(run.table(JOBS.name), _JOB_STATE.read(run), JOBS.key, "left").select(
-        "record_id", "job_number", "job_status", "customer_name", "description", "job_type",
-        F.col("change.version.event_time").alias("as_of"),
+    consume(run, "stream-jobs", "job_feed", summaries, _upsert_jobs, pace, "update")
+    # A job that one batch created and the next updated was not stored before the stream: 'created' sorts first.
+    history = written_or_empty(run, "streamed_jobs", _JOB_LOG).groupBy(*JOBS.identity)
+    written = history.agg(F.max("as_of").alias("as_of"), F.min("outcome").alias("outcome"))
+    return attach_changes(run.table(JOBS.name), written, JOBS.key, "left").select(
+        "record_id", "job_number", "job_status", "customer_name", "description", "job_type", "change.as_of",
         F.ifnull("change.outcome", F.lit("untouched")).alias("outcome"),
     )
 
 
+def _keyed_news(step: Step, batch: DataFrame, key: str, source: str) -> DataFrame:
+    """The rows of a batch that bring news for a key. Those without a key go to quarantine."""
+    taken = take(step, batch.where(F.col("is_news")).drop("is_news"), {"keyless": F.count_if(F.isnull(key))})
+    if taken.figures["keyless"]:
+        step.quarantine(taken.rows.where(F.isnull(key)).select("newest.*"), source, f"no_{key}")
+    return taken.rows.where(F.isnotnull(key))
+
+
 def _upsert_jobs(step: Step, batch: DataFrame) -> None:
-    newest = last_per_key(batch, JOBS.key, EVENT_ORDER).withColumn("version", F.struct(*EVENT_ORDER))
-    changes = upsert(step, JOBS, _JOB_STATE.attach(step, newest).where(_is_newer()), "job_feed", few=True).changes
-    _JOB_STATE.update(step, changes.withColumn("outcome", F.ifnull("known.outcome", "outcome")))
+    records = _keyed_news(step, batch, JOBS.key, "job_feed").select(JOBS.key, "newest.*")
+    changes = upsert(step, JOBS, records, few=True).changes
+    step.append("streamed_jobs", changes.withColumnRenamed("event_time", "as_of").select(*_JOB_LOG))
 
 
 def stream_invoice_upsert(
@@ -90,18 +81,20 @@ def stream_invoice_upsert(
     """Upsert the invoice feed into the invoices table. Returns the invoices written, beside their status before."""
 
     def invoices(feed: DataFrame) -> DataFrame:
-        return feed.select(
-            *ARRIVAL,
-            invoice_fields.canonical_number().alias("invoice_number"),
-            invoice_fields.canonical_status().alias("invoice_status"),
-            *named(invoice_fields.canonical_amounts()),
-            text_date("due_date").alias("due_date"),
-        )
+        state = {"invoice_status": invoice_fields.canonical_status()} | invoice_fields.canonical_amounts()
+        # The due date has a version of its own, because the newest row may lack a readable one.
+        versions = {
+            "newest": F.struct(*ARRIVAL, *named(state)),
+            "newest_due": F.when(F.isnotnull("due_date"), F.struct(*ARRIVAL, "due_date")),
+        }
+        typed = {"invoice_number": invoice_fields.canonical_number(), "due_date": text_date("due_date")}
+        return greatest_per_key(feed.withColumns(typed), INVOICES.key, versions)
 
     run = Run(spark, input_dir, output_dir, run_time)
-    consume(run, "stream-invoices", "invoice_feed", invoices, _upsert_invoices, pace)
+    consume(run, "stream-invoices", "invoice_feed", invoices, _upsert_invoices, pace, "update")
+    first_writes = first_per_key(written_or_empty(run, "streamed_invoices", _INVOICE_LOG), [INVOICES.key], ["run_id"])
     previous = F.ifnull("change.previous_status", F.lit(""))
-    return attach_changes(run.table(INVOICES.name), _INVOICE_STATE.read(run), INVOICES.key, "inner").select(
+    return attach_changes(run.table(INVOICES.name), first_writes, INVOICES.key, "inner").select(
         "invoice_number", "record_id", "invoice_status", "change.previous_status",
         ((previous != "") & (previous != F.col("invoice_status"))).alias("status_changed"),
         "amount_paid", "total", "due_date",
@@ -109,22 +102,11 @@ def stream_invoice_upsert(
 
 
 def _upsert_invoices(step: Step, batch: DataFrame) -> None:
-    numbered = F.isnotnull("invoice_number")
-    step.quarantine(batch.where(~numbered), "invoice_feed", "no_invoice_number")
-    # The due date has a version of its own, because the newest row may lack a readable one.
-    versions = {
-        "newest": F.struct(*ARRIVAL, "invoice_status", "amount_paid", "total"),
-        "newest_due": F.when(F.isnotnull("due_date"), F.struct(*ARRIVAL, "due_date")),
-    }
-    arrived = batch.where(numbered).groupBy("invoice_number").agg(*named({n: F.max(v) for n, v in versions.items()}))
-    merged = _INVOICE_STATE.attach(step, arrived).withColumns({n: F.greatest(n, f"known.{n}") for n in versions})
-    unchanged = F.equal_null("newest", "known.newest") & F.equal_null("newest_due", "known.newest_due")
-    records = merged.where(~unchanged).select(
-        "*", "newest.invoice_status", "newest.amount_paid", "newest.total", "newest_due.due_date"
+    records = _keyed_news(step, batch, INVOICES.key, "invoice_feed").select(
+        INVOICES.key, "newest.invoice_status", "newest.amount_paid", "newest.total", "newest_due.due_date"
     )
     changes = upsert(step, INVOICES, records, few=True).changes
-    before_stream = F.nvl2("known", "known.previous_status", "previous_status")
-    _INVOICE_STATE.update(step, changes.withColumn("previous_status", before_stream))
+    step.append("streamed_invoices", changes.withColumn("run_id", F.lit(step.run.id)).select(*_INVOICE_LOG))
 
 
 def stream_contact_backfill(
@@ -141,29 +123,34 @@ def stream_contact_backfill(
     """
 
     def values(details: DataFrame) -> DataFrame:
-        columns = {"problem": response_problem(), "digits": as_text("job.internal_job_id"), "found": backfill_values()}
-        return with_job(details).select(*ARRIVAL, "job_id", "api_result", *named(columns))
+        problem = response_problem()
+        keyed = with_job(details).withColumn("digits", F.when(problem.isNull(), as_text("job.internal_job_id")))
+        offer = {"problem": problem, "found": F.when(problem.isNull(), backfill_values())}
+        return greatest_per_key(keyed, "digits", {"newest": F.struct(*ARRIVAL, "job_id", "api_result", *named(offer))})
 
     run = Run(spark, input_dir, output_dir, run_time)
-    consume(run, "stream-contacts", "job_details", values, _backfill_contacts, pace)
+    consume(run, "stream-contacts", "job_details", values, _backfill_contacts, pace, "update")
     outcome = F.when(F.isnotnull("change"), "updated").when(lacks_essentials(), "waiting").otherwise("skipped")
-    return attach_changes(run.table(MASTER_LIST.name), _CONTACT_STATE.read(run), MASTER_LIST.key, "left").select(
+    return _beside_fills(run, run.table(MASTER_LIST.name)).select(
         "record_id", "job_number", "customer_name", "site_contact_name", "site_address", outcome.alias("outcome")
     )
 
 
+def _beside_fills(run: Run, records: DataFrame) -> DataFrame:
+    """Master-list rows with a `change` that is not null if the stream has filled them."""
+    return attach_changes(records, written_or_empty(run, "streamed_contacts", _CONTACT_LOG), MASTER_LIST.key, "left")
+
+
 def _backfill_contacts(step: Step, batch: DataFrame) -> None:
-    is_bad = F.isnotnull("problem")
-    # Each bad response is a group of its own, so the batch is read only once.
-    reduced, small = stage_and_weigh(latest(batch, "digits", F.when(is_bad, F.col("row_id"))))
-    step.quarantine(reduced.where(is_bad).drop("digits", "found"), "job_details", F.col("problem"))
-    arrived = reduced.where(~is_bad).select("digits", F.struct(*ARRIVAL).alias("version"), "found")
+    taken = take(step, batch).rows.select("digits", "is_news", "newest.*")
+    bad = taken.where(F.isnotnull("problem")).drop("digits", "is_news", "found")
+    step.quarantine(bad, "job_details", F.col("problem"))
+    arrived = taken.where(F.isnotnull("digits")).select("digits", F.struct("is_news").alias("version"), "found")
 
     spellings = arrived.select(F.explode(F.array("digits", with_prefix("digits"))).alias("job_number"))
     stored, _ = MASTER_LIST.read_near(step.run, spellings)
     stored = stored.withColumn("digits", without_prefix("job_number"))
-    answered = lookup(stored, arrived, "digits", spread_by="record_id", how="inner", small=small)
-    rows = _CONTACT_STATE.attach(step, answered)
-    due = stage(rows.where((lacks_essentials() | F.isnotnull("known")) & _is_newer())).rows
-    _CONTACT_STATE.update(step, due)
+    rows = _beside_fills(step.run, lookup_usually_small(stored, arrived, "digits", spread_by="record_id", how="inner"))
+    due = stage(rows.where(F.nvl2("change", "version.is_news", lacks_essentials()))).rows
+    step.append("streamed_contacts", due.where(F.isnull("change")).select(*_CONTACT_LOG))
     update_in_place(step, MASTER_LIST, due, F.lit("updated"), ["updated"], few=True)

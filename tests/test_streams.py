@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,9 +12,8 @@ import fieldledger
 from fieldledger import Pace, Store
 from fieldledger.expected import expected_sql
 from fieldledger.operators import ordering
-from fieldledger.sinks import store as store_module
 from tests.awkward import awkward_tables
-from tests.building import add_file, rows_of
+from tests.building import add_file, at, rows_of
 from tests.comparing import assert_matches_sql, assert_same_rows, bag, query
 
 STREAMS = {
@@ -22,6 +22,7 @@ STREAMS = {
     "stream_contact_backfill": "job_details",
     "stream_status_changes": "job_feed",
     "stream_lookback_windows": "job_feed",
+    "stream_feed_archive": "job_feed",
 }
 
 
@@ -51,8 +52,7 @@ def run_roughly(spark, make_input, output, monkeypatch):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_ends_like_a_batch_over_all_rows(run_roughly, store, monkeypatch, name):
-    # Tables fall into many ranges, and busy jobs into chunks, as large ones do.
-    monkeypatch.setattr(store_module, "KEYS_PER_RANGE", 8)
+    # Busy jobs fall into chunks, as very large ones do.
     monkeypatch.setattr(ordering, "HOT_KEY_ROWS", 4)
     folder, result = run_roughly(name, STREAMS[name])
     assert assert_matches_sql(result, name, folder) > 0
@@ -91,18 +91,70 @@ def test_a_continuous_stream_takes_files_as_they_land(spark, make_input, output,
     assert running.result().count() == 2
 
 
-def test_only_a_late_row_reads_history_and_it_withdraws_a_logged_change(spark, make_input, output, monkeypatch):
-    def sighting(day: int, status: str) -> dict:
-        return {"row_id": day, "job_id": 1, "job_status": status, "date_last_modified": f"2025-06-0{day}"}
+def test_only_a_late_row_reads_history_and_only_a_corrected_day_is_rewritten(
+    spark, make_input, output, store, monkeypatch
+):
+    def sighting(day: int, status: str, job_id: int = 1) -> dict:
+        return {"row_id": day, "job_id": job_id, "job_status": status, "date_last_modified": f"2025-06-0{day}"}
 
     def log_after(*sightings: dict) -> list:
         add_file(folder, "job_feed", list(sightings))
         return rows_of(fieldledger.stream_status_changes(spark, folder, output), "row_id", "previous_status")
 
+    def replaced_days() -> list[str]:
+        return [folder.rpartition("=")[2] for folder in store().unused_folders() if "/_day=" in folder]
+
     folder, read, scan = make_input(), [], Store.scan
-    monkeypatch.setattr(Store, "scan", lambda self, table, paths: read.extend(paths) or scan(self, table, paths))
-    assert log_after(sighting(1, "Won")) == []
-    assert log_after(sighting(5, "Paid")) == [(5, "Won")]
-    assert not [path for path in read if "/status_sightings/" in path]
-    assert log_after(sighting(3, "Paid")) == [(3, "Won")]
-    assert len([path for path in read if "/status_sightings/" in path]) == 1
+    monkeypatch.setattr(Store, "scan", lambda self, table, paths: read.append(table) or scan(self, table, paths))
+    assert log_after(sighting(1, "Won"), sighting(6, "Won", 2)) == []
+    assert log_after(sighting(5, "Paid"), sighting(7, "Paid", 2)) == [(5, "Won"), (7, "Won")]
+    assert log_after(sighting(5, "Paid"), sighting(5, "Paid") | {"row_id": 9}) == [(5, "Won"), (7, "Won")]
+    assert "status_sightings" not in read and replaced_days() == []
+
+    (old_day,) = store().partitions("status_sightings", ["2025-06-01"])
+    for file in Path(old_day.removeprefix("file:")).glob("*.parquet"):
+        # Deliberately corrupted, to show that a late row of a later day does not open it.
+        file.write_bytes(b"not Parquet")
+    assert log_after(sighting(3, "Paid")) == [(3, "Won"), (7, "Won")]
+    assert replaced_days() == ["2025-06-05"]
+    assert set(store().tables()) == {"run_log", "status_sightings", "streamed_status_changes"}
+
+
+def test_state_stays_flat_while_late_and_future_rows_still_count_once(spark, make_input, output, store):
+    def seen(job_id: int, modified_hour: float, fetched_hour: float) -> dict:
+        modified = at(60 * modified_hour).isoformat()
+        return {"job_id": job_id, "date_last_modified": modified, "fetched_at": at(60 * fetched_hour)}
+
+    folder, versions, sizes = make_input(), set(), []
+    for hour in range(20):
+        polled = [seen(job, hour - back, hour) for job in range(10) for back in (0, 1)]
+        odd = {3: [seen(50, 6, 3), seen(51, 10**6, 3)], 6: [seen(50, 6, 6)], 15: [seen(0, 2, 15), seen(52, -99, 15)]}
+        rows = polled + odd.get(hour, [])
+        versions |= {(row["job_id"], row["date_last_modified"]) for row in rows}
+        add_file(folder, "job_feed", rows)
+        sizes.append(len(rows))
+        if hour == 9:
+            fieldledger.stream_version_progress(spark, folder, output, files_per_batch=1)
+    lines = fieldledger.stream_version_progress(spark, folder, output, files_per_batch=1).orderBy("batch_id").collect()
+
+    passed_on = rows_of(store().read("job_versions"), "job_id", "date_last_modified")
+    assert passed_on == sorted(versions) and store().progress("stream-versions")["checked_against_history"] == 0
+    state = [line.state_rows for line in lines]
+    assert 0 < state[-1] == state[5] and max(state) < len(versions) / 3
+
+    # The input starts with one empty file.
+    assert [line.input_rows for line in lines] == [0, *sizes] and len(lines) == store().read("run_log").count()
+    assert (lines[-1].rows_done, lines[-1].rows_left, lines[-1].seconds_left) == (sum(sizes), 0, 0)
+    assert lines[12].rows_left == sum(sizes[12:]) and lines[12].seconds_left > 0
+
+
+def test_a_late_or_repeated_row_rewrites_nothing(spark, make_input, output, store):
+    newer = {"row_id": 2, "internal_id": "NW-1", "job_status": "Paid", "date_last_modified": "2025-06-02"}
+    folder = make_input(job_feed=[newer])
+    fieldledger.stream_job_upsert(spark, folder, output)
+    before = store().folders("target_jobs")
+    older = newer | {"row_id": 3, "job_status": "Won", "date_last_modified": "2025-06-01"}
+    add_file(folder, "job_feed", [newer, older])
+    jobs = fieldledger.stream_job_upsert(spark, folder, output)
+    assert rows_of(jobs, "job_status", "outcome") == [("Paid", "created")]
+    assert store().folders("target_jobs") == before
