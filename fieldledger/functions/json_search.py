@@ -1,219 +1,128 @@
 """Searching JSON documents of unknown structure at any depth.
 
-Spark's JSON paths cannot descend recursively, so each document is walked once in Python. Every
-function gives an array of findings per document, or null if the text is not valid JSON.
+Spark's JSON paths cannot descend recursively, so a document is flattened into nodes, and each search filters those
+and joins them to their parents or children by index. Nothing is shuffled. Every function gives an array of findings
+per document, or null if the text is not valid JSON.
 """
 
-import json
-import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from decimal import Decimal
-from typing import Any
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from fieldledger.functions.per_text import per_text
-from fieldledger.functions.values import Value
+from fieldledger.functions.json_text import json_nodes
+from fieldledger.functions.values import Value, holds, named
 
 # The lists of a board section that name things waiting to be invoiced, with the kind of id in each.
 WAITING_LISTS = {"works_order_ids": "works_order", "customer_invoice_ids": "customer_invoice"}
+WAITING_PATH = ("sections", "to_invoice", "params")
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    Decimal: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-_UNREADABLE = (TypeError, ValueError, ArithmeticError)
-_BLANKS = re.compile(r"[ \t\n\r]*")
-# No declared path into a document is anywhere near this deep.
-_KNOWN_PATH_DEPTH = 64
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
-
-
-def load_strictly(text: str, visit: Callable[[dict], None] | None = None) -> Any:
-    """Parse standard JSON of any depth with exact fractions, and show every object in it to `visit`."""
-    objects = []
-
-    def note(node: dict) -> dict:
-        objects.append(node)
-        return node
-
-    decoder = json.JSONDecoder(parse_float=Decimal, parse_constant=_refuse, object_hook=note)
-    try:
-        document = decoder.decode(text)
-    except RecursionError:
-        objects.clear()
-        document = _load_with_stack(text, decoder)
-    for node in objects if visit else ():
-        visit(node)
-    return document
-
-
-def _load_with_stack(text: str, decoder: json.JSONDecoder) -> Any:
-    """Follow the brackets with a stack instead of by recursion, and leave only plain values to the decoder."""
-    at = 0
-
-    def take(mark: str) -> bool:
-        nonlocal at
-        at = _BLANKS.match(text, at).end()
-        is_next = text.startswith(mark, at)
-        at += len(mark) * is_next
-        return is_next
-
-    def expect(is_there: bool) -> None:
-        if not is_there:
-            raise ValueError(f"Unexpected text at character {at}")
-
-    whole = []
-    enclosing: list[list | dict] = [whole]
-    while True:
-        key = None
-        if type(enclosing[-1]) is dict:
-            expect(take('"'))
-            key, at = decoder.raw_decode(text, at - 1)
-            expect(take(":"))
-        value = {} if take("{") else [] if take("[") else None
-        if is_plain := value is None:
-            value, at = decoder.raw_decode(text, at)
-        if key is None:
-            enclosing[-1].append(value)
-        else:
-            enclosing[-1][key] = value
-        if not is_plain:
-            enclosing.append(value)
-
-        while len(enclosing) > 1 and take("}" if type(enclosing[-1]) is dict else "]"):
-            if type(closed := enclosing.pop()) is dict:
-                decoder.object_hook(closed)
-        if len(enclosing) == 1:
-            expect(take("") and at == len(text))
-            return whole[0]
-        if enclosing[-1] is not value:
-            expect(take(","))
-
-
-def _respelled(value: Any, depth_left: int) -> str:
-    if type(value) is dict:
-        fields = value.items() if depth_left else ()
-        return "{" + ",".join(f"{json.dumps(key)}:{_respelled(part, depth_left - 1)}" for key, part in fields) + "}"
-    if type(value) is list:
-        return "[" + ",".join(_respelled(part, depth_left - 1) for part in (value if depth_left else ())) + "]"
-    return str(value) if type(value) is Decimal else json.dumps(value)
-
-
-def for_known_paths(body: Value) -> Column:
-    """Valid JSON in a form that Spark's parser accepts, with the same values at every declared path; else null.
-
-    That parser refuses an object that repeats a key, of which the last value counts, and very deep branches.
-    """
-
-    def respell(text: str | None) -> str | None:
-        try:
-            return text and _respelled(load_strictly(text), _KNOWN_PATH_DEPTH)
-        except _UNREADABLE:
-            return None
-
-    return per_text(respell, body, "string")
-
-
-def _is_integer(value: Any) -> bool:
-    return type(value) is int and -(2**63) <= value < 2**63
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """As the element of an array, a value is worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-def _integers(values: Any) -> Iterable[int]:
-    return filter(_is_integer, values) if type(values) is list else ()
 
+def _integer(node: Column) -> Column:
+    return F.when((node.type == "number") & node.value.rlike(r"\A-?[0-9]+\z"), node.value.try_cast("bigint"))
 
-def _storable(text: str) -> str:
-    """JSON can spell half of a surrogate pair, which UTF-8 cannot hold."""
-    return text if text.isascii() else text.encode(errors="replace").decode()
 
+def _text(node: Column) -> Column:
+    return F.when(node.type == "string", node.value)
 
-def _search(body: Value, look: Callable[[dict], Iterable], finding_type: str) -> Column:
-    """Everything that `look` finds in the objects of a document."""
-
-    def findings(text: str | None) -> list | None:
-        found = []
-        try:
-            load_strictly(text, lambda node: found.extend(look(node)))
-        except _UNREADABLE:
-            return None
-        return found
-
-    return per_text(findings, body, f"array<{finding_type}>")
+
+def _listed_integers(nodes: Column, is_wanted: Callable[[Column], Column]) -> Column:
+    """The integer elements of the wanted arrays, each as its `id` and the `key` of its array."""
+
+    def integers(array: Column) -> Column:
+        found = F.array_compact(F.transform(F.slice(nodes, array["first"] + 1, array["size"]), _integer))
+        return F.transform(found, lambda number: F.struct(array.key.alias("key"), number.alias("id")))
+
+    return F.flatten(F.transform(F.filter(nodes, lambda node: (node.type == "array") & is_wanted(node)), integers))
 
 
 def integers_named(body: Value, key: str) -> Column:
     """The integer elements of every array under that key, repeats included."""
-    return _search(body, lambda node: _integers(node.get(key)), "bigint")
+    return _once(json_nodes(body), lambda nodes: _listed_integers(nodes, lambda array: array.key == key)["id"])
 
 
 def labels_named(body: Value, keys: Sequence[str]) -> Column:
     """Every non-empty string under one of the keys, as (field, label)."""
-
-    def look(node: dict) -> list[tuple]:
-        return [(key, _storable(node[key])) for key in keys if type(node.get(key)) is str and node[key]]
-
-    return _search(body, look, "struct<field: string, label: string>")
+    labels = F.filter(json_nodes(body), lambda node: node.key.isin(*keys) & (_text(node) != ""))
+    return F.transform(labels, lambda node: F.struct(node.key.alias("field"), node.value.alias("label")))
 
 
 def ids_to_invoice(body: Value) -> Column:
     """The (kind, id) pairs listed under any `sections.to_invoice.params`."""
+    kinds = F.create_map(*(F.lit(text) for pair in WAITING_LISTS.items() for text in pair))
 
-    def look(node: dict) -> list[tuple]:
-        for key in ("sections", "to_invoice", "params"):
-            node = node.get(key)
-            if type(node) is not dict:
-                return []
-        return [(kind, listed) for key, kind in WAITING_LISTS.items() for listed in _integers(node.get(key))]
+    def waiting(nodes: Column) -> Column:
+        def is_waiting_list(node: Column) -> Column:
+            found = node.key.isin(*WAITING_LISTS)
+            for key in reversed(WAITING_PATH):
+                node = F.get(nodes, node.parent)
+                found &= node.key == key
+            return found
 
-    return _search(body, look, "struct<kind: string, id: bigint>")
+        listed = _listed_integers(nodes, is_waiting_list)
+        return F.transform(listed, lambda item: F.struct(kinds[item.key].alias("kind"), item.id.alias("id")))
+
+    return _once(json_nodes(body), waiting)
+
+
+def _names_an_invoice(node: Column) -> Column:
+    is_zero = (node.type == "number") & node.value.rlike(r"\A-?0(\.0+)?([eE]|\z)")
+    is_false = (node.type == "boolean") & (node.value == "false")
+    is_nothing = (node.type == "null") | is_zero | is_false | (_text(node) == "")
+    return node.key.isin("invoice_id", "invoice_number") & ~holds(is_nothing)
 
 
 def invoice_mentions(body: Value) -> Column:
     """The own fields of every object that names an invoice. The amount stays text, so no digit is lost."""
 
-    def look(node: dict) -> Iterator[tuple]:
-        source_id, number = node.get("invoice_id"), node.get("invoice_number")
-        if source_id not in (None, "", 0) or number not in (None, "", 0):
-            job_id, amount = node.get("job_id"), node.get("amount")
-            yield (
-                source_id if _is_integer(source_id) else None,
-                _storable(number) if type(number) is str else None,
-                job_id if _is_integer(job_id) else None,
-                str(amount) if _JSON_TYPES[type(amount)] == "number" else None,
-            )
-
-    return _search(body, look, "struct<invoice_id: bigint, invoice_number: string, job_id: bigint, amount: string>")
-
-
-def _typed_paths(text: str | None) -> list[tuple] | None:
-    try:
-        document = load_strictly(text)
-    except _UNREADABLE:
-        return None
-    if type(document) is not dict:
-        return None
-    found, pending = set(), [("", document)]
-    while pending:
-        prefix, node = pending.pop()
-        for key, value in node.items():
-            path = prefix + _storable(key)
-            found.add((path, _JSON_TYPES[type(value)]))
-            if type(value) is dict:
-                pending.append((f"{path}.", value))
-            elif type(value) is list and value and type(value[0]) is dict:
-                pending.append((f"{path}[0].", value[0]))
-    return list(found)
+    def own_fields(children: Column) -> Column:
+        def child(key: str) -> Column:
+            return F.get(F.filter(children, lambda node: node.key == key), 0)
+
+        fields = {
+            "invoice_id": _once(child("invoice_id"), _integer),
+            "invoice_number": _once(child("invoice_number"), _text),
+            "job_id": _once(child("job_id"), _integer),
+            "amount": _once(child("amount"), lambda node: F.when(node.type == "number", node.value)),
+        }
+        return F.struct(*named(fields))
+
+    def mentions(nodes: Column) -> Column:
+        holders = F.transform(F.array_distinct(F.filter(nodes, _names_an_invoice).parent), lambda at: F.get(nodes, at))
+        return F.transform(holders, lambda node: _once(F.slice(nodes, node["first"] + 1, node["size"]), own_fields))
+
+    return _once(json_nodes(body), mentions)
 
 
 def typed_paths(body: Value) -> Column:
     """The distinct (path, json_type) pairs of a JSON object. An array is described by its first element."""
-    return per_text(_typed_paths, body, "array<struct<path: string, json_type: string>>")
+
+    def is_entered(node: Column) -> Column:
+        return node.place.isNull() | ((node.place == 0) & (node.type == "object"))
+
+    def described(nodes: Column) -> Column:
+        def climb(state: Column, _: Column) -> Column:
+            node = F.get(nodes, state.at)
+            step = F.when(is_entered(node), F.ifnull(F.concat(F.lit("."), node.key), F.lit("[0]")))
+            return F.struct(node.parent.alias("at"), F.concat(step, state.path).alias("path"))
+
+        def typed_path(node: Column, at: Column) -> Column:
+            start = F.struct(at.alias("at"), F.lit("").alias("path"))
+            path = F.aggregate(F.sequence(F.lit(1), node.depth), start, climb).path
+            return F.when(node.key.isNotNull() & is_entered(F.get(nodes, node.parent)), F.concat(node.type, path))
+
+        # Spark finds distinct strings by hashing, but distinct structs by comparing all pairs.
+        pairs = F.transform(F.array_distinct(F.array_compact(F.transform(nodes, typed_path))), _split_off_type)
+        return F.when(F.get(nodes, 0).type == "object", pairs)
+
+    return _once(json_nodes(body), described)
+
+
+def _split_off_type(typed_path: Column) -> Column:
+    parts = F.split(typed_path, r"\.", 2)
+    return F.struct(F.get(parts, 1).alias("path"), F.get(parts, 0).alias("json_type"))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldledger.functions.json_search import invoice_mentions, load_strictly, typed_paths
+from fieldledger.functions.json_search import invoice_mentions, typed_paths
+from fieldledger.functions.json_text import load_strictly
 from fieldledger.functions.values import MONEY
 from fieldledger.operators.isolation import RowFunction, map_isolated
 from fieldledger.operators.staging import stage

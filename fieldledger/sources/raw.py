@@ -42,28 +42,46 @@ _CARD = {
     "site": TABLES["job_cards"]["site"],
     "quote": struct({"id": "bigint", "published_at": "string"}),
 }
+# The columns of a table that are not the record's field of the same name.
+_ELSEWHERE = {
+    "job_document": {"job_id": "asked_id", "payload": "record"},
+    "job_card": {
+        "job_id": "asked_id",
+        "internal_id": "record.job.internal_id",
+        "description": "record.job.description",
+        "quote_id": "record.quote.id",
+        "quote_published_at": "record.quote.published_at",
+    },
+    "quote_totals": {"quote_id": "asked_id"},
+    "works_order": {"works_order_id": "asked_id"},
+}
+# In a job's document, this may be text instead of an object.
+SITE_PATH = "jobCard.job.site_address"
 
 
-def _json_name(parent: StructType, name: str) -> str:
+def json_name(parent: StructType, name: str) -> str:
+    """The key under which a declared field is sent."""
     return next((names.get(name, name) for mark, names in _JSON_NAMES.items() if mark in parent.names), name)
 
 
 def _as_sent(declared: DataType) -> DataType:
     """The declared shape under its JSON names, with every plain value left untyped."""
     if isinstance(declared, StructType):
-        return StructType([StructField(_json_name(declared, f.name), _as_sent(f.dataType)) for f in declared])
+        return StructType([StructField(json_name(declared, f.name), _as_sent(f.dataType)) for f in declared])
     return ArrayType(_as_sent(declared.elementType)) if isinstance(declared, ArrayType) else VariantType()
 
 
-def _fitted(sent: Column, declared: DataType) -> Column:
+def fitted(sent: Column, declared: DataType) -> Column:
+    """A value in the shape of `_as_sent` as its declared type; null where it does not fit."""
     if isinstance(declared, StructType):
-        fields = {f.name: _fitted(sent[_json_name(declared, f.name)], f.dataType) for f in declared}
+        fields = {f.name: fitted(sent[json_name(declared, f.name)], f.dataType) for f in declared}
         return F.when(sent.isNotNull(), F.struct(*named(fields)))
     if isinstance(declared, ArrayType):
-        return F.transform(sent, lambda element: _fitted(element, declared.elementType))
+        return F.transform(sent, lambda element: fitted(element, declared.elementType))
     kind, text = F.schema_of_variant(sent), text_at(sent, "$")
     if isinstance(declared, StringType):
-        return F.when(kind.isin("STRING", "BIGINT"), text)
+        # An integer beyond 64 bits is parsed as a decimal.
+        return F.when(kind.isin("STRING", "BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39))), text)
     if isinstance(declared, BooleanType):
         return F.when(kind == "BOOLEAN", text == "true")
     if isinstance(declared, DecimalType):
@@ -76,7 +94,7 @@ def typed(value: Column, fields: dict[str, str]) -> Column:
     declared = DataType.fromDDL(struct(fields))
     sent = F.array(value_at(value, "$", _as_sent(declared).simpleString()))
     # As the element of an array, the object is taken apart once and not for each of its fields.
-    return F.get(_fitted(sent, ArrayType(declared)), 0)
+    return F.get(fitted(sent, ArrayType(declared)), 0)
 
 
 def _site_as_text(job: Column) -> Column:
@@ -90,19 +108,55 @@ def typed_job(path: str) -> Column:
     return typed(job, JOB).withField("site_address_text", _site_as_text(job))
 
 
+def _record_fields(endpoint: str) -> dict[str, str]:
+    own = {"job_document": DETAIL_PAYLOAD, "job_card": _CARD, "invoice": INVOICE, "job_search": SEARCH_HIT}
+    table = TABLES[TABLE_OF_ENDPOINT[endpoint]]
+    return own.get(endpoint) or {name: kind for name, kind in table.items() if name not in _ELSEWHERE[endpoint]}
+
+
+def declared_record(endpoint: str) -> StructType:
+    """The fields of an endpoint's records that are landed."""
+
+    def sent(declared: DataType) -> DataType:
+        if not isinstance(declared, StructType):
+            return declared
+        return StructType([StructField(f.name, sent(f.dataType)) for f in declared if f.name != "site_address_text"])
+
+    return sent(DataType.fromDDL(struct(_record_fields(endpoint))))
+
+
+def _sent_record(endpoint: str) -> Column:
+    """Where a response's `document` has its record; for a search, its list of hits."""
+    value = value_at("document", "$.value")
+    if endpoint == "works_order":
+        return F.coalesce(value, "document")
+    if endpoint == "invoice":
+        return F.coalesce(value, value_at("document", "$.invoice"), "document")
+    return value_at("document", "$.value.job", "array<variant>") if endpoint == "job_search" else value
+
+
 def _record(endpoint: str) -> Column:
     """The typed record that a response's `document`, or for a search its `hit`, holds."""
-    value, table = value_at("document", "$.value"), TABLES[TABLE_OF_ENDPOINT[endpoint]]
+    record = typed(F.col("hit") if endpoint == "job_search" else _sent_record(endpoint), _record_fields(endpoint))
     if endpoint == "job_document":
         site = _site_as_text(value_at("document", "$.value.jobCard.job"))
-        return typed(value, DETAIL_PAYLOAD).withField("job_card.job.site_address_text", site)
-    if endpoint == "works_order":
-        return typed(F.coalesce(value, "document"), table)
-    if endpoint == "invoice":
-        return typed(F.coalesce(value, value_at("document", "$.invoice"), "document"), INVOICE)
-    if endpoint == "job_search":
-        return typed(F.col("hit"), SEARCH_HIT)
-    return typed(value, _CARD if endpoint == "job_card" else table)
+        return record.withField("job_card.job.site_address_text", site)
+    return record
+
+
+def _judged(responses: DataFrame, endpoint: str) -> DataFrame:
+    """An endpoint's responses with their `document`, and the `problem` that keeps one from landing."""
+    asked = "search_term" if endpoint == "job_search" else "asked_id"
+    problem = F.when(~holds(is_object("document")), "unreadable").when(F.isnull(asked), "keyless")
+    if endpoint != "job_document":
+        problem = problem.when(text_at("document", "$.result") != "success", "failed")
+    return parsed(responses, endpoint, long_integers=True).withColumn("problem", problem)
+
+
+def sent_records(responses: DataFrame, endpoint: str) -> DataFrame:
+    """An endpoint's responses with their `problem`, and as `records` the untyped values that should be records."""
+    sent = _sent_record(endpoint)
+    return _judged(responses, endpoint).withColumn("records", sent if endpoint == "job_search" else F.array(sent))
 
 
 def typed_responses(responses: DataFrame, endpoint: str) -> DataFrame:
@@ -111,15 +165,9 @@ def typed_responses(responses: DataFrame, endpoint: str) -> DataFrame:
     The outcome is 'unreadable', 'keyless', 'failed', 'empty' or 'landed'. A job's document lands whatever
     it says, since that a request failed is worth knowing. Only bad responses keep their `body`.
     """
-    asked = "search_term" if endpoint == "job_search" else "asked_id"
-    rows = parsed(responses, endpoint)
-    problem = F.when(~holds(is_object("document")), "unreadable").when(F.isnull(asked), "keyless")
-    if endpoint != "job_document":
-        problem = problem.when(text_at("document", "$.result") != "success", "failed")
-    rows = rows.withColumns({"problem": problem, "position": F.lit(0)})
-
+    rows = _judged(responses, endpoint).withColumn("position", F.lit(0))
     if endpoint == "job_search":
-        listed = F.when(F.isnull("problem"), value_at("document", "$.value.job", "array<variant>"))
+        listed = F.when(F.isnull("problem"), _sent_record(endpoint))
         numbered = F.transform(listed, lambda hit, position: F.struct(position.alias("place"), hit.alias("hit")))
         hits = F.inline_outer(F.filter(numbered, lambda item: is_object(item.hit)))
         rows = rows.select("*", hits).withColumn("position", F.zeroifnull("place"))
@@ -132,7 +180,7 @@ def typed_responses(responses: DataFrame, endpoint: str) -> DataFrame:
         "search_term",
         "position",
         F.coalesce("problem", F.when(is_empty, "empty").otherwise("landed")).alias("outcome"),
-        _fitted(value_at("document", "$.result"), StringType()).alias("api_result"),
+        fitted(value_at("document", "$.result"), StringType()).alias("api_result"),
         "record",
         F.when(F.isnotnull("problem"), F.col("body")).alias("body"),
     )
@@ -142,17 +190,5 @@ def table_rows(landed: DataFrame, endpoint: str) -> DataFrame:
     """Rows of `typed_responses` laid out as their table."""
     table = TABLES[TABLE_OF_ENDPOINT[endpoint]]
     own = {name: name for name in ("row_id", "fetched_at", "search_term", "api_result")}
-    elsewhere = {
-        "job_document": {"job_id": "asked_id", "payload": "record"},
-        "job_card": {
-            "job_id": "asked_id",
-            "internal_id": "record.job.internal_id",
-            "description": "record.job.description",
-            "quote_id": "record.quote.id",
-            "quote_published_at": "record.quote.published_at",
-        },
-        "quote_totals": {"quote_id": "asked_id"},
-        "works_order": {"works_order_id": "asked_id"},
-    }
-    sources = own | elsewhere.get(endpoint, {})
+    sources = own | _ELSEWHERE.get(endpoint, {})
     return landed.select(*named({name: sources.get(name, f"record.{name}") for name in table}))

@@ -7,7 +7,7 @@ as a row whose `problem` says what is wrong and whose `bad_body` holds the text,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldledger.functions.json_search import for_known_paths
+from fieldledger.functions.json_text import VARIANT_DIGITS, parse_without_limits
 from fieldledger.functions.json_values import strict_json
 from fieldledger.operators.dedupe import ARRIVAL
 
@@ -19,14 +19,18 @@ def from_endpoints(responses: DataFrame, *endpoints: str) -> DataFrame:
     return responses.where(F.col("endpoint").isin(*endpoints))
 
 
-def parsed(responses: DataFrame, *endpoints: str) -> DataFrame:
+def parsed(responses: DataFrame, *endpoints: str, long_integers: bool = False) -> DataFrame:
     """The responses of some endpoints with their body as the VARIANT `document`, null if it is not JSON.
 
-    Only the bodies that Spark's parser refuses are sent to Python for a second reading.
+    Only the bodies that Spark's parser refuses are sent to Python for a second reading. With `long_integers`,
+    so are those in which it may have rounded one.
     """
     read = from_endpoints(responses, *endpoints).withColumn("document", strict_json("body"))
-    reread = read.withColumn("_respelled", for_known_paths(F.when(F.isnull("document"), F.col("body"))))
-    return reread.withColumn("document", F.coalesce("document", F.try_parse_json("_respelled"))).drop("_respelled")
+    needs_more = F.isnull("document")
+    if long_integers:
+        needs_more |= F.col("body").rlike(f"[0-9]{{{VARIANT_DIGITS + 1}}}")
+    reread = read.withColumn("_reread", parse_without_limits(F.when(needs_more, F.col("body"))))
+    return reread.withColumn("document", F.coalesce("_reread", "document")).drop("_reread")
 
 
 def with_problem(responses: DataFrame, problem: Column) -> DataFrame:

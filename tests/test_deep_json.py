@@ -1,13 +1,15 @@
-"""No depth of a document hides anything. The documents are made up, and some are broken on purpose."""
+"""No depth or length in a document hides anything. The documents are made up, and some are broken on purpose."""
 
 import json
+from decimal import Decimal
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import fieldledger
-from fieldledger.functions.json_search import _load_with_stack
+from fieldledger.functions.json_text import load_strictly
 from tests.building import board, document, response, rows_of
 
 PARTS = ["{", "}", "[", "]", ",", ":", '"a"', '"a":', '"b\\n":', "1", "-2.5e1", "null", "true", " ", "x"]
@@ -15,15 +17,41 @@ PARTS = ["{", "}", "[", "]", ",", ":", '"a"', '"a":', '"b\\n":', "1", "-2.5e1",
 
 @settings(max_examples=5000, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.sampled_from(PARTS), max_size=9).map("".join) | st.from_regex(r'\A\{"a":\[[][{},1 ]{0,7}\]\}\Z'))
-def test_the_stack_reader_agrees_with_the_standard_one(text):
-    decoder = json.JSONDecoder(object_hook=lambda node: node)
+def test_the_deep_reader_agrees_with_the_standard_one(text):
+    def too_deep(*_: object) -> None:
+        raise RecursionError
+
     try:
-        expected = decoder.decode(text)
+        expected = json.loads(text)
     except ValueError:
-        with pytest.raises(ValueError):
-            _load_with_stack(text, decoder)
-    else:
-        assert _load_with_stack(text, decoder) == expected
+        expected = ValueError
+    with mock.patch("json.scanner.make_scanner", lambda _: too_deep):
+        try:
+            assert load_strictly(text) == expected
+        except ValueError:
+            assert expected is ValueError
+
+
+@pytest.mark.parametrize(
+    "field",
+    [f'"n":{"7" * 1001}', f'"n":-{"7" * 4301}', f'"n":0.{"7" * 5000}e999', f'"{"k" * 50_001}":1', "long text"],
+    ids=["long integer", "longer integer", "long fraction", "long key", "long text"],
+)
+def test_a_board_with_one_very_long_field_is_read_whole(spark, make_input, field):
+    field = f'"note":"{"x" * 20_000_001}"' if field == "long text" else field
+    newer = response("status_board", board(job_ids=[1])["body"][:-1] + f",{field}}}")
+    folder = make_input(api_responses=[board(job_ids=[2, 3]), newer])
+    assert rows_of(fieldledger.export_board_job_ids(spark, folder), "job_id") == [1, 2, 3]
+    assert rows_of(fieldledger.board_section_counts(spark, folder), "section", "id_count") == [("pending", 1)]
+
+
+def test_long_texts_and_integers_land_whole(spark, make_input):
+    names = ["x" * 20_000_001, 12345678901234567890, -(10**60), 55.0]
+    quotes = [{"value": {"total": 1.005, "line_items": [{"name": name}]}} for name in names]
+    responses = [response("quote_totals", quote, asked_id=place) for place, quote in enumerate(quotes)]
+    landed = fieldledger.land_responses(spark, make_input(record_responses=responses))
+    expected = [(row_id, "landed", Decimal("1.01"), str(name)) for row_id, name in enumerate(names[:3], 1)]
+    assert rows_of(landed, "row_id", "outcome", "total", "label") == [*expected, (4, "landed", Decimal("1.01"), None)]
 
 
 @pytest.mark.parametrize("depth", [1100, 20_000])
