@@ -59,6 +59,16 @@ def number_rows(rows: DataFrame, order: Sequence[Value], name: str, chunks: int
     return placed.rows.withColumn(name, F.col("_place") + shift).drop("_chunk", "_place"), placed.count
 
 
+def medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The exact `median` of each key's non-null values. Unlike `percentile`, this never holds a key in one task."""
+    numbered, _ = number_rows(rows.select(key, value).where(F.isnotnull(value)), [key, value], "_number")
+    ends = F.min("_number") + F.max("_number")
+    middles = [F.call_function("div", ends + odd, F.lit(2)) for odd in (0, 1)]
+    per_key = numbered.groupBy(key).agg(F.array(*middles).alias("_middles"))
+    wanted = per_key.select(F.explode("_middles").alias("_number"))
+    return numbered.join(wanted, "_number").groupBy(key).agg(F.avg(value).alias("median"))
+
+
 def totals_before(
     rows: DataFrame, keys: Sequence[str], position: str, amounts: Mapping[str, Column], block_size: int = BLOCK_SIZE
 ) -> DataFrame:
