@@ -10,6 +10,7 @@ from fieldledger.plans.contacts.addresses import (
     site_vs_billing_address,
     split_free_text_addresses,
 )
+from fieldledger.plans.contacts.contact_list import update_customers_from_list
 from fieldledger.plans.contacts.customers import export_customer_directory, link_customers_by_contact
 from fieldledger.plans.contacts.job_references import (
     find_job_number_in_any_column,
@@ -24,6 +25,7 @@ from fieldledger.plans.contacts.master_list import (
     schema_tolerant_update,
     upsert_master_rows,
 )
+from fieldledger.plans.contacts.new_columns import add_columns, add_missing_address_columns
 from fieldledger.plans.contacts.people import contact_bundle, contact_channels, contact_overlap_flags
 from fieldledger.plans.intake.board import (
     board_invoice_ids,
@@ -31,6 +33,7 @@ from fieldledger.plans.intake.board import (
     board_vocabulary,
     export_board_job_ids,
 )
+from fieldledger.plans.intake.drift import landing_schema_drift
 from fieldledger.plans.intake.exploring import harvest_invoice_refs, isolated_row_transform, json_structure_profile
 from fieldledger.plans.intake.job_documents import (
     detail_snapshot_fallback,
@@ -79,6 +82,7 @@ from fieldledger.plans.jobs.feed_reports import (
     scan_date_mentions,
 )
 from fieldledger.plans.jobs.history import job_status_history, status_bottlenecks
+from fieldledger.plans.jobs.performance import job_performance_report
 from fieldledger.plans.jobs.polling import poll_candidates
 from fieldledger.plans.jobs.records import job_record, merge_job_sources, reconcile_jobs
 from fieldledger.plans.jobs.search import search_jobs_by_term_table
@@ -123,6 +127,8 @@ from fieldledger.streaming.versions import (
 __all__ = [
     "Pace",
     "Store",
+    "add_columns",
+    "add_missing_address_columns",
     "aged_receivables",
     "append_active_jobs",
     "approx_daily_feed_reach",
@@ -164,12 +170,14 @@ __all__ = [
     "invoiceable_job_flags",
     "isolated_row_transform",
     "job_billing_reconciliation",
+    "job_performance_report",
     "job_record",
     "job_status_histogram",
     "job_status_history",
     "job_types_by_status",
     "json_structure_profile",
     "land_responses",
+    "landing_schema_drift",
     "learn_invoice_likelihood",
     "learn_quote_acceptance",
     "likely_invoiced_sample",
@@ -231,6 +239,7 @@ __all__ = [
     "tiered_invoice_candidates",
     "typed_search_hits",
     "union_invoice_envelopes",
+    "update_customers_from_list",
     "upsert_master_rows",
     "validate_job_details",
     "weekly_full_sync",

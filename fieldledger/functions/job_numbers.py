@@ -13,6 +13,11 @@ def job_number(job: Record = None) -> Column:
     return first_text(field(job, "internal_id"), as_text(field(job, "internal_job_id")))
 
 
+def tidy_spelling(typed: Value) -> Column:
+    """A typed job number without outer spaces, and with its prefix in upper case."""
+    return F.regexp_replace(F.trim(typed), f"(?i)^{PREFIX}", PREFIX)
+
+
 def without_prefix(number: Value, prefix: str = PREFIX) -> Column:
     """The number without one leading prefix of exactly that case."""
     start = F.when(F.startswith(number, F.lit(prefix)), len(prefix) + 1).otherwise(1)

@@ -17,6 +17,11 @@ MONEY = "decimal(18,2)"
 MONEY_SUM = "decimal(28,2)"
 
 
+def as_list(values: Iterable | str | int) -> list:
+    """Several values as they are, and a single one as a list of one, not of its characters."""
+    return [values] if isinstance(values, str | int) else list(values)
+
+
 def column(value: Value) -> Column:
     return F.col(value) if isinstance(value, str) else value
 

@@ -16,6 +16,8 @@ from fieldledger.sources.documents import documents
 from fieldledger.sources.feed import current_jobs
 from fieldledger.sources.tables import read_table
 
+DIRECTORY = "customer_directory"
+
 _CUSTOMER_CONTACTS = ("main_contact", "billing_contact", "customer.main_contact", "customer.billing_contact")
 
 
@@ -24,33 +26,37 @@ def _last_known(name: str, *order: str) -> Column:
     return F.max_by(name, F.when(F.isnotnull(name), F.struct(*order))).alias(name)
 
 
+def customer_directory(run: Run) -> DataFrame:
+    """One row per customer of the feed, with current name, contact details and job history."""
+    jobs = current_jobs(run.table("job_feed")).select(
+        "job_id",
+        "customer_id",
+        *ARRIVAL,
+        filled(customer_name()).alias("customer_name"),
+        filled(F.lower(F.trim("site_address"))).alias("site"),
+        instant("created_at").alias("created"),
+    )
+    cards = drop_copies(run.table("job_cards"), "job_id").select(
+        "job_id",
+        filled("customer.email").alias("email"),
+        first_text("customer.mobile", "customer.phone", default=None).alias("phone"),
+    )
+    customers = jobs.where(F.isnotnull("customer_id")).join(cards, "job_id", "left").groupBy("customer_id")
+    return customers.agg(
+        _last_known("customer_name", *ARRIVAL),
+        F.count("*").alias("job_count"),
+        F.count_distinct("site").alias("site_count"),
+        F.min("created").alias("first_job_at"),
+        F.max("created").alias("last_job_at"),
+        _last_known("email", "job_id"),
+        _last_known("phone", "job_id"),
+    )
+
+
 def export_customer_directory(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one CSV line per customer, with current name, contact details and job history, for a CRM import."""
     with Run(spark, input_dir, output_dir).step("customer-directory") as step:
-        jobs = current_jobs(step.run.table("job_feed")).select(
-            "job_id",
-            "customer_id",
-            *ARRIVAL,
-            filled(customer_name()).alias("customer_name"),
-            filled(F.lower(F.trim("site_address"))).alias("site"),
-            instant("created_at").alias("created"),
-        )
-        cards = drop_copies(step.run.table("job_cards"), "job_id").select(
-            "job_id",
-            filled("customer.email").alias("email"),
-            first_text("customer.mobile", "customer.phone", default=None).alias("phone"),
-        )
-        customers = jobs.where(F.isnotnull("customer_id")).join(cards, "job_id", "left").groupBy("customer_id")
-        directory = customers.agg(
-            _last_known("customer_name", *ARRIVAL),
-            F.count("*").alias("job_count"),
-            F.count_distinct("site").alias("site_count"),
-            F.min("created").alias("first_job_at"),
-            F.max("created").alias("last_job_at"),
-            _last_known("email", "job_id"),
-            _last_known("phone", "job_id"),
-        )
-        written = step.replace("customer_directory", directory, file_format="csv").result()
+        written = step.replace(DIRECTORY, customer_directory(step.run), file_format="csv").result()
         step.report(customers=written.count, folder=written.path)
         return written.rows
 

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldledger.functions.contacts import EMAIL, JOB_RULE, channel_values, job_contacts
-from fieldledger.functions.job_numbers import PREFIX, without_prefix
-from fieldledger.functions.values import as_text, column, filled, first_text, join_filled, named, or_empty
+from fieldledger.functions.job_numbers import PREFIX, tidy_spelling, without_prefix
+from fieldledger.functions.values import as_list, as_text, column, filled, first_text, join_filled, named, or_empty
 from fieldledger.operators.cells import matching_cells
 from fieldledger.operators.dedupe import ARRIVAL, first_per_key
 from fieldledger.operators.lookup import lookup
@@ -21,15 +21,10 @@ from fieldledger.sources.documents import look_up_documents, response_problem
 _ADDRESS_PARTS = ("address_1", "address_2", "address_suburb", "address_city", "address_region", "address_postcode")
 
 
-def _spelling(typed: str) -> Column:
-    """A typed job number without outer spaces, and with its prefix in upper case."""
-    return F.regexp_replace(F.trim(typed), f"(?i)^{PREFIX}", PREFIX)
-
-
 def resolve_job_numbers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resolve what was typed as job number, be it padded, in lower case, bare digits or the source's id."""
     run = Run(spark, input_dir, output_dir)
-    typed = run.table(MASTER_LIST.name).select("record_id", _spelling("job_number").alias("spelling"))
+    typed = run.table(MASTER_LIST.name).select("record_id", tidy_spelling("job_number").alias("spelling"))
     bare = filled(without_prefix("spelling"))
     display = F.concat(F.lit(PREFIX), bare)
     return look_up_documents(typed, "spelling", run.table("job_details"), F.col("job_id")).select(
@@ -45,19 +40,20 @@ def resolve_job_numbers(spark: SparkSession, input_dir: str, output_dir: str | N
 def lookup_job_contacts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, job_numbers: Sequence[str] = ()
 ) -> DataFrame:
-    """Status, addresses and every email and phone of some hand-typed job numbers, or of all in the jobs table.
+    """Status, addresses and every email and phone of one or more typed job numbers, or of all in the jobs table.
 
     No target is changed. The documents found are saved as JSON in `looked_up_jobs`, and the numbers that
     name no job are listed in `unknown_job_numbers`.
     """
     with Run(spark, input_dir, output_dir).step("job-contacts") as step:
         if job_numbers:
-            typed = spark.createDataFrame([(number,) for number in job_numbers], "job_number string")
+            typed = spark.createDataFrame([(number,) for number in as_list(job_numbers)], "job_number string")
         else:
             typed = step.run.table(JOBS.name)
         asked = typed.select(F.col("job_number").alias("asked_number")).where(F.col("asked_number") != "").distinct()
         details, document = step.run.table("job_details"), F.struct("job_id", "payload")
-        answers = stage(look_up_documents(asked, _spelling("asked_number"), details, document, "asked_number")).rows
+        spelling = tidy_spelling("asked_number")
+        answers = stage(look_up_documents(asked, spelling, details, document, spread_by="asked_number")).rows
 
         is_found = F.isnotnull("found")
         saved = step.replace("looked_up_jobs", answers.where(is_found).select("asked_number", "found.*"), None, "json")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fieldledger.functions.addresses import short_billing_address, short_line
 from fieldledger.functions.contacts import BACKFILL_RULE, JOB_RULE, MASTER_RULE, contact_columns, job_contacts
 from fieldledger.functions.job_numbers import PREFIX, without_prefix
-from fieldledger.functions.values import Value, any_of, as_text, filled, is_blank, named, or_empty, quoted
+from fieldledger.functions.values import Value, any_of, as_list, as_text, filled, is_blank, named, or_empty, quoted
 from fieldledger.operators.dedupe import ARRIVAL, latest
 from fieldledger.operators.lookup import lookup, lookup_usually_small, narrow_to_ids
 from fieldledger.operators.merge import maintained_records, missing_columns, overwritten, select_present, shared_columns
@@ -155,7 +155,7 @@ def upsert_master_rows(
         unnumbered = jobs.where(F.isnull("job_number")).select(*ARRIVAL, "job_id", "job.brief_description")
         step.quarantine(unnumbered, "job_details", "no_job_number")
 
-        is_wanted = F.col("job_number").isin(*job_numbers) if job_numbers else F.isnotnull("job_number")
+        is_wanted = F.col("job_number").isin(as_list(job_numbers)) if job_numbers else F.isnotnull("job_number")
         records = latest(jobs.where(is_wanted), "job_number").select("job_number", *_refresh_values())
         table = upsert(step, MASTER_LIST, records, only=_ALLOWED_OUTCOMES[mode]).table.result().rows
         shown = ["customer_name", "billing_contact_name", "billing_contact_email", "billing_contact_phone"]
@@ -176,7 +176,7 @@ def fan_out_job_contacts(
     with Run(spark, input_dir, output_dir, run_time).sync_step("contact-fan-out") as step:
         stored = INVOICES.read(step.run)
         if job_numbers:
-            stored = stored.where(F.col("job_number").isin(*job_numbers))
+            stored = stored.where(F.col("job_number").isin(as_list(job_numbers)))
         contacts = contact_columns(_contacts(), JOB_RULE)
         rows = look_up_documents(stored, "job_number", step.run.table("job_details"), F.struct(*named(contacts)))
         written = update_in_place(step, INVOICES, rows, _lookup_outcome(), _OUTCOMES, few=bool(job_numbers))

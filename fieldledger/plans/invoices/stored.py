@@ -11,6 +11,7 @@ from fieldledger.functions.times import text_date
 from fieldledger.functions.values import (
     MONEY_SUM,
     any_of,
+    as_list,
     as_text,
     filled,
     first_nonzero,
@@ -148,8 +149,8 @@ def _wanted_invoices(
     numbered = F.col("job_number") != ""
     invoices = run.table(INVOICES.name).where(numbered).select("job_number", "record_id", "invoice_number")
     if invoice_numbers:
-        invoices = invoices.where(F.col("invoice_number").isin(*invoice_numbers))
-    if job_numbers:
+        invoices = invoices.where(F.col("invoice_number").isin(as_list(invoice_numbers)))
+    if job_numbers := as_list(job_numbers):
         wanted = run.spark.createDataFrame([(number,) for number in set(job_numbers)], "job_number string")
         return wanted, invoices.where(F.col("job_number").isin(*job_numbers))
     if invoice_numbers or (listed := run.table(MASTER_LIST.name).where(numbered)).isEmpty():

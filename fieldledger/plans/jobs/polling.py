@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.functions.job_numbers import job_number, number_value, with_prefix
 from fieldledger.functions.times import instant
+from fieldledger.functions.values import as_list
 from fieldledger.operators.dedupe import latest
 from fieldledger.operators.staging import Written, stage
 from fieldledger.plans.jobs.selection import FALLBACK_JOBS
@@ -72,7 +73,8 @@ def _feed_offers(run: Run, lookback_minutes: int, known_numbers: Sequence[str])
     )
     modified = jobs.rows.where(instant("date_last_modified") >= F.lit(run.time - timedelta(minutes=lookback_minutes)))
     highest = jobs.rows.orderBy(number_value("job_number").desc(), "job_number").limit(FALLBACK_JOBS)
-    known = run.table(MASTER_LIST.name).select("job_number").where(F.col("job_number").isin(*known_numbers)).distinct()
+    is_known = F.col("job_number").isin(as_list(known_numbers))
+    known = run.table(MASTER_LIST.name).select("job_number").where(is_known).distinct()
     offers = _offered_by("modified", modified).union(_offered_by("known", known)).union(_offered_by("highest", highest))
 
     if jobs.figures["dated"] * 100 >= jobs.count * LEAST_DATED_PERCENT:

@@ -192,6 +192,11 @@ def _write_rows(
 ) -> Future[Written]:
     if few:
         return step.in_background(_replace_buckets, step, target, rows, figures)
+    return rewrite(step, target, rows, figures)
+
+
+def rewrite(step: Step, target: Target, rows: DataFrame, figures: dict[str, Column] | None = None) -> Future[Written]:
+    """Make rows, each with its `outcome`, the whole target. One that is in buckets stays so."""
     layout = step.store.layout(target.name) and target.fitting_layout(step.run)
     return step.replace(target.name, rows, figures, audit=["outcome"], layout=layout)
 
