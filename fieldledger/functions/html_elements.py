@@ -47,7 +47,7 @@ class _Element:
 
 
 class _Page(HTMLParser):
-    CDATA_CONTENT_ELEMENTS = ("iframe", "noembed", "noframes", "script", "style", "textarea", "title", "xmp")
+    CDATA_CONTENT_ELEMENTS = tuple("iframe noembed noframes plaintext script style textarea title xmp".split())
     RCDATA_CONTENT_ELEMENTS = ()
 
     def __init__(self):
@@ -94,7 +94,7 @@ class _Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = {name: value or "" for name, value in reversed(attrs)}
-        if tag == "body":
+        if tag in ("html", "body"):
             self.open[0].attributes = attributes | self.open[0].attributes
         if tag in ("html", "head", "body") or (tag == "form" and self.form):
             return

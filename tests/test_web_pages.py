@@ -46,6 +46,7 @@ def shape(markup: str) -> str:
         ("<p><a>" + "<font>" * 40 + "A<p>B", "p(a(" + "font(" * 40 + "A" + ")" * 42 + "p(a(B))"),
         ("A<![x]>B<title>cut &amp; off", "ABtitle(cut & off)"),
         ("<a>A<p>B</a>C</p>", "a(A)p(a(B)C)"),
+        ("<plaintext><h1>T</h1>", "plaintext(<h1>T</h1>)"),
         ("<button>A<button>B", "button(A)button(B)"),
         ("<span><div></span>A</div>B", "span(div(A)B)"),
         ("<div/>A<br/>B<svg><path/>C</svg>", "div(Abr()Bsvg(path()C))"),
@@ -72,9 +73,10 @@ def test_a_page_that_never_closes_a_tag_is_read_whole():
     assert list_elements("<div><span><table><td>Z" * 5000)[0] == b"Z" * 5000
 
 
-def test_depth_and_the_body_hide_nothing(spark, make_input):
+@pytest.mark.parametrize("root", ["html", "body"])
+def test_depth_and_the_root_hide_nothing(spark, make_input, root):
     deep = "<div>" * 2000 + "<a href=/x>Link</a><h1><b>T</b></h1><form><input name=q></form><table><th>H</table>"
-    page = f"<body role=navigation class=box>{deep}"
+    page = f"<{root} role=navigation class=box>{deep}"
     folder = make_input(pages=[{"page_id": 1, "html": page}], api_responses=[response("web_page", page)])
     assert rows_of(fieldledger.page_outline(spark, folder), "nav_texts", "headings") == [(["Link"], ["T"])]
     assert rows_of(fieldledger.page_controls_inventory(spark, folder), "kind", "label", "parts") == [
