@@ -2,8 +2,8 @@
 
 One dictionary holds what toxic documents say and others do not; the other holds what ordinary documents say most. A
 window of text is suspect if it compresses to almost nothing with the first and to clearly more with the second. Abuse
-is a few words in an otherwise plain text, so a window is one word: in longer ones the gain drowns in noise. Where
-no spaces show the words, short overlapping windows start at every character instead.
+is a few words in an otherwise plain text, so windows are short: in windows of several words the gain drowns in noise.
+Every word is a window, and shorter ones start at each of its characters, so words that are run together hide nothing.
 """
 
 import re
@@ -15,29 +15,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.llm.texts import Chunks, cut_into_chunks, flat_bytes, row_ranges
 from fieldledger.operators.staging import stage
 
-# Anything longer is taken for words that were run together.
-WORD_BYTES = 32
-# Lengths of the overlapping windows, in characters. Those for run-together words match short words and word stems.
-RUN_TOGETHER_CHARS = (4, 5, 7)
+# Lengths of the overlapping windows, in characters. They match short words and word stems inside longer runs.
+SPACED_SCRIPT_CHARS = (4, 5, 7)
 UNSPACED_SCRIPT_CHARS = (1, 2, 3)
-# How many windows each dictionary holds at most.
-TOXIC_WINDOWS = 2000
-ORDINARY_WINDOWS = 6000
 # Thresholds on a window, in bytes: its most excess over a perfect match with the toxic dictionary, and its least gain
 # over the ordinary one. Calibration weighs how many of a text's windows pass each pair.
 THRESHOLDS = [(0, 1), (0, 2), (0, 3), (1, 2), (1, 3), (1, 4), (2, 3), (3, 3)]
-# Word stems of these lengths may enter the toxic dictionary too, which lets it match forms that it has not seen.
-STEM_BYTES = (5, 7)
 # How much evidence a toxic entry needs. Little suits a small sample; in a large one, chance supplies that much.
 EVIDENCE_LEVELS = (2, 3)
 FOLDS = 3
-# Unspaced text has up to three windows per byte, all of which are in memory at once.
+# A text has up to three windows per byte, all of which are in memory at once.
 _BATCH_BYTES = 2 << 20
 # Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese, with full-width forms and punctuation.
 _UNSPACED_SCRIPT = re.compile(
@@ -45,7 +38,6 @@ _UNSPACED_SCRIPT = re.compile(
 )
 # Zstandard looks for no match in the last bytes of its input, and stores very short inputs as they are.
 _PADDING = b" " + b"\x01" * 32
-_STEM_MARK = b"*"
 _SPACE = ord(" ")
 _WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256)], np.uint8)
 
@@ -65,17 +57,14 @@ class ToxicityModel:
 
 
 def _windows_of_run(run: bytes) -> list[bytes]:
-    """The windows of what stands between two separators: a word as it is, and anything else in overlapping pieces."""
-    if run.isascii() and len(run) <= WORD_BYTES:
-        return [run]
+    """The windows of what stands between two separators: overlapping pieces, and in a spaced script also the whole."""
+    if run.isascii():
+        return [run, *(run[at : at + size] for size in SPACED_SCRIPT_CHARS for at in range(len(run) - size + 1))]
     windows = []
     # Splitting on a group puts its matches at the odd places.
     for place, part in enumerate(_UNSPACED_SCRIPT.split(run.decode(errors="replace"))):
-        if place % 2 or len(part.encode()) > WORD_BYTES:
-            sizes = UNSPACED_SCRIPT_CHARS if place % 2 else RUN_TOGETHER_CHARS
-            windows += [part[start : start + size].encode() for size in sizes for start in range(len(part) - size + 1)]
-        elif part:
-            windows.append(part.encode())
+        sizes = UNSPACED_SCRIPT_CHARS if place % 2 else (len(part), *SPACED_SCRIPT_CHARS)
+        windows += [part[at : at + size].encode() for size in sizes if size for at in range(len(part) - size + 1)]
     return windows
 
 
@@ -158,33 +147,37 @@ def _distinct_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield batch[rows].drop_columns("text").append_column("windows", windows)
 
 
-def _train_dictionaries(counts: DataFrame, folds: list[int]) -> list[Dictionaries]:
+def _train_dictionaries(counts: DataFrame, folds: list[int], size: int) -> list[Dictionaries]:
     """Dictionaries for each of the `EVIDENCE_LEVELS`, from how many texts of each kind hold a window in some folds."""
     toxic, ordinary = (sum(F.col(f"{label}_{fold}") for fold in folds) for label in ("toxic", "ordinary"))
     # Each ordinary text that holds a window outweighs three toxic ones.
     weighed = counts.select("window", ordinary.alias("ordinary"), (toxic - 3 * ordinary).alias("evidence"))
     is_telling = F.col("evidence") >= min(EVIDENCE_LEVELS)
-    is_common = (F.col("ordinary") > 0) & ~is_telling & (F.substring("window", -1, 1) != F.lit(_STEM_MARK))
-    telling = weighed.where(is_telling).orderBy(F.desc("evidence"), "window").limit(TOXIC_WINDOWS).collect()
-    common = weighed.where(is_common).orderBy(F.desc("ordinary"), "window").limit(ORDINARY_WINDOWS).collect()
+    is_common = (F.col("ordinary") > 0) & ~is_telling
 
-    def content(ranked: list[Row]) -> bytes:
-        windows = dict.fromkeys(bytes(row.window).removesuffix(_STEM_MARK) for row in ranked)
+    def best(chosen: Column, weight: str) -> list[tuple[bytes, int]]:
+        """An entry takes two bytes at least, so no more than these could fit."""
+        ranked = weighed.where(chosen & (F.length("window") < size)).orderBy(F.desc(weight), "window").limit(size // 2)
+        return list(zip(*ranked.select("window", weight).toArrow().to_pydict().values(), strict=True))
+
+    def content(ranked: list[tuple[bytes, int]], least_weight: int) -> bytes:
+        windows = [window for window, weight in ranked if weight >= least_weight]
+        fitting = np.searchsorted(np.cumsum([len(window) + 1 for window in windows]), size)
         # The end of a dictionary is cheapest to refer to, so the best windows go there.
-        return b" ".join([b"", *reversed(windows), b""])
+        return b" ".join([b"", *reversed(windows[:fitting]), b""])
 
-    return [
-        Dictionaries(content([row for row in telling if row.evidence >= level]), content(common))
-        for level in EVIDENCE_LEVELS
-    ]
+    telling, common = best(is_telling, "evidence"), best(is_common, "ordinary")
+    return [Dictionaries(content(telling, level), content(common, 1)) for level in EVIDENCE_LEVELS]
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_training_docs: int = 20_000) -> ToxicityModel:
+def train_toxicity_model(
+    docs: DataFrame, labels: DataFrame, max_training_docs: int = 20_000, dictionary_bytes: int = 65_536
+) -> ToxicityModel:
     """Train on the texts of at most `max_training_docs` labelled documents, chosen by a hash of their id.
 
     `labels` has `doc_id` and `toxic`, 0 or 1. Near copies are mostly reduced to one, so that their rare words do not
     pass for abuse. The evidence level is chosen, and thresholds are weighed, with dictionaries that have not seen the
-    text they are tried on.
+    text they are tried on. Each dictionary takes its class's best windows, up to `dictionary_bytes`.
 
     Rows with a null id or label teach nothing, and an id labelled both ways is toxic. Null texts are empty. Without any
     toxic example the model calls nothing toxic.
@@ -213,21 +206,15 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_training_docs:
         for value, label in enumerate(["ordinary", "toxic"])
     ]
 
-    def stems(length: int) -> Column:
-        long_enough = F.filter("windows", lambda window: F.length(window) >= length)
-        return F.transform(long_enough, lambda window: F.concat(F.substring(window, 1, length), F.lit(_STEM_MARK)))
-
-    # Spark finds distinct strings by hashing, but distinct binary values by comparing all pairs.
-    as_strings = F.concat("windows", *map(stems, STEM_BYTES)).cast("array<string>")
-    entries = F.array_distinct(as_strings).cast("array<binary>")
     counts = stage(
         sample.mapInArrow(_distinct_windows, "fold long, toxic int, windows array<binary>")
-        .select("fold", "toxic", F.explode(entries).alias("window"))
+        .select("fold", "toxic", F.explode("windows").alias("window"))
         .where(F.length("window") > 0)
         .groupBy("window")
         .agg(*holders)
     ).rows
-    unseen = [_train_dictionaries(counts, [other for other in range(FOLDS) if other != fold]) for fold in range(FOLDS)]
+    others = [[other for other in range(FOLDS) if other != fold] for fold in range(FOLDS)]
+    unseen = [_train_dictionaries(counts, folds, dictionary_bytes) for folds in others]
 
     def out_of_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,7 +228,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_training_docs:
     is_toxic = np.array([example.toxic for example in examples])
     features = np.reshape([example.features for example in examples], (-1, len(EVIDENCE_LEVELS), len(THRESHOLDS) + 2))
     fits = []
-    for level, dictionaries in enumerate(_train_dictionaries(counts, list(range(FOLDS)))):
+    for level, dictionaries in enumerate(_train_dictionaries(counts, list(range(FOLDS)), dictionary_bytes)):
         weights = _calibrate(features[:, level], is_toxic)
         error = ((_probability(features[:, level], weights) - is_toxic) ** 2).sum()
         fits.append((error, level, ToxicityModel(dictionaries, tuple(weights.tolist()))))

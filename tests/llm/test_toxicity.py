@@ -1,11 +1,15 @@
 """The insults in these texts are invented words."""
 
 import random
+import re
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from fieldledger.llm import toxicity
 from fieldledger.llm.toxicity import score_toxicity, toxicity_score, train_toxicity_model
 
 INSULTS = ["grobnix", "zwafflehead", "pludge", "snarkwit", "fump", "quibbog"]
@@ -43,6 +47,32 @@ def test_abuse_is_found_in_words_that_are_run_together(documents, prose, labelle
     assert [score >= 0.5 for score in found] == [True] * 8 + [False] * 8
 
 
+def test_the_length_of_a_run_does_not_change_the_verdict(documents, labelled):
+    model = train_toxicity_model(*labelled, dictionary_bytes=4096)
+    runs = ["pludgegrobnixsnarkwit".ljust(length, "a") for length in (21, 31, 32, 33, 200)]
+    assert min(scores(documents, runs, model)) > 0.9 and 4000 < len(model.dictionaries.ordinary) <= 4096
+
+
+def test_features_are_those_of_compressing_every_window_by_itself(prose, labelled):
+    dictionaries = train_toxicity_model(*labelled).dictionaries
+    compressors = [toxicity._compressor(content) for content in (dictionaries.toxic, dictionaries.ordinary)]
+
+    def lengths(window: bytes) -> list[int]:
+        return [len(compressor.compress(b" " + window + toxicity._PADDING)) for compressor in compressors]
+
+    perfect = np.percentile([lengths(window)[0] for window in dictionaries.toxic.split()], 90, method="higher")
+    texts = [prose(30), f"{prose(9)} GROBNIX, fump{prose(1)} grobnix", "snarkwitty"]
+    for text, found in zip(texts, toxicity._features(pa.array(texts), dictionaries), strict=True):
+        words = re.findall(r"\w+", text.lower())
+        windows = {word[at : at + n] for word in words for n in (4, 5, 7, len(word)) for at in range(len(word) - n + 1)}
+        measured = [lengths(window.encode()) for window in windows]
+        passing = [
+            sum(toxic - perfect <= excess and ordinary - toxic >= gain for toxic, ordinary in measured)
+            for excess, gain in toxicity.THRESHOLDS
+        ]
+        assert np.expm1(found[2:]).round().tolist() == passing and any(passing) == (text != texts[0])
+
+
 def test_abuse_is_learnt_and_found_in_a_script_without_spaces(spark, documents):
     # The texts are random characters, and the insults are made up of the same ones.
     chance = random.Random(2)
