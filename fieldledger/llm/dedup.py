@@ -162,7 +162,8 @@ def find_exact_duplicates(spark: SparkSession, input_dir: str, output_dir: str |
 def remove_site_boilerplate(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every document without the lines that stand on over 1% of the pages of its source.
 
-    Such a line must be on five pages at least, or else on two or more and on most of the source's pages.
+    Such a line must be on five pages at least, or else on two or more and on most of the source's pages. Near copies
+    of a page count once.
     """
     docs = spark.read.parquet(f"{input_dir}/documents.parquet")
     cleaned = drop_boilerplate_lines(docs).select("doc_id", "source", "text", "lines_dropped")

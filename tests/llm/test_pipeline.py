@@ -7,7 +7,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fieldledger.llm.packing import default_tokenizer_file
+from fieldledger.operators.staging import stage
 from tests.building import rows_of
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -36,9 +38,9 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, prose, writ
     kept = spark.read.parquet(f"{output}/personal_data.parquet")
     assert sorted(rows_of(kept, "doc_id", "text"), key=str) == sorted(expected, key=str)
     for name, _ in corpus_pipeline.STAGES[:-1]:
-        stage = spark.read.parquet(f"{output}/{name}.parquet")
-        assert stage.columns == corpus_pipeline.DOCUMENT_COLUMNS
-        assert stage.where(~F.equal_null("n_chars", F.length("text"))).isEmpty()
+        written = spark.read.parquet(f"{output}/{name}.parquet")
+        assert written.columns == corpus_pipeline.DOCUMENT_COLUMNS
+        assert written.where(~F.equal_null("n_chars", F.length("text"))).isEmpty()
 
     tokenizer = Tokenizer.from_file(default_tokenizer_file())
     ids = [token for _, text in expected for token in [*tokenizer.encode(text or "").ids, 0]]
@@ -46,5 +48,28 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, prose, writ
     assert sorted(np.concatenate(packed).tolist()) == sorted(ids)
 
 
+def test_one_whole_copy_of_a_much_copied_article_survives(spark, prose, write_corpus):
+    article = "\n".join(prose(40) for _ in range(30))
+    bodies = [f"{article}\nviews: {n}" if n < 5 else prose(40) for n in range(100)]
+    folder = write_corpus([(n + 10, f"{body}\nAll rights reserved") for n, body in enumerate(bodies)], [])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for name in ("line_dedup", "near_duplicates"):
+        docs = stage(dict(corpus_pipeline.STAGES)[name](spark, docs, folder)).rows
+    assert rows_of(docs, "text") == sorted([bodies[0], *bodies[5:]])
+
+
+@pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)
+def test_each_stage_keeps_odd_but_clean_rows(spark, prose, write_corpus, name, apply):
+    rows = [(0, None), (1, ""), (2, prose(20_000)), (None, "no id"), (3, "twice"), (3, "twice"), (4, "\n \n")]
+    folder = write_corpus(rows, [(2, 0), (None, 1), (3, None)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    result = apply(spark, docs, folder)
+    if name == "packing":
+        tokenizer = Tokenizer.from_file(default_tokenizer_file())
+        assert sum(rows_of(result, "n_tokens")) == sum(len(tokenizer.encode(text or "")) + 1 for _, text in rows)
+    else:
+        assert_same_rows(result, docs.select(corpus_pipeline.DOCUMENT_COLUMNS))
+
+
 def test_an_empty_corpus(spark, write_corpus):
     assert corpus_pipeline.run(spark, write_corpus([], [])).collect() == []
