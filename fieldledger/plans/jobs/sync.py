@@ -5,6 +5,7 @@ chain them, and a job that runs it alone. A rerun on the same input changes no s
 """
 
 import re
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,18 +108,19 @@ def sync_board_jobs(
 
 def write_board_jobs(step: Step) -> DataFrame:
     shown = ("job_number", "job_status", "customer_name", "record_id", "previous_status", "outcome")
-    return _upsert_by_id(step, board_records(step)).select("job_id", "stage", "section", *shown)
+    synced = _upsert_by_id(step, board_records(step), ["stage", "section", "job_status", "customer_name"])
+    return synced.select("job_id", "stage", "section", *shown)
 
 
 def board_records(step: Step) -> DataFrame:
     """Each job id in a stage of the board, where it was last seen, and its record if it has a document."""
     saving = step.in_background(_save_places, step)
-    details = step.run.table("job_details")
-    step.quarantine(bad_responses(details), "job_details", F.col("problem"))
     record = named(document_columns("job", step.run.date))
     places = saving.result()
-    records = per_job(narrow_to_ids(details, places.rows, "job_id", places.count), *record)
-    return places.rows.join(records, "job_id", "left")
+    details = narrow_to_ids(step.run.table("job_details"), places.rows, "job_id", places.count)
+    bad = bad_responses(details).join(places.rows.select("job_id"), "job_id")
+    step.quarantine(bad, "job_details", F.col("problem"))
+    return places.rows.join(per_job(details, *record), "job_id", "left")
 
 
 def _save_places(step: Step) -> Written:
@@ -150,7 +152,8 @@ def write_all_board_ids(step: Step) -> DataFrame:
 
     from_board = _with_records(step, on_board.withColumn("source", F.lit("board")), step.run.table("job_details"))
     from_list = only_listed.select("job_id", F.lit("list").alias("source"), *named(summary_columns(step.run.date)))
-    synced = _upsert_by_id(step, from_board.unionByName(from_list, allowMissingColumns=True))
+    jobs = from_board.unionByName(from_list, allowMissingColumns=True)
+    synced = _upsert_by_id(step, jobs, ["source", "job_status", "job_type"])
     return synced.select("job_id", "source", "job_number", "job_status", "job_type", "record_id", "outcome")
 
 
@@ -178,7 +181,7 @@ def sync_job_slice(
         indexed = numbered.select("job_id", (F.col("seq") - 1).alias("job_index"))
         chosen = stage(indexed.where(F.col("job_index").between(min(start, total), end - 1)))
         details = narrow_to_ids(step.run.table("job_details"), chosen.rows, "job_id", chosen.count)
-        synced = _upsert_by_id(step, _with_records(step, chosen.rows, details), few=True)
+        synced = _upsert_by_id(step, _with_records(step, chosen.rows, details), ["job_index", "job_status"], few=True)
         total_ids = F.lit(total).cast("bigint").alias("total_ids")
         return synced.select("job_id", "job_index", total_ids, "job_number", "job_status", "outcome")
 
@@ -210,7 +213,8 @@ def sync_non_active_jobs(
         columns = document_columns(overlay("job"), step.run.date, roles=("site",))
         for name in ("billing_address", "site_contact_name", "site_contact_email", "site_contact_phone"):
             columns[name] = F.when(F.col("has_document"), columns[name])
-        synced = _upsert_by_id(step, jobs.select("job_id", "source", *named(columns)))
+        shown = ["source", "job_status", "description"]
+        synced = _upsert_by_id(step, jobs.select("job_id", "source", *named(columns)), shown)
         return synced.select("job_id", "source", "job_number", "job_status", "description", "record_id", "outcome")
 
 
@@ -224,15 +228,19 @@ def newest_of_each_number(jobs: DataFrame) -> DataFrame:
     return first_per_key(jobs.where(F.col("job_number") != ""), ["job_number"], descending("job_id"))
 
 
-def _upsert_by_id(step: Step, jobs: DataFrame, few: bool = False) -> DataFrame:
-    """Upsert records that are given per job id, and tell for every id what became of it."""
+def _upsert_by_id(step: Step, jobs: DataFrame, shown: Sequence[str], few: bool = False) -> DataFrame:
+    """Upsert records that are given per job id, and tell for every id what became of it, with the `shown` columns.
+
+    Only the winners' records are worked out whole. The other ids are followed with the few columns that are shown.
+    """
     obstacle = F.when(F.isnull("job_number"), "no_detail").when(F.col("job_number") == "", "no_number")
-    staged = stage(jobs.withColumn("obstacle", obstacle), counts_of("obstacle", "no_detail", "no_number"))
+    narrow = jobs.select("job_id", "job_number", *shown, obstacle.alias("obstacle"))
+    staging = step.in_background(stage, narrow, counts_of("obstacle", "no_detail", "no_number"))
+    written = upsert(step, JOBS, newest_of_each_number(jobs), erasable=["created_date"], few=few)
+
+    staged = staging.result()
     if staged.figures["no_number"]:
         step.quarantine(staged.rows.where(F.col("obstacle") == "no_number"), "job_details", "no_job_number")
-
-    winners = newest_of_each_number(staged.rows.drop("obstacle"))
-    written = upsert(step, JOBS, winners, erasable=["created_date"], few=few)
     step.report(**staged.figures, superseded=staged.count - sum(staged.figures.values()) - written.count)
 
     by_number = written.changes.select(
