@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fieldledger.functions.statuses import job_status, quote_accepted, tidy_status
 from fieldledger.functions.times import instant, local_date
 from fieldledger.functions.values import MONEY_SUM, as_text, first_text
-from fieldledger.operators.dedupe import drop_copies
+from fieldledger.operators.lookup import narrow_to_ids
 from fieldledger.operators.staging import stage
 from fieldledger.settings import DEFAULT_RUN_TIME, SOURCE_ZONE
 from fieldledger.sinks.run import Run
@@ -32,11 +32,12 @@ def export_quote_followups(
     """
     with Run(spark, input_dir, output_dir, run_time).step("quote-followups") as step:
         run, cards = step.run, step.run.table("job_cards")
-        unanswered = current_jobs(run.table("job_feed")).where(F.lower(job_status()) == "quote sent")
-        jobs = stage(unanswered.select("job_id", "internal_id", "customer_full_name", "site_address", "description"))
 
-        quoted = drop_copies(cards.where(F.isnotnull("quote_id")), "job_id")
-        unquoted = jobs.rows.join(quoted, "job_id", "anti").select("job_id", "internal_id")
+        def unanswered(feed: DataFrame) -> DataFrame:
+            return current_jobs(feed).where(F.lower(job_status()) == "quote sent")
+
+        quoted = cards.where(F.isnotnull("quote_id")).select("job_id")
+        unquoted = unanswered(run.table("job_feed")).select("job_id", "internal_id").join(quoted, "job_id", "anti")
         step.report(jobs_without_quote=step.replace("jobs_without_quote", unquoted))
 
         sent = cards.select("job_id", "quote_id", "customer", instant("quote_published_at").alias("quote_sent_at"))
@@ -44,8 +45,11 @@ def export_quote_followups(
         if days_ago:
             day = run.time.astimezone(ZoneInfo(SOURCE_ZONE)).date() - timedelta(days=days_ago)
             sent = sent.where(local_date("quote_sent_at") == F.lit(day))
-        quotes = cards_with_quotes(sent, run.table("quote_totals"), "total", F.col("line_items.name").alias("services"))
-        calls = jobs.rows.join(quotes, "job_id").select(
+        services = F.col("line_items.name").alias("services")
+        quotes = stage(cards_with_quotes(sent, run.table("quote_totals"), "total", services))
+        # The long descriptions are shuffled only for the day's jobs.
+        feed = narrow_to_ids(run.table("job_feed"), quotes.rows, "job_id", quotes.count)
+        calls = unanswered(feed).join(quotes.rows, "job_id").select(
             "job_id",
             F.col("internal_id").alias("job_number"),
             F.col("customer_full_name").alias("customer_name"),
