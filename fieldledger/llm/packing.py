@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 # Column generation goes on until its plan is proved to be this close to the best one.
 GAP_TOLERANCE = 0.001
+# It also ends, with a warning that names the gap, once this many rounds together gain under a quarter of that.
+STALLED_ROUNDS = 20
 # The pieces of one length are ranked in buckets, so that a common length is shared between tasks.
 PIECES_PER_BUCKET = 64
 MAX_BUCKETS = 65_536
@@ -154,6 +156,7 @@ def solve_cutting_stock(demand: dict[int, int], capacity: int, cut_cost: float)
     inverse, costs, prices = np.eye(len(lengths)), loose_costs.copy(), loose_costs.copy()
     basis: list[list[int] | None] = [None] * len(lengths)
 
+    totals = []
     while len(lengths):
         offers = [(1.0, pattern, pattern) for pattern in _best_patterns(lengths, prices, capacity)]
         offers += [(cost, [piece], None) for piece, cost in enumerate(loose_costs)]
@@ -173,10 +176,14 @@ def solve_cutting_stock(demand: dict[int, int], capacity: int, cut_cost: float)
             inverse[leaving], amounts[leaving], costs[leaving], basis[leaving] = pivot_row, step, cost, pattern
             prices -= saving * pivot_row
             improved = True
-        gap = costs @ amounts / least_cost - 1
+        totals.append(costs @ amounts)
+        gap = totals[-1] / least_cost - 1
         if not improved or gap <= GAP_TOLERANCE:
             log.info("The packing plan is within %.3f%% of the best one", 100 * gap)
             break
+        if len(totals) > STALLED_ROUNDS and totals[-1 - STALLED_ROUNDS] / totals[-1] - 1 < GAP_TOLERANCE / 4:
+            log.warning("The packing plan stopped improving, at most %.3f%% above the best one", 100 * gap)
+            break
     return {
         tuple(sorted(lengths[pattern].tolist(), reverse=True)): amount
         for pattern, amount in zip(basis, amounts.tolist(), strict=True)

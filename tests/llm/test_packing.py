@@ -1,3 +1,4 @@
+import re
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations_with_replacement
@@ -104,6 +105,16 @@ def test_pieces_that_fit_a_pattern_stay_whole(documents, tokenizer_file):
     assert len(pieces) == 90 and filled_lengths(pieces, 64) == [64] * 30
 
 
+def test_a_plan_that_stops_improving_ends_and_names_its_gap(caplog):
+    demand = {length: 1 + 9000 // (length + 40) for length in range(1, 1024)} | {330: 40_000}
+    with caplog.at_level("INFO"):
+        uses, left = round_patterns(demand, solve_cutting_stock(demand, 1024, 0.02))
+    assert sum(sum(pattern) * times for pattern, times in uses.items()) + sum(left.elements()) == sum(
+        length * pieces for length, pieces in demand.items()
+    )
+    assert float(re.search(r"([0-9.]+)%", caplog.text)[1]) < 2
+
+
 def test_an_empty_table(documents, tokenizer_file):
     assert assemble_sequences(pack(tokenize(documents([]), tokenizer_file))).collect() == []
 
