@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from fieldledger.llm.texts import binary_array, cut_into_chunks, flat_bytes, row_ranges
 from fieldledger.session import scratch_folder
@@ -98,6 +98,9 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0, id_bytes: in
             and not (splitter.add_prefix_space or tokenizer.normalizer)
             and all(token.content.isascii() and " " not in token.content and not token.rstrip for token in added)
         )
+        if by_word and isinstance(tokenizer.model, models.BPE):
+            # Each word is handed over once, so the model's own cache of words would only cost time.
+            tokenizer.model._resize_cache(0)
         # A byte-level token is spelled with one character for each of its bytes.
         token_bytes = np.array([len(tokenizer.id_to_token(token) or "") for token in range(tokenizer.get_vocab_size())])
         end = np.array([end_id], dtype).tobytes()
