@@ -6,9 +6,9 @@ is a few words in an otherwise plain text, so windows are short: in windows of s
 Every word is a window, and shorter ones start at each of its characters, so words that are run together hide nothing.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.llm.texts import Chunks, cut_into_chunks, flat_bytes, row_ranges
+from fieldledger.llm.texts import Chunks, binary_array, cut_into_chunks, flat_bytes, row_ranges
 from fieldledger.operators.staging import stage
 
 # Lengths of the overlapping windows, in characters. They match short words and word stems inside longer runs.
@@ -32,10 +32,12 @@ EVIDENCE_LEVELS = (2, 3)
 FOLDS = 3
 # A text has up to three windows per byte, all of which are in memory at once.
 _BATCH_BYTES = 2 << 20
-# Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese, with full-width forms and punctuation.
-_UNSPACED_SCRIPT = re.compile(
-    r"([\u0e00-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff]+)"
-)
+# How many windows' verdicts a task keeps, so that it compresses the common ones once.
+_REMEMBERED_WINDOWS = 1 << 18
+# Ranges of Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese, with full-width forms and punctuation.
+_UNSPACED_SCRIPT = [
+    (0x0E00, 0x10A0), (0x1780, 0x1800), (0x2E80, 0xA000), (0xF900, 0xFB00), (0xFF00, 0xFFF0), (0x20000, 0x40000),
+]
 # Zstandard looks for no match in the last bytes of its input, and stores very short inputs as they are.
 _PADDING = b" " + b"\x01" * 32
 _SPACE = ord(" ")
@@ -56,30 +58,38 @@ class ToxicityModel:
     weights: tuple[float, ...]
 
 
-def _windows_of_run(run: bytes) -> list[bytes]:
-    """The windows of what stands between two separators: overlapping pieces, and in a spaced script also the whole."""
-    if run.isascii():
-        return [run, *(run[at : at + size] for size in SPACED_SCRIPT_CHARS for at in range(len(run) - size + 1))]
-    windows = []
-    # Splitting on a group puts its matches at the odd places.
-    for place, part in enumerate(_UNSPACED_SCRIPT.split(run.decode(errors="replace"))):
-        sizes = UNSPACED_SCRIPT_CHARS if place % 2 else (len(part), *SPACED_SCRIPT_CHARS)
-        windows += [part[at : at + size].encode() for size in sizes if size for at in range(len(part) - size + 1)]
-    return windows
+def _windows_of_runs(runs: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All windows of some runs of text, and the run that each is from. No window crosses a change of script."""
+    data, offsets = flat_bytes(runs)
+    characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    edges = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    owners = np.repeat(np.arange(len(runs)), np.diff(np.searchsorted(edges, offsets)))
+    is_unspaced = np.searchsorted(np.ravel(_UNSPACED_SCRIPT), characters, side="right") % 2 == 1
+    is_spaced = ~is_unspaced & (characters != _SPACE)
+    opens_part = np.diff(3 * owners + is_spaced + 2 * is_unspaced, prepend=-1) != 0
+    parts, firsts = np.cumsum(opens_part), np.flatnonzero(opens_part)
+
+    # Each cut lays windows end to end, so none is copied before it is known to be one.
+    cuts = [(np.append(firsts, len(characters)), is_spaced[firsts])]
+    for sizes, is_of_script in ((SPACED_SCRIPT_CHARS, is_spaced), (UNSPACED_SCRIPT_CHARS, is_unspaced)):
+        for size, shift in ((size, shift) for size in sizes for shift in range(min(size, len(edges)))):
+            at = np.arange(shift, len(edges), size)
+            cuts.append((at, is_of_script[at[:-1]] & (parts[at[:-1]] == parts[at[1:] - 1])))
+    windows = [binary_array(data, edges[at]).filter(is_window) for at, is_window in cuts]
+    return pa.concat_arrays(windows), np.concatenate([owners[at[:-1][is_window]] for at, is_window in cuts])
 
 
 def _windows(texts: pa.Array) -> tuple[list[bytes], Chunks]:
-    """List the distinct windows of the lower-cased texts, and those of each text. Punctuation gives empty windows."""
+    """List the distinct windows of the lower-cased texts, and those of each text."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     data = _WORD_BYTES[data]
     runs = cut_into_chunks(data, offsets, data == _SPACE)
-    per_run = pa.array(
-        [_windows_of_run(run.lstrip()) for run in runs.distinct.to_pylist()], pa.large_list(pa.large_binary())
-    )
-    encoded = per_run.flatten().dictionary_encode()
-    codes = pa.LargeListArray.from_arrays(per_run.offsets, encoded.indices).take(runs.codes)
+    windows, owners = _windows_of_runs(runs.distinct)
+    encoded, order = windows.dictionary_encode(), np.argsort(owners, kind="stable")
+    run_starts = np.searchsorted(owners[order], np.arange(len(runs.distinct) + 1))
+    codes = pa.LargeListArray.from_arrays(run_starts, encoded.indices.take(order)).take(runs.codes)
     chunks = Chunks(encoded.dictionary, codes.flatten().to_numpy(), codes.offsets.to_numpy()[runs.bounds])
-    return chunks.distinct.to_pylist(), chunks
+    return chunks.distinct.to_numpy(zero_copy_only=False).tolist(), chunks
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -96,25 +106,28 @@ def _features(texts: pa.Array, dictionaries: Dictionaries) -> np.ndarray:
     """Per text: a constant, its length, and for each of the `THRESHOLDS` how many different windows pass it."""
     toxic, ordinary = _compressor(dictionaries.toxic), _compressor(dictionaries.ordinary)
     known = [b" " + word + _PADDING for word in dictionaries.toxic.split()]
-    perfect = np.percentile([len(toxic.compress(window)) for window in known], 90, method="higher") if known else 0
-    most_excess, least_gain = np.array(THRESHOLDS).T
+    perfect = int(np.percentile([len(toxic.compress(window)) for window in known] or [0], 90, method="higher"))
+    longest = perfect + max(excess for excess, _ in THRESHOLDS)
+
+    @lru_cache(_REMEMBERED_WINDOWS)
+    def thresholds_passed(word: bytes) -> int:
+        """One bit per threshold. A window that is too long with the toxic dictionary needs no second compression."""
+        window = b" " + word + _PADDING
+        if (length := len(toxic.compress(window))) > longest:
+            return 0
+        excess, gain = length - perfect, len(ordinary.compress(window)) - length
+        return sum(1 << bit for bit, (most, least) in enumerate(THRESHOLDS) if excess <= most and gain >= least)
 
     features = [np.zeros((0, len(THRESHOLDS) + 2))]
     for rows in row_ranges(texts, _BATCH_BYTES):
         words, chunks = _windows(texts[rows])
-        windows = [b" " + word + _PADDING for word in words]
-        toxic_length = np.fromiter(map(len, map(toxic.compress, windows)), np.int64, len(windows))
-        # A window that is too long with the toxic dictionary passes no threshold, whatever the other one makes of it.
-        gain = np.zeros_like(toxic_length)
-        for close in np.flatnonzero(toxic_length - perfect <= most_excess.max()).tolist():
-            gain[close] = len(ordinary.compress(windows[close])) - toxic_length[close]
-        passes = ((toxic_length - perfect)[:, None] <= most_excess) & (gain[:, None] >= least_gain)
-
-        places = np.flatnonzero(passes.any(axis=1)[chunks.codes])
+        passed = np.fromiter(map(thresholds_passed, words), np.int64, len(words))
+
+        places = np.flatnonzero((passed > 0)[chunks.codes])
         owners = np.searchsorted(chunks.bounds, places, side="right") - 1
         owners, suspects = np.unique(np.stack([owners, chunks.codes[places]]), axis=1)
         counts = np.zeros((len(chunks.bounds) - 1, len(THRESHOLDS)))
-        np.add.at(counts, owners, passes[suspects])
+        np.add.at(counts, owners, passed[suspects, None] >> np.arange(len(THRESHOLDS)) & 1)
         length = np.log1p(np.diff(chunks.bounds) / 100)
         features.append(np.column_stack([np.ones_like(length), length, np.log1p(counts)]))
     return np.concatenate(features)
@@ -209,7 +222,6 @@ def train_toxicity_model(
     counts = stage(
         sample.mapInArrow(_distinct_windows, "fold long, toxic int, windows array<binary>")
         .select("fold", "toxic", F.explode("windows").alias("window"))
-        .where(F.length("window") > 0)
         .groupBy("window")
         .agg(*holders)
     ).rows
