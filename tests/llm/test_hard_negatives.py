@@ -52,7 +52,8 @@ def test_bounds_keep_every_pair_in_range_and_drop_most_of_smooth_vectors():
 
 
 def test_odd_rows(spark):
-    usable = [(0, 1, [10.0, 0.0]), (1, 1, [10.0, 3.0]), (2, 2, [9.5]), (3, 2, [5.0, 1.0]), (4, 2, [9.6, 0.0]), (5, 2, [])]
+    usable = [(0, 1, [10.0, 0.0]), (1, 1, [10.0, 3.0]), (2, 2, [9.5]), (3, 2, [5.0, 1.0]), (4, 2, [9.6, 0.0])]
+    usable.append((5, 2, []))
     unusable = [(6, None, [9.0]), (None, 2, [9.0]), (7, 2, None), (8, 2, [9.0, None]), (9, 2, [9.0, math.nan])]
     rows = [(*row, "x") for row in [*usable, *unusable, usable[1], (3, 7, [9.0, 0.0])]]
     table = spark.createDataFrame(rows, "vec_id int, label int, embedding array<double>, vector string")

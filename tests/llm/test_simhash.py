@@ -63,7 +63,8 @@ def test_clustered_fingerprints_are_connected_as_by_all_pairs(spark, monkeypatch
 
 def test_odd_texts_and_rows(documents, prose):
     long_text = prose(70_000)
-    texts = [None, "", " \t\n", "One", "one", "É", "é", "a\x0bb\x0cC\rd e", "a\xa0b", "a b", long_text, f"{long_text} x"]
+    texts = [None, "", " \t\n", "One", "one", "É", "é", "a\x0bb\x0cC\rd e", "a\xa0b", "a b"]
+    texts += [long_text, f"{long_text} x"]
     docs = documents([*enumerate(texts), (4, "one"), (None, "ONE"), (None, "alone"), (3, "É")], mask=["x"] * 16)
     found = simhash.simhash_components(docs, words=4)
 
