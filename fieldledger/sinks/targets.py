@@ -26,6 +26,8 @@ RESERVED_COLUMNS = ("outcome", "change", "changed", "found", "known", "version",
 # The number of buckets is the power of two that gives each at most this many bytes, within these limits.
 BYTES_PER_BUCKET = 8 << 20
 FEWEST_BUCKETS, MOST_BUCKETS = 16, 65_536
+# One task matches a bucket. If a hot key has made one larger than this, the keys are reduced and shuffled instead.
+LARGEST_BUCKET_BYTES = 512 << 20
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,8 @@ class Target:
     def keys(self, run: Run, folders: Sequence[str]) -> Iterator[DataFrame]:
         """The ids, keys and statuses in some folders. If these are buckets, Spark knows it while the block lasts."""
         keys = select_present(self.read_folders(run, folders), *filter(None, [*self.identity, self.status]))
-        if folders and (layout := run.store.layout(self.name)):
+        layout = run.store.layout(self.name)
+        if layout and folders and all(files.size(run.spark, folder) <= LARGEST_BUCKET_BYTES for folder in folders):
             with in_catalog(run.spark, folders, keys.schema, layout) as bucketed:
                 yield bucketed
         else:

@@ -36,6 +36,17 @@ def test_the_match_shuffles_only_the_records(spark, stored, output, capsys):
     assert plan.index("Exchange") < plan.index("Range") < plan.index("Window") and not large.catalog.listTables()
 
 
+def test_an_overfull_bucket_is_not_left_to_one_task(spark, stored, output, monkeypatch, capsys):
+    fieldledger.sync_feed_jobs(spark, stored, output)
+    monkeypatch.setattr(targets, "LARGEST_BUCKET_BYTES", 100)
+    run = Run(spark, stored, output)
+    with JOBS.keys(run, run.store.folders(JOBS.name)) as keys:
+        matched = match(spark.sql("SELECT 'NW-7' AS job_number"), keys, JOBS.key)
+        matched.explain("formatted")
+        assert rows_of(matched, "record_id") == [8]
+    assert re.search(r"Exchange \(\d+\)\n[\s:]+\+- WindowGroupLimit", capsys.readouterr().out)
+
+
 def test_small_batches_neither_read_nor_rewrite_other_buckets(spark, stored, output, store, monkeypatch):
     fieldledger.sync_feed_jobs(spark, stored, output)
     expected = dict(rows_of(store().read(JOBS.name).where("job_status <> 'Odd'"), "job_number", "job_status"))
