@@ -113,7 +113,7 @@ from fieldledger.plans.runs.inspection import compact_log, select_records
 from fieldledger.plans.runs.log_reports import run_log_rollup, sync_time_estimate
 from fieldledger.session import build_session, disposable_scratch
 from fieldledger.sinks.store import Store
-from fieldledger.streaming.archive import stream_feed_archive
+from fieldledger.streaming.archive import stream_feed_archive, sync_incremental_from_archive
 from fieldledger.streaming.batches import Pace
 from fieldledger.streaming.landing import collect_responses, land_responses
 from fieldledger.streaming.statuses import stream_status_changes
@@ -229,6 +229,7 @@ __all__ = [
     "sync_discovered_invoices",
     "sync_feed_jobs",
     "sync_harvested_invoices",
+    "sync_incremental_from_archive",
     "sync_incremental_invoices",
     "sync_incremental_jobs",
     "sync_invoice_lists",

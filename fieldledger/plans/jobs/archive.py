@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldledger.functions.times import instant, utc_date
-from fieldledger.operators.dedupe import drop_copies
+from fieldledger.functions.values import holds
+from fieldledger.operators.dedupe import ARRIVAL, drop_copies
 from fieldledger.operators.lookup import narrow_to_ids
 from fieldledger.operators.staging import stage
 from fieldledger.plans.runs.incremental import saved_sync_time
 from fieldledger.settings import DEFAULT_RUN_TIME
-from fieldledger.sinks.layouts import Layout
+from fieldledger.sinks.layouts import BY_DAY, DAY, Layout
 from fieldledger.sinks.run import Run, Step
 from fieldledger.sources.feed import change_reason
 
 ARCHIVE = "job_feed_archive"
 CHANGE_DAY = "change_day"
+# The keys of archived rows that were received after their day of change, or have none, by the day of receipt.
+LATE_KEYS = "job_feed_late_keys"
 
 
 def _change_day() -> Column:
@@ -33,8 +36,31 @@ def add_to_archive(step: Step, feed: DataFrame) -> None:
         same_days = day.isin(offered.figures["days"]) | (day.isNull() & F.lit(offered.figures["undated"] > 0))
         new = stage(offered.rows.select("row_id").subtract(step.store.read(ARCHIVE, same_days).select("row_id")))
         rows = narrow_to_ids(rows, new.rows, "row_id", new.count).join(new.rows, "row_id", "semi").select(rows.columns)
-    added = step.append(ARCHIVE, drop_copies(rows, "row_id"), layout=Layout(CHANGE_DAY))
-    step.count_written(created=added.result().count)
+    added = step.append(ARCHIVE, drop_copies(rows, "row_id"), layout=Layout(CHANGE_DAY)).result()
+    step.count_written(created=added.count)
+
+    received = utc_date("fetched_at").alias(DAY)
+    keys = added.rows.select(*ARRIVAL, "job_id", "internal_id", "internal_job_id", day, received)
+    step.append(LATE_KEYS, keys.where(~holds(day >= F.col(DAY))), layout=BY_DAY)
+
+
+def changes_since(run: Run, since: datetime) -> DataFrame:
+    """The archived rows that were modified since a time, or created on its day or later. No earlier day is opened."""
+    recent = run.store.read(ARCHIVE, F.col(CHANGE_DAY) >= since.astimezone(UTC).date())
+    return recent.where(change_reason(since).isNotNull())
+
+
+def polls_from_first_change(run: Run, since: datetime) -> DataFrame:
+    """The archived rows received from the first change since a time on.
+
+    A row of an earlier day of change cannot be a change, and matters only in that it may outdate one. Its keys
+    stand in for it, so its day is not opened.
+    """
+    first_poll = changes_since(run, since).agg(F.min(utc_date("fetched_at"))).first()[0]
+    first_day = min(filter(None, [first_poll, since.astimezone(UTC).date()]))
+    is_recent = F.col(CHANGE_DAY) >= first_day
+    stale = run.store.read(LATE_KEYS, F.col(DAY) >= first_day).where(~holds(is_recent))
+    return run.store.read(ARCHIVE, is_recent).unionByName(stale, allowMissingColumns=True)
 
 
 def _load(run: Run) -> None:
@@ -77,6 +103,4 @@ def feed_changes_since(
         raise ValueError("since needs a time zone")
     if ARCHIVE not in run.store.tables():
         _load(run)
-    since = since or saved_sync_time(run)
-    recent = run.store.read(ARCHIVE, F.col(CHANGE_DAY) >= since.astimezone(UTC).date())
-    return recent.where(change_reason(since).isNotNull())
+    return changes_since(run, since or saved_sync_time(run))

@@ -1,6 +1,7 @@
 WITH money AS (
     SELECT job_id,
-        coalesce(first(total_claimed ORDER BY fetched_at DESC, row_id DESC) FILTER (total_claimed NOTNULL), 0) AS claimed,
+        coalesce(first(total_claimed ORDER BY fetched_at DESC, row_id DESC) FILTER (total_claimed NOTNULL), 0)
+            AS claimed,
         coalesce(first(total_paid ORDER BY fetched_at DESC, row_id DESC) FILTER (total_paid NOTNULL), 0) AS paid,
         min(coalesce(@instant(date_last_modified), fetched_at)) FILTER (total_claimed > 0) AS billed_at
     FROM @feed_rows GROUP BY job_id

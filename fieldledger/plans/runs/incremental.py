@@ -4,6 +4,7 @@ The saved sync time is the start of the newest successful 'incremental' line in
 line is published in one commit with both tables, so a run that fails leaves the time where it was.
 """
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
@@ -61,10 +62,15 @@ def incremental_sync(
 ) -> Increment:
     """Upsert changed jobs and their invoices, and move the saved sync time to `run_time`."""
     run = Run(spark, input_dir, output_dir, run_time)
+    return sync_changes(run, lambda since: from_first_change(run.table("job_feed"), since))
+
+
+def sync_changes(run: Run, feed_since: Callable[[datetime], DataFrame]) -> Increment:
+    """The incremental sync, given a way to get the feed from the first poll that shows a change since a time."""
     with run.sync_step(STEP_NAME, start=run.time) as step:
         since = saved_sync_time(run)
         step.report(since=since.isoformat())
-        feed = from_first_change(run.table("job_feed"), since)
+        feed = feed_since(since)
         invoices = step.in_background(_write_invoices, step, feed, since)
         return Increment(_write_jobs(step, feed, since), invoices.result())
 

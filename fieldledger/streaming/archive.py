@@ -1,11 +1,13 @@
-"""Archiving the feed as it lands, so that a load reads only the new files."""
+"""Archiving the feed as it lands, so that neither a load nor an incremental sync reads an old file."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.plans.jobs.archive import ARCHIVE, CHANGE_DAY, add_to_archive
+from fieldledger.plans.jobs.archive import ARCHIVE, CHANGE_DAY, add_to_archive, polls_from_first_change
+from fieldledger.plans.runs.incremental import sync_changes
 from fieldledger.settings import DEFAULT_RUN_TIME
 from fieldledger.sinks.run import Run, Step
 from fieldledger.streaming.batches import Pace, consume, take, written_or_empty
@@ -19,10 +21,27 @@ def stream_feed_archive(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Keep the archive of `archive_feed_by_change_day` current from the feed, and count its rows per day."""
+    run = Run(spark, input_dir, output_dir, run_time)
+    _archive_new_files(run, pace)
+    return written_or_empty(run, ARCHIVE, {CHANGE_DAY: "date"}).groupBy(CHANGE_DAY).agg(F.count("*").alias("row_count"))
+
 
+def _archive_new_files(run: Run, pace: Pace) -> None:
     def load(step: Step, batch: DataFrame) -> None:
         add_to_archive(step, take(step, batch).rows)
 
-    run = Run(spark, input_dir, output_dir, run_time)
     consume(run, "stream-archive", "job_feed", lambda feed: feed, load, pace)
-    return written_or_empty(run, ARCHIVE, {CHANGE_DAY: "date"}).groupBy(CHANGE_DAY).agg(F.count("*").alias("row_count"))
+
+
+def sync_incremental_from_archive(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Do what `sync_incremental_jobs` does, without opening an old file of the feed.
+
+    The feed's new files are archived first, and the changes are then read from the archive's recent days.
+    """
+    run = Run(spark, input_dir, output_dir, run_time)
+    _archive_new_files(run, Pace())
+    if ARCHIVE not in run.store.tables():
+        return sync_changes(run, lambda _: run.table("job_feed")).jobs
+    return sync_changes(run, partial(polls_from_first_change, run)).jobs

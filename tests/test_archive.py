@@ -11,6 +11,14 @@ from tests.building import add_file, at, rows_of
 from tests.comparing import assert_matches_sql, assert_same_rows, query
 
 
+def spoil(*folders: str) -> list[Path]:
+    """Deliberately corrupt the files of some folders, to show that they are not opened."""
+    found = [file for folder in folders for file in Path(folder.removeprefix("file:")).glob("*.parquet")]
+    for file in found:
+        file.write_bytes(b"not Parquet")
+    return found
+
+
 def test_portions_in_any_order_give_one_archive_of_whole_rows(spark, make_input, output, store):
     tables = awkward_tables(seed=3)
     rows = random.Random(1).sample(tables["job_feed"], len(tables["job_feed"]))
@@ -38,11 +46,7 @@ def test_changes_are_read_from_their_days_alone(spark, make_input, output, store
     folder = make_input(job_feed=[{"date_last_modified": modified, "created_at": made} for modified, made in times])
     fieldledger.archive_feed_by_change_day(spark, folder, output)
     older = store().partitions(ARCHIVE, ["2025-06-01", "__HIVE_DEFAULT_PARTITION__"])
-    unneeded = [Path(path.removeprefix("file:")) for path in [*older, f"{folder}/job_feed.parquet"]]
-    spoilt = [file for path in unneeded for file in path.glob("*.parquet")]
-    for file in spoilt:
-        # Deliberately corrupted, to show that the file is not opened.
-        file.write_bytes(b"not Parquet")
+    spoilt = spoil(*older, f"{folder}/job_feed.parquet")
 
     changes = fieldledger.feed_changes_since(spark, folder, output, since=at(-18 * 60))
     assert len(spoilt) == 3 and rows_of(changes, "row_id") == [4, 5, 6]
@@ -53,3 +57,23 @@ def test_changes_are_read_from_their_days_alone(spark, make_input, output, store
     add_file(later, "job_feed", [{"row_id": 7, "date_last_modified": "2025-06-30T23:00:00Z"}])
     fieldledger.stream_feed_archive(spark, later, output)
     assert rows_of(fieldledger.feed_changes_since(spark, later, output), "row_id") == [3, 4, 5, 6, 7]
+
+
+def test_an_incremental_sync_opens_no_old_file_and_still_sees_what_outdates_a_change(spark, make_input, output, store):
+    def polled(row_id: int, number: str, modified: str | None, minutes: int) -> dict:
+        return {"row_id": row_id, "internal_id": number, "date_last_modified": modified, "fetched_at": at(minutes)}
+
+    changed = "2025-06-30T12:00:00Z"
+    feed = [
+        polled(1, "NW-old", "2025-06-01", -40_000),
+        *(polled(row_id, f"NW-{row_id}", changed, -600) for row_id in (2, 3, 4)),
+        polled(5, "NW-3", "2025-06-01", -300),
+        polled(6, "NW-4", None, -300),
+    ]
+    folder = make_input(job_feed=feed)
+    fieldledger.stream_feed_archive(spark, folder, output)
+    spoil(f"{folder}/job_feed.parquet", *store().partitions(ARCHIVE, ["2025-06-01", "__HIVE_DEFAULT_PARTITION__"]))
+    add_file(folder, "job_feed", [polled(7, "NW-7", changed, -5)])
+
+    assert rows_of(fieldledger.sync_incremental_from_archive(spark, folder, output), "job_number") == ["NW-2", "NW-7"]
+    assert fieldledger.sync_incremental_from_archive(spark, folder, output, at(15)).isEmpty()

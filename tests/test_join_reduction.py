@@ -1,4 +1,4 @@
-"""The Bloom filter, the trigram index and the distributed median give what the plain ways give."""
+"""The Bloom filter and the trigram index spare a join most of its rows, and lose none that it needs."""
 
 import random
 import re
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 import fieldledger
 from fieldledger.operators import lookup, text_search
 from fieldledger.operators.bloom import probably_wanted
-from fieldledger.operators.ordering import medians
 from tests.building import rows_of
 
 
@@ -57,9 +56,3 @@ def test_a_file_of_terms_finds_what_the_same_terms_find_as_a_list(spark, awkward
     found = fieldledger.search_jobs_by_term_table(spark, awkward_input, output, str(tmp_path / "terms.txt"))
     assert rows_of(found, "job_id", "term") == pairs != []
     assert dict(store().read("term_hits").collect())["no such words"] == 0
-
-
-def test_medians_are_exact_for_hot_odd_even_and_null_keys(spark):
-    rows = [("hot", value % 7) for value in range(5000)] + [("odd", 1), ("odd", 9), ("odd", 2), ("none", None)]
-    found = medians(spark.createDataFrame([*rows, (None, 1), (None, 4)], "key string, value long"), "key", "value")
-    assert dict(found.collect()) == {"hot": 3, "odd": 2, None: 2.5}

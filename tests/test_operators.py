@@ -126,3 +126,10 @@ def test_a_row_that_raises_or_returns_the_wrong_type_fails_alone(spark):
     expected = [(0, None, True), (1, None, True), (2, None, False), (3, 4, False), (4, 3, False)]
     assert rows_of(attempts, "id", "result", "failed") == expected
     assert attempts.first().error.startswith("ZeroDivisionError")
+
+
+def test_medians_are_exact_for_hot_odd_even_and_null_keys(spark):
+    rows = [("hot", value % 7) for value in range(5000)] + [("odd", 1), ("odd", 9), ("odd", 2), ("none", None)]
+    table = spark.createDataFrame([*rows, (None, 1), (None, 4)], "key string, value long")
+    found = ordering.medians(table, "key", "value")
+    assert dict(found.collect()) == {"hot": 3, "odd": 2, None: 2.5}
