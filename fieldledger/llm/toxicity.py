@@ -8,7 +8,6 @@ Every word is a window, and shorter ones start at each of its characters, so wor
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -32,7 +31,7 @@ EVIDENCE_LEVELS = (2, 3)
 FOLDS = 3
 # A text has up to three windows per byte, all of which are in memory at once.
 _BATCH_BYTES = 2 << 20
-# How many windows' verdicts a task keeps, so that it compresses the common ones once.
+# How many of its first windows a task keeps the verdicts of, so that it compresses the common ones once.
 _REMEMBERED_WINDOWS = 1 << 18
 # Ranges of Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese, with full-width forms and punctuation.
 _UNSPACED_SCRIPT = [
@@ -41,6 +40,7 @@ _UNSPACED_SCRIPT = [
 # Zstandard looks for no match in the last bytes of its input, and stores very short inputs as they are.
 _PADDING = b" " + b"\x01" * 32
 _SPACE = ord(" ")
+_NO_WINDOWS = pa.array([], pa.large_binary())
 _WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256)], np.uint8)
 
 
@@ -72,24 +72,23 @@ def _windows_of_runs(runs: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # Each cut lays windows end to end, so none is copied before it is known to be one.
     cuts = [(np.append(firsts, len(characters)), is_spaced[firsts])]
     for sizes, is_of_script in ((SPACED_SCRIPT_CHARS, is_spaced), (UNSPACED_SCRIPT_CHARS, is_unspaced)):
-        for size, shift in ((size, shift) for size in sizes for shift in range(min(size, len(edges)))):
-            at = np.arange(shift, len(edges), size)
-            cuts.append((at, is_of_script[at[:-1]] & (parts[at[:-1]] == parts[at[1:] - 1])))
+        for size in sizes if is_of_script.any() else ():
+            for at in (np.arange(shift, len(edges), size) for shift in range(min(size, len(edges)))):
+                cuts.append((at, is_of_script[at[:-1]] & (parts[at[:-1]] == parts[at[1:] - 1])))
     windows = [binary_array(data, edges[at]).filter(is_window) for at, is_window in cuts]
     return pa.concat_arrays(windows), np.concatenate([owners[at[:-1][is_window]] for at, is_window in cuts])
 
 
-def _windows(texts: pa.Array) -> tuple[list[bytes], Chunks]:
-    """List the distinct windows of the lower-cased texts, and those of each text."""
+def _windows(texts: pa.Array, known: pa.Array = _NO_WINDOWS) -> Chunks:
+    """The windows of each lower-cased text. The distinct ones are numbered on from those `known`."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     data = _WORD_BYTES[data]
     runs = cut_into_chunks(data, offsets, data == _SPACE)
     windows, owners = _windows_of_runs(runs.distinct)
-    encoded, order = windows.dictionary_encode(), np.argsort(owners, kind="stable")
+    encoded, order = pa.concat_arrays([known, windows]).dictionary_encode(), np.argsort(owners, kind="stable")
     run_starts = np.searchsorted(owners[order], np.arange(len(runs.distinct) + 1))
-    codes = pa.LargeListArray.from_arrays(run_starts, encoded.indices.take(order)).take(runs.codes)
-    chunks = Chunks(encoded.dictionary, codes.flatten().to_numpy(), codes.offsets.to_numpy()[runs.bounds])
-    return chunks.distinct.to_numpy(zero_copy_only=False).tolist(), chunks
+    codes = pa.LargeListArray.from_arrays(run_starts, encoded.indices.take(order + len(known))).take(runs.codes)
+    return Chunks(encoded.dictionary, codes.flatten().to_numpy(), codes.offsets.to_numpy()[runs.bounds])
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -107,27 +106,29 @@ def _features(texts: pa.Array, dictionaries: Dictionaries) -> np.ndarray:
     toxic, ordinary = _compressor(dictionaries.toxic), _compressor(dictionaries.ordinary)
     known = [b" " + word + _PADDING for word in dictionaries.toxic.split()]
     perfect = int(np.percentile([len(toxic.compress(window)) for window in known] or [0], 90, method="higher"))
-    longest = perfect + max(excess for excess, _ in THRESHOLDS)
-
-    @lru_cache(_REMEMBERED_WINDOWS)
-    def thresholds_passed(word: bytes) -> int:
-        """One bit per threshold. A window that is too long with the toxic dictionary needs no second compression."""
-        window = b" " + word + _PADDING
-        if (length := len(toxic.compress(window))) > longest:
-            return 0
-        excess, gain = length - perfect, len(ordinary.compress(window)) - length
-        return sum(1 << bit for bit, (most, least) in enumerate(THRESHOLDS) if excess <= most and gain >= least)
-
-    features = [np.zeros((0, len(THRESHOLDS) + 2))]
+    most_excess, least_gain = np.array(THRESHOLDS).T
+
+    def thresholds_passed(words: pa.Array) -> np.ndarray:
+        windows = [b" " + word + _PADDING for word in words.to_numpy(zero_copy_only=False)]
+        toxic_length = np.fromiter(map(len, map(toxic.compress, windows)), np.int64, len(windows))
+        # A window that is too long with the toxic dictionary passes no threshold, whatever the other one makes of it.
+        close = np.flatnonzero(toxic_length - perfect <= most_excess.max())
+        gain = np.array([len(ordinary.compress(windows[at])) for at in close], np.int64) - toxic_length[close]
+        passes = np.zeros((len(windows), len(THRESHOLDS)), bool)
+        passes[close] = ((toxic_length[close] - perfect)[:, None] <= most_excess) & (gain[:, None] >= least_gain)
+        return passes
+
+    features, seen, passes = [np.zeros((0, len(THRESHOLDS) + 2))], _NO_WINDOWS, thresholds_passed(_NO_WINDOWS)
     for rows in row_ranges(texts, _BATCH_BYTES):
-        words, chunks = _windows(texts[rows])
-        passed = np.fromiter(map(thresholds_passed, words), np.int64, len(words))
+        chunks = _windows(texts[rows], seen)
+        passes = np.concatenate([passes[: len(seen)], thresholds_passed(chunks.distinct[len(seen) :])])
+        seen = chunks.distinct[:_REMEMBERED_WINDOWS]
 
-        places = np.flatnonzero((passed > 0)[chunks.codes])
+        places = np.flatnonzero(passes.any(axis=1)[chunks.codes])
         owners = np.searchsorted(chunks.bounds, places, side="right") - 1
         owners, suspects = np.unique(np.stack([owners, chunks.codes[places]]), axis=1)
         counts = np.zeros((len(chunks.bounds) - 1, len(THRESHOLDS)))
-        np.add.at(counts, owners, passed[suspects, None] >> np.arange(len(THRESHOLDS)) & 1)
+        np.add.at(counts, owners, passes[suspects])
         length = np.log1p(np.diff(chunks.bounds) / 100)
         features.append(np.column_stack([np.ones_like(length), length, np.log1p(counts)]))
     return np.concatenate(features)
@@ -153,10 +154,10 @@ def _calibrate(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def _distinct_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in row_ranges(batch["text"], _BATCH_BYTES):
-            words, chunks = _windows(batch["text"][rows])
+            chunks = _windows(batch["text"][rows])
             held = [np.unique(chunks.codes[start:end]) for start, end in pairwise(chunks.bounds)]
             codes = pa.array(held, pa.list_(pa.int32()))
-            windows = pa.ListArray.from_arrays(codes.offsets, pa.array(words, pa.binary()).take(codes.values))
+            windows = pa.ListArray.from_arrays(codes.offsets, chunks.distinct.cast(pa.binary()).take(codes.values))
             yield batch[rows].drop_columns("text").append_column("windows", windows)
 
 
