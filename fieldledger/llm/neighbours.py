@@ -1,15 +1,20 @@
 """Approximate nearest neighbours along shifted Hilbert curves.
 
 Each curve orders the vectors after its own random projection and shift, so neighbours that one curve parts, another
-keeps together. A query is compared with a window of positions around it on every curve, and what the windows find is
-merged by exact distance. The window is as wide as a brute-force search for a few queries shows that it must be.
+keeps together. A query's candidates are the windows of positions around it on all curves. The windows are merged
+first and ranked by exact distance afterwards, so a pair is measured once however many curves offer it. A window is as
+wide as a brute-force search for a few queries shows that it must be.
+
+Each vector lives in one block, a range of the first curve, together with its positions on all curves. A join on
+positions alone tells which blocks a query's windows reach, and the query is sent to those and no others.
 """
 
-import math
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,11 +24,9 @@ from fieldledger.operators.staging import stage
 
 CURVE_DIMENSIONS = 16
 CURVE_BITS = 8
-# A task compares one block of consecutive positions with about `QUERIES_PER_TILE` queries.
-SMALLEST_BLOCK, LARGEST_BLOCK = 256, 16_384
-QUERIES_PER_TILE = 4096
-_FOUND = "query long, point long, score double, ids array<long>"
-_NOTHING_FOUND = pa.schema({"query": "int64", "point": "int64", "score": "double", "ids": pa.list_(pa.int64())})
+# A task holds one block of about this many components and positions, and the block's queries stream past it.
+BLOCK_VALUES = 1 << 20
+_FOUND = "query long, point long, score double, ids array<long>, gap long"
 
 
 def hilbert_keys(cells: np.ndarray, bits: int = CURVE_BITS) -> np.ndarray:
@@ -47,30 +50,64 @@ def hilbert_keys(cells: np.ndarray, bits: int = CURVE_BITS) -> np.ndarray:
     return np.packbits(digits.reshape(len(cells), -1), axis=1)
 
 
-def _closest(query_ids: np.ndarray, queries: np.ndarray, points: pa.Table, count: int) -> pa.Table:
-    """For each query, its `count` nearest points, ties to the smaller.
+class _Block:
+    """Points with their vectors, and their order along every curve."""
 
-    A matrix product draws up a shortlist, with room for its rounding errors. Scores are then computed directly.
-    """
-    names, vectors = points["point"].to_numpy(), matrix(points["vector"])
-    norms, count = (vectors**2).sum(axis=1), min(count, len(names))
-    rows, scores = [], []
-    for start in range(0, len(queries), 256):
-        some = queries[start : start + 256]
-        for query, rough in zip(some, norms - 2 * some @ vectors.T, strict=True):
-            error = 1e-12 * (norms + query @ query)
-            shortlist = np.flatnonzero(~(rough - error > np.partition(rough + error, count - 1)[count - 1]))
-            exact = np.sqrt(((vectors[shortlist] - query) ** 2).sum(axis=1))
-            best = np.lexsort((names[shortlist], exact))[:count]
-            rows.append(shortlist[best])
-            scores.append(exact[best])
-    rows = np.concatenate(rows)
-    columns = {"query": np.repeat(query_ids, count), "point": names[rows], "score": np.concatenate(scores)}
-    return pa.table(columns | {"ids": points["ids"].take(rows)})
-
-
-def _positions(points: DataFrame, curves: int, sample_size: int, seed: int) -> tuple[DataFrame, int]:
-    """One row per `point` and `curve` with its `position` there, and the number of points. Only keys are sorted."""
+    def __init__(self, points: pa.Table):
+        self.names, self.ids = points["point"].to_numpy(), points["ids"]
+        self.vectors, self.positions = matrix(points["vector"]), matrix(points["positions"], np.int64)
+        self.norms = (self.vectors**2).sum(axis=1)
+        self.orders = np.argsort(self.positions.T, axis=1)
+        self.sorted_positions = np.take_along_axis(self.positions.T, self.orders, axis=1)
+
+    def within(self, positions: np.ndarray, window: int) -> Iterator[np.ndarray]:
+        """For each query's positions, the rows that lie within `window` of it on some curve, each row once."""
+        reach = np.stack([positions - window, positions + window + 1], axis=2)
+        bounds = np.stack([np.searchsorted(along, reach[:, at]) for at, along in enumerate(self.sorted_positions)], 1)
+        for ranges in bounds.tolist():
+            is_reached = np.zeros(len(self.names), bool)
+            for order, (start, end) in zip(self.orders, ranges, strict=True):
+                is_reached[order[start:end]] = True
+            yield np.flatnonzero(is_reached)
+
+    def nearest(self, query: np.ndarray, rows: np.ndarray, products: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+        """The `count` nearest of some rows and their distances, ties to the smaller point.
+
+        The rows' inner `products` with the query draw up a shortlist, with room for their rounding errors. Its scores
+        are then computed directly.
+        """
+        if len(rows) > count:
+            rough, error = self.norms[rows] - 2 * products, 1e-12 * (self.norms[rows] + query @ query)
+            rows = rows[~(rough - error > np.partition(rough + error, count - 1)[count - 1])]
+        exact = np.sqrt(((self.vectors[rows] - query) ** 2).sum(axis=1))
+        best = np.lexsort((self.names[rows], exact))[:count]
+        return rows[best], exact[best]
+
+    def search(self, queries: pa.Table, count: int, window: int | None = None) -> tuple[pa.Table, int]:
+        """Each query's `count` nearest points, in its windows or else among all, and how many pairs were measured.
+
+        A point's `gap` is its least number of positions from the query on any curve.
+        """
+        vectors, positions = matrix(queries["vector"]), matrix(queries["positions"], np.int64)
+        if window is None:
+            all_rows = np.arange(len(self.names))
+            offers = ((all_rows, products) for products in vectors @ self.vectors.T)
+        else:
+            reached = zip(vectors, self.within(positions, window), strict=True)
+            offers = ((rows, self.vectors[rows] @ query) for query, rows in reached)
+        found = [
+            (*self.nearest(query, rows, products, count), len(rows))
+            for query, (rows, products) in zip(vectors, offers, strict=True)
+        ]
+        rows, scores, measured = zip(*found, strict=True)
+        asking, rows = np.repeat(np.arange(len(rows)), list(map(len, rows))), np.concatenate(rows)
+        columns = {"query": queries["point"].take(asking), "point": self.names[rows], "score": np.concatenate(scores)}
+        gaps = np.abs(self.positions[rows] - positions[asking]).min(axis=1)
+        return pa.table(columns | {"ids": self.ids.take(rows), "gap": gaps}), sum(measured)
+
+
+def _positions(points: DataFrame, curves: int, sample_size: int, seed: int) -> DataFrame:
+    """Each `point` with its `positions` on the curves, which are numbered one after the other. Only keys are sorted."""
     drawn = points.orderBy(F.xxhash64(F.lit(seed), "point"), "point").limit(sample_size)
     sample = matrix(drawn.select("vector").toArrow()["vector"])
     centre, random = sample.mean(axis=0), np.random.default_rng(seed)
@@ -93,38 +130,70 @@ def _positions(points: DataFrame, curves: int, sample_size: int, seed: int) -> t
     # Range partitioning samples its input first, which would compute the keys twice.
     keyed = stage(points.select("point", "vector").mapInArrow(add_keys, "point long, curve long, key binary"))
     ordered, _ = number_rows(keyed.rows, ["curve", "key", "point"], "number")
-    point_count = keyed.count // curves
-    return ordered.withColumn("position", (F.col("number") - 1) % point_count).drop("key", "number"), point_count
+    return ordered.groupBy("point").agg(F.sort_array(F.collect_list("number")).alias("positions"))
 
 
-def _window_for_recall(points: DataFrame, placed: DataFrame, k: int, recall: float, trial_queries: int) -> int:
+def _window_for_recall(points: DataFrame, k: int, recall: float, trial_queries: int) -> int:
     """How many positions to either side take in `recall` of the true neighbours of a few queries, on some curve."""
     trial = points.where(F.col("asked")).orderBy(F.xxhash64("point"), "point").limit(trial_queries).toArrow()
-    query_ids, queries = trial["point"].to_numpy(), matrix(trial["vector"])
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _closest(query_ids, queries, pa.table(batch), k + 1).to_batches()
+            yield from _Block(pa.table(batch)).search(trial, k + 1)[0].to_batches()
 
-    # At most `trial_queries * (k + 1)` rows, so they can be broadcast, and their gaps collected.
-    truth = stage(
-        points.mapInArrow(brute_force, _FOUND)
-        .withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("score", "point")))
-        .where(F.col("rank") <= k + 1)
-        .where(F.col("point") != F.col("query"))
-        .select("query", "point", F.explode(F.array("query", "point")).alias("end"))
-    ).rows
+    # At most `trial_queries * k` rows, so they can be collected.
     gaps = (
-        placed.select(F.col("point").alias("end"), "curve", "position")
-        .join(F.broadcast(truth), "end")
-        .groupBy("query", "point", "curve")
-        .agg((F.max("position") - F.min("position")).alias("gap"))
-        .groupBy("query", "point")
-        .agg(F.min("gap").alias("gap"))
+        points.mapInArrow(brute_force, _FOUND)
+        .withColumn("vec_id", F.explode("ids"))
+        .where(F.col("vec_id") != F.col("query"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id")))
+        .where(F.col("rank") <= k)
+        .select("gap")
     )
     return int(np.quantile([row.gap for row in gaps.collect()] or [0], recall, method="higher"))
 
 
+def _visits(points: DataFrame, window: int) -> DataFrame:
+    """Each asked `point` with every `block` that its windows may reach, found from positions alone.
+
+    The curves are cut into cells as long as a window, so a window lies within its own cell and the two beside it.
+    """
+    cell = F.floor(F.col("position") / window)
+    placed = points.select("point", "asked", "block", F.explode("positions").alias("position"))
+    held = placed.select(cell.alias("cell"), "block").distinct()
+    reached = placed.where(F.col("asked")).select("point", F.explode(F.sequence(cell - 1, cell + 1)).alias("cell"))
+    return reached.join(held, "cell").select("point", "block").distinct()
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
+    """Cut sorted batches where `block` or `asked` changes, and name each part by these two."""
+    for batch in batches:
+        blocks, asked = batch["block"].to_numpy(), batch["asked"].to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero((blocks[1:] != blocks[:-1]) | (asked[1:] != asked[:-1])) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+            yield (blocks[start], asked[start]), batch.slice(start, end - start)
+
+
+def _search_blocks(points: DataFrame, window: int, count: int, measured: Accumulator | None) -> DataFrame:
+    """For each query and block, the `count` nearest points in the query's windows. A vector is shuffled once."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (_, asked), run in groupby(_runs(batches), key=lambda named: named[0]):
+            if not asked:
+                block = _Block(pa.Table.from_batches(part for _, part in run))
+                continue
+            for _, queries in run:
+                found, pairs = block.search(pa.table(queries), count, window)
+                if measured is not None:
+                    measured.add(pairs)
+                yield from found.to_batches()
+
+    residents = points.select("block", F.lit(False).alias("asked"), "point", "vector", "positions", "ids")
+    queries = points.where(F.col("asked")).select("asked", "point", "vector", "positions")
+    both = residents.unionByName(queries.join(_visits(points, window), "point"), allowMissingColumns=True)
+    return both.repartition("block").sortWithinPartitions("block", "asked").mapInArrow(search, _FOUND)
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     is_query: Column,
@@ -134,11 +203,13 @@ def nearest_neighbours(
     sample_size: int = 4096,
     trial_queries: int = 200,
     seed: int = 0,
+    measured: Accumulator | None = None,
 ) -> DataFrame:
     """For the rows where `is_query` holds, find `k` other rows at a small Euclidean distance.
 
     `vectors` has `vec_id` and `embedding`. Every row is indexed. Projections are fitted on `sample_size` vectors, and
     the window is set to reach `recall` on `trial_queries` queries. On vectors without structure that window is wide.
+    The number of distances taken in the windows is added to `measured`; a task that is run again adds them again.
 
     Returns `query_id`, `rank` from 1, `vec_id` and the exact distance as `score`. Ties go to the smaller id, and a
     query with fewer than `k` candidates gets them all. Equal vectors are indexed as one point, however many there are.
@@ -170,52 +241,21 @@ def nearest_neighbours(
         .agg(F.min("vec_id").alias("point"), F.collect_list("vec_id").alias("ids"), F.first("vector").alias("vector"))
         .join(asked.groupBy("digest").agg(F.lit(True).alias("asked")), "digest", "left")
         .fillna(False, "asked"),
-        {"queries": F.count_if("asked")},
-    )
-    placed, point_count = _positions(points.rows, curves, sample_size, seed)
-    window = max(k, _window_for_recall(points.rows, placed, k, recall, trial_queries))
-
-    block_size = min(max(window // 2, SMALLEST_BLOCK), LARGEST_BLOCK)
-    queries_per_block = points.figures["queries"] * min(1, (2 * window + block_size) / point_count)
-    shares = math.ceil(queries_per_block / QUERIES_PER_TILE)
-    position = F.col("position")
-    reached = F.sequence(
-        F.floor(F.greatest(position - window, F.lit(0)) / block_size),
-        F.floor(F.least(position + window, F.lit(point_count - 1)) / block_size),
+        {"dimensions": F.max(F.size("vector"))},
     )
-    # A vector is joined to all its positions at once, so its copies for the curves are shuffled only to their tiles.
-    per_point = placed.groupBy("point").agg(F.collect_list(F.struct("curve", "position")).alias("places"))
-    placed = stage(points.rows.join(per_point, "point")).rows.select("*", F.inline("places"))
-    visits = placed.where(F.col("asked")).select(
-        "curve",
-        F.explode(reached).alias("block"),
-        F.pmod(F.xxhash64("point"), F.lit(shares)).cast("int").alias("share"),
-        F.col("point").alias("query"),
-        "vector",
-    )
-    blocks = placed.select(
-        "curve",
-        F.floor(position / block_size).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"),
-        "point",
-        "ids",
-        "vector",
-    )
-
-    def search(queries: pa.Table, block: pa.Table) -> pa.Table:
-        if not queries.num_rows:
-            return _NOTHING_FOUND.empty_table()
-        return _closest(queries["query"].to_numpy(), matrix(queries["vector"]), block, k + 1)
+    block_size = max(BLOCK_VALUES // (points.figures["dimensions"] + curves), 1)
+    placed = points.rows.drop("digest").join(_positions(points.rows, curves, sample_size, seed), "point")
+    placed = stage(placed.withColumn("block", F.floor(F.get("positions", 0) / block_size))).rows
+    window = max(k, _window_for_recall(placed, k, recall, trial_queries))
 
-    tile = ["curve", "block", "share"]
-    found = visits.groupBy(*tile).cogroup(blocks.groupBy(*tile)).applyInArrow(search, _FOUND)
-    # A point found on several curves has one rank, so the dense rank cuts the lists before they are shuffled.
+    found = _search_blocks(placed, window, k + 1, measured)
+    # Ranking cuts the lists before they are shuffled.
     merged = (
-        found.withColumn("rank", F.dense_rank().over(Window.partitionBy("query").orderBy("score", "point")))
+        found.withColumn("rank", F.row_number().over(Window.partitionBy("query").orderBy("score", "point")))
         .where(F.col("rank") <= k + 1)
         .select("query", "score", F.explode("ids").alias("vec_id"))
         .groupBy("query")
-        .agg(F.slice(F.sort_array(F.collect_set(F.struct("score", "vec_id"))), 1, k + 1).alias("nearest"))
+        .agg(F.slice(F.sort_array(F.collect_list(F.struct("score", "vec_id"))), 1, k + 1).alias("nearest"))
     )
     lists = stage(merged.join(points.rows.select("digest", F.col("point").alias("query")), "query")).rows
     others = F.slice(F.filter("nearest", lambda near: near.vec_id != F.col("query_id")), 1, k)

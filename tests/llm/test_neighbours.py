@@ -35,8 +35,7 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 
 
 def test_recall_on_clusters_of_which_one_is_a_single_repeated_vector(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "SMALLEST_BLOCK", 32)
-    monkeypatch.setattr(neighbours, "QUERIES_PER_TILE", 2)
+    monkeypatch.setattr(neighbours, "BLOCK_VALUES", 32 * 28)
     chance = np.random.default_rng(1)
     vectors = chance.normal(size=(40, 24))[chance.integers(40, size=6000)] + 0.1 * chance.normal(size=(6000, 24))
     vectors[::3] = vectors[0]
@@ -46,6 +45,26 @@ def test_recall_on_clusters_of_which_one_is_a_single_repeated_vector(spark, monk
     assert sorted(row.vec_id for row in found if row.query_id == 3000) == list(range(0, 30, 3))
 
 
+def test_clustered_vectors_cost_a_small_share_of_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_VALUES", 1 << 14)
+    chance = np.random.default_rng(3)
+    vectors = chance.normal(size=(200, 24))[chance.integers(200, size=10_000)] + 0.1 * chance.normal(size=(10_000, 24))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    measured = spark.sparkContext.accumulator(0)
+    found = nearest_neighbours(table, F.col("vec_id") % 25 == 0, trial_queries=50, measured=measured).collect()
+    assert recall_of(found, vectors, range(0, 10_000, 25)) >= 0.9
+    assert 400 * 10 < measured.value < 400 * 10_000 * 0.02
+
+
+def test_a_pair_that_every_curve_offers_is_measured_once(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_VALUES", 64)
+    vectors = np.random.default_rng(4).normal(size=(11, 5))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    measured = spark.sparkContext.accumulator(0)
+    assert recall_of(nearest_neighbours(table, F.lit(True), measured=measured).collect(), vectors, range(11)) == 1
+    assert measured.value == 11 * 11
+
+
 def test_odd_rows_ties_and_clashing_columns(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (4, [1.0, 1.0]), (2, [1.0, -1.0]), (9, [1.0, 0.0]), (None, [1.0, 0.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
