@@ -1,11 +1,12 @@
-"""Listing a page's elements in document order, each with the range of elements and of text that it holds.
+"""Flattening a page into one row per start tag and per text, in one pass and without building a tree.
 
-The standard library's parser supplies the tags. This adds those of the HTML standard's recovery rules that decide
-which element holds what: omitted end tags, implied table parts, stray content in tables, and links left open.
+The standard library's parser supplies the tags. A row's depth is the number of tags that a browser still holds open
+there, so it follows the HTML standard's rules for omitted end tags and implied table parts.
 """
 
 import re
 from collections import defaultdict
+from dataclasses import dataclass, field
 from html import unescape
 from html.parser import HTMLParser
 
@@ -23,6 +24,7 @@ _BLOCKS = HEADINGS | set(
     "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "header hgroup hr li listing main menu nav ol p pre search section summary table ul".split()
 )
+_FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
 _SECTIONS = {"tbody", "tfoot", "thead"}
 _TABLE_PARTS = _SECTIONS | {"caption", "colgroup", "tr", "td", "th"}
 _TABLE_FRAME = _SECTIONS | {"table", "tr"}
@@ -38,12 +40,20 @@ _GROUPS = {
 _GROUPS_OF = {tag: [group for group, tags in _GROUPS.items() if tag in tags] for tag in _SPECIAL}
 
 
-class _Element:
-    def __init__(self, tag: str, attributes: dict[str, str], children: list | None = None):
-        self.tag, self.attributes, self.children = tag, attributes, children or []
-        self.siblings: list = []
-        self.open_link: dict[str, str] | None = None
-        self.has_ended = False
+@dataclass(slots=True)
+class _Row:
+    slot: int
+    position: int
+    depth: int
+    tag: str | None
+    text: str | None = None
+    attributes: dict[str, str] = field(default_factory=dict)
+    unclosed: dict[str, dict[str, str]] = field(default_factory=dict)
+    has_ended: bool = False
+
+    @property
+    def is_stray(self) -> bool:
+        return self.slot % 2 == 0
 
 
 class _Page(HTMLParser):
@@ -52,7 +62,8 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.open, self.form = [_Element("body", {})], None
+        self.rows = [_Row(1, 0, 0, "body")]
+        self.open, self.form = self.rows[:], None
         self.depths: dict[str, list[int]] = defaultdict(lambda: [0])
 
     def depth(self, *names: str, within: tuple[str, ...] = ()) -> int:
@@ -66,31 +77,34 @@ class _Page(HTMLParser):
             for name in (tag, *_GROUPS_OF.get(tag, ())):
                 self.depths[name].pop()
 
-    def place(self, node: _Element | str, belongs_in_table: bool = False) -> list:
-        """Add a node where the page stands, or before the table if it strays between rows. Returns its siblings."""
-        if belongs_in_table or self.open[-1].tag not in _TABLE_FRAME:
-            self.open[-1].children.append(node)
-            return self.open[-1].children
-        siblings = self.open[self.depth("table")].siblings
-        siblings.insert(-1, node)
-        return siblings
-
-    def push(self, element: _Element) -> None:
-        belongs_in_table = element.tag in _TABLE_PARTS or element.tag in ("script", "style", "form")
-        element.siblings = self.place(element, belongs_in_table)
-        for name in (element.tag, *_GROUPS_OF.get(element.tag, ())):
+    def note(self, tag: str | None, text: str | None = None, belongs_in_table: bool = False) -> _Row:
+        """Add a row. What strays between a table's rows gets the even slot before that table's odd one."""
+        parent, table, position = self.open[-1], self.open[self.depth("table")], len(self.rows)
+        row = _Row(parent.slot if parent.is_stray else 2 * position + 1, position, parent.depth + 1, tag, text)
+        if parent.tag in _TABLE_FRAME and not belongs_in_table and not table.is_stray:
+            row.slot, row.depth = table.slot - 1, table.depth
+        if not self.depth("template"):
+            self.rows.append(row)
+        return row
+
+    def hold_open(self, row: _Row) -> None:
+        for name in (row.tag, *_GROUPS_OF.get(row.tag, ())):
             self.depths[name].append(len(self.open))
-        self.open.append(element)
+        self.open.append(row)
+
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
+        self.hold_open(self.note(tag, None, tag in _TABLE_PARTS or tag in ("script", "style", "form")))
+        self.open[-1].attributes = attributes
 
-    def reopen_link(self) -> None:
-        link = self.open[self.depth("#cell")].open_link
-        if link is not None and not self.depth("a", within=("#cell",)) and self.open[-1].tag not in _TABLE_FRAME:
-            self.push(_Element("a", link))
+    def reopen_formatting(self) -> None:
+        for tag, attributes in self.open[self.depth("#cell")].unclosed.items():
+            if not self.depth(tag, within=("#cell",)) and self.open[-1].tag not in _TABLE_FRAME:
+                self.start(tag, attributes)
 
     def handle_data(self, data: str) -> None:
         if not self.cdata_elem:
-            self.reopen_link()
-        self.place(unescape(data) if self.cdata_elem in ("textarea", "title") else data, data.isspace())
+            self.reopen_formatting()
+        self.note(None, unescape(data) if self.cdata_elem in ("textarea", "title") else data, data.isspace())
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = {name: value or "" for name, value in reversed(attrs)}
@@ -105,7 +119,7 @@ class _Page(HTMLParser):
                 depth += 1
                 if depth >= len(self.open) or self.open[depth].tag not in fitting:
                     self.close_from(depth)
-                    self.push(_Element(implied, {}))
+                    self.start(implied, {})
             self.close_from(depth + 1)
         elif tag in _BLOCKS:
             same = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "table": ("table",)}.get(tag)
@@ -115,12 +129,13 @@ class _Page(HTMLParser):
         elif tag not in self.CDATA_CONTENT_ELEMENTS:
             if tag in ("a", "button", "option"):
                 self.handle_endtag(tag)
-            self.reopen_link()
+            self.reopen_formatting()
 
         stays_empty = tag in _VOID or (tag == "form" and self.open[-1].tag in _TABLE_FRAME)
-        self.push(_Element("svg:title" if tag == "title" and self.depth("svg") else tag, attributes))
-        if tag == "a":
-            self.open[self.depth("#cell")].open_link = attributes
+        self.start("svg:title" if tag == "title" and self.depth("svg") else tag, attributes)
+        # Formatting goes on in the next block too, but that shows only for a link, a class or a role.
+        if tag == "a" or (tag in _FORMATTING and attributes.keys() & {"class", "role"}):
+            self.open[self.depth("#cell")].unclosed[tag] = attributes
         elif tag == "form":
             self.form = self.open[-1]
         self.close_from(len(self.open) - 1 if stays_empty else 0)
@@ -131,16 +146,17 @@ class _Page(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
+        self.open[self.depth("#cell")].unclosed.pop(tag, None)
         if tag == "a":
             # A block that is still open in the link moves out of it, and keeps a copy of the link around its content.
-            self.open[self.depth("#cell")].open_link = None
             if depth := self.depth("a", within=("#scope",)):
                 link, *inner = self.open[depth:]
                 self.close_from(depth)
-                for block in (element for element in inner if element.tag in _SPECIAL):
-                    block.siblings.remove(block)
-                    block.children = [_Element("a", link.attributes, block.children)]
-                    self.push(block)
+                for level, block in enumerate((row for row in inner if row.tag in _SPECIAL), link.depth):
+                    block.depth = level
+                    self.hold_open(block)
+                    if not self.depth("template"):
+                        self.rows.append(_Row(block.slot, block.position, level + 1, "a", None, link.attributes))
         elif tag == "form":
             if self.form:
                 while self.depth("form") and self.open[-1].tag in ("dd", "dt", "li", "option", "p"):
@@ -159,8 +175,8 @@ class _Page(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
 
-def list_elements(html: str | None) -> tuple[bytes, list[tuple]]:
-    """The text of any page, however broken, and a row for each of its elements."""
+def flatten_page(html: str | None) -> list[tuple]:
+    """The rows of any page, however broken. The first is the root, and the content of templates is left out."""
     html = re.sub("<!---?>", "<!---->", re.sub("\r\n?", "\n", html or ""))
     # In a tag, '&copy=1' is part of an address and no entity.
     html = re.sub(r"<[a-zA-Z][^<>&]*+&[^<>]*+", lambda tag: re.sub(r"&(?=\w+=)", "&amp;", tag[0]), html)
@@ -169,26 +185,16 @@ def list_elements(html: str | None) -> tuple[bytes, list[tuple]]:
     # What the parser still holds is text, unless it is a tag or comment that was cut off.
     if page.cdata_elem or not re.match("<[a-zA-Z/!?]", page.rawdata):
         page.handle_data(page.rawdata if page.cdata_elem else unescape(page.rawdata))
-
-    text, rows, pending = bytearray(), [], [page.open[0]]
-    while pending:
-        node = pending.pop()
-        if isinstance(node, str):
-            text += node.encode()
-        elif isinstance(node, _Element):
-            rows.append([len(rows), None, len(text), None, node.tag, *map(node.attributes.get, ATTRIBUTES)])
-            pending += [rows[-1], *([] if node.tag == "template" else reversed(node.children))]
-        else:
-            node[1], node[3] = len(rows), len(text)
-    return bytes(text), list(map(tuple, rows))
+    return [
+        (row.slot, row.position, row.depth, row.tag, row.text, *map(row.attributes.get, ATTRIBUTES))
+        for row in page.rows
+    ]
 
 
-def page_elements(html: Value) -> Column:
-    """A page's `text` as UTF-8, and its `elements`.
+def page_rows(html: Value) -> Column:
+    """A page's rows as they were met. Each has a `depth`, and a `tag` with its attributes or else a `text`.
 
-    An element's descendants lie after its `position` and before its `end`, and its text between the byte offsets
-    `text_start` and `text_end`.
+    Sorting them gives document order.
     """
-    strings = ", ".join(f"{name}: string" for name in ("tag", *ATTRIBUTES))
-    element = f"struct<position: int, end: int, text_start: int, text_end: int, {strings}>"
-    return per_text(list_elements, html, f"struct<text: binary, elements: array<{element}>>")
+    strings = ", ".join(f"{name}: string" for name in ("tag", "text", *ATTRIBUTES))
+    return per_text(flatten_page, html, f"array<struct<slot: int, position: int, depth: int, {strings}>>")

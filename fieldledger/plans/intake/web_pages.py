@@ -1,35 +1,20 @@
 """The structure of captured web pages, which shows what a service offers before there is an API client for it."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.functions.html_elements import HEADINGS, page_elements
+from fieldledger.functions.html_rows import HEADINGS
 from fieldledger.functions.values import or_empty
+from fieldledger.operators.page_nodes import inside, inside_any, text_of, with_nodes
 from fieldledger.sinks.run import Run
 from fieldledger.sources.responses import from_endpoints
 from fieldledger.sources.tables import read_for_all_cores
 
 _WHITE_SPACE = " \t\n\f\r"
 
-ElementTest = Callable[[Column], Column]
-
-
-def _inside(element: Column, test: ElementTest) -> Column:
-    """The descendants of an element of the column `page` that pass a test, in document order."""
-    return F.filter(F.slice("page.elements", element.position + 2, element.end - element.position - 1), test)
-
-
-def _inside_any(containers: Column, test: ElementTest) -> Column:
-    """Like `_inside` for several elements, which may be nested. Each descendant is listed once."""
-    positions = F.flatten(F.transform(containers, lambda container: _inside(container, test).position))
-    return F.transform(F.sort_array(F.array_distinct(positions)), lambda position: F.get("page.elements", position))
-
 
 def _text(element: Column) -> Column:
-    utf8 = F.substring("page.text", element.text_start + 1, element.text_end - element.text_start)
-    return F.btrim(utf8.cast("string"), F.lit(_WHITE_SPACE))
+    return F.btrim(text_of(element), F.lit(_WHITE_SPACE))
 
 
 def _one_line(element: Column) -> Column:
@@ -42,13 +27,13 @@ def _has_class(element: Column, *names: str) -> Column:
 
 def page_outline(spark: SparkSession, input_dir: str) -> DataFrame:
     """The title, navigation links and headings of every page."""
-    pages = read_for_all_cores(spark, input_dir, "pages").select("page_id", page_elements("html").alias("page"))
-    navigation = F.filter("page.elements", lambda part: part.tag.isin("nav", "header") | (part.role == "navigation"))
+    pages = with_nodes(read_for_all_cores(spark, input_dir, "pages"), "html")
+    navigation = F.filter("nodes", lambda part: part.tag.isin("nav", "header") | (part.role == "navigation"))
     parts = pages.withColumns(
         {
-            "title": F.get(F.filter("page.elements", lambda part: part.tag == "title"), 0),
-            "links": _inside_any(navigation, lambda part: (part.tag == "a") & (_text(part) != "")),
-            "headings": F.filter("page.elements", lambda part: part.tag.isin(*HEADINGS)),
+            "title": F.get(F.filter("nodes", lambda part: part.tag == "title"), 0),
+            "links": inside_any(navigation, lambda part: (part.tag == "a") & (_text(part) != "")),
+            "headings": F.filter("nodes", lambda part: part.tag.isin(*HEADINGS)),
         }
     )
     return parts.select(
@@ -82,12 +67,12 @@ def _controls() -> Column:
         )
 
     def as_form(form: Column) -> Column:
-        fields = _inside(form, lambda part: part.tag.isin("input", "select", "textarea") | submits(part))
+        fields = inside(form, lambda part: part.tag.isin("input", "select", "textarea") | submits(part))
         return control(form.action, F.transform(fields, lambda field: or_empty(field["name"])))
 
     def as_table(table: Column) -> Column:
-        rows = _inside_any(_inside(table, lambda part: part.tag == "tbody"), lambda part: part.tag == "tr")
-        return control(None, F.transform(_inside(table, lambda part: part.tag == "th"), _text), F.size(rows))
+        rows = inside_any(inside(table, lambda part: part.tag == "tbody"), lambda part: part.tag == "tr")
+        return control(None, F.transform(inside(table, lambda part: part.tag == "th"), _text), F.size(rows))
 
     def is_title(part: Column) -> Column:
         return part.tag.isin("h1", "h2", "h3", "h4") | _has_class(part, "title", "header")
@@ -96,9 +81,9 @@ def _controls() -> Column:
         "form": (lambda part: part.tag == "form", as_form),
         "button": (is_button, lambda button: control(_text(button))),
         "table": (lambda part: part.tag == "table", as_table),
-        "panel": (is_panel, lambda panel: control(_text(F.get(_inside(panel, is_title), 0)))),
+        "panel": (is_panel, lambda panel: control(_text(F.get(inside(panel, is_title), 0)))),
     }
-    found = [F.transform(F.filter("page.elements", test), describe) for test, describe in kinds.values()]
+    found = [F.transform(F.filter("nodes", test), describe) for test, describe in kinds.values()]
     return F.map_filter(F.map_from_arrays(F.lit(list(kinds)), F.array(*found)), lambda _, of_kind: F.size(of_kind) > 0)
 
 
@@ -106,8 +91,7 @@ def page_controls_inventory(spark: SparkSession, input_dir: str, output_dir: str
     """The forms, buttons, tables and panels on the service's screens. Each screen is also saved as JSON."""
     with Run(spark, input_dir, output_dir).step("page-controls") as step:
         screens = from_endpoints(step.run.table("api_responses"), "web_page").where(F.isnotnull("body"))
-        pages = screens.select("row_id", page_elements("body").alias("page"))
-        structures = pages.select("row_id", _controls().alias("controls"))
+        structures = with_nodes(screens, "body").select("row_id", _controls().alias("controls"))
         saved = step.replace("page_structures", structures, file_format="json").result()
         step.report(pages=saved.count, folder=saved.path)
     return (

@@ -1,76 +1,104 @@
 """Page structure. The markup is made up, and often broken on purpose."""
 
 import html
+import random
 import re
 
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 import fieldledger
-from fieldledger.functions.html_elements import list_elements
+from fieldledger.functions.html_rows import flatten_page
+from fieldledger.operators.page_nodes import text_of, with_nodes
 from tests.building import response, rows_of
 
 
-def shape(markup: str) -> str:
-    text, elements = list_elements(markup)
-
-    def content(position: int) -> str:
-        _, end, at, text_end, *_ = elements[position]
-        shown, child = "", position + 1
-        while child < end:
-            _, after, text_start, child_text_end, tag, *_ = elements[child]
-            shown += f"{text[at:text_start].decode()}{tag}({content(child)})"
-            child, at = after, child_text_end
-        return shown + text[at:text_end].decode()
-
-    return content(0)
-
-
-@pytest.mark.parametrize(
-    ("markup", "expected"),
-    [
-        ("<P>A<p>B<div>C", "p(A)p(B)div(C)"),
-        ("<ul><li>A<ul><li>B</ul><li>C</ul>", "ul(li(Aul(li(B)))li(C))"),
-        ("<h1>A<h2>B</h1>C", "h1(A)h2(B)C"),
-        ("<table><td>A<td>B<tr><th>C</table>D", "table(tbody(tr(td(A)td(B))tr(th(C))))D"),
-        ("<table><thead><tr><th>A<tbody><tr><td><table></table>B", "table(thead(tr(th(A)))tbody(tr(td(table()B))))"),
-        ("<td>A</td>", "A"),
-        ("<form>A<form>B</form>C</form>", "form(AB)C"),
-        ("<form><div></form>A</div>B", "form(div(A))B"),
-        ("<a>A<a>B", "a(A)a(B)"),
-        ("<p><a>A<p>B", "p(a(A))p(a(B))"),
-        ("<b>A<a>B</b>C</a>", "b(Aa(B))a(C)"),
-        ("<table><tr><td><h2>B</h2></td></tr><h1>A</h1>x</table>", "h1(A)xtable(tbody(tr(td(h2(B)))))"),
-        ("<p><a>" + "<font>" * 40 + "A<p>B", "p(a(" + "font(" * 40 + "A" + ")" * 42 + "p(a(B))"),
-        ("A<![x]>B<title>cut &amp; off", "ABtitle(cut & off)"),
-        ("<a>A<p>B</a>C</p>", "a(A)p(a(B)C)"),
-        ("<plaintext><h1>T</h1>", "plaintext(<h1>T</h1>)"),
-        ("<button>A<button>B", "button(A)button(B)"),
-        ("<span><div></span>A</div>B", "span(div(A)B)"),
-        ("<div/>A<br/>B<svg><path/>C</svg>", "div(Abr()Bsvg(path()C))"),
-        ("<script>'<h1>&amp;'</SCRIPT ><title><b>&amp;</title>", "script('<h1>&amp;')title(<b>&)"),
-        ("A<!-- <h1> -->B<!-->C<?x>D<!-- open", "ABCD"),
-        ("1 < 2 &lt 3 &am &#x41;<i title='>'>B<b class=\"cut", "1 < 2 < 3 &am Ai(B)"),
-    ],
-)
-def test_tags_nest_as_in_a_browser(markup, expected):
-    assert shape(markup) == expected
+def shape(nodes: list, position: int = 0) -> str:
+    shown, child = "", position + 1
+    while child < nodes[position].end:
+        node = nodes[child]
+        shown += f"{node.tag}({shape(nodes, child)})" if node.tag else node.text
+        child = node.end
+    return shown
+
+
+def nodes_of(spark, pages: list[str]) -> dict[str, list]:
+    return dict(with_nodes(spark.createDataFrame([(page,) for page in pages], "html string"), "html").collect())
+
+
+SHAPES = [
+    ("<P>A<p>B<div>C", "p(A)p(B)div(C)"),
+    ("<ul><li>A<ul><li>B</ul><li>C</ul>", "ul(li(Aul(li(B)))li(C))"),
+    ("<h1>A<h2>B</h1>C", "h1(A)h2(B)C"),
+    ("<table><td>A<td>B<tr><th>C</table>D", "table(tbody(tr(td(A)td(B))tr(th(C))))D"),
+    ("<table><thead><tr><th>A<tbody><tr><td><table></table>B", "table(thead(tr(th(A)))tbody(tr(td(table()B))))"),
+    ("<td>A</td>", "A"),
+    ("<form>A<form>B</form>C</form>", "form(AB)C"),
+    ("<form><div></form>A</div>B", "form(div(A))B"),
+    ("<a>A<a>B", "a(A)a(B)"),
+    ("<p><a>A<p>B", "p(a(A))p(a(B))"),
+    ("<b>A<a>B</b>C</a>", "b(Aa(B))a(C)"),
+    ("<table><tr><td><h2>B</h2></td></tr><h1>A</h1>x</table>", "h1(A)xtable(tbody(tr(td(h2(B)))))"),
+    ("<p><a>" + "<font>" * 40 + "A<p>B", "p(a(" + "font(" * 40 + "A" + ")" * 42 + "p(a(B))"),
+    ("A<![x]>B<title>cut &amp; off", "ABtitle(cut & off)"),
+    ("<a>A<p>B</a>C</p>", "a(A)p(a(B)C)"),
+    ("<plaintext><h1>T</h1>", "plaintext(<h1>T</h1>)"),
+    ("<button>A<button>B", "button(A)button(B)"),
+    ("<span><div></span>A</div>B", "span(div(A)B)"),
+    ("<div/>A<br/>B<svg><path/>C</svg>", "div(Abr()Bsvg(path()C))"),
+    ("<script>'<h1>&amp;'</SCRIPT ><title><b>&amp;</title>", "script('<h1>&amp;')title(<b>&)"),
+    ("A<!-- <h1> -->B<!-->C<?x>D<!-- open", "ABCD"),
+    ("1 < 2 &lt 3 &am &#x41;<i title='>'>B<b class=\"cut", "1 < 2 < 3 &am Ai(B)"),
+    ("<p><b class=box>one<p>two", "p(b(one))p(b(two))"),
+    ("<p><b class=box>one</b><p>two", "p(b(one))p(two)"),
+    ("<a>A<i><div>B<p>C</a>D", "a(Ai())div(a(B)p(a(C)D))"),
+    ("<table><td>A<table><td>C</td>B</table>D</td>Z</table>", "Ztable(tbody(tr(td(ABtable(tbody(tr(td(C))))D))))"),
+    ("<template><a><p>A</a></template>B", "template()B"),
+]
+
+
+@pytest.fixture(scope="module")
+def nested(spark):
+    return nodes_of(spark, [markup for markup, _ in SHAPES])
+
+
+@pytest.mark.parametrize(("markup", "expected"), SHAPES)
+def test_tags_nest_as_in_a_browser(nested, markup, expected):
+    assert shape(nested[markup]) == expected
 
 
 TAGS = "a b p div li ul table tr td tbody caption form button select h1 h2 svg title object script".split()
-PIECES = st.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + ["Z", "<a/>", "<td/>", "&"])
+PIECES = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + ["Z", "<a/>", "<td/>", "&", "<b class=box>"]
 
 
 @settings(max_examples=1500, deadline=None, database=None, derandomize=True)
-@given(st.lists(PIECES, max_size=30))
+@given(st.lists(st.sampled_from(PIECES), max_size=30))
 def test_no_tag_soup_loses_text(pieces):
-    assert list_elements("".join(pieces))[0].count(b"Z") == pieces.count("Z")
+    texts = [text for _, _, _, _, text, *_ in flatten_page("".join(pieces)) if text]
+    assert "".join(texts).count("Z") == pieces.count("Z")
 
 
-def test_a_page_that_never_closes_a_tag_is_read_whole():
-    assert list_elements("<div><span><table><td>Z" * 5000)[0] == b"Z" * 5000
+def test_a_node_ends_at_the_next_that_is_no_deeper(spark):
+    chance = random.Random(0)
+    for page, nodes in nodes_of(spark, ["".join(chance.choices(PIECES, k=40)) for _ in range(500)]).items():
+        depths = [row[2] for row in sorted(flatten_page(page), key=lambda row: row[:3])] + [0]
+        ends = [next(to for to in range(at + 1, len(depths)) if depths[to] <= depths[at]) for at in range(len(nodes))]
+        assert [(node.position, node.end) for node in nodes] == list(zip(range(len(depths) - 1), ends, strict=True))
+        assert all(node.end == node.position + 1 for node in nodes if not node.tag)
+
+
+def test_a_page_that_never_closes_a_tag_is_read_whole(spark):
+    pages = with_nodes(spark.createDataFrame([("<div><span><table><td>Z" * 5000,)], "html string"), "html")
+    assert pages.select(text_of(F.get("nodes", 0))).first()[0] == "Z" * 5000
+
+
+def test_no_page_is_shuffled_or_parsed_twice(spark, capsys):
+    with_nodes(spark.createDataFrame([("<p>A",)], "html string"), "html").select(text_of(F.get("nodes", 0))).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("EvalPython") == 1
 
 
 @pytest.mark.parametrize("root", ["html", "body"])
