@@ -60,6 +60,18 @@ def test_matches_a_comparison_of_all_pairs(documents, corpus, monkeypatch, words
     assert {tuple(row) for row in found} == expected
 
 
+def test_regions_are_split_again_at_default_settings(documents, prose, monkeypatch):
+    """Each text is the one before moved on by a word. Texts far apart still overlap, and a gap breaks the chain."""
+    levels, measure = [], near_duplicates._measure
+    monkeypatch.setattr(near_duplicates, "_measure", lambda *args: levels.append(args[-1]) or measure(*args))
+    words = prose(1500).split()
+    texts = {start: " ".join(words[start : start + 1000]) for start in range(500) if not 200 <= start < 320}
+    found = jaccard_components(documents(list(texts.items()))).collect()
+    assert {tuple(row) for row in found} == {row[:3] for row in brute_force(texts, 5, "0.8")}
+    assert {row.component_id for row in found} == {0, 320}
+    assert max(levels) >= 1
+
+
 def test_ties_repeated_ids_and_clashing_columns(documents):
     ten = "a b c d e f g h i j"
     rows = [(1, ten), (1, ten), (2, ten[:-2]), (3, ten[:-4] + " x"), (4, "z"), (4, "x y"), (5, "y x"), (None, ten)]
