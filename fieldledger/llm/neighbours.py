@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldledger.llm.vectors import finite_vectors, matrix
+from fieldledger.operators.dedupe import top_per_key
+from fieldledger.operators.lookup import lookup_usually_small
 from fieldledger.operators.ordering import number_rows
 from fieldledger.operators.staging import stage
 
@@ -106,6 +108,33 @@ class _Block:
         return pa.table(columns | {"ids": self.ids.take(rows), "gap": gaps}), sum(measured)
 
 
+def _split_by_repeats(rows: DataFrame, key: str, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is theirs alone, and the others. While few keys repeat, only keys are shuffled."""
+    repeated = rows.groupBy(key).agg(F.count("*").alias("repeats")).where(F.col("repeats") > 1)
+    marked = lookup_usually_small(rows, repeated, key, spread_by)
+    return marked.where(F.isnull("repeats")).drop("repeats"), marked.where(F.isnotnull("repeats")).drop("repeats")
+
+
+def _one_row_per_id(rows: DataFrame) -> DataFrame:
+    """Each `vec_id` with its greatest `vector` and that vector's `digest`. It is `asked` if any of its rows is."""
+    alone, repeated = _split_by_repeats(rows, "vec_id", spread_by="vector")
+    merged = repeated.groupBy("vec_id").agg(F.max("vector").alias("vector"), F.bool_or("asked").alias("asked"))
+    return alone.unionByName(merged).withColumn("digest", F.unhex(F.sha2(F.col("vector").cast("string"), 256)))
+
+
+def _distinct_points(rows: DataFrame, most_ids: int) -> DataFrame:
+    """Each distinct vector as a `point`, named by the first of its smallest `ids`, and `asked` if any copy is."""
+    alone, copies = _split_by_repeats(rows, "digest", spread_by="vec_id")
+    asked = copies.groupBy("digest").agg(F.bool_or("asked").alias("asked"))
+    merged = (
+        top_per_key(copies, ["digest"], ["vec_id"], most_ids, "copy")
+        .groupBy("digest")
+        .agg(F.min("vec_id").alias("point"), F.collect_list("vec_id").alias("ids"), F.first("vector").alias("vector"))
+        .join(asked, "digest")
+    )
+    return alone.withColumn("ids", F.array("vec_id")).withColumnRenamed("vec_id", "point").unionByName(merged)
+
+
 def _positions(points: DataFrame, curves: int, sample_size: int, seed: int) -> DataFrame:
     """Each `point` with its `positions` on the curves, which are numbered one after the other. Only keys are sorted."""
     drawn = points.orderBy(F.xxhash64(F.lit(seed), "point"), "point").limit(sample_size)
@@ -222,27 +251,12 @@ def nearest_neighbours(
     rows = vectors.where(F.isnotnull("vec_id") & F.exists(embedding, lambda x: x != 0)).select(
         F.col("vec_id").cast("long"), embedding.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asked")
     )
-    rows = stage(
-        finite_vectors(rows, "vector")
-        .groupBy("vec_id")
-        .agg(F.max("vector").alias("vector"), F.bool_or("asked").alias("asked"))
-        .withColumn("digest", F.unhex(F.sha2(F.col("vector").cast("string"), 256))),
-        {"queries": F.count_if("asked")},
-    )
+    rows = stage(_one_row_per_id(finite_vectors(rows, "vector")), {"queries": F.count_if("asked")})
     if not rows.figures["queries"]:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
     # Ties go to smaller ids, so of equal vectors only the first `k + 1` can be anyone's neighbour.
-    asked = rows.rows.where(F.col("asked")).select("digest", F.col("vec_id").alias("query_id"))
-    points = stage(
-        rows.rows.withColumn("copy", F.row_number().over(Window.partitionBy("digest").orderBy("vec_id")))
-        .where(F.col("copy") <= k + 1)
-        .groupBy("digest")
-        .agg(F.min("vec_id").alias("point"), F.collect_list("vec_id").alias("ids"), F.first("vector").alias("vector"))
-        .join(asked.groupBy("digest").agg(F.lit(True).alias("asked")), "digest", "left")
-        .fillna(False, "asked"),
-        {"dimensions": F.max(F.size("vector"))},
-    )
+    points = stage(_distinct_points(rows.rows, k + 1), {"dimensions": F.max(F.size("vector"))})
     block_size = max(BLOCK_VALUES // (points.figures["dimensions"] + curves), 1)
     placed = points.rows.drop("digest").join(_positions(points.rows, curves, sample_size, seed), "point")
     placed = stage(placed.withColumn("block", F.floor(F.get("positions", 0) / block_size))).rows
@@ -257,7 +271,9 @@ def nearest_neighbours(
         .groupBy("query")
         .agg(F.slice(F.sort_array(F.collect_list(F.struct("score", "vec_id"))), 1, k + 1).alias("nearest"))
     )
-    lists = stage(merged.join(points.rows.select("digest", F.col("point").alias("query")), "query")).rows
+    queries = points.rows.where(F.col("asked")).select("digest", F.col("point").alias("query"))
+    lists = stage(merged.join(queries, "query")).rows
+    asked = rows.rows.where(F.col("asked")).select("digest", F.col("vec_id").alias("query_id"))
     others = F.slice(F.filter("nearest", lambda near: near.vec_id != F.col("query_id")), 1, k)
     return (
         asked.join(lists, "digest")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fieldledger.llm import neighbours
 from fieldledger.llm.neighbours import hilbert_keys, nearest_neighbours, search_embeddings
+from fieldledger.operators import lookup
 from tests.building import rows_of
 
 
@@ -74,6 +75,16 @@ def test_odd_rows_ties_and_clashing_columns(spark):
     assert rows_of(found, "query_id", "rank", "vec_id", "score") == [(0, 1, 9, 0.0), (0, 2, 2, 1.0), (0, 3, 4, 1.0)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_repeated_ids_and_vectors_are_merged_with_and_without_a_broadcast(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    rows = [(1, [1.0]), (1, [4.0]), (2, [4.0]), (3, [4.0]), (9, [4.0]), (5, [2.0]), (6, [1.5]), (7, [1.5])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest_neighbours(table, F.col("vec_id").isin(5, 9), k=2, curves=2)
+    expected = [(5, 1, 6, 0.5), (5, 2, 7, 0.5), (9, 1, 1, 0.0), (9, 2, 2, 0.0)]
+    assert rows_of(found, "query_id", "rank", "vec_id", "score") == expected
+
+
 def test_vectors_of_an_uncommon_length_take_part(spark):
     rows = [(0, [1.0, 0.0, 2.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0]), (4, [9.0, 0.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
