@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from fieldledger.functions.job_numbers import PREFIX
 from fieldledger.functions.values import Value, as_text, column
 from fieldledger.operators.dedupe import ARRIVAL, descending, first_per_key, latest
-from fieldledger.operators.lookup import per_key
+from fieldledger.operators.lookup import narrow_to_ids, per_key
+from fieldledger.operators.staging import stage
 
 JOB = "payload.job_card.job"
 
@@ -95,10 +96,12 @@ def look_up_documents(
     """Add the column `found` to stored records that name a job by number or id; null if no job answers.
 
     `found` is an expression over a row of `documents`. The kind of match is added as `matched_by`.
+    Documents are chosen by their keys first, so `found` is worked out and shuffled only for those that answer.
     """
 
     def answer(asked: DataFrame) -> DataFrame:
-        values = documents(details).select("row_id", found.alias("found"))
-        return asked.join(_spellings(details), "_spelling").join(values, "row_id").drop("row_id")
+        chosen = stage(asked.join(_spellings(details), "_spelling"))
+        answering = narrow_to_ids(documents(details), chosen.rows.select("row_id").distinct(), "row_id", chosen.count)
+        return chosen.rows.join(answering.select("row_id", found.alias("found")), "row_id").drop("row_id")
 
     return per_key(rows.withColumn("_spelling", column(spelling)), "_spelling", spread_by, answer).drop("_spelling")

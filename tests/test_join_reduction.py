@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 import fieldledger
 from fieldledger.operators import lookup, text_search
 from fieldledger.operators.bloom import probably_wanted
-from tests.building import rows_of
+from fieldledger.sources.documents import look_up_documents
+from fieldledger.sources.tables import read_table
+from tests.building import document, rows_of
 
 
 @pytest.mark.parametrize(("most_bytes", "most_false"), [(2**26, 0.01), (2**14, 0.2), (0, 1)])
@@ -31,6 +33,18 @@ def test_beyond_the_broadcast_limit_rows_are_still_dropped_before_any_shuffle(sp
     assert "bit_or" in plan and "Exchange" not in plan[: re.search(r"Range \(0, 8000000, step=1,", plan).start()]
 
 
+@pytest.mark.parametrize("hash_entry_bytes", [48, 2**30], ids=["exact ids", "bloom filter"])
+def test_a_lookup_works_out_values_only_for_the_documents_that_answer(spark, make_input, monkeypatch, hash_entry_bytes):
+    monkeypatch.setattr(lookup, "_HASH_ENTRY_BYTES", hash_entry_bytes)
+    versions = [(1, "replaced"), (1, "current"), (2, "not asked for")]
+    folder = make_input(job_details=[document(job_id, status_name=status) for job_id, status in versions])
+    asked = spark.createDataFrame([(1, "1"), (2, "NW-1"), (3, "3"), (4, None)], "record_id long, typed string")
+    status = F.col("job.status_name")
+    found = F.when(status == "current", status).otherwise(F.raise_error(status))
+    answers = look_up_documents(asked, "typed", read_table(spark, folder, "job_details"), found)
+    assert rows_of(answers, "record_id", "found") == [(1, "current"), (2, "current"), (3, None), (4, None)]
+
+
 @pytest.mark.parametrize(("term_count", "terms_per_list", "broadcast_bytes"), [(10_000, 1000, 2**26), (400, 3, -1)])
 def test_terms_are_found_as_by_brute_force(spark, monkeypatch, term_count, terms_per_list, broadcast_bytes):
     monkeypatch.setattr(text_search, "TERMS_PER_LIST", terms_per_list)

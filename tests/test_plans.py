@@ -39,7 +39,14 @@ def test_job_record_shuffles_each_table_once_and_reads_no_contacts_or_invoices(s
 
 
 @pytest.mark.parametrize(
-    "name", ["sync_board_jobs", "sync_candidate_invoices", "sync_incremental_jobs", "upsert_master_rows"]
+    "name",
+    [
+        "sync_board_jobs",
+        "sync_candidate_invoices",
+        "sync_incremental_jobs",
+        "upsert_master_rows",
+        "refresh_master_list",
+    ],
 )
 def test_no_write_of_a_sync_reads_whole_documents_or_joins_every_pair(spark, awkward_input, monkeypatch, plan_of, name):
     written, observe = [], type(spark.range(0)).observe
