@@ -63,6 +63,15 @@ def test_odd_texts_survive_the_round_trip(documents, prose, model_file):
     assert all(library.decode(row.ids) == texts[row.doc_id] for row in found if row.doc_id in (4, 6, 9))
 
 
+def test_long_texts_without_spaces_are_segmented_whole(documents, prose, model_file):
+    texts = [prose(10_000).replace(" ", ""), "日本語の文章" * 2000]
+    samples = sample_segmentations(documents(texts), model_file, k=2)
+    found = samples.withColumn("decoded", decode_pieces(F.col("ids"), model_file)).collect()
+    assert all(row.decoded == texts[row.doc_id] and np.isfinite(row.log_probability) for row in found)
+    # No piece joins two of these Japanese characters, so that text has a single segmentation.
+    assert Counter(doc_id for doc_id, _ in {(row.doc_id, tuple(row.ids)) for row in found}) == {0: 2, 1: 1}
+
+
 def test_samples_depend_on_the_row_key_alone(documents, prose, model_file):
     text = prose(40)
     rows = [(1, text), (1, text), (2, text), (None, text)] + [(10 + i, prose(20)) for i in range(20)]
