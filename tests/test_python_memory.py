@@ -37,6 +37,7 @@ def little_memory(monkeypatch):
         "json_structure_profile",
         "export_board_job_ids",
         "sync_job_slice",
+        "weekly_full_sync",
     ],
 )
 def test_many_large_boards_are_read_whole_in_little_memory(spark, make_input, little_memory, name):
