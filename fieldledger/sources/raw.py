@@ -97,15 +97,18 @@ def typed(value: Column, fields: dict[str, str]) -> Column:
     return F.get(fitted(sent, ArrayType(declared)), 0)
 
 
-def _site_as_text(job: Column) -> Column:
+def _with_site_text(record: Column, field: str, job: Column) -> Column:
+    """A typed record with, in `field`, the site address of a JSON job if that was sent as text."""
     site = value_at(job, "$.site_address")
-    return F.when(is_string(site), text_at(site, "$"))
+    text = F.when(is_string(site), text_at(site, "$"))
+    # `withField` repeats its struct for every field that it keeps. As the element of an array, that is typed once.
+    return F.get(F.transform(F.array(record), lambda known: known.withField(field, text)), 0)
 
 
 def typed_job(path: str) -> Column:
     """The job at a path of `document`. A site address sent as text goes to `site_address_text`."""
     job = value_at("document", path)
-    return typed(job, JOB).withField("site_address_text", _site_as_text(job))
+    return _with_site_text(typed(job, JOB), "site_address_text", job)
 
 
 def _record_fields(endpoint: str) -> dict[str, str]:
@@ -139,8 +142,7 @@ def _record(endpoint: str) -> Column:
     """The typed record that a response's `document`, or for a search its `hit`, holds."""
     record = typed(F.col("hit") if endpoint == "job_search" else _sent_record(endpoint), _record_fields(endpoint))
     if endpoint == "job_document":
-        site = _site_as_text(value_at("document", "$.value.jobCard.job"))
-        return record.withField("job_card.job.site_address_text", site)
+        return _with_site_text(record, "job_card.job.site_address_text", value_at("document", "$.value.jobCard.job"))
     return record
 
 

@@ -9,6 +9,8 @@ import fieldledger
 from fieldledger.operators import lookup
 from fieldledger.plans.jobs.history import status_spells
 from fieldledger.sources.feed import from_first_change
+from fieldledger.sources.raw import typed_job, typed_responses
+from fieldledger.sources.responses import parsed
 from fieldledger.sources.schemas import TABLES, ddl
 from fieldledger.sources.tables import read_table
 from tests.building import at, rows_of
@@ -77,6 +79,13 @@ def test_a_body_is_parsed_once(spark, awkward_input, plan_of):
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan_of(fieldledger.board_vocabulary(spark, awkward_input)))) == 1
 
 
+def test_a_job_is_typed_once_and_not_for_each_of_its_fields(spark, awkward_input, plan_of):
+    documents = typed_responses(read_table(spark, awkward_input, "record_responses"), "job_document").select("record")
+    snapshots = parsed(read_table(spark, awkward_input, "api_responses"), "job_snapshot")
+    for jobs in (documents, snapshots.select(typed_job("$").alias("job"))):
+        assert plan_of(jobs).count("StructField(long_description,VariantType") == 1
+
+
 @pytest.mark.parametrize("name", ["sync_invoice_lists", "sync_job_slice", "backfill_recent_contacts"])
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_input, monkeypatch, name):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
