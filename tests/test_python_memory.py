@@ -39,6 +39,7 @@ def little_memory(monkeypatch):
         "sync_job_slice",
         "weekly_full_sync",
         "sync_all_board_ids",
+        "board_vocabulary",
     ],
 )
 def test_many_large_boards_are_read_whole_in_little_memory(spark, make_input, little_memory, name):
