@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldledger.llm.texts import row_ranges
+from fieldledger.llm.texts import releasing_memory, row_ranges
 from fieldledger.operators.components import connected_components
 from fieldledger.operators.lookup import lookup, stage_and_weigh
 from fieldledger.operators.staging import stage, write_folder
@@ -35,7 +35,7 @@ LEAF_PAIRS = 4096
 DOCS_PER_SLICE = 64
 # About how many shingles each side of a compared tile holds. A document counts as 256 more than it has.
 TILE_WEIGHT = 200_000
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 # Windows are widened by this much, so that rounding cannot lose a pair that is exactly at the threshold.
 _ROUNDING = 1e-9
 
@@ -74,7 +74,7 @@ def _shingled(docs: DataFrame, words: int, share: float = 1.0) -> DataFrame:
                 }
                 yield pa.record_batch(columns)
 
-    return docs.mapInArrow(shingle, "doc_id long, size long, digest binary, shingles array<long>")
+    return docs.mapInArrow(releasing_memory(shingle), "doc_id long, size long, digest binary, shingles array<long>")
 
 
 def _fetch(rows: DataFrame, wide: DataFrame, key: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from fieldledger.llm.texts import binary_array, cut_into_chunks, flat_bytes, row_ranges
+from fieldledger.llm.texts import binary_array, cut_into_chunks, flat_bytes, releasing_memory, row_ranges
 from fieldledger.session import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -120,7 +120,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 0, id_bytes: in
                 yield pa.record_batch(columns)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(encode, "doc_id long, doc_tokens long, ids binary")
+    return texts.mapInArrow(releasing_memory(encode), "doc_id long, doc_tokens long, ids binary")
 
 
 def _best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> list[list[int]]:

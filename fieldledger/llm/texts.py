@@ -1,6 +1,6 @@
 """Arrow text columns as flat bytes, so that a task does costly work once per distinct word, not per occurrence."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 class Chunks(NamedTuple):
     """Texts cut into chunks. Text `i` is `distinct[codes[bounds[i]:bounds[i + 1]]]`, joined."""
@@ -17,6 +19,21 @@ class Chunks(NamedTuple):
     bounds: np.ndarray
 
 
+def release_memory() -> None:
+    """Give back what Arrow has freed. Its allocator keeps that, and Spark keeps idle workers beside later stages."""
+    pa.default_memory_pool().release_unused()
+
+
+def releasing_memory(function: BatchFunction) -> BatchFunction:
+    """A function for `mapInArrow` that leaves none of its working memory with the worker when its task ends."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return run
+
+
 def row_ranges(texts: pa.Array, byte_limit: int) -> Iterator[slice]:
     """Consecutive ranges of rows, each holding less than `byte_limit` bytes plus one text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()

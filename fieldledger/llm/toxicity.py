@@ -17,7 +17,15 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldledger.llm.texts import Chunks, binary_array, cut_into_chunks, flat_bytes, row_ranges
+from fieldledger.llm.texts import (
+    Chunks,
+    binary_array,
+    cut_into_chunks,
+    flat_bytes,
+    release_memory,
+    releasing_memory,
+    row_ranges,
+)
 from fieldledger.operators.staging import stage
 
 # Lengths of the overlapping windows, in characters. They match short words and word stems inside longer runs.
@@ -30,7 +38,7 @@ THRESHOLDS = [(0, 1), (0, 2), (0, 3), (1, 2), (1, 3), (1, 4), (2, 3), (3, 3)]
 EVIDENCE_LEVELS = (2, 3)
 FOLDS = 3
 # A text has up to three windows per byte, all of which are in memory at once.
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 1 << 20
 # How many of its first windows a task keeps the verdicts of, so that it compresses the common ones once.
 _REMEMBERED_WINDOWS = 1 << 18
 # Ranges of Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese, with full-width forms and punctuation.
@@ -221,7 +229,7 @@ def train_toxicity_model(
     ]
 
     counts = stage(
-        sample.mapInArrow(_distinct_windows, "fold long, toxic int, windows array<binary>")
+        sample.mapInArrow(releasing_memory(_distinct_windows), "fold long, toxic int, windows array<binary>")
         .select("fold", "toxic", F.explode("windows").alias("window"))
         .groupBy("window")
         .agg(*holders)
@@ -237,7 +245,7 @@ def train_toxicity_model(
                 features = pa.array(list(side_by_side), pa.list_(pa.float64()))
                 yield pa.record_batch({"toxic": part["toxic"], "features": features})
 
-    examples = sorted(sample.mapInArrow(out_of_fold, "toxic int, features array<double>").collect())
+    examples = sorted(sample.mapInArrow(releasing_memory(out_of_fold), "toxic int, features array<double>").collect())
     is_toxic = np.array([example.toxic for example in examples])
     features = np.reshape([example.features for example in examples], (-1, len(EVIDENCE_LEVELS), len(THRESHOLDS) + 2))
     fits = []
@@ -257,7 +265,9 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(_probability(_features(texts, model.dictionaries), np.array(model.weights)))
+        features = _features(texts, model.dictionaries)
+        release_memory()
+        return pa.array(_probability(features, np.array(model.weights)))
 
     return score(text)
 
